@@ -1,7 +1,7 @@
-"""Exact division of whole numbers.
+"""Arithmetic, chiefly the exact division of whole numbers.
 
 KPIs are rounded once, half away from zero. Floating-point and decimal averages round twice and
-get some ties wrong, so everything here stays in integers until the decimal point is placed.
+get some ties wrong, so division stays in integers until the decimal point is placed.
 """
 
 from decimal import Decimal
@@ -36,6 +36,11 @@ def percentage(part: Column, whole: Column) -> Column:
     return ratio(part.cast("bigint") * 100, whole).cast("decimal(5,2)")
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """The nearest number to the never null ``value`` within the bounds."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def stable_draw(*columns: Column | str) -> Column:
     """A uniform number from 0 to 1 fixed by the given values, so a retried task draws the same."""
     return F.xxhash64(*columns) / 2.0**64 + 0.5

@@ -143,6 +143,7 @@ def log_objects(table: str) -> str:
 
 def utc(text: str) -> str:
     """An ISO time with a zone offset, converted to UTC."""
-    pattern = r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)"
+    offset = r"(Z|[+-](0\d|1[0-7])(:?[0-5]\d)?)"
+    pattern = r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?" + offset
     return f"""CASE WHEN regexp_full_match({text}, '{pattern}')
         THEN make_timestamp(epoch_us(try_cast({text} AS TIMESTAMPTZ))) END"""

@@ -42,12 +42,16 @@ def delay_profiles(facts: DataFrame, min_legs: int = 30) -> DataFrame:
 
 def store_clusters(warehouse: Warehouse, facts: DataFrame, clusters: int = 4, seed: int = 0) -> None:
     """Cluster the airports' profiles by k-means, and publish the members and the mean profiles."""
-    profiles, airports = materialize_measuring(delay_profiles(facts), "profiles", F.count("*"))
-    members = AIRPORT_CLUSTERS.empty(warehouse.spark)
-    if airports:
-        points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
+    profile = F.array(*SHARES)
+    profiles, any_differ = materialize_measuring(
+        delay_profiles(facts), "profiles", F.min(profile) != F.max(profile)
+    )
+    if any_differ:
+        points = profiles.withColumn("features", array_to_vector(profile))
         model = KMeans(k=clusters, seed=seed, predictionCol="cluster_no").fit(points)
         members = model.transform(points)
+    else:
+        members = profiles.withColumn("cluster_no", F.lit(0))
 
     draft = warehouse.draft()
     draft.replace(AIRPORT_CLUSTERS, members)

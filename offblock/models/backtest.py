@@ -1,35 +1,51 @@
-"""Keeping a model's predictions together with the measures of their quality."""
+"""Testing a model on dates that it has not learned from."""
 
-import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from offblock.sources.filesystem import Folder
+from offblock.schemas import Table
+from offblock.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+MODEL_QUALITY = Table(
+    "model_quality", {"model": "string", "release": "bigint", "measure": "string", "value": "double"}
+)
+
 Quality = dict[str, float | None]
 
 
 @dataclass(frozen=True)
 class Backtest:
-    """Predictions for dates that the model has not learned from, and how good they were."""
+    """A model's predictions beside what happened, and the measures of how good they were."""
 
     predictions: DataFrame
     quality: Quality
 
 
+def split_at(rows: DataFrame, first_scored_date: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of service dates before the given one, and those from it on."""
+    is_scored = F.col("flight_date") >= F.lit(first_scored_date).cast("date")
+    return rows.where(~is_scored), rows.where(is_scored)
+
+
 def record_backtest(
-    predictions: DataFrame, evaluate: Callable[[DataFrame], Quality], folder: str
+    warehouse: Warehouse, model: str, predictions: DataFrame, evaluate: Callable[[DataFrame], Quality]
 ) -> Backtest:
-    """Write ``predictions`` and ``quality.json`` into ``folder``, and log the quality."""
-    spark = predictions.sparkSession
-    predictions.write.parquet(f"{folder}/predictions")
-    stored = spark.read.schema(predictions.schema).parquet(f"{folder}/predictions")
+    """Store the predictions as ``<model>_backtest``, and add their quality to ``model_quality``."""
+    table = Table(f"{model}_backtest", dict(predictions.dtypes))
+    draft = warehouse.draft()
+    draft.replace(table, predictions)
+    stored = draft.read(table)
     quality = evaluate(stored)
-    Folder(spark, folder).write_text("quality.json", json.dumps(quality))
-    logger.info("Backtest in %s: %s", folder, quality)
+    measures = pa.table({"measure": list(quality), "value": pa.array(quality.values(), "double")})
+    labels = {"model": F.lit(model), "release": F.lit(draft.number)}
+    draft.append(MODEL_QUALITY, warehouse.spark.createDataFrame(measures).withColumns(labels))
+    draft.publish()
+    logger.info("Backtest of %s: %s", model, quality)
     return Backtest(stored, quality)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offblock.functions.arithmetic import percentage
+from offblock.functions.arithmetic import clamp, percentage
 from offblock.functions.delays import is_on_time
-from offblock.models.backtest import Backtest, Quality, record_backtest
+from offblock.models.backtest import Backtest, Quality, record_backtest, split_at
 from offblock.scratch import lookup_side, materialize
+from offblock.sources.warehouse import Warehouse
 
 # The share of legs assumed to be on time before any leg has been seen.
 STARTING_SHARE = 0.8
@@ -42,7 +43,7 @@ def day_ahead_forecasts(facts: DataFrame) -> DataFrame:
     )
     flew_yesterday = F.datediff("flight_date", F.lag("flight_date").over(by_date)) == 1
     lingering = F.when(flew_yesterday, CARRY_OVER * F.lag(surprise).over(by_date)).otherwise(0)
-    forecast = F.least(F.greatest(F.col("usual") + lingering, F.lit(0)), F.lit(1))
+    forecast = clamp(F.col("usual") + lingering, 0, 1)
     return (
         days.join(lookup_side(_network_levels(days), "network-levels"), "flight_date")
         .withColumn("usual", usual)
@@ -57,10 +58,10 @@ def day_ahead_forecasts(facts: DataFrame) -> DataFrame:
     )
 
 
-def backtest_forecasts(facts: DataFrame, first_scored_date: str, folder: str) -> Backtest:
+def backtest_forecasts(warehouse: Warehouse, facts: DataFrame, first_scored_date: str) -> Backtest:
     """Record the forecasts from a date on, with their error beside that of the simple forecast."""
-    is_scored = F.col("flight_date") >= F.lit(first_scored_date).cast("date")
-    return record_backtest(day_ahead_forecasts(facts).where(is_scored), _quality, folder)
+    _, scored = split_at(day_ahead_forecasts(facts), first_scored_date)
+    return record_backtest(warehouse, "airport_forecast", scored, _quality)
 
 
 def _network_levels(days: DataFrame) -> DataFrame:

@@ -1,134 +1,85 @@
-"""Predicting the delays of single legs.
+"""Predicting whether a leg will leave late, and how late it will arrive once it has left."""
 
-Both models are linear in hashed codes. Their size is fixed however many airports and flights there
-are, and a code that they have never seen simply adds nothing. Legs with equal features are merged
-into one weighted example first, so the iterations of training do not read the legs again.
-"""
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offblock.functions.arithmetic import clamp
 from offblock.functions.delays import counted_delay, is_late
-from offblock.models.backtest import Backtest, Quality, record_backtest
-from offblock.schemas import LEG_KEY, ROUTE
-from offblock.scratch import materialize_measuring
+from offblock.functions.text import route_label
+from offblock.models.backtest import Backtest, Quality, record_backtest, split_at
+from offblock.models.effects import EffectsModel
+from offblock.schemas import LEG_KEY
+from offblock.sources.warehouse import Warehouse
 
-HASHED_FEATURES = 2**18
-# Some reported times are days off. No single leg counts for more minutes of error than this.
+# Some reported times are days off. No single leg counts for more minutes than this.
 ERROR_CAP_MIN = 60
 
-_LATENESS_FEATURES = ["airline", "origin", "flight", "hour", "weekday"]
-_ARRIVAL_FEATURES = ["airline", "origin", "destination", "route"]
-# How strongly the effects of rare codes are pulled towards zero.
-_PENALTY = 5.0
 
+def _schedule_factors() -> dict[str, Column]:
+    return {
+        "weekday": F.weekday("flight_date"),
+        "hour": F.hour("sched_dep_ts"),
+        "airline": F.col("airline"),
+        "origin": F.col("origin"),
+        "flight": F.concat_ws(",", "airline", "flight_num"),
+    }
 
-def train_lateness(facts: DataFrame) -> PipelineModel:
-    """Learn the probability of a late departure from the schedule of legs with a known delay."""
-    examples = (
-        _with_features(facts.where(F.isnotnull("dep_delay_min")))
-        .groupBy(*_LATENESS_FEATURES, is_late().cast("double").alias("label"))
-        .agg(F.count("*").alias("weight"))
-    )
-    return _fit(LogisticRegression(), examples, _LATENESS_FEATURES, prior_labels=[0.0, 1.0])
 
+def _en_route_factors() -> dict[str, Column]:
+    return {"destination": F.col("destination"), "airline": F.col("airline"), "route": route_label()}
 
-def score_lateness(model: PipelineModel, legs: DataFrame) -> DataFrame:
-    """Add ``late_probability``, which depends on no actual time."""
-    scored = model.transform(_with_features(legs))
-    return scored.select(*legs.columns, vector_to_array("probability")[1].alias("late_probability"))
 
+LATENESS = EffectsModel("late_departure", _schedule_factors, shrinkage=30, default=0.2)
+MINUTES_LOST = EffectsModel("minutes_lost", _en_route_factors, shrinkage=5)
 
-def backtest_lateness(facts: DataFrame, first_scored_date: str, folder: str) -> Backtest:
-    """Train on earlier dates, save the model in ``folder``, and score later legs with the copy."""
-    earlier, later = _split(facts, first_scored_date)
-    model = _save_and_reload(train_lateness(earlier), folder)
-    was_late = F.when(F.isnotnull("dep_delay_min"), is_late()).alias("was_late")
-    scored = score_lateness(model, later).select(*LEG_KEY, was_late, "late_probability")
-    return record_backtest(scored, _lateness_quality, folder)
 
+def train_lateness(warehouse: Warehouse, facts: DataFrame) -> None:
+    """Learn the probability of a late departure from the schedule of legs with a known delay."""
+    LATENESS.train(warehouse, facts.where(F.isnotnull("dep_delay_min")), is_late().cast("int"))
 
-def train_arrival_delay(facts: DataFrame) -> PipelineModel:
-    """Learn how many minutes legs gain or lose between departure and arrival."""
-    lost = _capped(counted_delay("arr_delay_min") - counted_delay())
-    examples = (
-        _with_features(facts.where(F.isnotnull("dep_delay_min") & F.isnotnull("arr_delay_min")))
-        .groupBy(*_ARRIVAL_FEATURES)
-        .agg(F.avg(lost).alias("label"), F.count("*").alias("weight"))
-    )
-    learner = LinearRegression(solver="l-bfgs")
-    return _fit(learner, examples, _ARRIVAL_FEATURES, prior_labels=[-1.0, 1.0])
 
+def score_lateness(warehouse: Warehouse, legs: DataFrame) -> DataFrame:
+    """Add the stored model's ``late_probability``, which depends on no actual time."""
+    probability = clamp(F.col("prediction"), 0.005, 0.995).alias("late_probability")
+    return LATENESS.predict(warehouse, legs).select(*legs.columns, probability)
 
-def score_arrival_delay(model: PipelineModel, departed: DataFrame) -> DataFrame:
-    """Add ``predicted_arr_delay_min`` to legs with a known departure delay."""
-    predicted = (F.col("dep_delay_min") + F.col("prediction")).alias("predicted_arr_delay_min")
-    return model.transform(_with_features(departed)).select(*departed.columns, predicted)
 
+def backtest_lateness(warehouse: Warehouse, facts: DataFrame, first_scored_date: str) -> Backtest:
+    """Train and store the model on earlier dates, and score the later legs with it."""
+    earlier, later = split_at(facts, first_scored_date)
+    train_lateness(warehouse, earlier)
+    was_late = F.when(F.isnotnull("dep_delay_min"), is_late()).alias("was_late")
+    scored = score_lateness(warehouse, later).select(*LEG_KEY, was_late, "late_probability")
+    return record_backtest(warehouse, "late_departure", scored, _lateness_quality)
 
-def backtest_arrival_delay(facts: DataFrame, first_scored_date: str, folder: str) -> Backtest:
-    """Train on earlier dates, save the model in ``folder``, and score later legs with the copy."""
-    earlier, later = _split(facts, first_scored_date)
-    model = _save_and_reload(train_arrival_delay(earlier), folder)
-    scored = score_arrival_delay(model, later.where(F.isnotnull("dep_delay_min"))).select(
-        *LEG_KEY, "dep_delay_min", F.col("arr_delay_min").cast("int"), "predicted_arr_delay_min"
-    )
-    return record_backtest(scored, _arrival_quality, folder)
 
+def train_arrival_delay(warehouse: Warehouse, facts: DataFrame) -> None:
+    """Learn how many minutes legs lose or gain between departure and arrival."""
+    flown = facts.where(F.isnotnull("dep_delay_min") & F.isnotnull("arr_delay_min"))
+    MINUTES_LOST.train(warehouse, flown, _capped(counted_delay("arr_delay_min") - counted_delay()))
 
-def _with_features(legs: DataFrame) -> DataFrame:
-    return legs.withColumns(
-        {
-            "flight": F.concat_ws(",", "airline", "flight_num"),
-            "route": F.concat_ws(",", *ROUTE),
-            "hour": F.hour("sched_dep_ts").cast("string"),
-            "weekday": F.weekday("flight_date").cast("string"),
-        }
-    )
 
+def score_arrival_delay(warehouse: Warehouse, departed: DataFrame) -> DataFrame:
+    """Add the stored model's ``predicted_arr_delay_min`` to legs with a known departure delay."""
+    predicted = (F.col("dep_delay_min") + F.col("prediction")).alias("predicted_arr_delay_min")
+    return MINUTES_LOST.predict(warehouse, departed).select(*departed.columns, predicted)
 
-def _fit(
-    learner: LogisticRegression | LinearRegression,
-    examples: DataFrame,
-    features: list[str],
-    prior_labels: list[float],
-) -> PipelineModel:
-    """Fit a learner to weighted examples.
 
-    One featureless example per prior label keeps the fit well posed if all legs are alike or if
-    there are none.
-    """
-    prior = examples.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(prior_labels)).alias("label"), F.lit(1).alias("weight")
-    )
-    examples, total_weight = materialize_measuring(
-        examples.unionByName(prior, allowMissingColumns=True), "examples", F.sum("weight")
-    )
-    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
-    learner.setParams(
-        weightCol="weight", regParam=_PENALTY / total_weight, standardization=False, tol=1e-4
+def backtest_arrival_delay(
+    warehouse: Warehouse, facts: DataFrame, first_scored_date: str
+) -> Backtest:
+    """Train and store the model on earlier dates, and score the later departed legs with it."""
+    earlier, later = split_at(facts, first_scored_date)
+    train_arrival_delay(warehouse, earlier)
+    scored = score_arrival_delay(warehouse, later.where(F.isnotnull("dep_delay_min"))).select(
+        *LEG_KEY, "dep_delay_min", F.col("arr_delay_min").cast("int"), "predicted_arr_delay_min"
     )
-    return Pipeline(stages=[hasher, learner]).fit(examples)
-
-
-def _split(facts: DataFrame, first_scored_date: str) -> tuple[DataFrame, DataFrame]:
-    is_scored = F.col("flight_date") >= F.lit(first_scored_date).cast("date")
-    return facts.where(~is_scored), facts.where(is_scored)
-
-
-def _save_and_reload(model: PipelineModel, folder: str) -> PipelineModel:
-    model.save(f"{folder}/model")
-    return PipelineModel.load(f"{folder}/model")
+    return record_backtest(warehouse, "arrival_delay", scored, _arrival_quality)
 
 
 def _capped(minutes: Column) -> Column:
-    return F.least(F.greatest(minutes, F.lit(-ERROR_CAP_MIN)), F.lit(ERROR_CAP_MIN))
+    return clamp(minutes, -ERROR_CAP_MIN, ERROR_CAP_MIN)
 
 
 def _lateness_quality(scored: DataFrame) -> Quality:

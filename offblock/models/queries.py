@@ -6,7 +6,6 @@ from offblock.models.airline_effects import adjusted_on_time
 from offblock.models.airport_clusters import AIRPORT_CLUSTERS, store_clusters
 from offblock.models.forecast import backtest_forecasts
 from offblock.models.leg_delays import backtest_arrival_delay, backtest_lateness
-from offblock.scratch import new_folder
 from offblock.sources.datasets import read_legs
 from offblock.sources.warehouse import Warehouse
 
@@ -17,16 +16,16 @@ def predict_late_departure(
     spark: SparkSession, data_dir: str, first_scored_date: str = FIRST_SCORED_DATE
 ) -> DataFrame:
     """Each later leg's probability of leaving late, judged from its schedule, and what happened."""
-    folder = new_folder(spark, "late-departure")
-    return backtest_lateness(read_legs(spark, data_dir), first_scored_date, folder).predictions
+    warehouse, legs = Warehouse.scratch(spark), read_legs(spark, data_dir)
+    return backtest_lateness(warehouse, legs, first_scored_date).predictions
 
 
 def predict_arrival_delay(
     spark: SparkSession, data_dir: str, first_scored_date: str = FIRST_SCORED_DATE
 ) -> DataFrame:
     """Each later leg's arrival delay as predicted when it departs, and what happened."""
-    folder = new_folder(spark, "arrival-delay")
-    backtest = backtest_arrival_delay(read_legs(spark, data_dir), first_scored_date, folder)
+    warehouse, legs = Warehouse.scratch(spark), read_legs(spark, data_dir)
+    backtest = backtest_arrival_delay(warehouse, legs, first_scored_date)
     return backtest.predictions.drop("dep_delay_min")
 
 
@@ -34,9 +33,8 @@ def forecast_airport_on_time(
     spark: SparkSession, data_dir: str, first_scored_date: str = FIRST_SCORED_DATE
 ) -> DataFrame:
     """Each airport's on-time percentage on the later dates, beside its forecast a day ahead."""
-    folder = new_folder(spark, "forecast")
-    backtest = backtest_forecasts(read_legs(spark, data_dir), first_scored_date, folder)
-    return backtest.predictions.drop("network_pct")
+    warehouse, legs = Warehouse.scratch(spark), read_legs(spark, data_dir)
+    return backtest_forecasts(warehouse, legs, first_scored_date).predictions.drop("network_pct")
 
 
 def cluster_airports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,25 +77,23 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     does at least as well as plain iteration is bound to.
     """
     flows = materialize(_flows(materialize(links, "links"), damping), "flows")
-    visits = flows.where("is_own").select("node", F.lit(1.0).alias("x0"))
+    visits = flows.where("is_own").select("node", F.array(F.lit(1.0)).alias("x"))
     steps = range(STEPS_PER_PASS)
-    changes = [f"(x{step + 1} - x{step})" for step in steps]
+    changes = [f"(x[{step + 1}] - x[{step}])" for step in steps]
     products = ", ".join(f"sum({a} * {b})" for a in changes for b in changes)
-    measure = F.expr(f"struct(sum(x{STEPS_PER_PASS}), sum(abs{changes[-1]}), array({products}))")
+    measure = F.expr(f"struct(sum(x[{STEPS_PER_PASS}]), sum(abs{changes[-1]}), array({products}))")
 
     extrapolate, expected_change = True, float("inf")
     while True:
-        for step in steps:
-            visits = _walk(flows, visits, step)
-        visits, (total, change, gram) = materialize_measuring(visits, "visits", measure)
+        visits, (total, change, gram) = materialize_measuring(_walk(flows, visits), "walk", measure)
         if total is None or 2 * change / (1 - damping) <= tolerance * total:
-            return visits.select("node", (F.col(f"x{STEPS_PER_PASS}") / total).alias("score"))
+            return visits.select("node", (F.col("x")[STEPS_PER_PASS] / total).alias("score"))
 
         extrapolate = extrapolate and change <= expected_change
         expected_change = change * damping**STEPS_PER_PASS
         weights = _extrapolation_weights(gram) if extrapolate else np.eye(STEPS_PER_PASS)[-1]
-        restart = sum(F.col(f"x{step + 1}") * float(weights[step]) for step in steps)
-        visits = visits.select("node", restart.alias("x0"))
+        restart = sum(F.col("x")[step + 1] * float(weights[step]) for step in steps)
+        visits = visits.select("node", F.array(restart).alias("x"))
 
 
 def _flows(links: DataFrame, damping: float) -> DataFrame:
@@ -112,14 +110,13 @@ def _flows(links: DataFrame, damping: float) -> DataFrame:
     return shares.union(nodes.select("node", "node", F.lit(0.0), F.lit(True)))
 
 
-def _walk(flows: DataFrame, visits: DataFrame, step: int) -> DataFrame:
-    """Add the column of the next step. Earlier columns travel along each node's own row."""
-    earlier = [F.expr(f"max(if(is_own, x{past}, null)) AS x{past}") for past in range(step + 1)]
-    return (
-        visits.join(flows, "node")
-        .groupBy(F.col("target").alias("node"))
-        .agg(*earlier, F.expr(f"1 + sum(share * x{step}) AS x{step + 1}"))
-    )
+def _walk(flows: DataFrame, visits: DataFrame) -> DataFrame:
+    """Append a pass of steps to the array ``x``, which travels along each node's own row."""
+    inflow = F.sum(F.col("share") * F.element_at("x", -1))
+    extended = F.array_append(F.max(F.when(F.col("is_own"), F.col("x"))), 1 + inflow).alias("x")
+    for _ in range(STEPS_PER_PASS):
+        visits = visits.join(flows, "node").groupBy(F.col("target").alias("node")).agg(extended)
+    return visits
 
 
 def _extrapolation_weights(gram: Sequence[float]) -> np.ndarray:

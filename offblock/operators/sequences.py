@@ -14,14 +14,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offblock.functions.arithmetic import stable_draw
-from offblock.scratch import materialize, materialize_measuring
+from offblock.scratch import materialize
 from offblock.session import shuffle_partitions
 
 CUTS_PER_PARTITION = 16
-# Bounds the broadcasts below: at most this many cut points, and so at most twice as many pieces.
-MAX_CUTS = 65_536
-# A group is cut if it would fill about half a shuffle partition by itself.
+# The upper limit bounds the broadcasts below: that many cut points, and twice as many pieces.
+MIN_CUTS, MAX_CUTS = 128, 65_536
+# A group is cut if it would fill about half a shuffle partition by itself, and is not tiny.
 MIN_CUTS_PER_GROUP = CUTS_PER_PARTITION // 2
+MIN_ROWS_TO_CUT = 5_000
 
 _IS_CUT = "_is_cut"
 _PIECE = "_piece"
@@ -40,15 +41,18 @@ class Sequences:
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Sequences":
         """Group ``rows``. The key must be filled, and the ascending order unique within a group.
 
-        Looking for large groups scans the key and order columns twice, so ``rows`` should be
-        cheap to compute or else materialized.
+        Looking for large groups takes a scan of the key, and cutting them takes more scans, so
+        ``rows`` should be cheap to compute or else materialized.
         """
-        cuts, most_cuts = materialize_measuring(
-            _cut_points(rows, key, order), "cut-points", F.max(F.size("_cuts"))
-        )
-        if most_cuts:
-            rows = _with_piece(rows.join(F.broadcast(cuts), list(key), "left"), order, most_cuts)
-        return cls(rows, tuple(key), tuple(order), bool(most_cuts))
+        per_partition = CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        wanted = min(max(per_partition, MIN_CUTS), MAX_CUTS)
+        total, largest = _total_and_largest(rows, key, wanted)
+        if largest < max(MIN_ROWS_TO_CUT, total * MIN_CUTS_PER_GROUP / wanted):
+            return cls(rows, tuple(key), tuple(order), has_cuts=False)
+
+        cuts = materialize(_cut_points(rows, key, order, wanted, total), "cut-points")
+        pieces = _with_piece(rows.join(F.broadcast(cuts), list(key), "left"), order, wanted)
+        return cls(pieces, tuple(key), tuple(order), has_cuts=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -122,17 +126,25 @@ def _add(within: Column, carried: Column) -> Column:
     return within + F.coalesce(carried, F.lit(0))
 
 
-def _cut_points(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _total_and_largest(rows: DataFrame, key: Sequence[str], buckets: int) -> tuple[int, int]:
+    """The number of rows and an upper bound on any group's, from counts per hash bucket."""
+    counts = rows.groupBy(F.pmod(F.xxhash64(*key), F.lit(buckets))).count()
+    total, largest = counts.agg(F.sum("count"), F.max("count")).first()
+    return total or 0, largest or 0
+
+
+def _cut_points(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], wanted: int, total: int
+) -> DataFrame:
     """For each large group, the sorted positions at which to cut it.
 
-    Positions are drawn evenly from all rows, so a group gets cuts in proportion to its size,
-    wherever in its order the rows crowd together.
+    The ``wanted`` positions are drawn evenly from all rows, so a group gets cuts in proportion to
+    its size, wherever in its order the rows crowd together.
     """
-    wanted = min(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS)
     positions = rows.select(*key, F.struct(*order).alias("_position"))
     draw = stable_draw(*key, "_position")
     return (
-        positions.where(draw * rows.count() <= 2 * wanted)
+        positions.where(draw * total <= 2 * wanted)
         .orderBy(draw)
         .limit(wanted)
         .groupBy(*key)

@@ -1,6 +1,8 @@
-"""Counting scheduled connections, and those that delays broke, without listing them.
+"""Counting scheduled connections, and those that delays broke.
 
-A hub's connections grow with the square of its legs, so they are counted in two sweeps instead.
+Where an airline has few legs at an airport on a day, each arrival has a bounded number of partners
+and a range join is cheapest. At a crowded station connections grow with the square of the legs, so
+there they are counted, just as exactly, in two sweeps that never form a pair.
 
 The first sweep follows the schedule. An arrival connects to the departures before its window
 closes, less those before it opens, so it becomes two *probes*, weighted +1 and -1, that each count
@@ -13,43 +15,99 @@ the first half with the probe in the second. The second sweep follows the actual
 blocks. For n legs the work is of the order of n log n.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.temporal import minutes
 from offblock.operators.sequences import Sequences
-from offblock.schemas import LEG_KEY
-from offblock.scratch import materialize
+from offblock.scratch import broadcast_if_small, materialize, materialize_measuring
 
 MIN_CONNECTION_MIN = 30
 MAX_CONNECTION_MIN = 120
 
-_STATION_DAY = ("flight_date", "airport", "airline")
-_SWEEP = (*_STATION_DAY, "is_return", "far_end")
-_BLOCK = (*_SWEEP, "level", "block")
+_STATION_DAY = ["flight_date", "airport", "airline"]
+_SWEEP = [*_STATION_DAY, "is_return", "far_end"]
+_BLOCK = [*_SWEEP, "level", "block"]
 
 # The kinds of event, in the order they take at equal times. A probe's kind is also its weight.
 _WINDOW_OPENS, _DEPARTURE, _WINDOW_CLOSES = -1, 0, 1
 
 
-def connection_counts(legs: DataFrame) -> DataFrame:
+def connection_counts(legs: DataFrame, crowded_above: int = 500) -> DataFrame:
     """Per date, airport and airline: its scheduled connections, and those unknown or missed.
 
     A connection is an arrival and a departure scheduled 30 to 120 minutes later that does not fly
     back. It is unknown if an actual time is missing, and missed if under 30 minutes were left.
+    Stations with more than ``crowded_above`` legs on a day are swept; the result is the same.
     """
-    blocks = materialize(_into_blocks(_schedule_events(legs)), "connection-blocks")
+    departures, arrivals = _departures(legs), _arrivals(legs)
+    movements = departures.select(_STATION_DAY).union(arrivals.select(_STATION_DAY))
+    sizes = movements.groupBy(_STATION_DAY).count().where(F.col("count") > crowded_above)
+    crowded, count = materialize_measuring(sizes, "crowded-stations", F.count("*"))
+    if not count:
+        return _count_by_join(arrivals, departures)
+
+    def stations(how: str) -> list[DataFrame]:
+        side = broadcast_if_small(crowded, count)
+        return [events.join(side, _STATION_DAY, how) for events in (arrivals, departures)]
+
+    return _count_by_join(*stations("left_anti")).union(_count_by_sweep(*stations("left_semi")))
+
+
+def _departures(legs: DataFrame) -> DataFrame:
+    return legs.where(F.isnotnull("sched_dep_ts")).select(
+        "flight_date",
+        F.col("origin").alias("airport"),
+        "airline",
+        "flight_num",
+        "destination",
+        "sched_dep_ts",
+        "actual_dep_ts",
+    )
+
+
+def _arrivals(legs: DataFrame) -> DataFrame:
+    """Arrivals with their window of onward departures, and when passengers were ``ready``."""
+    shortest, longest = minutes(MIN_CONNECTION_MIN), minutes(MAX_CONNECTION_MIN)
+    return legs.where(F.isnotnull("sched_arr_ts")).select(
+        "flight_date",
+        F.col("destination").alias("airport"),
+        "airline",
+        "flight_num",
+        "origin",
+        (F.col("sched_arr_ts") + shortest).alias("opens"),
+        (F.col("sched_arr_ts") + longest).alias("closes"),
+        (F.col("actual_arr_ts") + shortest).alias("ready"),
+    )
+
+
+def _count_by_join(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
+    is_missed = F.col("actual_dep_ts") < F.col("ready")
+    return (
+        arrivals.join(departures, _STATION_DAY)
+        .where("sched_dep_ts BETWEEN opens AND closes AND destination != origin")
+        .groupBy(_STATION_DAY)
+        .agg(
+            F.count("*").alias("connections"),
+            F.count_if(is_missed.isNull()).alias("unknown_connections"),
+            F.count_if(is_missed).alias("missed"),
+        )
+    )
+
+
+def _count_by_sweep(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
+    blocks = materialize(_into_blocks(_schedule_events(arrivals, departures)), "connection-blocks")
     is_known = F.isnotnull("actual")
     known_departures = F.when(is_known, F.col("departures")).otherwise(0)
     known_probes = F.when(is_known, F.col("probes")).otherwise(0)
     swept = Sequences.of(blocks, _BLOCK, ["actual"]).with_running_sum("gone", known_departures)
-    per_block = swept.rows.groupBy(*_BLOCK).agg(
+    per_block = swept.rows.groupBy(_BLOCK).agg(
         (F.sum("probes") * F.sum("departures")).alias("scheduled"),
         (F.sum(known_probes) * F.sum(known_departures)).alias("known"),
         F.sum(known_probes * (F.col("gone") - known_departures)).alias("missed"),
     )
     return (
-        per_block.groupBy(*_STATION_DAY)
+        per_block.groupBy(_STATION_DAY)
         .agg(
             F.sum("scheduled").alias("connections"),
             F.sum(F.col("scheduled") - F.col("known")).alias("unknown_connections"),
@@ -59,32 +117,23 @@ def connection_counts(legs: DataFrame) -> DataFrame:
     )
 
 
-def _schedule_events(legs: DataFrame) -> DataFrame:
-    """Each leg's departure and the two probes of its arrival, in the full and the return sweep.
+def _schedule_events(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
+    """The departures and the arrivals' two probes, once for the full and the return sweep each."""
 
-    A probe's ``actual`` time is the first at which its passengers could leave again.
-    """
-
-    def event(kind: int, airport: str, far_end: str, scheduled: Column, actual: Column) -> Column:
-        return F.struct(
+    def events(of: DataFrame, kind: int, far_end: str, scheduled: str, actual: str) -> DataFrame:
+        return of.select(
+            *_STATION_DAY,
             F.lit(kind).alias("kind"),
-            F.col(airport).alias("airport"),
             F.col(far_end).alias("far_end"),
-            scheduled.alias("scheduled"),
-            actual.alias("actual"),
+            F.col(scheduled).alias("scheduled"),
+            F.col(actual).alias("actual"),
+            F.xxhash64("flight_num", far_end).alias("tie_break"),
         )
 
-    shortest, longest = minutes(MIN_CONNECTION_MIN), minutes(MAX_CONNECTION_MIN)
-    due, ready = F.col("sched_arr_ts"), F.col("actual_arr_ts") + shortest
-    events = F.array(
-        event(_DEPARTURE, "origin", "destination", F.col("sched_dep_ts"), F.col("actual_dep_ts")),
-        event(_WINDOW_OPENS, "destination", "origin", due + shortest, ready),
-        event(_WINDOW_CLOSES, "destination", "origin", due + longest, ready),
-    )
-    tie_break = F.xxhash64(*LEG_KEY).alias("tie_break")
     return (
-        legs.select("flight_date", "airline", tie_break, F.inline(events))
-        .where(F.isnotnull("scheduled"))
+        events(departures, _DEPARTURE, "destination", "sched_dep_ts", "actual_dep_ts")
+        .union(events(arrivals, _WINDOW_OPENS, "origin", "opens", "ready"))
+        .union(events(arrivals, _WINDOW_CLOSES, "origin", "closes", "ready"))
         .withColumn("is_return", F.explode(F.lit([False, True])))
         .withColumn("far_end", F.when(F.col("is_return"), F.col("far_end")).otherwise(""))
     )

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 LEG_KEY = ("flight_date", "airline", "flight_num", "origin", "destination")
 TIMES = ("sched_dep_ts", "actual_dep_ts", "sched_arr_ts", "actual_arr_ts")
@@ -36,15 +35,15 @@ class Table:
     @property
     def ddl(self) -> str:
         """The schema as Spark's readers take it."""
-        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
+        return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the table's columns from ``rows``, in their declared order and types."""
-        return rows.select([F.col(name).cast(kind) for name, kind in self.columns.items()])
+        return rows.selectExpr([f"CAST({name} AS {kind})" for name, kind in self.columns.items()])
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows."""
-        nulls = spark.range(0).select([F.lit(None).alias(name) for name in self.columns])
+        nulls = spark.range(0).selectExpr([f"NULL AS {name}" for name in self.columns])
         return self.conform(nulls).limit(0)
 
 

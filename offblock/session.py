@@ -1,19 +1,25 @@
 """Creating a Spark session and reading or briefly changing its settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every column takes longer than building the plans themselves.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or start a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("offblock").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("offblock")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -32,3 +38,10 @@ def preferred_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, list folders with one task per core rather than one task per folder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return preferred_settings(spark, {setting: cores})

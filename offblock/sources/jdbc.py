@@ -3,13 +3,14 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from offblock.schemas import TEXT_LIMITS, Table
+from offblock.schemas import LEG_KEY, TEXT_LIMITS, Table
 from offblock.scratch import new_folder
 from offblock.sources.filesystem import Folder
 
 URL_SETTING = "spark.offblock.jdbc.url"
+LOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -24,23 +25,34 @@ class Database:
     def replace_rows(self, table: Table, rows: DataFrame, name: str | None = None) -> None:
         """Create the database table if absent, and replace its rows but keep its definition.
 
-        Each task inserts its rows in one transaction, so a task that fails leaves none behind.
+        Each task inserts in one transaction. If its executor is lost just after the commit, Spark
+        runs it again and the rows arrive twice, so the load is counted and repeated if it is off.
         """
-        writer = table.conform(rows).write.format("jdbc").options(**self._options())
-        if key_types := _key_column_types(table):
-            writer = writer.option("createTableColumnTypes", key_types)
-        writer.options(dbtable=name or table.name, truncate="true").mode("overwrite").save()
+        name, expected = name or table.name, rows.count()
+        connections = min(self.max_connections, expected // self.batch_rows + 1)
+        writer = table.conform(rows).repartition(connections).write.format("jdbc").mode("overwrite")
+        writer = writer.options(**self._options(), dbtable=name, truncate="true")
+        if code_types := _code_column_types(table):
+            writer = writer.option("createTableColumnTypes", code_types)
+        for _ in range(LOAD_ATTEMPTS):
+            writer.save()
+            if self._first_row(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {name}")[0] == expected:
+                return
+        raise RuntimeError(f"{name} does not hold the {expected} rows that were written to it")
 
     def read(self, spark: SparkSession, table: Table, name: str | None = None) -> DataFrame:
         """Read a table over several connections, each taking a range of its first key column."""
         name, column = name or table.name, table.key[0]
         bounds = f'SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {name}'
-        low, high = spark.read.format("jdbc").options(**self._options(), query=bounds).load().first()
+        low, high = self._first_row(spark, bounds)
         reader = spark.read.format("jdbc").options(**self._options(), dbtable=name)
         if low is not None:
             reader = reader.options(partitionColumn=column, lowerBound=low, upperBound=high)
         return table.conform(reader.load())
 
+    def _first_row(self, spark: SparkSession, query: str) -> Row:
+        return spark.read.format("jdbc").options(**self._options(), query=query).load().first()
+
     def _options(self) -> dict[str, str]:
         return {
             "url": self.url,
@@ -52,9 +64,9 @@ class Database:
         }
 
 
-def _key_column_types(table: Table) -> str:
-    """Indexable types for the codes in a key, wide enough for databases that count UTF-16 units."""
-    codes = [name for name in table.key if name in TEXT_LIMITS]
+def _code_column_types(table: Table) -> str:
+    """Indexable types for the leg key's codes, wide enough where UTF-16 units are counted."""
+    codes = [name for name in LEG_KEY if name in table.columns and name in TEXT_LIMITS]
     return ", ".join(f"{name} VARCHAR({2 * TEXT_LIMITS[name]})" for name in codes)
 
 

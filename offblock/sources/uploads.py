@@ -16,7 +16,7 @@ from offblock.functions.text import strip_line
 from offblock.operators.csv_lines import STRICT, LineFormat, data_lines, find_headers, parse_lines
 from offblock.operators.receipts import Uploads
 from offblock.scratch import lookup_side, materialize
-from offblock.session import shuffle_partitions
+from offblock.session import listing_in_one_wave, shuffle_partitions
 
 # An exported upload gets one file per this many lines, up to one file per shuffle partition.
 LINES_PER_PART = 20_000
@@ -34,7 +34,8 @@ def read_uploads(
     spark: SparkSession, paths: str | Sequence[str], line_format: LineFormat = STRICT
 ) -> Uploads:
     """The uploads in the given files, folders or globs, files of zero bytes included."""
-    raw_lines = scan_lines(spark.read, paths if isinstance(paths, str) else list(paths))
+    with listing_in_one_wave(spark):
+        raw_lines = scan_lines(spark.read, paths if isinstance(paths, str) else list(paths))
     return parse_files(raw_lines, line_format, raw_lines.inputFiles())
 
 

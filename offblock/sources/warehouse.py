@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from offblock.schemas import Table
 from offblock.scratch import new_folder
-from offblock.session import preferred_settings
+from offblock.session import listing_in_one_wave, preferred_settings
 from offblock.sources.filesystem import Folder
 
 # Stands in for the date in tables that are not partitioned.
@@ -50,7 +50,8 @@ class Release:
         if not folders:
             return table.empty(spark)
         reader = spark.read.schema(f"{table.ddl}, version string").option("basePath", base)
-        return reader.parquet(*folders).select(*table.columns)
+        with listing_in_one_wave(spark):
+            return table.conform(reader.parquet(*folders))
 
     def folders(self, table: Table, dates: Collection[str] | None = None) -> list[str]:
         """The folders that hold the table's rows, for other tools and for retention jobs."""

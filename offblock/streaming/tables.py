@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from offblock.operators.facts import latest, rows_per_date
 from offblock.schemas import Table
+from offblock.scratch import MAX_BROADCAST_ROWS
 from offblock.sources.warehouse import Draft, Warehouse
 
 
@@ -37,7 +38,14 @@ def merge_into(
     """
     dates = rows_per_date(rows, table.partition_by)
     before = draft.read(table, dates)
-    draft.replace(table, combine(before.unionByName(table.conform(rows))), dates)
+    if draft.folders(table, dates) and sum(dates.values()) <= MAX_BROADCAST_ROWS:
+        # The keys of a small batch go to the stored rows, of which only the matches are shuffled.
+        keys, key = F.broadcast(rows.select(*table.key)), list(table.key)
+        matched, others = before.join(keys, key, "left_semi"), before.join(keys, key, "left_anti")
+        merged = others.unionByName(combine(matched.union(table.conform(rows))))
+    else:
+        merged = combine(before.union(table.conform(rows)))
+    draft.replace(table, merged, dates)
     return Merge(draft, table, dates, before)
 
 
