@@ -4,6 +4,7 @@ The exit code is 0 on success, 1 if data was rejected or a run was refused, and
 """
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -15,10 +16,12 @@ from offblock.monitoring.transform_runs import run_outcomes
 from offblock.operators.csv_lines import FREE_FORM, STRICT
 from offblock.plans.backfill import load_backlog
 from offblock.plans.ingest import stage_uploads, stage_uploads_in_turn, stage_usable_lines
-from offblock.plans.lookups import LOOKUPS, export_kpis, look_up, service_date
+from offblock.plans.lookups import LOOKUPS, copy_kpis, export_kpis, look_up, service_date
 from offblock.plans.run_log import read_run_log
 from offblock.plans.transform import create_tables, transform
+from offblock.schemas import CORE_TABLES
 from offblock.session import start_session
+from offblock.sources.jdbc import Database
 from offblock.sources.json_lines import as_json, write_json_lines
 from offblock.sources.uploads import read_uploads
 from offblock.sources.warehouse import Warehouse
@@ -82,8 +85,21 @@ def _look_up(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Write both KPI tables as JSON Lines."""
-    export_kpis(Warehouse(spark, args.warehouse), args.folder)
+    """Copy both KPI tables into JSON Lines files or into a database."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.target.startswith("jdbc:"):
+        copy_kpis(warehouse, Database(args.target))
+    else:
+        export_kpis(warehouse, args.target)
+    return 0
+
+
+def _unused(spark: SparkSession, args: argparse.Namespace) -> int:
+    """List the folders of the core tables that recent releases no longer read."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for table in CORE_TABLES:
+        for folder in warehouse.unused_folders(table, args.keep_releases):
+            print(json.dumps({"table": table.name, "folder": folder}))
     return 0
 
 
@@ -148,8 +164,9 @@ def _parser() -> argparse.ArgumentParser:
         answer.add_argument("--date", type=service_date, required=True, help="as yyyy-MM-dd")
         answer.add_argument("--output", **output)
 
-    add("export", _export).add_argument("folder", help="gets one new folder per table")
+    add("export", _export).add_argument("target", help="a folder or a JDBC URL")
     add("runs", _runs)
+    add("unused", _unused).add_argument("--keep-releases", type=int, default=10)
 
     query = add("query", _query, on_warehouse=False)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")

@@ -42,6 +42,11 @@ def is_late(delay: str = "dep_delay_min") -> Column:
     return ~is_on_time(delay)
 
 
+def is_cancelled() -> Column:
+    """Whether a leg was scheduled to leave but has no actual time at all; never null."""
+    return F.isnotnull("sched_dep_ts") & F.isnull("actual_dep_ts") & F.isnull("actual_arr_ts")
+
+
 def mean_delay() -> Column:
     """Aggregate: the mean departure delay of a group's legs, to two decimals."""
     return ratio(F.sum(counted_delay()), F.count("*"))

@@ -6,6 +6,8 @@ are ignored. Words such as ``today`` or ``infinity`` name no fixed day and stay
 text gives null.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,7 +60,7 @@ def free_form_wall_clock(text: Column) -> Column:
     return F.coalesce(iso_wall_clock(text), spelled)
 
 
-def _bind(value: Column, use) -> Column:
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` evaluated once however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]
 
@@ -93,7 +95,8 @@ def _date(parts: Column) -> Column:
 def _time_of_day(date_parts: Column) -> Column:
     """The time after a date as an interval since midnight."""
     text = F.when(date_parts[3] == "", "00:00").otherwise(date_parts[3])
-    return _bind(_groups(text, _CLOCK + _HALF_DAY + _ZONE, "h", "min", "s", "half"), _since_midnight)
+    clock = _groups(text, _CLOCK + _HALF_DAY + _ZONE, "h", "min", "s", "half")
+    return _bind(clock, _since_midnight)
 
 
 def _since_midnight(clock: Column) -> Column:

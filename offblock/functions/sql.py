@@ -46,6 +46,7 @@ ON_TIME_PCT = percentage(count_if("delay <= 15"), "count(*)")
 DELAY_STATS = f"{mean('delay')} AS avg_dep_delay_min, {p90('delay')} AS p90_dep_delay_min"
 EXCEEDS_INT = """coalesce(dep_delay_min NOT BETWEEN -2147483648 AND 2147483647
     OR arr_delay_min NOT BETWEEN -2147483648 AND 2147483647, false)"""
+EXCEEDS_DECIMAL = "greatest(abs(avg_dep_delay_min), abs(p90_dep_delay_min)) >= 1e8"
 INT_DELAYS = "dep_delay_min::INT AS dep_delay_min, arr_delay_min::INT AS arr_delay_min"
 
 
@@ -73,6 +74,14 @@ def upserted(batch: str) -> str:
         SELECT {KEY}, {TIMES} FROM flight_legs ANTI JOIN {batch} USING ({KEY}))""")
 
 
+def route_stats(facts: str) -> str:
+    """The daily route KPIs of some facts, before their constraints are checked."""
+    return f"""(
+        SELECT flight_date, origin || '-' || destination AS route, count(*)::INT AS flights,
+               {DELAY_STATS}
+        FROM {facts} GROUP BY flight_date, origin, destination)"""
+
+
 def airport_kpi(facts: str) -> str:
     """The daily airport KPIs of some facts."""
     return f"""(
@@ -120,8 +129,10 @@ field_lists AS (
 parsed_lines AS (
     SELECT * EXCLUDE (v), try_cast(v[1] AS DATE) AS flight_date,
            v[2] AS airline, v[3] AS flight_num, v[4] AS origin, v[5] AS destination,
-           try_cast(v[6] AS TIMESTAMP) AS sched_dep_ts, try_cast(v[7] AS TIMESTAMP) AS actual_dep_ts,
-           try_cast(v[8] AS TIMESTAMP) AS sched_arr_ts, try_cast(v[9] AS TIMESTAMP) AS actual_arr_ts,
+           try_cast(v[6] AS TIMESTAMP) AS sched_dep_ts,
+           try_cast(v[7] AS TIMESTAMP) AS actual_dep_ts,
+           try_cast(v[8] AS TIMESTAMP) AS sched_arr_ts,
+           try_cast(v[9] AS TIMESTAMP) AS actual_arr_ts,
            v[10] AS tail_num
     FROM field_lists),
 lines_of_good_files AS (

@@ -40,7 +40,9 @@ def delay_profiles(facts: DataFrame, min_legs: int = 30) -> DataFrame:
     )
 
 
-def store_clusters(warehouse: Warehouse, facts: DataFrame, clusters: int = 4, seed: int = 0) -> None:
+def store_clusters(
+    warehouse: Warehouse, facts: DataFrame, clusters: int = 4, seed: int = 0
+) -> None:
     """Cluster the airports' profiles by k-means, and publish the members and the mean profiles."""
     profile = F.array(*SHARES)
     profiles, any_differ = materialize_measuring(

@@ -14,7 +14,8 @@ from offblock.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 MODEL_QUALITY = Table(
-    "model_quality", {"model": "string", "release": "bigint", "measure": "string", "value": "double"}
+    "model_quality",
+    {"model": "string", "release": "bigint", "measure": "string", "value": "double"},
 )
 
 Quality = dict[str, float | None]
@@ -35,7 +36,10 @@ def split_at(rows: DataFrame, first_scored_date: str) -> tuple[DataFrame, DataFr
 
 
 def record_backtest(
-    warehouse: Warehouse, model: str, predictions: DataFrame, evaluate: Callable[[DataFrame], Quality]
+    warehouse: Warehouse,
+    model: str,
+    predictions: DataFrame,
+    evaluate: Callable[[DataFrame], Quality],
 ) -> Backtest:
     """Store the predictions as ``<model>_backtest``, and add their quality to ``model_quality``."""
     table = Table(f"{model}_backtest", dict(predictions.dtypes))

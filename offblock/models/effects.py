@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.schemas import Table
-from offblock.scratch import materialize
+from offblock.scratch import broadcast_if_small, materialize
 from offblock.sources.warehouse import Release, Warehouse
 
 
@@ -34,7 +34,7 @@ class EffectsModel:
     default: float = 0.0
 
     def train(self, warehouse: Warehouse, rows: DataFrame, target: Column) -> None:
-        """Learn to predict the never null ``target`` of ``rows``, and publish the model's tables."""
+        """Learn to predict the never null ``target`` of ``rows``, and publish the model."""
         levels = self._levels()
         cells = rows.groupBy(*(level.alias(name) for name, level in levels.items()))
         cells = materialize(cells.agg(F.count("*").alias("n"), F.sum(target).alias("sum")), "cells")
@@ -68,9 +68,10 @@ class EffectsModel:
         return rows.withColumn("prediction", F.lit(release.read(self._mean_table()).first().mean))
 
     def _add_effect(self, release: Release, rows: DataFrame, name: str, level: Column) -> DataFrame:
+        effects = release.read(self._effects_table(name))
         return (
             rows.withColumn("level", level)
-            .join(release.read(self._effects_table(name)), "level", "left")
+            .join(broadcast_if_small(effects, effects.count()), "level", "left")
             .withColumn("prediction", F.expr("prediction + coalesce(effect, 0)"))
             .drop("level", "effect")
         )
@@ -79,4 +80,5 @@ class EffectsModel:
         return Table(f"{self.name}_mean", {"mean": "double"})
 
     def _effects_table(self, factor: str) -> Table:
-        return Table(f"{self.name}_by_{factor}", {"level": "string", "effect": "double"}, ("level",))
+        columns = {"level": "string", "effect": "double"}
+        return Table(f"{self.name}_by_{factor}", columns, key=("level",))

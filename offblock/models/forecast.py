@@ -68,7 +68,8 @@ def _network_levels(days: DataFrame) -> DataFrame:
     """For each date, the on-time share of all earlier dates. The window holds one row per date."""
     earlier = Window.orderBy("flight_date").rowsBetween(Window.unboundedPreceding, -1)
     share = F.sum(F.sum("on_time")).over(earlier) / F.sum(F.sum("flights")).over(earlier)
-    return days.groupBy("flight_date").agg(F.coalesce(share, F.lit(STARTING_SHARE)).alias("network"))
+    level = F.coalesce(share, F.lit(STARTING_SHARE))
+    return days.groupBy("flight_date").agg(level.alias("network"))
 
 
 def _quality(forecasts: DataFrame) -> Quality:

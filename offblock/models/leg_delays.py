@@ -27,7 +27,11 @@ def _schedule_factors() -> dict[str, Column]:
 
 
 def _en_route_factors() -> dict[str, Column]:
-    return {"destination": F.col("destination"), "airline": F.col("airline"), "route": route_label()}
+    return {
+        "destination": F.col("destination"),
+        "airline": F.col("airline"),
+        "route": route_label(),
+    }
 
 
 LATENESS = EffectsModel("late_departure", _schedule_factors, shrinkage=30, default=0.2)

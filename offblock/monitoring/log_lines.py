@@ -28,3 +28,9 @@ def parse_log(lines: DataFrame, members: str) -> DataFrame:
 def json_integer(member: str) -> Column:
     """A ``variant`` member as bigint; null unless the line has it as a JSON integer."""
     return F.when(F.schema_of_variant(member) == "BIGINT", F.col(member).try_cast("bigint"))
+
+
+def distinct_lines(events: DataFrame, *columns: Column | str) -> DataFrame:
+    """The ``columns`` once per distinct line. Lines are shuffled as their SHA-256, not as text."""
+    digest = F.unhex(F.sha2("line_text", 256)).alias("digest")
+    return events.select(*columns, digest).distinct().drop("digest")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offblock.monitoring.requests import daily_latency
+from offblock.monitoring.requests import daily_latency, traces
 from offblock.monitoring.transform_runs import STEP_METRICS, run_outcomes, store_step_metrics
 from offblock.schemas import REQUEST_LOGS, TRANSFORM_LOGS
 from offblock.sources.datasets import read_table
@@ -24,3 +24,8 @@ def transform_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, errors and latency of the services per path and day."""
     return daily_latency(read_table(spark, data_dir, REQUEST_LOGS))
+
+
+def request_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests made under each correlation id, and how many failed or never finished."""
+    return traces(read_table(spark, data_dir, REQUEST_LOGS))

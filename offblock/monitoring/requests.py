@@ -1,16 +1,19 @@
 """What the logs of the upload and lookup services say about their traffic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.temporal import iso_instant_in_utc
-from offblock.monitoring.log_lines import parse_log
+from offblock.monitoring.log_lines import distinct_lines, parse_log
 from offblock.operators.distribution import distribution
 
-LOG_MEMBERS = "`@timestamp` string, message string, requestId string, path string"
+LOG_MEMBERS = (
+    "`@timestamp` string, message string, correlationId string, requestId string, path string"
+)
 
 # The message that closes a request. A duration of over 16 digits is noise, not a measurement.
 _END_MESSAGE = r"\Arequest_end status=(\d+) durationMs=0*(\d{1,16})\z"
+_STATUS, _DURATION = 1, 2
 
 
 def request_events(lines: DataFrame) -> DataFrame:
@@ -22,19 +25,13 @@ def request_events(lines: DataFrame) -> DataFrame:
 
 def daily_latency(lines: DataFrame) -> DataFrame:
     """Finished requests, their errors and their mean and p90 latency, per UTC day and path."""
-    message = F.col("message")
-    # Repeated lines are recognised by their digest, so that their text need not be shuffled.
-    requests = (
-        request_events(lines)
-        .where(F.isnotnull("path") & message.rlike(_END_MESSAGE))
-        .select(
-            F.col("logged_at").cast("date").alias("log_date"),
-            F.col("path").alias("endpoint"),
-            F.regexp_extract(message, _END_MESSAGE, 1).try_cast("int").alias("status"),
-            F.regexp_extract(message, _END_MESSAGE, 2).cast("bigint").alias("duration_ms"),
-            F.unhex(F.sha2("line_text", 256)).alias("digest"),
-        )
-        .distinct()
+    ends = request_events(lines).where(F.isnotnull("path") & F.col("message").rlike(_END_MESSAGE))
+    requests = distinct_lines(
+        ends,
+        F.col("logged_at").cast("date").alias("log_date"),
+        F.col("path").alias("endpoint"),
+        _closing_number(_STATUS).alias("status"),
+        _closing_number(_DURATION).alias("duration_ms"),
     )
     errors = {
         "client_errors": F.col("status").between(400, 499),
@@ -49,3 +46,29 @@ def daily_latency(lines: DataFrame) -> DataFrame:
         F.col("mean").alias("avg_ms"),
         F.col("p90").alias("p90_ms"),
     )
+
+
+def traces(lines: DataFrame) -> DataFrame:
+    """Follow each correlation id across services: its requests, their fate and their time span."""
+    requests = (
+        request_events(lines)
+        .where(F.isnotnull("correlationId") & F.isnotnull("requestId"))
+        .groupBy(F.col("correlationId").alias("correlation_id"), "requestId")
+        .agg(
+            F.max(_closing_number(_STATUS)).alias("status"),
+            F.min("logged_at").alias("first_at"),
+            F.max("logged_at").alias("last_at"),
+        )
+    )
+    return requests.groupBy("correlation_id").agg(
+        F.count("*").alias("requests"),
+        F.count_if(F.col("status") >= 400).alias("failed_requests"),
+        F.count_if(F.isnull("status")).alias("unfinished_requests"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+    )
+
+
+def _closing_number(group: int) -> Column:
+    """A number from the message that closes a request; null for other messages."""
+    return F.nullif(F.regexp_extract("message", _END_MESSAGE, group), F.lit("")).try_cast("bigint")

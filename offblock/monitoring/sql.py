@@ -15,7 +15,8 @@ _RUN_EVENTS = f"""(
 
 REQUEST_EVENTS = f"""(
     SELECT event->>'requestId' AS request_key, event->>'path' AS endpoint,
-           event->>'message' AS message, event->>'@timestamp' AS logged, {utc("logged")} AS logged_at
+           event->>'correlationId' AS correlation_id, event->>'message' AS message,
+           event->>'@timestamp' AS logged, {utc("logged")} AS logged_at
     FROM {log_objects("request_logs")} WHERE logged_at IS NOT NULL)"""
 
 STEP_METRICS_FROM_LOGS = f"""
@@ -47,3 +48,14 @@ SELECT log_date, endpoint, count(*) AS requests,
        count(*) FILTER (status BETWEEN 500 AND 599) AS server_errors,
        {mean("ms")} AS avg_ms, {p90("ms")} AS p90_ms
 FROM ends WHERE endpoint IS NOT NULL GROUP BY log_date, endpoint"""
+
+REQUEST_TRACES = rf"""
+WITH events AS (
+    SELECT *, try_cast(regexp_extract(message, '^request_end status=(\d+) durationMs=\d+$', 1)
+                       AS BIGINT) AS status
+    FROM {REQUEST_EVENTS} WHERE correlation_id IS NOT NULL AND request_key IS NOT NULL)
+SELECT correlation_id, count(DISTINCT request_key) AS requests,
+       count(DISTINCT request_key) FILTER (status >= 400) AS failed_requests,
+       requests - count(DISTINCT request_key) FILTER (status IS NOT NULL) AS unfinished_requests,
+       min(logged_at) AS first_at, max(logged_at) AS last_at
+FROM events GROUP BY correlation_id"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.temporal import iso_instant_in_utc
-from offblock.monitoring.log_lines import json_integer, parse_log
+from offblock.monitoring.log_lines import distinct_lines, json_integer, parse_log
 from offblock.plans.transform import STEPS
 from offblock.schemas import Table
 from offblock.scratch import cached
@@ -56,13 +56,15 @@ def store_step_metrics(warehouse: Warehouse, lines: DataFrame) -> int:
     with cached(distinct):
         warehouse.store(STEP_METRICS, distinct.where("metrics IS NOT NULL").select("metrics.*"))
         unreadable = distinct.agg(F.sum("unreadable")).first()[0] or 0
-    logger.log(logging.WARNING if unreadable else logging.INFO, "%d unreadable log lines", unreadable)
+    level = logging.WARNING if unreadable else logging.INFO
+    logger.log(level, "Unreadable lines in the transform log: %d", unreadable)
     return unreadable
 
 
 def run_outcomes(lines: DataFrame) -> DataFrame:
-    """Per run id: its attempts, whether it succeeded, failed or just stopped, and how far it got."""
-    events = parse_log(lines.select("line_text").distinct(), LOG_MEMBERS)
+    """Per run: its attempts, whether it succeeded, failed or just stopped, and how far it got."""
+    events = parse_log(lines, LOG_MEMBERS).where(F.isnotnull("jobRunId"))
+    duration = json_integer("durationMs").alias("duration_ms")
     message, steps = F.col("message"), F.lit(list(STEPS))
     outcome = (
         F.when(F.bool_or(message == "transform_success"), "succeeded")
@@ -71,12 +73,12 @@ def run_outcomes(lines: DataFrame) -> DataFrame:
     )
     furthest = F.max(F.array_position(steps, F.col("step"))).cast("int")
     return (
-        events.where(F.isnotnull("jobRunId"))
+        distinct_lines(events, "jobRunId", "message", "step", duration)
         .groupBy(F.col("jobRunId").alias("job_run_id"))
         .agg(
             F.count_if(message == "transform_start").alias("attempts"),
             outcome.alias("outcome"),
             F.get(steps, furthest - 1).alias("furthest_step"),
-            F.sum(F.when(message == "transform_end", json_integer("durationMs"))).alias("total_ms"),
+            F.sum(F.when(message == "transform_end", F.col("duration_ms"))).alias("total_ms"),
         )
     )

@@ -39,6 +39,13 @@ def is_out_of_range(table: Table) -> Column:
     )
 
 
+ROW_CHECKS = {
+    "null_key": has_null_key,
+    "too_long": has_overlong_text,
+    "out_of_range": is_out_of_range,
+}
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their number of ``copies``."""
     return rows.groupBy(*key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
@@ -50,16 +57,24 @@ def violations(table: Table, rows: DataFrame, may_repeat: Column | bool = True)
     Finding repeated keys takes a shuffle. A caller that knows which rows alone can share a key
     says so in ``may_repeat``, and only those are shuffled.
     """
-    problem = (
-        F.when(has_null_key(table), "null_key")
-        .when(has_overlong_text(table), "too_long")
-        .when(is_out_of_range(table), "out_of_range")
-    )
+    problem = F.coalesce(*(F.when(check(table), name) for name, check in ROW_CHECKS.items()))
     unfit = rows.select(*table.key, problem.alias("problem")).where(F.col("problem").isNotNull())
     repeated = repeated_keys(rows.where(F.lit(may_repeat)), table.key)
     return unfit.union(repeated.select(*table.key, F.lit("repeated_key")))
 
 
+def count_violations(table: Table, rows: DataFrame) -> DataFrame:
+    """One row with the number of ``rows`` and how often each problem occurs among them."""
+    tallies = {"rows_checked": F.count("*")}
+    tallies |= {name: F.count_if(check(table)) for name, check in ROW_CHECKS.items()}
+    keys = rows.groupBy(*table.key).agg(*(tally.alias(name) for name, tally in tallies.items()))
+    return keys.agg(
+        F.lit(table.name).alias("table_name"),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in tallies),
+        F.count_if(F.col("rows_checked") > 1).alias("repeated_key"),
+    )
+
+
 def enforce(table: Table, rows: DataFrame, may_repeat: Column | bool = True) -> None:
     """Raise ``Refused``, with a count and an example per problem, if there is any violation."""
     findings = (
@@ -69,7 +84,7 @@ def enforce(table: Table, rows: DataFrame, may_repeat: Column | bool = True) ->
         .collect()
     )
     if findings:
-        details = (f"{count} x {problem}, such as {key}" for problem, count, key in sorted(findings))
+        details = (f"{n} x {problem}, such as {key}" for problem, n, key in sorted(findings))
         raise Refused(f"{table.name}: {'; '.join(details)}")
 
 

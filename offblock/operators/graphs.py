@@ -67,10 +67,10 @@ def _contract(links: DataFrame, graph: Sequence[str]) -> DataFrame:
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """The weighted PageRank ``score`` of each ``node``, with errors that sum to under ``tolerance``.
+    """The weighted PageRank ``score`` of each ``node``, with a total error under ``tolerance``.
 
-    ``links`` has ``source``, ``target`` and ``weight``; a weight of 0 only names its nodes. The walk
-    jumps to a uniformly chosen node with probability 1 - damping, and always at a dead end.
+    ``links`` has ``source``, ``target`` and ``weight``; a weight of 0 only names its nodes. The
+    walk jumps to a uniformly chosen node with probability 1 - damping, and always at a dead end.
 
     The scores are proportional to the solution of x = 1 + damping * inflow(x). Plain iteration
     needs over a hundred steps for it, so each pass of steps is extrapolated, for as long as that
@@ -97,7 +97,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 
 
 def _flows(links: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of a node's visits that goes to each target, and one ``is_own`` row per node."""
+    """The ``share`` of a node's visits for each target, and one ``is_own`` row per node."""
     weighted = links.where(F.col("weight") > 0).withColumnRenamed("source", "node")
     outgoing = weighted.groupBy("node").agg(F.sum("weight").alias("outgoing"))
     shares = weighted.join(outgoing, "node").select(

@@ -73,15 +73,15 @@ class Sequences:
 
     def with_running_sum(self, name: str, value: Column) -> "Sequences":
         """Add the sum of the never null ``value`` up to and including each row."""
-        within = F.sum(value).over(self._within_piece().rowsBetween(Window.unboundedPreceding, 0))
-        earlier = self._across_pieces().rowsBetween(Window.unboundedPreceding, -1)
-        return self._with(name, within, F.sum(F.sum(value)).over(earlier), _add)
+        return self._with_running(name, value, F.sum, _add)
 
     def with_running_min(self, name: str, value: Column) -> "Sequences":
         """Add the least ``value`` up to and including each row, skipping nulls."""
-        within = F.min(value).over(self._within_piece().rowsBetween(Window.unboundedPreceding, 0))
-        earlier = self._across_pieces().rowsBetween(Window.unboundedPreceding, -1)
-        return self._with(name, within, F.min(F.min(value)).over(earlier), F.least)
+        return self._with_running(name, value, F.min, F.least)
+
+    def with_running_max(self, name: str, value: Column) -> "Sequences":
+        """Add the greatest ``value`` up to and including each row, skipping nulls."""
+        return self._with_running(name, value, F.max, F.greatest)
 
     def with_total(self, name: str, value: Column) -> "Sequences":
         """Add the sum of ``value`` over the whole group."""
@@ -90,6 +90,14 @@ class Sequences:
         across = F.sum(F.sum(value)).over(self._across_pieces().rowsBetween(*whole))
         return self._with(name, within, across, lambda piece, group: F.coalesce(group, piece))
 
+    def _with_running(
+        self, name: str, value: Column, aggregate: Callable, merge: Callable
+    ) -> "Sequences":
+        so_far = self._within_piece().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        earlier = self._across_pieces().rowsBetween(Window.unboundedPreceding, -1)
+        within, across = aggregate(value).over(so_far), aggregate(aggregate(value)).over(earlier)
+        return self._with(name, within, across, merge)
+
     def _with_neighbour(
         self, name: str, value: Column, shift: Callable, at_edge: Callable
     ) -> "Sequences":

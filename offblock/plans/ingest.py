@@ -4,9 +4,12 @@ Every job here validates before it writes and publishes its tables together, so
 holds part of a file. Staging keeps one load only; the transform moves it into the facts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offblock.operators.csv_lines import STRICT, LineFormat
 from offblock.operators.receipts import (
     RECEIPTS,
     Uploads,
@@ -17,6 +20,7 @@ from offblock.operators.receipts import (
 )
 from offblock.schemas import FLIGHT_COLUMNS, STAGING, Table
 from offblock.scratch import lookup_side
+from offblock.sources.uploads import read_uploads
 from offblock.sources.warehouse import Warehouse
 
 USABLE_LINES = Table("stg_usable_lines", {"upload_id": "bigint", **FLIGHT_COLUMNS})
@@ -36,6 +40,13 @@ def as_staged(flights: DataFrame) -> DataFrame:
     return flights.withColumns(stamps).select(*STAGING.columns)
 
 
+def ingest_files(
+    warehouse: Warehouse, paths: str | Sequence[str], line_format: LineFormat = STRICT
+) -> DataFrame:
+    """Replace staging with the valid CSV files among ``paths``, and return a receipt for each."""
+    return stage_uploads(warehouse, read_uploads(warehouse.spark, paths, line_format))
+
+
 def stage_uploads(warehouse: Warehouse, uploads: Uploads) -> DataFrame:
     """Replace staging with all accepted uploads as one batch, and return the receipts.
 

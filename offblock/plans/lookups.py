@@ -12,6 +12,7 @@ from offblock.functions.temporal import ISO_DATE, iso_date
 from offblock.operators.ranking import with_place
 from offblock.schemas import AIRPORT_KPI, ROUTE_KPI, Table
 from offblock.scratch import broadcast_if_small
+from offblock.sources.jdbc import Database
 from offblock.sources.json_lines import write_json_lines
 from offblock.sources.warehouse import Release, Warehouse
 
@@ -51,6 +52,13 @@ def export_kpis(warehouse: Warehouse, folder: str) -> None:
         write_json_lines(release.read(lookup.table), f"{folder}/{lookup.table.name}")
 
 
+def copy_kpis(warehouse: Warehouse, database: Database) -> None:
+    """Replace the rows of both KPI tables in a database, for services that answer from there."""
+    release = warehouse.current()
+    for lookup in LOOKUPS:
+        database.replace_rows(lookup.table, release.read(lookup.table))
+
+
 def answer_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Answer a table of lookups: the HTTP status of each, and the size and head of its answer.
 

@@ -19,7 +19,7 @@ from offblock.operators.receipts import RECEIPTS, issue_receipts
 from offblock.plans.backfill import REPLAYED_FACTS, load_backlog, replay_archive
 from offblock.plans.ingest import (
     USABLE_LINES,
-    stage_uploads,
+    ingest_files,
     stage_uploads_in_turn,
     stage_usable_lines,
 )
@@ -75,14 +75,14 @@ DEFAULT_DATE = "2026-01-15"
 def ingest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after all valid uploads are loaded from CSV files as one batch."""
     warehouse = Warehouse.scratch(spark)
-    stage_uploads(warehouse, read_uploads(spark, restore_upload_files(spark, data_dir)))
+    ingest_files(warehouse, restore_upload_files(spark, data_dir))
     return warehouse.read(STAGING).select(*FLIGHT_COLUMNS)
 
 
 def ingest_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after a load that also accepts dates such as 01/15/2026 or 15-Jan-2026."""
     warehouse = Warehouse.scratch(spark)
-    stage_uploads(warehouse, read_uploads(spark, restore_upload_files(spark, data_dir), FREE_FORM))
+    ingest_files(warehouse, restore_upload_files(spark, data_dir), FREE_FORM)
     return warehouse.read(STAGING).select(*FLIGHT_COLUMNS)
 
 

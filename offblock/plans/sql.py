@@ -2,7 +2,7 @@
 
 from offblock.functions.sql import (
     CSV_TABLES,
-    DELAY_STATS,
+    EXCEEDS_DECIMAL,
     EXCEEDS_INT,
     FLIGHT,
     INT_DELAYS,
@@ -12,23 +12,17 @@ from offblock.functions.sql import (
     TIMES,
     airport_kpi,
     latest,
+    route_stats,
     upserted,
     with_delays,
     without_refused,
 )
 
 
-def _routes(facts: str) -> str:
-    return f"""(
-        SELECT flight_date, origin || '-' || destination AS route, count(*)::INT AS flights,
-               {DELAY_STATS}
-        FROM {facts} GROUP BY flight_date, origin, destination)"""
-
-
 def _routes_fit(facts: str) -> str:
     return f"""NOT EXISTS (
-        SELECT 1 FROM {_routes(facts)} GROUP BY flight_date, route
-        HAVING count(*) > 1 OR max(greatest(abs(avg_dep_delay_min), abs(p90_dep_delay_min))) >= 1e8)"""
+        SELECT 1 FROM {route_stats(facts)} GROUP BY flight_date, route
+        HAVING count(*) > 1 OR bool_or({EXCEEDS_DECIMAL}))"""
 
 
 def _facts_fit(facts: str) -> str:
@@ -42,11 +36,11 @@ def _route_kpi(facts: str) -> str:
         SELECT flight_date, route, flights,
                try_cast(avg_dep_delay_min AS DECIMAL(10,2)) AS avg_dep_delay_min,
                try_cast(p90_dep_delay_min AS DECIMAL(10,2)) AS p90_dep_delay_min
-        FROM {_routes(facts)} WHERE {_routes_fit(facts)})"""
+        FROM {route_stats(facts)} WHERE {_routes_fit(facts)})"""
 
 
 def _transformed(batch: str) -> str:
-    """Defines ``run``, which says if the transform of a batch is ``ok``, and the ``facts`` after."""
+    """Defines ``run``, which says if a batch's transform is ``ok``, and the ``facts`` after it."""
     return f"""
     merged AS MATERIALIZED {upserted(batch)},
     run AS MATERIALIZED (SELECT {_facts_fit("merged")} AND {_routes_fit("merged")} AS ok),
@@ -174,8 +168,8 @@ FROM kpi_requests LEFT JOIN answers USING (endpoint, date_text)"""
 
 JSON_EXPORT = f"""
 SELECT 'kpi_delay_by_route_day' AS kpi, flight_date, route AS item,
-       concat('{{"flight_date":"', flight_date, '","route":', to_json(route), ',"flights":', flights,
-              ',"avg_dep_delay_min":', avg_dep_delay_min,
+       concat('{{"flight_date":"', flight_date, '","route":', to_json(route),
+              ',"flights":', flights, ',"avg_dep_delay_min":', avg_dep_delay_min,
               ',"p90_dep_delay_min":', p90_dep_delay_min, '}}') AS json_text
 FROM {_route_kpi(LEGS)}
 UNION ALL

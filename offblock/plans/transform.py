@@ -142,7 +142,9 @@ def run_steps(
     return Outcome(log.run_id, log.rows_written)
 
 
-def transform(warehouse: Warehouse, run_id: str | None = None, incremental: bool = False) -> Outcome:
+def transform(
+    warehouse: Warehouse, run_id: str | None = None, incremental: bool = False
+) -> Outcome:
     """Upsert staging into the facts, rebuild both KPI tables, and publish the three together.
 
     A run that fails or is killed publishes nothing and is restarted by running it again. With
@@ -160,5 +162,5 @@ def refresh_facts(warehouse: Warehouse, run_id: str | None = None) -> Outcome:
 
 
 def rebuild_kpi(warehouse: Warehouse, kpi: Kpi, facts: DataFrame) -> Outcome:
-    """Replace one KPI table by the KPIs of ``facts``. If it is refused, the table stays as it is."""
+    """Replace one KPI table by the KPIs of ``facts``. A refusal leaves the table as it is."""
     return run_steps(warehouse.draft(), {kpi.table.name: partial(write_kpi, kpi=kpi, facts=facts)})

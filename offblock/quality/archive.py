@@ -100,5 +100,5 @@ def arrival_lags(records: DataFrame) -> DataFrame:
         )
     )
     airline = Window.partitionBy("airline")
-    so_far, total = F.sum("records").over(airline.orderBy("lag_days")), F.sum("records").over(airline)
-    return counts.withColumn("cumulative_pct", percentage(so_far, total))
+    so_far = F.sum("records").over(airline.orderBy("lag_days"))
+    return counts.withColumn("cumulative_pct", percentage(so_far, F.sum("records").over(airline)))

@@ -7,6 +7,7 @@ from offblock.functions.arithmetic import percentage
 from offblock.functions.delays import is_on_time
 from offblock.functions.temporal import minutes
 from offblock.functions.text import plain_code
+from offblock.operators.sequences import Sequences
 from offblock.schemas import LEG_KEY, TIMES
 from offblock.scratch import lookup_side
 
@@ -63,6 +64,22 @@ def time_anomalies(legs: DataFrame) -> DataFrame:
     return legs.select(*LEG_KEY, F.explode(findings).alias("problem")).where("problem IS NOT NULL")
 
 
+def double_bookings(legs: DataFrame) -> DataFrame:
+    """The legs that left while their aircraft was still in the air, so a tail or time is wrong.
+
+    ``airborne_until`` is the last arrival among the aircraft's legs that had left before.
+    """
+    departure, arrival = F.col("actual_dep_ts"), F.col("actual_arr_ts")
+    flown = legs.where((F.col("tail_num") != "") & (arrival > departure))
+    rotations = (
+        Sequences.of(flown, ["tail_num"], ["actual_dep_ts", *LEG_KEY])
+        .with_previous("previous_arrival", arrival)
+        .with_running_max("airborne_until", F.col("previous_arrival"))
+    )
+    clashes = rotations.rows.where(departure < F.col("airborne_until"))
+    return clashes.select(*LEG_KEY, "tail_num", departure, "airborne_until")
+
+
 def spelling_variants(legs: DataFrame) -> DataFrame:
     """Codes that differ only in padding, quotes or case, each with the most used spelling."""
     codes = [

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offblock.operators.constraints import refused_batches
 from offblock.quality import archive, batches, legs, uploads
 from offblock.schemas import FLIGHT_UPLOADS, LEG_KEY, STAGED_BATCHES, STAGING, UPLOAD_LINES
 from offblock.sources.datasets import read_legs, read_table
@@ -40,6 +41,16 @@ def check_numeric_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.oversized_delays(read_table(spark, data_dir, STAGED_BATCHES))
 
 
+def check_archived_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived batches that the fact table refuses, with the reason and the legs at fault."""
+    return refused_batches(read_table(spark, data_dir, STAGED_BATCHES), "batch_id")
+
+
+def transform_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every constraint of the three published tables, counted for the staged batch."""
+    return batches.dry_run(read_legs(spark, data_dir), read_table(spark, data_dir, STAGING))
+
+
 def upsert_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each staged row would do to the facts."""
     return batches.preview_upsert(read_legs(spark, data_dir), read_table(spark, data_dir, STAGING))
@@ -88,6 +99,11 @@ def leg_time_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return legs.time_anomalies(read_legs(spark, data_dir))
 
 
+def aircraft_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legs whose aircraft was, by the records, still flying another leg."""
+    return legs.double_bookings(read_legs(spark, data_dir))
+
+
 def code_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes spelled in several ways, which splits their KPI groups."""
     return legs.spelling_variants(read_legs(spark, data_dir))

@@ -4,6 +4,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from offblock.functions.sql import (
     CSV_TABLES,
+    EXCEEDS_DECIMAL,
     EXCEEDS_INT,
     KEY,
     LATEST_RECORDS,
@@ -14,6 +15,7 @@ from offblock.functions.sql import (
     count_if,
     latest,
     percentage,
+    route_stats,
     upserted,
     with_delays,
 )
@@ -60,6 +62,41 @@ SELECT id, batch_id, dep_delay_min, arr_delay_min,
        CASE WHEN {EXCEEDS_INT} THEN 'fact' WHEN abs(delay) >= 100000000 THEN 'kpi' END AS breaks
 FROM {RECORDS} WHERE breaks IS NOT NULL"""
 
+CHECK_ARCHIVED_BATCHES = f"""
+SELECT batch_id, if(max(copies) > 1, 'repeated_key', 'out_of_range') AS reason,
+       count(*) AS faulty_legs
+FROM (
+    SELECT batch_id, count(*) AS copies FROM {RECORDS}
+    GROUP BY batch_id, {KEY} HAVING copies > 1 OR bool_or({EXCEEDS_INT}))
+GROUP BY batch_id"""
+
+TRANSFORM_DRY_RUN = f"""
+WITH merged AS (SELECT * FROM {upserted("stg_flights")} SEMI JOIN stg_flights USING (flight_date)),
+checked(table_name, row_key, is_long, is_huge) AS (
+    SELECT 'fact_flight_leg', [flight_date::VARCHAR, airline, flight_num, origin, destination],
+           greatest(length(airline), length(flight_num)) > 10
+               OR greatest(length(origin), length(destination)) > 5,
+           {EXCEEDS_INT}
+    FROM {with_delays("stg_flights")}
+    UNION ALL
+    SELECT 'kpi_delay_by_route_day', [flight_date::VARCHAR, route], false, {EXCEEDS_DECIMAL}
+    FROM {route_stats("merged")}
+    UNION ALL
+    SELECT 'kpi_on_time_by_airport_day', [flight_date::VARCHAR, airport], false, false
+    FROM {airport_kpi("merged")})
+SELECT table_name, coalesce(sum(n), 0)::BIGINT AS rows_checked,
+       coalesce(sum(n) FILTER (list_count(row_key) < len(row_key)), 0)::BIGINT AS null_key,
+       coalesce(sum(long_rows), 0)::BIGINT AS too_long,
+       coalesce(sum(huge_rows), 0)::BIGINT AS out_of_range, count(*) FILTER (n > 1) AS repeated_key
+FROM (VALUES ('fact_flight_leg'), ('kpi_delay_by_route_day'), ('kpi_on_time_by_airport_day'))
+    AS published(table_name)
+LEFT JOIN (
+    SELECT table_name, row_key, count(*) AS n, count(*) FILTER (is_long) AS long_rows,
+           count(*) FILTER (is_huge) AS huge_rows
+    FROM checked GROUP BY ALL
+) USING (table_name)
+GROUP BY table_name"""
+
 UPSERT_CHANGE_REPORT = f"""
 SELECT id,
        CASE WHEN old.times IS NULL THEN 'insert'
@@ -143,6 +180,15 @@ SELECT * FROM (
     FROM flight_legs)
 WHERE problem IS NOT NULL"""
 
+AIRCRAFT_DOUBLE_BOOKINGS = f"""
+SELECT {KEY}, tail_num, actual_dep_ts,
+       max(actual_arr_ts) OVER (
+           PARTITION BY tail_num ORDER BY actual_dep_ts, {KEY}
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+       ) AS airborne_until
+FROM flight_legs WHERE tail_num <> '' AND actual_arr_ts > actual_dep_ts
+QUALIFY actual_dep_ts < airborne_until"""
+
 CODE_SPELLING_VARIANTS = f"""
 WITH codes AS (
     SELECT unnest(['airline', 'airport', 'airport', 'tail_num']) AS kind,

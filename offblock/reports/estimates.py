@@ -20,8 +20,9 @@ AUDIT_SAMPLE = Table("audit_sample", {**FACTS.columns, "airport_flights": "bigin
 
 
 def route_delay_quantiles(facts: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Median, p90 and p99 of each route's departure delay, off by at most ``rank_error`` in rank."""
-    estimates = F.percentile_approx(counted_delay(), list(QUANTILES.values()), round(1 / rank_error))
+    """Median, p90 and p99 of each route's departure delay, to within ``rank_error`` in rank."""
+    accuracy = round(1 / rank_error)
+    estimates = F.percentile_approx(counted_delay(), list(QUANTILES.values()), accuracy)
     return facts.groupBy(*ROUTE).agg(
         F.count("*").alias("flights"),
         *(estimates[index].cast("double").alias(name) for index, name in enumerate(QUANTILES)),
@@ -54,7 +55,7 @@ def monthly_aircraft(sketches: DataFrame) -> DataFrame:
 def frequent_late_routes(facts: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The routes with at least ``min_share`` of all late departures.
 
-    Counts per route merge as cheaply as a sketch would and spread over all tasks, so they are exact.
+    The counts are exact: one counter per route merges as cheaply as a sketch, and over all tasks.
     """
     routes = facts.where(is_late()).groupBy(*ROUTE).agg(F.count("*").alias("late_flights"))
     total = routes.agg(F.sum("late_flights")).scalar()

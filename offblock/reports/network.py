@@ -1,5 +1,7 @@
 """The route network: where delays flow, which parts hang together, and how far a day reaches."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ def delay_centrality(facts: DataFrame) -> DataFrame:
 
 
 def airline_components(legs: DataFrame) -> DataFrame:
-    """Each airline's airports with their connected piece of its network, named by its lowest code."""
+    """Each airline's airports with their piece of its network, named by the lowest code in it."""
     members = connected_components(legs.withColumnsRenamed(_AS_LINK), ["airline"])
     sizes = members.groupBy("airline", "component").agg(F.count("*").alias("component_airports"))
     return members.join(sizes, ["airline", "component"]).select(
@@ -40,38 +42,41 @@ def earliest_arrivals(legs: DataFrame, hub: str | None) -> DataFrame:
     Each pass extends journeys by one leg, from the airports that the pass before reached earlier
     than ever. Arriving earlier never loses a connection, so one time per airport is all the state.
     """
-    flown = legs.where(F.col("actual_arr_ts") > F.col("actual_dep_ts")).where(
-        F.col("destination") != F.lit(hub)
+    flown = legs.where(
+        (F.col("actual_arr_ts") > F.col("actual_dep_ts")) & (F.col("destination") != F.lit(hub))
     )
-    onward = flown.where(F.col("origin") != F.lit(hub))
-    day_airport = ["flight_date", "airport"]
+    leaves_hub = F.col("origin") == F.lit(hub)
     reached = (
-        flown.where(F.col("origin") == F.lit(hub))
+        flown.where(leaves_hub)
         .groupBy("flight_date", F.col("destination").alias("airport"))
         .agg(F.min("actual_arr_ts").alias("earliest_arr_ts"))
-        .withColumns({"fewest_legs": F.lit(1), "earliest_legs": F.lit(1)})
+        .withColumns({"fewest_legs": F.lit(1), "improved": F.lit(True)})
     )
-    legs_flown = 1
-    while True:
-        is_new = F.col("earliest_legs") == legs_flown
-        reached, news = materialize_measuring(reached, "reached", F.count_if(is_new))
-        if not news:
-            return reached.drop("earliest_legs")
-        stops = reached.where(is_new).withColumnRenamed("airport", "origin")
-        next_leg = F.col("earliest_legs") + 1
-        arrivals = (
-            onward.join(broadcast_if_small(stops, news), ["flight_date", "origin"])
+    for journey_legs in count(2):
+        reached, improvements = materialize_measuring(reached, "reached", F.count_if("improved"))
+        if not improvements:
+            break
+        stops = reached.where("improved").withColumnRenamed("airport", "origin")
+        boarded = (
+            flown.where(~leaves_hub)
+            .join(broadcast_if_small(stops, improvements), ["flight_date", "origin"])
             .where(F.col("actual_dep_ts") >= F.col("earliest_arr_ts") + minutes(MIN_CONNECTION_MIN))
-            .select("flight_date", "destination", "actual_arr_ts", next_leg, next_leg)
         )
-        best = F.min(F.struct("earliest_arr_ts", "earliest_legs"))
-        reached = (
-            reached.union(arrivals)
-            .groupBy(day_airport)
-            .agg(
-                best.earliest_arr_ts.alias("earliest_arr_ts"),
-                F.min("fewest_legs").alias("fewest_legs"),
-                best.earliest_legs.alias("earliest_legs"),
-            )
+        reached = _with_arrivals(reached, boarded, journey_legs)
+    return reached.drop("improved")
+
+
+def _with_arrivals(reached: DataFrame, boarded: DataFrame, journey_legs: int) -> DataFrame:
+    """Add where the ``boarded`` legs land, and mark the airports whose time they ``improved``."""
+    arrivals = boarded.select("flight_date", F.col("destination").alias("airport"), "actual_arr_ts")
+    before = F.min("earliest_arr_ts")
+    earliest = F.least(before, F.min("actual_arr_ts"))
+    return (
+        reached.unionByName(arrivals, allowMissingColumns=True)
+        .groupBy("flight_date", "airport")
+        .agg(
+            earliest.alias("earliest_arr_ts"),
+            F.coalesce(F.min("fewest_legs"), F.lit(journey_legs)).alias("fewest_legs"),
+            (~earliest.eqNullSafe(before)).alias("improved"),
         )
-        legs_flown += 1
+    )

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.arithmetic import percentage, ratio
-from offblock.functions.delays import counted_delay, is_late, is_on_time, mean_delay, on_time_pct
+from offblock.functions.delays import (
+    counted_delay,
+    is_cancelled,
+    is_late,
+    is_on_time,
+    mean_delay,
+    on_time_pct,
+)
 from offblock.functions.temporal import month_start
 from offblock.operators.distribution import distribution
 from offblock.schemas import ROUTE, Table
@@ -124,3 +131,15 @@ def time_recovery(facts: DataFrame) -> DataFrame:
             F.count_if(is_late() & is_on_time("arr_delay_min")).alias("recovered_flights"),
         )
     )
+
+
+def completion(legs: DataFrame) -> DataFrame:
+    """Each airline's cancelled legs per day, which the on-time percentage counts as punctual."""
+    flights, cancelled = F.count("*"), F.count_if(is_cancelled())
+    never_landed = F.isnotnull("actual_dep_ts") & F.isnull("actual_arr_ts")
+    return legs.groupBy("flight_date", "airline").agg(
+        flights.alias("flights"),
+        cancelled.alias("cancelled_flights"),
+        F.count_if(never_landed).alias("without_arrival"),
+        percentage(flights - cancelled, flights).alias("completion_pct"),
+    )

@@ -46,6 +46,11 @@ def route_time_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.time_recovery(read_legs(spark, data_dir))
 
 
+def airline_completion_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each airline's daily schedule that was flown rather than cancelled."""
+    return punctuality.completion(read_legs(spark, data_dir))
+
+
 def route_delay_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly route KPIs and their change against the week before."""
     return trends.route_weeks(read_legs(spark, data_dir))

@@ -59,6 +59,14 @@ SELECT airline, origin, destination, count(*) AS flights,
 FROM {LEGS} WHERE dep_delay_min IS NOT NULL AND arr_delay_min IS NOT NULL
 GROUP BY airline, origin, destination"""
 
+AIRLINE_COMPLETION_BY_DAY = f"""
+SELECT flight_date, airline, count(*) AS flights,
+       count(sched_dep_ts) FILTER (coalesce(actual_dep_ts, actual_arr_ts) IS NULL)
+           AS cancelled_flights,
+       count(actual_dep_ts) FILTER (actual_arr_ts IS NULL) AS without_arrival,
+       {percentage("flights - cancelled_flights", "flights")} AS completion_pct
+FROM flight_legs GROUP BY flight_date, airline"""
+
 ROUTE_DELAY_BY_WEEK = f"""
 WITH weeks AS (
     SELECT date_trunc('week', flight_date)::DATE AS week_start, origin, destination,
@@ -71,8 +79,9 @@ FROM weeks LEFT JOIN (
 ) USING (week_start, origin, destination)"""
 
 AIRPORT_ROLLING_KPIS = f"""
-SELECT days.flight_date, days.origin AS airport, count(DISTINCT leg.flight_date)::INT AS active_days,
-       count(*) AS flights, {ON_TIME_PCT} AS on_time_pct, {p90("delay")} AS p90_dep_delay_min
+SELECT days.flight_date, days.origin AS airport,
+       count(DISTINCT leg.flight_date)::INT AS active_days, count(*) AS flights,
+       {ON_TIME_PCT} AS on_time_pct, {p90("delay")} AS p90_dep_delay_min
 FROM (SELECT DISTINCT flight_date, origin FROM flight_legs) AS days
 JOIN {LEGS} AS leg
   ON leg.origin = days.origin AND leg.flight_date BETWEEN days.flight_date - 6 AND days.flight_date

@@ -62,7 +62,7 @@ def rolling_airport_kpis(facts: DataFrame, days: int = 7) -> DataFrame:
 
 
 def disruption_spells(facts: DataFrame, excess_points: int = 15) -> DataFrame:
-    """Runs of days on which an airport's share of late legs was ``excess_points`` above its norm."""
+    """Runs of days on which an airport's late share was ``excess_points`` above its norm."""
     airport = Window.partitionBy("airport")
     days = (
         facts.groupBy(F.col("origin").alias("airport"), "flight_date")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.delays import minutes_between
+from offblock.functions.delays import is_cancelled, minutes_between
 from offblock.functions.temporal import epoch
 from offblock.operators.sequences import Sequences
 from offblock.schemas import LEG_KEY, ROUTE
@@ -44,14 +44,11 @@ def waits_after_cancellation(legs: DataFrame) -> DataFrame:
 
     Each route is swept backwards in time, remembering the earliest departure passed so far.
     """
-    is_cancelled = (
-        F.isnotnull("sched_dep_ts") & F.isnull("actual_dep_ts") & F.isnull("actual_arr_ts")
-    )
-    events = legs.where(is_cancelled | F.isnotnull("actual_dep_ts")).select(
+    events = legs.where(is_cancelled() | F.isnotnull("actual_dep_ts")).select(
         *ROUTE,
         "actual_dep_ts",
         (epoch() - F.coalesce("actual_dep_ts", "sched_dep_ts")).alias("countdown"),
-        F.when(is_cancelled, F.struct(*LEG_KEY, "sched_dep_ts")).alias("cancelled"),
+        F.when(is_cancelled(), F.struct(*LEG_KEY, "sched_dep_ts")).alias("cancelled"),
         F.xxhash64(*LEG_KEY).alias("tie_break"),
     )
     # Nulls sort first, so a departure at the very time of a cancelled leg is passed before it.

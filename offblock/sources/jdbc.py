@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from offblock.schemas import LEG_KEY, TEXT_LIMITS, Table
 from offblock.scratch import new_folder
-from offblock.sources.filesystem import Folder
 
 URL_SETTING = "spark.offblock.jdbc.url"
 LOAD_ATTEMPTS = 3
@@ -36,7 +36,8 @@ class Database:
             writer = writer.option("createTableColumnTypes", code_types)
         for _ in range(LOAD_ATTEMPTS):
             writer.save()
-            if self._first_row(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {name}")[0] == expected:
+            (stored,) = self._first_row(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {name}")
+            if stored == expected:
                 return
         raise RuntimeError(f"{name} does not hold the {expected} rows that were written to it")
 
@@ -79,8 +80,9 @@ def session_database(spark: SparkSession) -> Database:
         return Database(url)
     if not spark.sparkContext._jsc.sc().isLocal():
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
-    folder = Folder(spark, new_folder(spark, "derby"))
-    folder.create()
-    path = folder.location.removeprefix("file:")
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}/derby.log")
-    return Database(f"jdbc:derby:{path}/database;create=true")
+    # Keeps Derby from writing its log into the working directory.
+    no_log = "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    spark._jvm.System.getProperties().putIfAbsent(*no_log)
+    folder = urlsplit(new_folder(spark, "derby"))
+    storage = "directory" if folder.scheme in ("", "file") else "memory"
+    return Database(f"jdbc:derby:{storage}:{folder.path};create=true")

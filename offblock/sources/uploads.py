@@ -88,8 +88,9 @@ def _register(files: DataFrame, listed_paths: Sequence[str]) -> DataFrame:
     listing = pa.table({"path": pa.array(listed_paths, pa.string())})
     paths = files.unionByName(files.sparkSession.createDataFrame(listing), allowMissingColumns=True)
     upload_path = F.regexp_replace("path", rf"\A(.*{_UPLOAD_FOLDER}-?\d+)/.*", "$1")
+    encoded_name = F.substring_index(upload_path, "/", -1)
     # Paths are URIs, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.substring_index(upload_path, "/", -1), F.lit("+"), F.lit("%2B")))
+    name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
     return paths.groupBy(_upload_id(F.col("path")).alias("upload_id")).agg(
         F.min(name).alias("file_name"), utc_wall_clock(F.max("modified_at")).alias("received_at")
     )

@@ -54,22 +54,18 @@ class Release:
             return table.conform(reader.parquet(*folders))
 
     def folders(self, table: Table, dates: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the table's rows, for other tools and for retention jobs."""
+        """The folders that hold the table's rows, which any Parquet reader can open."""
         versions = self._versions(table)
         wanted = versions.keys() if dates is None else versions.keys() & set(dates)
         return [
-            f"{self.warehouse.location}/{table.name}/version={version}"
-            + (f"/{table.partition_by}={date}" if table.partition_by else "")
+            self.warehouse.folder(table, version, date)
             for date in sorted(wanted)
             for version in versions[date]
         ]
 
     def last_changed(self, table: Table) -> dict[str, int]:
         """For each date of a table, the number of the release that last wrote it."""
-        return {
-            date: int(versions[-1].partition("-")[0])
-            for date, versions in self._versions(table).items()
-        }
+        return {date: _release_of(versions[-1]) for date, versions in self._versions(table).items()}
 
     def _versions(self, table: Table) -> dict[str, list[str]]:
         stored = self._tables.get(table.name)
@@ -99,10 +95,9 @@ class Draft(Release):
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add ``rows`` to a table. Returns their number."""
         version = f"{self.number}-{uuid4().hex[:8]}"
-        location = f"{self.warehouse.location}/{table.name}/version={version}"
-        count = _write(table, rows, location)
+        count = _write(table, rows, self.warehouse.folder(table, version))
         self.create(table)
-        for date in _dates_written(table, Folder(self.warehouse.spark, location)):
+        for date in self.warehouse.dates_written(table, version):
             self._versions(table).setdefault(date, []).append(version)
         return count
 
@@ -127,11 +122,11 @@ class Warehouse:
 
     def current(self) -> Release:
         """The latest published release."""
-        return Release(self, self._latest_number())
+        return Release(self, max(self._numbers(), default=0))
 
     def draft(self) -> Draft:
         """Begin a change on top of the latest published release."""
-        return Draft(self, self._latest_number())
+        return Draft(self, max(self._numbers(), default=0))
 
     def read(self, table: Table, dates: Collection[str] | None = None) -> DataFrame:
         """Scan a table, or some of its ISO ``dates``, as last published."""
@@ -143,9 +138,36 @@ class Warehouse:
         draft.replace(table, rows)
         draft.publish()
 
-    def _latest_number(self) -> int:
+    def unused_folders(self, table: Table, keep_releases: int = 10) -> list[str]:
+        """The table's folders that the last releases do not read, for a retention job to remove.
+
+        These are superseded dates and the leftovers of failed runs, but never a running draft.
+        """
+        numbers = self._numbers()[-max(keep_releases, 1) :]
+        used = {folder for number in numbers for folder in Release(self, number).folders(table)}
+        versions = _values_of("version", Folder(self.spark, f"{self.location}/{table.name}"))
+        stored = {
+            self.folder(table, version, date)
+            for version in versions
+            if _release_of(version) <= max(numbers, default=0)
+            for date in self.dates_written(table, version)
+        }
+        return sorted(stored - used)
+
+    def folder(self, table: Table, version: str, date: str = _WHOLE_TABLE) -> str:
+        """The folder of one write to a table, or of one date within it."""
+        whole = f"{self.location}/{table.name}/version={version}"
+        return whole if date == _WHOLE_TABLE else f"{whole}/{table.partition_by}={date}"
+
+    def dates_written(self, table: Table, version: str) -> list[str]:
+        """The dates for which one write to a table made folders."""
+        if not table.partition_by:
+            return [_WHOLE_TABLE]
+        return _values_of(table.partition_by, Folder(self.spark, self.folder(table, version)))
+
+    def _numbers(self) -> list[int]:
         stems = (name.removesuffix(".json") for name in self.releases.names())
-        return max((int(stem) for stem in stems if stem.isdigit()), default=0)
+        return [int(stem) for stem in stems if stem.isdigit()]
 
 
 def stored_copy(table: Table, rows: DataFrame) -> DataFrame:
@@ -159,6 +181,16 @@ def _file_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
+def _release_of(version: str) -> int:
+    return int(version.partition("-")[0])
+
+
+def _values_of(column: str, folder: Folder) -> list[str]:
+    """The values in the names of a folder's ``<column>=<value>`` entries."""
+    prefix = f"{column}="
+    return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
+
+
 def _write(table: Table, rows: DataFrame, location: str) -> int:
     """Write rows in the table's layout and count them on the way.
 
@@ -175,10 +207,3 @@ def _write(table: Table, rows: DataFrame, location: str) -> int:
     with preferred_settings(rows.sparkSession, _WRITE_SETTINGS if partitions else {}):
         rows.write.partitionBy(*partitions).parquet(location)
     return written.get["rows"]
-
-
-def _dates_written(table: Table, folder: Folder) -> list[str]:
-    if not table.partition_by:
-        return [_WHOLE_TABLE]
-    prefix = f"{table.partition_by}="
-    return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]

@@ -30,7 +30,11 @@ def watch_uploads(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 def replay_records(
-    job: StreamJob, warehouse: Warehouse, table: Table, rows: DataFrame, deliveries: int = DELIVERIES
+    job: StreamJob,
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    deliveries: int = DELIVERIES,
 ) -> None:
     """Feed all ``rows`` of an archived ``table`` to a job that has not run on the warehouse yet.
 

@@ -34,7 +34,8 @@ def upload_job(register: DataFrame | None = None) -> StreamJob:
     def apply(draft: Draft, raw_lines: DataFrame) -> None:
         uploads = parse_files(raw_lines)
         if register is not None:
-            uploads = uploads.registered_as(register.join(uploads.headers, "upload_id", "left_semi"))
+            delivered = register.join(uploads.headers, "upload_id", "left_semi")
+            uploads = uploads.registered_as(delivered)
         unfit = refused_batches(uploads.lines, "upload_id")
         receipts = lookup_side(issue_receipts(uploads, unfit), "receipts")
         draft.append(RECEIPTS, receipts)

@@ -12,6 +12,9 @@ from offblock.schemas import Table
 from offblock.scratch import MAX_BROADCAST_ROWS
 from offblock.sources.warehouse import Draft, Warehouse
 
+# A batch is worth matching by broadcast if its dates hold this many times as many stored rows.
+_SMALL_BATCH_FACTOR = 5
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -38,7 +41,8 @@ def merge_into(
     """
     dates = rows_per_date(rows, table.partition_by)
     before = draft.read(table, dates)
-    if draft.folders(table, dates) and sum(dates.values()) <= MAX_BROADCAST_ROWS:
+    size = sum(dates.values())
+    if size <= MAX_BROADCAST_ROWS and size * _SMALL_BATCH_FACTOR < before.count():
         # The keys of a small batch go to the stored rows, of which only the matches are shuffled.
         keys, key = F.broadcast(rows.select(*table.key)), list(table.key)
         matched, others = before.join(keys, key, "left_semi"), before.join(keys, key, "left_anti")

@@ -19,7 +19,8 @@ DELAY_SECONDS = [-150, -30, -29.999999, 0, 0, 30, 929.999999, 930, 1800, 1800, 3
 
 SPELLED_TIMES = [" 2026-03-08 02:30:00 ", "2026-01-15T08:00:00Z", "2026-01-15 08:00:00.5-03:30"]
 BAD_FIELDS = [
-    *(("flight_date", text) for text in ["", " ", "2026", "2026-02-30", "2026-1-5", "\ufeff2026-01-15"]),
+    *(("flight_date", text) for text in ["", " ", "2026", "2026-02-30", "2026-1-5"]),
+    ("flight_date", "\ufeff2026-01-15"),
     *(("actual_dep_ts", text) for text in ["", "  ", "2026-01-15", "2026-01-15 24:00:00"]),
     *(("sched_arr_ts", f"2026-01-15 08:00:00{tail}") for tail in [".1234567", " UTC", "\r", "\t"]),
     ("origin", "ABCDEF"),
@@ -164,9 +165,11 @@ def _request_event(random: Random) -> dict:
     status, duration = random.choice([200, 399, 400, 499, 500, 599, 600]), random.randrange(900)
     end = f"request_end status={status} durationMs={duration:03}"
     times = ["2026-03-08T02:30:00.125Z", "2026-03-08T23:59:59.999Z", "2026-03-09T01:00:00+02:00"]
+    times += ["2026-03-09T00:00:00Z", "2026-02-30T00:00:00Z", "now"]
     return {
-        "@timestamp": random.choice([*times, "2026-03-09T00:00:00Z", "2026-02-30T00:00:00Z", "now"]),
+        "@timestamp": random.choice(times),
         "message": random.choice([end, end, f"{end} ", "request_start contentLength=-1", "ping"]),
+        "correlationId": random.choice(["same", str(random.randrange(9))]),
         "requestId": random.choice(["same", str(random.randrange(60))]),
         "path": random.choice(["/ingest/flights", "/kpis/delay-by-route", ""]),
     }
@@ -176,8 +179,9 @@ def _transform_event(random: Random) -> dict:
     steps = ["refresh_fact", "kpi_delay_by_route_day", "kpi_on_time_by_airport_day", "vacuum"]
     endings = ["start", "success", "failed", "end", "end"]
     numbers = [-1, 0, 12, 2**40, 1.5, "12", None]
+    offsets = ["+0200", "-0330", "+0000", "", "+9900"]
     return {
-        "timestamp": "2026-03-08T02:09:18" + random.choice(["+0200", "-0330", "+0000", "", "+9900"]),
+        "timestamp": "2026-03-08T02:09:18" + random.choice(offsets),
         "message": random.choice(["step_end"] * 4 + [f"transform_{end}" for end in endings]),
         "jobRunId": random.choice(["same", str(random.randrange(30))]),
         "step": random.choice(steps),

@@ -92,8 +92,8 @@ def values(rows: DataFrame, *columns: str | Column) -> list[tuple]:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a dataset."""
     with duckdb.connect() as connection:
-        for table in DATASET_TABLES:
-            connection.execute(f"CREATE VIEW {table.name} AS FROM '{data_dir}/{table.name}.parquet'")
+        for name in (table.name for table in DATASET_TABLES):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return connection.sql(statement).to_arrow_table()
 
 

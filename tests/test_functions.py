@@ -76,8 +76,8 @@ def test_ratio_is_rounded_once(spark, fractions):
 
 
 def test_iso_date_takes_nothing_but_a_real_day(spark):
-    invalid = [*NO_DATES, "2026-1-15", " 2026-01-15", "2026-01-15\n", "2026-01-15 tbc", "２０２６-01-15"]
-    expected = {"2024-02-29": "2024-02-29", **dict.fromkeys(invalid)}
+    invalid = ["2026-1-15", " 2026-01-15", "2026-01-15\n", "2026-01-15 tbc", "２０２６-01-15"]
+    expected = {"2024-02-29": "2024-02-29", **dict.fromkeys(NO_DATES + invalid)}
     assert applied(spark, iso_date, expected) == expected
 
 

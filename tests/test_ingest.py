@@ -130,11 +130,12 @@ def test_free_form_loading_adds_to_strict_loading(spark, awkward_dataset):
 def test_restored_uploads_are_whole_or_in_parts_with_a_header(spark, tmp_path):
     texts = {1: [HEADER, " a\r", "", "b"], 2: [HEADER, *map(str, range(100))]}
     lines = [
-        {"upload_id": upload, "line_no": 2**number if number < 60 else 2**60 + number, "line_text": t}
+        {"upload_id": upload, "line_no": number**9, "line_text": text}
         for upload, upload_texts in texts.items()
-        for number, t in enumerate(upload_texts)
+        for number, text in enumerate(upload_texts)
     ]
-    write_upload_files(frame(spark, UPLOAD_LINES, lines[::-1]), f"{tmp_path}/out", lines_per_part=30)
+    archive = frame(spark, UPLOAD_LINES, lines[::-1])
+    write_upload_files(archive, f"{tmp_path}/out", lines_per_part=30)
 
     (whole,) = tmp_path.glob("out/upload_id=1/*/part-*")
     assert whole.read_bytes().decode() == "\n".join(texts[1]) + "\n"

@@ -22,12 +22,13 @@ from offblock.sources.datasets import read_legs
 from tests.support import assert_same_rows, frame, leg, run_sql
 
 MARCH = "2026-03-01"
+DEPARTED = "dep_delay_min IS NOT NULL"
 
 
 def with_other_outcomes(legs, *delays: str):
     """The legs with different delays from March on."""
-    is_scored = F.col("flight_date") >= MARCH
-    return legs.withColumns({name: F.when(is_scored, 500).otherwise(F.col(name)) for name in delays})
+    other = F.when(F.col("flight_date") >= MARCH, 500)
+    return legs.withColumns({name: other.otherwise(F.col(name)) for name in delays})
 
 
 def test_lateness_is_ranked_and_calibrated(spark, warehouse, medium_dataset):
@@ -59,7 +60,7 @@ def test_arrival_predictions_beat_the_departure_delay(spark, warehouse, medium_d
     ("backtest", "prediction", "hidden", "condition"),
     [
         (backtest_lateness, "late_probability", ["dep_delay_min", "arr_delay_min"], "true"),
-        (backtest_arrival_delay, "predicted_arr_delay_min", ["arr_delay_min"], "dep_delay_min < 1e9"),
+        (backtest_arrival_delay, "predicted_arr_delay_min", ["arr_delay_min"], DEPARTED),
     ],
 )
 def test_every_leg_is_scored_without_its_outcome(
@@ -134,14 +135,17 @@ def test_equal_profiles_share_a_cluster(spark, warehouse):
 
 @pytest.mark.parametrize("dataset", ["awkward_dataset", "medium_dataset"])
 @pytest.mark.parametrize("most_direct", [airline_effects.MAX_DIRECT_EFFECTS, 0])
-def test_adjusted_percentages_solve_the_ridge_problem(spark, request, monkeypatch, dataset, most_direct):
+def test_adjusted_percentages_solve_the_ridge_problem(
+    spark, request, monkeypatch, dataset, most_direct
+):
     monkeypatch.setattr(airline_effects, "MAX_DIRECT_EFFECTS", most_direct)
     data_dir = request.getfixturevalue(dataset)
     legs = run_sql(f"SELECT * FROM {LEGS}", data_dir).to_pandas()
-    airlines, *others = (pd.get_dummies(legs[name], dtype=float) for name in airline_effects.FACTORS)
+    airlines, *others = (pd.get_dummies(legs[name]) * 1.0 for name in airline_effects.FACTORS)
     design, score = np.hstack([airlines, *others]), 100.0 * (legs.delay <= 15).to_numpy()
     ridge = design.T @ design + 10 * np.eye(design.shape[1])
-    own, rest = np.split(np.linalg.solve(ridge, design.T @ (score - score.mean())), [airlines.shape[1]])
+    effects = np.linalg.solve(ridge, design.T @ (score - score.mean()))
+    own, rest = np.split(effects, [airlines.shape[1]])
     adjusted = score.mean() + own + (np.hstack(others) @ rest).mean()
 
     result = queries.adjusted_airline_on_time(spark, data_dir).toPandas().sort_values("airline")

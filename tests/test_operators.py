@@ -103,7 +103,9 @@ def test_components_of_long_chains(spark):
         for source, target in pairwise(path)
     ]
     found = connected_components(spark.createDataFrame(pa.Table.from_pylist(links)), ["graph"])
-    expected = {(g, node, min(path)) for g, paths in chains.items() for path in paths for node in path}
+    expected = {
+        (graph, node, min(path)) for graph in chains for path in chains[graph] for node in path
+    }
     assert sorted(found.collect()) == sorted(expected)
 
 
@@ -116,7 +118,8 @@ def exact_page_rank(links: list[dict]) -> dict:
     weights[weights.sum(axis=1) == 0] = 1
     steps = weights / weights.sum(axis=1, keepdims=True)
     jumps = np.full(len(index), 0.15 / len(index))
-    return dict(zip(index, np.linalg.solve(np.eye(len(index)) - 0.85 * steps.T, jumps), strict=True))
+    scores = np.linalg.solve(np.eye(len(index)) - 0.85 * steps.T, jumps)
+    return dict(zip(index, scores, strict=True))
 
 
 def test_delay_centrality_is_the_stationary_distribution(spark, small_dataset):
@@ -137,8 +140,10 @@ def test_page_rank_converges_on_a_long_cycle_with_a_tail(spark):
     assert dict(scores.collect()) == pytest.approx(exact_page_rank(links), abs=1e-5)
 
 
-@pytest.mark.parametrize(("kpi", "shuffles"), [(on_time_by_airport_day, 1), (delay_by_route_day, 2)])
-def test_kpis_read_only_the_dates_and_columns_they_need(spark, small_dataset, kpi, shuffles, configure):
+@pytest.mark.parametrize(
+    ("kpi", "shuffles"), [(on_time_by_airport_day, 1), (delay_by_route_day, 2)]
+)
+def test_kpis_read_only_what_they_need(spark, small_dataset, kpi, shuffles, configure):
     configure("spark.sql.maxMetadataStringLength", "1000")
     plan = physical_plan(kpi(read_legs(spark, small_dataset)).where("flight_date = '2026-01-15'"))
     assert plan.count("Exchange") == shuffles

@@ -13,12 +13,15 @@ UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 def statement_of(query: Query) -> str | None:
     module = query.__module__.replace(".queries", ".sql")
-    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+    if find_spec(module) is None:
+        return None
+    return getattr(import_module(module), query.__name__.upper(), None)
 
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
 ORDERED_WITHIN_GROUPS = [
+    "aircraft_double_bookings",
     "aircraft_turnarounds",
     "airport_departure_backlog",
     "delay_propagation_chains",

@@ -63,7 +63,7 @@ def test_reloading_a_database_table_keeps_its_definition(spark):
 
 def test_a_kpi_table_survives_the_database(spark, served):
     database = session_database(spark)
-    database.replace_rows(ROUTE_KPI, served.read(ROUTE_KPI))
+    assert main(["export", served.location, database.url]) == 0
     assert_same_rows(database.read(spark, ROUTE_KPI), served.read(ROUTE_KPI))
 
 

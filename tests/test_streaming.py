@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from offblock.operators.receipts import RECEIPTS
 from offblock.schemas import REQUEST_LOGS, STAGED_BATCHES
 from offblock.sources.warehouse import Draft
-from offblock.streaming import facts, intake, monitors, tables
+from offblock.streaming import facts, intake, monitors
 from offblock.streaming.feeds import watch_records, watch_uploads
 from tests.support import arrow_table, frame, leg, values, write_csv
 
@@ -56,12 +56,13 @@ def test_a_correction_moves_the_leg_in_every_live_table(warehouse, deliver):
     assert state() == corrected
 
 
-def test_a_batch_too_large_to_broadcast_merges_the_same(warehouse, deliver, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 1)
-    deliver(facts.live_facts_job(), leg(1, id=1), leg(2, id=5), leg(3, id=3))
-    deliver(facts.live_facts_job(), leg(1, id=4), leg(2, id=2))
-    stored = values(warehouse.read(facts.LIVE_FACTS), "flight_num", "source_id")
-    assert stored == [("1", "4"), ("2", "5"), ("3", "3")]
+@pytest.mark.parametrize("stored_legs", [3, 30])
+def test_small_and_large_batches_merge_alike(warehouse, deliver, stored_legs):
+    deliver(facts.live_facts_job(), *(leg(n, id=100 + n) for n in range(stored_legs)))
+    deliver(facts.live_facts_job(), leg(0, id=1), leg(1, id=200), leg("new", id=2))
+    sources = warehouse.read(facts.LIVE_FACTS).select("flight_num", "source_id").collect()
+    expected = {str(n): 100 + n for n in range(stored_legs)} | {"1": 200, "new": 2}
+    assert sorted(sources) == sorted(expected.items())
 
 
 @pytest.mark.parametrize("has_published", [False, True])

@@ -8,6 +8,8 @@ from datetime import datetime
 import pytest
 
 from offblock.monitoring.transform_runs import STEP_METRICS, run_outcomes, store_step_metrics
+from offblock.operators.facts import with_delays
+from offblock.operators.receipts import RECEIPTS
 from offblock.plans import queries, sql
 from offblock.plans.backfill import REFUSED_BATCHES, REPLAYED_FACTS, load_backlog, replay_archive
 from offblock.plans.run_log import read_run_log
@@ -22,8 +24,7 @@ from offblock.plans.transform import (
     transform,
     upsert_staged,
 )
-from offblock.operators.facts import with_delays
-from offblock.operators.receipts import RECEIPTS
+from offblock.quality.batches import dry_run
 from offblock.schemas import AIRPORT_KPI, FACTS, FLIGHT_LEGS, ROUTE_KPI, STAGED_BATCHES, STAGING
 from offblock.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, leg, run_sql, values, write_csv, write_dataset
@@ -113,6 +114,15 @@ def test_a_refused_run_publishes_nothing_and_records_why(loaded, case):
     assert problem in failure["error"]
 
 
+def test_a_dry_run_counts_all_violations_at_once(spark, loaded):
+    flights = [leg(9), leg(9), leg(airline=None), leg(origin="TOOLONG"), leg(8, 2**31), *COLLIDING]
+    assert values(dry_run(loaded.read(FACTS), frame(spark, STAGING, flights))) == [
+        (FACTS.name, "7", "1", "1", "1", "1"),
+        (ROUTE_KPI.name, "5", "0", "0", "1", "1"),
+        (AIRPORT_KPI.name, "5", "0", "0", "0", "0"),
+    ]
+
+
 def test_a_crash_in_the_last_step_is_raised_and_undoes_the_others(loaded, monkeypatch):
     def crash(_facts):
         raise OSError("This failure is made up for the test.")
@@ -223,6 +233,7 @@ def test_replay_skips_and_lists_refused_batches(spark, warehouse):
 )
 def test_queries_show_refusals_and_successes_as_stated(spark, tmp_path, query, history, batch):
     staged = [{"id": number, "batch_id": 1, **flight} for number, flight in enumerate(batch)]
-    data_dir = write_dataset(tmp_path, {FLIGHT_LEGS: history, STAGING: staged, STAGED_BATCHES: staged})
+    tables = {FLIGHT_LEGS: history, STAGING: staged, STAGED_BATCHES: staged}
+    data_dir = write_dataset(tmp_path, tables)
     expected = run_sql(getattr(sql, query.__name__.upper()), data_dir)
     assert_same_rows(query(spark, data_dir), expected)

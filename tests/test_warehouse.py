@@ -19,7 +19,7 @@ def test_changes_show_only_once_published(spark, warehouse):
     opened_before = warehouse.read(FLIGHT_LEGS)
 
     draft = warehouse.draft()
-    assert draft.replace(FLIGHT_LEGS, frame(spark, FLIGHT_LEGS, [leg("new", day="2026-02-02")])) == 1
+    draft.replace(FLIGHT_LEGS, frame(spark, FLIGHT_LEGS, [leg("new", day="2026-02-02")]))
     assert values(draft.read(FLIGHT_LEGS), "flight_num") == [("new",)]
     assert values(warehouse.read(FLIGHT_LEGS), "flight_num") == [("old",)]
 
@@ -37,6 +37,23 @@ def test_replacing_dates_empties_those_without_new_rows(spark, warehouse):
     assert stored == [(days[0], "new"), (days[2], "old")]
 
 
+def test_only_superseded_and_abandoned_folders_are_listed_as_unused(spark, warehouse):
+    def draft_of(*days):
+        draft = warehouse.draft()
+        draft.replace(FLIGHT_LEGS, frame(spark, FLIGHT_LEGS, [leg(day=day) for day in days]), days)
+        return draft
+
+    first = draft_of("2026-02-01", "2026-02-02")
+    first.publish()
+    abandoned = draft_of("2026-02-03").folders(FLIGHT_LEGS, ["2026-02-03"])
+    draft_of("2026-02-01").publish()
+    draft_of("2026-02-04")
+
+    assert warehouse.unused_folders(FLIGHT_LEGS, keep_releases=2) == abandoned
+    superseded = first.folders(FLIGHT_LEGS, ["2026-02-01"])
+    assert warehouse.unused_folders(FLIGHT_LEGS, keep_releases=1) == superseded + abandoned
+
+
 def test_the_second_of_two_writers_cannot_publish(spark, warehouse):
     first, second = warehouse.draft(), warehouse.draft()
     first.replace(FLIGHT_LEGS, frame(spark, FLIGHT_LEGS, [leg("first")]))
