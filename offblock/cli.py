@@ -25,6 +25,7 @@ from offblock.sources.jdbc import Database
 from offblock.sources.json_lines import as_json, write_json_lines
 from offblock.sources.uploads import read_uploads
 from offblock.sources.warehouse import Warehouse
+from offblock.streaming.facts import update_airport_kpi, update_route_kpi
 from offblock.streaming.feeds import watch_uploads
 from offblock.streaming.intake import upload_job
 
@@ -71,10 +72,11 @@ def _backlog(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Validate CSV files as they land in a folder and upsert them into uploaded_flight_leg."""
+    """Validate CSV files as they land in a folder, and keep facts and live KPIs current."""
     trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
     stream, warehouse = watch_uploads(spark, args.inbox), Warehouse(spark, args.warehouse)
-    upload_job().start(stream, warehouse, **trigger).awaitTermination()
+    job = upload_job(update_route_kpi, update_airport_kpi)
+    job.start(stream, warehouse, **trigger).awaitTermination()
     return 0
 
 

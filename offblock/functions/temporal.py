@@ -41,7 +41,7 @@ def utc_wall_clock(instant: Column) -> Column:
 def iso_instant_in_utc(text: Column) -> Column:
     """Read an ISO time that states its zone offset, and convert it to UTC."""
     pattern = rf"\A{_ISO_SECOND}(?:\.\d{{1,9}})?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
-    return F.when(text.rlike(pattern), utc_wall_clock(text.try_cast("timestamp")))
+    return F.when(text.rlike(pattern), utc_wall_clock(text.try_cast("timestamp_ltz")))
 
 
 def days_after_flight() -> Column:

@@ -109,10 +109,10 @@ def write_kpi(
 
 
 def stale_dates(release: Release, table: Table) -> list[str]:
-    """The dates whose facts have changed since a KPI table was computed for them."""
-    computed = release.last_changed(table)
-    changed = release.last_changed(FACTS)
-    return [date for date, number in changed.items() if number > computed.get(date, 0)]
+    """The dates whose facts have changed, or gone, since a KPI table was computed for them."""
+    computed, changed = release.last_changed(table), release.last_changed(FACTS)
+    newer = {date for date, number in changed.items() if number > computed.get(date, 0)}
+    return sorted(newer | (computed.keys() - changed.keys()))
 
 
 def refresh_kpi(draft: Draft, kpi: Kpi, incremental: bool = False) -> int:

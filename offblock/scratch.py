@@ -13,6 +13,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from offblock.session import preferred_settings
+
 # Lookup rows hold a few codes and numbers, so this many take some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -68,8 +70,10 @@ def lookup_side(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the actions within the block."""
-    rows.persist()
+    """Cache ``rows`` for the actions within the block, in partitions that suit their size."""
+    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with preferred_settings(rows.sparkSession, adaptive):
+        rows.persist()
     try:
         yield rows
     finally:

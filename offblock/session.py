@@ -9,6 +9,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Noting the Python call site of every column takes longer than building the plans themselves.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterations repeat more plan fragments than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -28,16 +30,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def preferred_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, within the block, those of ``settings`` that the session has not set itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` within the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def preferred_settings(
+    spark: SparkSession, settings: Mapping[str, str]
+) -> AbstractContextManager[None]:
+    """Apply, within the block, those of ``settings`` that the session has not set itself."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return changed_settings(spark, unset)
 
 
 def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:

@@ -192,18 +192,20 @@ def _values_of(column: str, folder: Folder) -> list[str]:
 
 
 def _write(table: Table, rows: DataFrame, location: str) -> int:
-    """Write rows in the table's layout and count them on the way.
-
-    Rebalancing gathers a small date into one file and splits a large one over many tasks.
-    """
-    partitions = [table.partition_by] if table.partition_by else []
-    written = Observation()
-    rows = table.conform(rows)
-    if partitions:
-        rows = rows.hint("rebalance", *partitions)
-    rows = rows.observe(written, F.count("*").alias("rows"))
-    if partitions:
-        rows = rows.sortWithinPartitions(*partitions, *table.sort_by)
-    with preferred_settings(rows.sparkSession, _WRITE_SETTINGS if partitions else {}):
-        rows.write.partitionBy(*partitions).parquet(location)
+    """Write rows in the table's layout and count them on the way."""
+    written, count = Observation(), F.count("*").alias("rows")
+    if table.partition_by is None:
+        table.conform(rows).observe(written, count).write.parquet(location)
+    else:
+        spread = _spread_by_date(table, table.conform(rows)).observe(written, count)
+        ordered = spread.sortWithinPartitions(table.partition_by, *table.sort_by)
+        with preferred_settings(rows.sparkSession, _WRITE_SETTINGS):
+            ordered.write.partitionBy(table.partition_by).parquet(location)
     return written.get["rows"]
+
+
+def _spread_by_date(table: Table, rows: DataFrame) -> DataFrame:
+    """Gather a small date into one task, and split a large date or route over many."""
+    if table.clustered:
+        return rows.repartitionByRange(table.partition_by, *table.sort_by, F.xxhash64(*table.key))
+    return rows.hint("rebalance", table.partition_by)

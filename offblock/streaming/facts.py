@@ -4,7 +4,6 @@ A leg's record with the greatest ``id`` counts, however late it arrives. A corre
 replaces what was counted before, which a watermarked aggregation could not do.
 """
 
-from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -17,7 +16,7 @@ from offblock.schemas import AIRPORT_KPI, FACTS, LEG_COLUMNS, ROUTE, Table
 from offblock.scratch import cached
 from offblock.sources.warehouse import Draft
 from offblock.streaming.jobs import StreamJob
-from offblock.streaming.tables import Merge, merge_into
+from offblock.streaming.tables import Follower, Merge, merge_into
 
 # A stream refuses nothing, so its tables have wider numbers and no route label that could collide.
 LIVE_FACTS = replace(
@@ -66,7 +65,7 @@ def as_live_facts(facts: DataFrame) -> DataFrame:
     return LIVE_FACTS.conform(facts.withColumn("source_id", F.lit(None)))
 
 
-def live_facts_job(*followers: Callable[[Merge], None]) -> StreamJob:
+def live_facts_job(*followers: Follower) -> StreamJob:
     """Upsert records into the live facts. ``followers`` update their tables in the same release."""
 
     def apply(draft: Draft, records: DataFrame) -> None:

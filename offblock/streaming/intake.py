@@ -12,7 +12,7 @@ from offblock.scratch import lookup_side
 from offblock.sources.uploads import parse_files
 from offblock.sources.warehouse import Draft
 from offblock.streaming.jobs import StreamJob
-from offblock.streaming.tables import merge_into
+from offblock.streaming.tables import Follower, merge_into
 
 UPLOADED_FACTS = replace(
     FACTS,
@@ -22,13 +22,14 @@ UPLOADED_FACTS = replace(
 DISTINCT_RECORDS = Table("distinct_leg_records", FLIGHT_COLUMNS, partition_by="flight_date")
 
 
-def upload_job(register: DataFrame | None = None) -> StreamJob:
+def upload_job(*followers: Follower, register: DataFrame | None = None) -> StreamJob:
     """Validate the files in a ``scan_lines`` stream and upsert the accepted ones into facts.
 
     A file with a bad line, a repeated leg or a delay beyond int is rejected, and its receipt says
     so. Each fact remembers when its file was received, by ``register`` or else by the file's
     modification time, so a file that is noticed late cannot undo a newer one. Files, and folders
-    of parts, must be moved into the watched folder complete.
+    of parts, must be moved into the watched folder complete. ``followers`` update their tables in
+    the same release.
     """
 
     def apply(draft: Draft, raw_lines: DataFrame) -> None:
@@ -40,7 +41,9 @@ def upload_job(register: DataFrame | None = None) -> StreamJob:
         receipts = lookup_side(issue_receipts(uploads, unfit), "receipts")
         draft.append(RECEIPTS, receipts)
         facts = with_delays(accepted_rows(uploads, receipts))
-        merge_into(draft, UPLOADED_FACTS, facts, last_received)
+        merge = merge_into(draft, UPLOADED_FACTS, facts, last_received)
+        for follow in followers:
+            follow(merge)
 
     return StreamJob(UPLOADED_FACTS.name, apply)
 

@@ -120,5 +120,7 @@ def pair_requests(log_lines: DataFrame) -> DataFrame:
 
 
 WATCH_LATE_LEGS = StreamJob(LATE_ALERTS.table.name, _raise_alerts)
-WATCH_LOAD_VOLUME = StreamJob(LOAD_VOLUME.table.name, LOAD_VOLUME.record, count_load_volume)
+WATCH_LOAD_VOLUME = StreamJob(
+    LOAD_VOLUME.table.name, LOAD_VOLUME.record, count_load_volume, state_partitions=8
+)
 WATCH_REQUESTS = StreamJob(REQUEST_PAIRS.table.name, REQUEST_PAIRS.record, pair_requests)

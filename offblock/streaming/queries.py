@@ -17,7 +17,7 @@ from offblock.streaming.jobs import StreamJob
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after every upload has landed in a watched folder, each with its upload."""
     warehouse = Warehouse.scratch(spark)
-    job = intake.upload_job(read_table(spark, data_dir, FLIGHT_UPLOADS))
+    job = intake.upload_job(register=read_table(spark, data_dir, FLIGHT_UPLOADS))
     replay_uploads(job, warehouse, read_table(spark, data_dir, UPLOAD_LINES))
     return warehouse.read(intake.UPLOADED_FACTS).drop("received_at")
 

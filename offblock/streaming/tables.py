@@ -31,6 +31,10 @@ class Merge:
         return self.draft.read(self.table, self.dates)
 
 
+# Brings a derived table up to date with a merge.
+Follower = Callable[[Merge], None]
+
+
 def merge_into(
     draft: Draft, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
 ) -> Merge:

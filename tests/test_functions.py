@@ -94,7 +94,9 @@ def test_iso_wall_clock_ignores_offsets(spark):
     assert applied(spark, iso_wall_clock, expected) == expected
 
 
-def test_log_times_are_converted_by_their_offset(spark):
+@pytest.mark.parametrize("default_type", ["TIMESTAMP_LTZ", "TIMESTAMP_NTZ"])
+def test_log_times_are_converted_by_their_offset(spark, configure, default_type):
+    configure("spark.sql.timestampType", default_type)
     expected = {
         "2026-03-08T04:30:00+0200": "2026-03-08 02:30:00",
         "2026-11-01T06:30:00.250Z": "2026-11-01 06:30:00.25",

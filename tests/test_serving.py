@@ -11,6 +11,7 @@ from offblock.plans.transform import load_history
 from offblock.schemas import FLIGHT_LEGS, ROUTE_KPI, STAGING
 from offblock.sources.jdbc import URL_SETTING, session_database
 from offblock.sources.warehouse import Warehouse
+from offblock.streaming.facts import LIVE_AIRPORT_KPI
 from tests.support import assert_same_rows, frame, leg, write_csv
 
 
@@ -111,6 +112,12 @@ def test_rejections_and_refusals_exit_with_1(run, tmp_path):
         run("delay-by-route", tables, "--date", "yesterday")
 
 
+def test_watching_a_folder_keeps_live_kpis(run, warehouse, tmp_path):
+    write_csv(tmp_path / "inbox" / "legs.csv", leg(1, 20), leg(2, 5))
+    assert run("watch", warehouse.location, tmp_path / "inbox", "--once") == (0, [])
+    assert warehouse.read(LIVE_AIRPORT_KPI).first().on_time_pct == 50
+
+
 def test_the_command_line_runs_a_query_by_name(run, awkward_dataset):
     code, rows = run("query", "check_numeric_range", awkward_dataset)
     assert (code, sorted(row["breaks"] for row in rows)) == (0, ["fact", "kpi", "kpi"])

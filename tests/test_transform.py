@@ -173,6 +173,12 @@ def test_an_incremental_run_catches_up_on_facts_refreshed_without_kpis(loaded):
     assert values(loaded.read(ROUTE_KPI, ["2026-02-02"]), "avg_dep_delay_min") == [("99.00",)]
 
 
+def test_an_incremental_run_drops_dates_that_have_left_the_facts(spark, loaded):
+    load_history(loaded, frame(spark, FLIGHT_LEGS, [leg()]), kpis=())
+    transform(loaded, incremental=True)
+    assert values(loaded.read(AIRPORT_KPI), "flight_date") == [("2026-02-01",)]
+
+
 def test_a_refused_rebuild_keeps_the_old_kpi_table(spark, loaded):
     before = contents(loaded)
     facts = with_delays(frame(spark, FLIGHT_LEGS, COLLIDING))

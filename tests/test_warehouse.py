@@ -93,20 +93,23 @@ def test_dates_at_the_ends_of_the_calendar_survive(spark, warehouse):
 def test_a_date_is_one_folder_of_files_in_route_order(spark, warehouse, small_dataset):
     warehouse.store(FLIGHT_LEGS, read_table(spark, small_dataset, FLIGHT_LEGS))
 
-    (only_file,) = warehouse.read(FLIGHT_LEGS, ["2026-01-15"]).inputFiles()
-    assert "/flight_date=2026-01-15/" in only_file
-    for path in Path(warehouse.location).glob("flight_legs/*/flight_date=*/*.parquet"):
-        rows = pq.ParquetFile(path).read().to_pylist()
+    files = warehouse.read(FLIGHT_LEGS, ["2026-01-15"]).inputFiles()
+    assert {Path(file).parent.name for file in files} == {"flight_date=2026-01-15"}
+    for folder in warehouse.current().folders(FLIGHT_LEGS):
+        parts = sorted(Path(folder).glob("*.parquet"))
+        rows = [row for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
         routes = [(row["origin"], row["destination"]) for row in rows]
         assert routes == sorted(routes)
 
 
-def test_a_dominant_date_and_route_is_written_by_several_tasks(spark, warehouse, configure):
+@pytest.mark.parametrize("clustered", [False, True])
+def test_one_dominant_route_is_written_by_several_tasks(spark, warehouse, configure, clustered):
+    table = replace(FLIGHT_LEGS, clustered=clustered)
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
     columns = {name: F.lit(str(value)) for name, value in leg().items()}
     legs = spark.range(40_000, numPartitions=8).withColumns({**columns, "flight_num": F.col("id")})
-    warehouse.store(FLIGHT_LEGS, legs)
-    assert len(warehouse.read(FLIGHT_LEGS).inputFiles()) >= 4
+    warehouse.store(table, legs)
+    assert len(warehouse.read(table).inputFiles()) >= 4
 
 
 def test_retried_tasks_neither_repeat_nor_miscount_rows(spark, warehouse):
