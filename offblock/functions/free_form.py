@@ -6,11 +6,10 @@ are ignored. Words such as ``today`` or ``infinity`` name no fixed day and stay
 text gives null.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from offblock.functions.evaluation import bind
 from offblock.functions.temporal import iso_date, iso_wall_clock
 
 _MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec".split()
@@ -46,7 +45,7 @@ _ZONE = r"(?: *(?:[+-]\d\d?(?::?\d\d){0,2}|z|zulu|utc?|[a-z]{2,4}t|[a-z_]+(?:/[a
 
 def free_form_date(text: Column) -> Column:
     """Read a date in any supported spelling. A valid time may follow and is ignored."""
-    spelled = _bind(
+    spelled = bind(
         _date_parts(text), lambda parts: F.when(_time_of_day(parts).isNotNull(), _date(parts))
     )
     return F.coalesce(iso_date(text), spelled)
@@ -54,17 +53,12 @@ def free_form_date(text: Column) -> Column:
 
 def free_form_wall_clock(text: Column) -> Column:
     """Read a date in any supported spelling and the time that follows it."""
-    spelled = _bind(
+    spelled = bind(
         _date_parts(text), lambda parts: _date(parts).cast("timestamp_ntz") + _time_of_day(parts)
     )
     return F.coalesce(iso_wall_clock(text), spelled)
 
 
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` evaluated once however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _groups(text: Column, pattern: str, *names: str) -> Column:
     """The named groups of ``pattern`` as an array, or null unless it matches all of ``text``."""
     whole = rf"\A{pattern}\z"
@@ -96,7 +90,7 @@ def _time_of_day(date_parts: Column) -> Column:
     """The time after a date as an interval since midnight."""
     text = F.when(date_parts[3] == "", "00:00").otherwise(date_parts[3])
     clock = _groups(text, _CLOCK + _HALF_DAY + _ZONE, "h", "min", "s", "half")
-    return _bind(clock, _since_midnight)
+    return bind(clock, _since_midnight)
 
 
 def _since_midnight(clock: Column) -> Column:

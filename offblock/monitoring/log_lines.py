@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offblock.functions.evaluation import computed_once
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -10,18 +12,16 @@ def parse_log(lines: DataFrame, members: str) -> DataFrame:
     """Each ``line_text`` with the given ``members`` as columns, and whether it ``is_readable``.
 
     A line is readable if it is exactly one complete JSON object; otherwise its members are null.
-    ``from_json`` overlooks text after a value, so the line is parsed as the content of an array.
+    ``from_json`` overlooks text after a value, so the line is parsed as the first element of an
+    array, and counts only if the parser then reaches the null that was put second.
     """
-    line = F.col("line_text")
-    values = F.from_json(
-        F.concat(F.lit("["), line, F.lit("]")), f"array<struct<{members}>>", _STRICT_JSON
-    )
-    # Spark pushes no filter through a generator, so each line is parsed once.
-    parsed = lines.select(line, F.explode(F.array(values)).alias("values"))
-    ends_as_object = F.btrim(line, F.lit(" \t\r\n")).endswith("}")
-    event = F.when((F.size("values") == 1) & ends_as_object, F.get("values", 0))
-    return parsed.select(line, event.alias("event")).select(
-        line, F.col("event").isNotNull().alias("is_readable"), "event.*"
+    wrapped = F.concat(F.lit("["), "line_text", F.lit(",null]"))
+    values = F.from_json(wrapped, f"array<struct<{members}>>", _STRICT_JSON)
+    event = F.when((F.size("values") == 2) & F.get("values", 1).isNull(), F.get("values", 0))
+    return (
+        lines.withColumn("values", values)
+        .select("line_text", computed_once(event=event))
+        .select("line_text", F.isnotnull("event").alias("is_readable"), "event.*")
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offblock.functions.evaluation import computed_once
 from offblock.functions.temporal import iso_instant_in_utc
 from offblock.monitoring.log_lines import distinct_lines, parse_log
 from offblock.operators.distribution import distribution
@@ -19,7 +20,7 @@ _STATUS, _DURATION = 1, 2
 def request_events(lines: DataFrame) -> DataFrame:
     """The readable lines of a batch or stream, with their time in UTC as ``logged_at``."""
     events = parse_log(lines, LOG_MEMBERS)
-    timed = events.withColumn("logged_at", iso_instant_in_utc(F.col("@timestamp")))
+    timed = events.select("*", computed_once(logged_at=iso_instant_in_utc(F.col("@timestamp"))))
     return timed.where(F.isnotnull("logged_at"))
 
 

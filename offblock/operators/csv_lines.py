@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offblock.functions.evaluation import computed_once
 from offblock.functions.free_form import free_form_date, free_form_wall_clock
 from offblock.functions.temporal import iso_date, iso_wall_clock
 from offblock.functions.text import fit_text, is_empty, strip_line
@@ -70,11 +71,9 @@ def parse_lines(lines: DataFrame, line_format: LineFormat = STRICT) -> DataFrame
     faulty field, whose position from 1 is in ``field_no``.
     """
     fields = {name: F.get("fields", index) for index, name in enumerate(FLIGHT_COLUMNS)}
-    values = [line_format.value(name, field).alias(name) for name, field in fields.items()]
+    values = {name: line_format.value(name, field) for name, field in fields.items()}
     split = lines.withColumn("fields", split_fields(F.col("line_text")))
-    # Spark pushes no filter through a generator. Without one, a filter on the error would be
-    # rewritten in terms of the raw line and parse it again for every field.
-    typed = split.select("*", F.inline(F.array(F.struct(*values))))
+    typed = split.select("*", computed_once(**values))
 
     faults = []
     for number, (name, field) in enumerate(fields.items(), start=1):
