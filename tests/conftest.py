@@ -17,7 +17,12 @@ SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     # Clocks here skip an hour on 2026-03-08, which exposes any use of the session's zone.
     "spark.sql.session.timeZone": "America/New_York",
-    "spark.driver.memory": "4g",
+    "spark.driver.memory": "6g",
+    # Thousands of tiny jobs fill the JVM's code cache, and need neither large pages nor a history.
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.showConsoleProgress": "false",
 }
 

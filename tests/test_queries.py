@@ -1,9 +1,12 @@
 """Every query against the SQL statement of its result, on ordinary, awkward and empty input."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark.sql import SparkSession
 
 from offblock.catalog import Query, all_queries
 from tests.support import assert_same_rows, physical_plan, run_sql
@@ -30,15 +33,40 @@ ORDERED_WITHIN_GROUPS = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("dataset", ["awkward_dataset", "small_dataset", "empty_dataset"])
-def test_query_returns_what_its_sql_states(spark, request, dataset, name):
-    data_dir = request.getfixturevalue(dataset)
+def compare_with_sql(spark: SparkSession, name: str, data_dir: str) -> int:
+    """Check a query's plan and rows, and return the number of rows."""
     expected = run_sql(statement_of(QUERIES[name]), data_dir)
     result = QUERIES[name](spark, data_dir)
     assert not [node for node in UNSCALABLE_NODES if node in physical_plan(result)]
     assert_same_rows(result, expected)
-    assert expected.num_rows or dataset != "awkward_dataset"
+    return expected.num_rows
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request, empty_dataset) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, run side by side because planning dominates on small input."""
+    cases = [
+        (test.callspec.params["name"], test.callspec.params["dataset"])
+        for test in request.session.items
+        if "comparisons" in test.fixturenames
+    ]
+    # PySpark sets up its first stream without a lock, so one runs before any thread does.
+    QUERIES["stream_drop_resends"](spark, empty_dataset)
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (name, dataset): pool.submit(
+            compare_with_sql, spark.newSession(), name, request.getfixturevalue(dataset)
+        )
+        for name, dataset in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("dataset", ["awkward_dataset", "small_dataset", "empty_dataset"])
+def test_query_returns_what_its_sql_states(comparisons, dataset, name):
+    rows = comparisons[name, dataset].result()
+    assert rows or dataset != "awkward_dataset"
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED))
@@ -49,5 +77,4 @@ def test_query_without_sql_takes_empty_input(spark, empty_dataset, name):
 @pytest.mark.parametrize("name", ORDERED_WITHIN_GROUPS)
 @pytest.mark.usefixtures("cut_small_groups")
 def test_cutting_large_groups_changes_no_result(spark, awkward_dataset, name):
-    expected = run_sql(statement_of(QUERIES[name]), awkward_dataset)
-    assert_same_rows(QUERIES[name](spark, awkward_dataset), expected)
+    assert compare_with_sql(spark, name, awkward_dataset)
