@@ -40,7 +40,7 @@ _REST = r"(?:(?:t| +)(?<rest>\d[^|]*))?"
 
 _CLOCK = r"(?<h>\d\d?)(?<colon>:?)(?<min>\d\d)(?:\k<colon>(?<s>\d\d(?:\.\d+)?))?"
 _HALF_DAY = r"(?: *(?<half>[ap])m)?"
-_ZONE = r"(?: *(?:[+-]\d\d?(?::?\d\d){0,2}|z|zulu|utc?|[a-z]{2,4}t|[a-z_]+(?:/[a-z_-]+)+))?"
+_ZONE = r"(?: *(?:[+-]\d\d?(?::?\d\d){0,2}|z|zulu|utc?|[a-z]{2,4}t|[a-z_]+(?:/[a-z_-]+){1,2}))?"
 
 
 def free_form_date(text: Column) -> Column:

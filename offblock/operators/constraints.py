@@ -89,7 +89,7 @@ def enforce(table: Table, rows: DataFrame, may_repeat: Column | bool = True) ->
 
 
 def refused_batches(records: DataFrame, batch: str) -> DataFrame:
-    """Judge many batches at once: those that the fact table would refuse, and the ``reason``."""
+    """Check many batches at once: those that the fact table would refuse, and the ``reason``."""
     legs = (
         with_delays(records)
         .groupBy(batch, *LEG_KEY)

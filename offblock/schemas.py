@@ -23,8 +23,7 @@ class Table:
     """A table's name, its columns with their Spark SQL types, its key and its layout.
 
     ``partition_by`` names a date column that gets one folder per value, and ``sort_by`` gives the
-    order of the rows within each file of such a folder. If the table is ``clustered``, that order
-    also runs across the files, which costs a sampling pass when writing.
+    order of the rows within and across the files of such a folder.
     """
 
     name: str
@@ -32,7 +31,6 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
-    clustered: bool = False
 
     @property
     def ddl(self) -> str:
@@ -82,12 +80,7 @@ AIRPORT_KPI = Table(
 CORE_TABLES = (STAGING, FACTS, ROUTE_KPI, AIRPORT_KPI)
 
 FLIGHT_LEGS = Table(
-    "flight_legs",
-    FLIGHT_COLUMNS,
-    key=LEG_KEY,
-    partition_by="flight_date",
-    sort_by=ROUTE,
-    clustered=True,
+    "flight_legs", FLIGHT_COLUMNS, key=LEG_KEY, partition_by="flight_date", sort_by=ROUTE
 )
 STAGED_BATCHES = Table(
     "staged_batches",

@@ -138,6 +138,14 @@ class Warehouse:
         draft.replace(table, rows)
         draft.publish()
 
+    def compact(self, table: Table) -> None:
+        """Rewrite the dates that appends have spread over several folders."""
+        draft = self.draft()
+        dates = [day for day in draft.last_changed(table) if len(draft.folders(table, [day])) > 1]
+        if dates:
+            draft.replace(table, draft.read(table, dates), dates)
+            draft.publish()
+
     def unused_folders(self, table: Table, keep_releases: int = 10) -> list[str]:
         """The table's folders that the last releases do not read, for a retention job to remove.
 
@@ -205,7 +213,12 @@ def _write(table: Table, rows: DataFrame, location: str) -> int:
 
 
 def _spread_by_date(table: Table, rows: DataFrame) -> DataFrame:
-    """Gather a small date into one task, and split a large date or route over many."""
-    if table.clustered:
-        return rows.repartitionByRange(table.partition_by, *table.sort_by, F.xxhash64(*table.key))
+    """Gather a small date into one task, and split a large date or route over many.
+
+    Ranges give tasks of equal size and files with few routes each, for the price of a sampling
+    pass. Tables without an order hold aggregates, and are simply split by size.
+    """
+    if table.sort_by:
+        tie_break = F.xxhash64(*(table.key or table.columns))
+        return rows.repartitionByRange(table.partition_by, *table.sort_by, tie_break)
     return rows.hint("rebalance", table.partition_by)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from offblock.operators.constraints import refused_batches
 from offblock.operators.facts import rows_per_date, with_delays
 from offblock.operators.receipts import RECEIPTS, accepted_rows, issue_receipts, last_received
-from offblock.schemas import FACTS, FLIGHT_COLUMNS, Table
+from offblock.schemas import FACTS, FLIGHT_COLUMNS, ROUTE, Table
 from offblock.scratch import lookup_side
 from offblock.sources.uploads import parse_files
 from offblock.sources.warehouse import Draft
@@ -19,7 +19,9 @@ UPLOADED_FACTS = replace(
     name="uploaded_flight_leg",
     columns={**FACTS.columns, "upload_id": "bigint", "received_at": "timestamp_ntz"},
 )
-DISTINCT_RECORDS = Table("distinct_leg_records", FLIGHT_COLUMNS, partition_by="flight_date")
+DISTINCT_RECORDS = Table(
+    "distinct_leg_records", FLIGHT_COLUMNS, partition_by="flight_date", sort_by=ROUTE
+)
 
 
 def upload_job(*followers: Follower, register: DataFrame | None = None) -> StreamJob:

@@ -7,7 +7,7 @@ from offblock.functions.delays import is_late
 from offblock.functions.temporal import days_after_flight
 from offblock.monitoring.requests import request_events
 from offblock.operators.facts import with_delays
-from offblock.schemas import KEY_COLUMNS, LEG_KEY, Table
+from offblock.schemas import KEY_COLUMNS, LEG_KEY, ROUTE, Table
 from offblock.sources.warehouse import Draft
 from offblock.streaming.jobs import StreamJob
 from offblock.streaming.tables import ChangeLog, merge_into
@@ -22,6 +22,7 @@ LEG_LATENESS = Table(
     {**_ALERT_COLUMNS, "last_late_id": "bigint", "last_id": "bigint"},
     key=LEG_KEY,
     partition_by="flight_date",
+    sort_by=ROUTE,
 )
 LATE_ALERTS = ChangeLog(Table("late_alerts", {**_ALERT_COLUMNS, "withdrawn": "boolean"}, LEG_KEY))
 LOAD_VOLUME = ChangeLog(

@@ -130,6 +130,7 @@ def test_free_form_times(spark):
         "2026-01-15 24:00:00": "2026-01-16 00:00:00",
         "2026-01-15 08:00:00.1234567": "2026-01-15 08:00:00.123457",
         "3/8/2026 2:30": "2026-03-08 02:30:00",
+        "3/8/2026 2:30 a" + "/a" * 50_000: None,
         **dict.fromkeys([*NO_DATES, "NULL", "08:00:00", "2026-01-15 08:00:00 approx"]),
         **dict.fromkeys(["2026-01-15 24:01", "2026-01-15 13:00 pm", "2026-01-15 08:60"]),
     }

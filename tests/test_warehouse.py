@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from offblock.plans.transform import create_tables
-from offblock.schemas import CORE_TABLES, FLIGHT_LEGS, STAGING
+from offblock.schemas import CORE_TABLES, FLIGHT_LEGS, ROUTE, STAGING
 from offblock.sources.datasets import read_table
 from tests.support import frame, leg, values
 
@@ -37,6 +37,17 @@ def test_replacing_dates_empties_those_without_new_rows(spark, warehouse):
     assert stored == [(days[0], "new"), (days[2], "old")]
 
 
+@pytest.mark.parametrize(("table", "folders"), [(FLIGHT_LEGS, 2), (STAGING, 1)])
+def test_compaction_gathers_appended_rows(spark, warehouse, table, folders):
+    draft = warehouse.draft()
+    draft.append(table, frame(spark, table, [leg(1), leg(2, day="2026-02-02")]))
+    draft.append(table, frame(spark, table, [leg(3)]))
+    draft.publish()
+    warehouse.compact(table)
+    assert len(warehouse.current().folders(table)) == folders
+    assert values(warehouse.read(table)) == values(draft.read(table))
+
+
 def test_only_superseded_and_abandoned_folders_are_listed_as_unused(spark, warehouse):
     def draft_of(*days):
         draft = warehouse.draft()
@@ -102,9 +113,9 @@ def test_a_date_is_one_folder_of_files_in_route_order(spark, warehouse, small_da
         assert routes == sorted(routes)
 
 
-@pytest.mark.parametrize("clustered", [False, True])
-def test_one_dominant_route_is_written_by_several_tasks(spark, warehouse, configure, clustered):
-    table = replace(FLIGHT_LEGS, clustered=clustered)
+@pytest.mark.parametrize("sort_by", [(), ROUTE])
+def test_one_dominant_route_is_written_by_several_tasks(spark, warehouse, configure, sort_by):
+    table = replace(FLIGHT_LEGS, sort_by=sort_by)
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
     columns = {name: F.lit(str(value)) for name, value in leg().items()}
     legs = spark.range(40_000, numPartitions=8).withColumns({**columns, "flight_num": F.col("id")})
