@@ -11,7 +11,7 @@ overwritten or deleted. One job at a time may write; a second one fails when it
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,6 +22,9 @@ from offblock.scratch import new_folder
 from offblock.session import listing_in_one_wave, preferred_settings
 from offblock.sources.filesystem import Folder
 
+# Reduces a table's rows to one per key.
+Combine = Callable[[DataFrame], DataFrame]
+
 # Stands in for the date in tables that are not partitioned.
 _WHOLE_TABLE = ""
 
@@ -85,27 +88,41 @@ class Draft(Release):
         """Create a table without rows, unless it exists."""
         self._tables.setdefault(table.name, {"schema": table.ddl, "versions": {}})
 
-    def replace(self, table: Table, rows: DataFrame, dates: Collection[str] | None = None) -> int:
-        """Put ``rows`` in place of the whole table, or of its ``dates``. Returns their number."""
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        dates: Collection[str] | None = None,
+        combine: Combine | None = None,
+    ) -> int:
+        """Put ``rows`` in place of the whole table, or of its ``dates``. Returns the rows written.
+
+        ``combine`` runs after the rows are laid out. In a sorted table, each key then lies in one
+        task, so it needs no shuffle of its own.
+        """
         versions = self._versions(table)
         for date in list(versions if dates is None else dates):
             versions.pop(date, None)
-        return self.append(table, rows)
+        laid_out = _lay_out(table, rows)
+        return self._add_version(table, table.conform(combine(laid_out)) if combine else laid_out)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add ``rows`` to a table. Returns their number."""
-        version = f"{self.number}-{uuid4().hex[:8]}"
-        count = _write(table, rows, self.warehouse.folder(table, version))
-        self.create(table)
-        for date in self.warehouse.dates_written(table, version):
-            self._versions(table).setdefault(date, []).append(version)
-        return count
+        return self._add_version(table, _lay_out(table, rows))
 
     def publish(self) -> None:
         """Show all changes at once. Raises ``FileExistsError`` if another job published first."""
         content = {"tables": self._tables, "stream_batches": self.stream_batches}
         self.warehouse.releases.write_text(_file_name(self.number), json.dumps(content))
 
+    def _add_version(self, table: Table, laid_out: DataFrame) -> int:
+        version = f"{self.number}-{uuid4().hex[:8]}"
+        count = _write(table, laid_out, self.warehouse.folder(table, version))
+        self.create(table)
+        for date in self.warehouse.dates_written(table, version):
+            self._versions(table).setdefault(date, []).append(version)
+        return count
+
 
 class Warehouse:
     """The tables at one location."""
@@ -199,26 +216,29 @@ def _values_of(column: str, folder: Folder) -> list[str]:
     return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
 
 
-def _write(table: Table, rows: DataFrame, location: str) -> int:
-    """Write rows in the table's layout and count them on the way."""
-    written, count = Observation(), F.count("*").alias("rows")
-    if table.partition_by is None:
-        table.conform(rows).observe(written, count).write.parquet(location)
-    else:
-        spread = _spread_by_date(table, table.conform(rows)).observe(written, count)
-        ordered = spread.sortWithinPartitions(table.partition_by, *table.sort_by)
-        with preferred_settings(rows.sparkSession, _WRITE_SETTINGS):
-            ordered.write.partitionBy(table.partition_by).parquet(location)
-    return written.get["rows"]
-
-
-def _spread_by_date(table: Table, rows: DataFrame) -> DataFrame:
+def _lay_out(table: Table, rows: DataFrame) -> DataFrame:
     """Gather a small date into one task, and split a large date or route over many.
 
     Ranges give tasks of equal size and files with few routes each, for the price of a sampling
-    pass. Tables without an order hold aggregates, and are simply split by size.
+    pass. Dated tables without an order hold aggregates, and are simply split by size.
     """
+    rows = table.conform(rows)
+    if table.partition_by is None:
+        return rows
     if table.sort_by:
-        tie_break = F.xxhash64(*(table.key or table.columns))
-        return rows.repartitionByRange(table.partition_by, *table.sort_by, tie_break)
+        order = (table.partition_by, *table.sort_by, *(table.key or table.columns))
+        return rows.repartitionByRange(*dict.fromkeys(order))
     return rows.hint("rebalance", table.partition_by)
+
+
+def _write(table: Table, rows: DataFrame, location: str) -> int:
+    """Write laid out rows, and count them on the way."""
+    written = Observation()
+    rows = rows.observe(written, F.count("*").alias("rows"))
+    if table.partition_by is None:
+        rows.write.parquet(location)
+    else:
+        ordered = rows.sortWithinPartitions(table.partition_by, *table.sort_by)
+        with preferred_settings(rows.sparkSession, _WRITE_SETTINGS):
+            ordered.write.partitionBy(table.partition_by).parquet(location)
+    return written.get["rows"]

@@ -54,6 +54,7 @@ DEPARTURE_BOARD = Table(
     },
     key=("window_date", "airport", "window_start"),
     partition_by="window_date",
+    sort_by=("airport", "window_start"),
 )
 BOARD_WINDOW, BOARD_SLIDE = "60 minutes", "30 minutes"
 

@@ -9,11 +9,7 @@ from pyspark.sql import functions as F
 
 from offblock.operators.facts import latest, rows_per_date
 from offblock.schemas import Table
-from offblock.scratch import MAX_BROADCAST_ROWS
-from offblock.sources.warehouse import Draft, Warehouse
-
-# A batch is worth matching by broadcast if its dates hold this many times as many stored rows.
-_SMALL_BATCH_FACTOR = 5
+from offblock.sources.warehouse import Combine, Draft, Warehouse
 
 
 @dataclass(frozen=True)
@@ -35,9 +31,7 @@ class Merge:
 Follower = Callable[[Merge], None]
 
 
-def merge_into(
-    draft: Draft, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> Merge:
+def merge_into(draft: Draft, table: Table, rows: DataFrame, combine: Combine) -> Merge:
     """Merge ``rows`` into the dates they touch; ``combine`` leaves one row per key of old and new.
 
     The table itself is the stream's state. Dates that get no records cost nothing, so corrections
@@ -45,15 +39,8 @@ def merge_into(
     """
     dates = rows_per_date(rows, table.partition_by)
     before = draft.read(table, dates)
-    size = sum(dates.values())
-    if size <= MAX_BROADCAST_ROWS and size * _SMALL_BATCH_FACTOR < before.count():
-        # The keys of a small batch go to the stored rows, of which only the matches are shuffled.
-        keys, key = F.broadcast(rows.select(*table.key)), list(table.key)
-        matched, others = before.join(keys, key, "left_semi"), before.join(keys, key, "left_anti")
-        merged = others.unionByName(combine(matched.union(table.conform(rows))))
-    else:
-        merged = combine(before.union(table.conform(rows)))
-    draft.replace(table, merged, dates)
+    # The batch is combined first, so that a key it repeats many times cannot crowd one task.
+    draft.replace(table, before.unionByName(combine(table.conform(rows))), dates, combine)
     return Merge(draft, table, dates, before)
 
 
