@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.scratch import materialize, materialize_measuring
+from offblock.scratch import lookup_side, materialize, materialize_measuring
 
 STEPS_PER_PASS = 10
 
@@ -43,8 +43,9 @@ def _contract(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     def lowest_neighbours(of: DataFrame) -> DataFrame:
         return of.groupBy(*graph, "node").agg(F.min("lower").alias("lowest"))
 
-    # A link's lower end hands the link on to its own lowest neighbour.
-    below = lowest_neighbours(links).withColumnRenamed("node", "lower")
+    # A link's lower end hands the link on to its own lowest neighbour. Joined as a stored table,
+    # these leave Spark free to split the links of a hub over many tasks.
+    below = lookup_side(lowest_neighbours(links).withColumnRenamed("node", "lower"), "below")
     handed_on = links.join(below, [*graph, "lower"], "left").select(
         *graph,
         "node",

@@ -4,8 +4,9 @@ Everything is written below the shared folder that the cluster names in ``spark.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -18,6 +19,8 @@ from offblock.session import preferred_settings
 # Lookup rows hold a few codes and numbers, so this many take some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 @cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
@@ -38,12 +41,38 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, grouped with the others of this application."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/offblock-{application}/{label}-{uuid4().hex[:12]}"
+    folder = f"{shared_folder(spark)}/offblock-{application}/{label}-{uuid4().hex[:12]}"
+    _temporary_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that this thread has made within it."""
+    made: list[str] = []
+    token = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a table and return its scan, which has no lineage to redo."""
-    folder = new_folder(rows.sparkSession, label)
+    return _stored(rows, new_folder(rows.sparkSession, label))
+
+
+def materialize_steps(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and free the tables and shuffle files on its way."""
+    folder = new_folder(spark, label)
+    freeing = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with temporary_scratch(spark), preferred_settings(spark, freeing):
+        return _stored(steps(), folder)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

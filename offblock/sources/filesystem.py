@@ -36,10 +36,14 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small UTF-8 file, which appears complete or not at all."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Add a small file, which appears complete or not at all."""
         unfinished = f"_unfinished-{uuid4().hex}"
         stream = self._fs.create(self._path(unfinished), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(unfinished, name)
