@@ -1,9 +1,10 @@
 """Lenient readers for dates and times as people and SQL databases spell them.
 
 Numeric dates are read month first, and two-digit years lie in 1970 to 2069. A time may omit its
-seconds, use AM and PM, be ``24:00`` or be missing, which means midnight. Weekday names and zones
-are ignored. Words such as ``today`` or ``infinity`` name no fixed day and stay invalid. Invalid
-text gives null.
+seconds, use AM and PM, be ``24:00`` or be missing, which means midnight. Weekday names and ``AD``
+are ignored, and so is a zone, which must be a real one. ``epoch`` and Julian days such as
+``J2461056`` are dates. Words such as ``today`` or ``infinity`` name no fixed day and stay invalid,
+as do years outside 1 to 9999. Invalid text gives null.
 """
 
 from pyspark.sql import Column
@@ -11,10 +12,14 @@ from pyspark.sql import functions as F
 
 from offblock.functions.evaluation import bind
 from offblock.functions.temporal import iso_date, iso_wall_clock
+from offblock.functions.zones import is_zone
 
 _MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec".split()
 _FIRST_TWO_DIGIT_YEAR = 1970
 
+# The Julian days of 0001-01-01, 1970-01-01 and 9999-12-31.
+_FIRST_JULIAN_DAY, _EPOCH_JULIAN_DAY, _LAST_JULIAN_DAY = 1_721_426, 2_440_588, 5_373_484
+
 _NAME = (
     "(?<m>jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?"
     "|sep(?:t|tember)?|oct(?:ober)?|nov(?:ember)?|dec(?:ember)?)"
@@ -34,13 +39,27 @@ _DATE_SPELLINGS = (
     f"{_NAME}{_GAP}{_DAY}{_GAP}{_YEAR}",  # January 15 2026
     rf"{_YEAR}(?<m>\d\d)(?<d>\d\d)",  # 20260115, 260115
     rf"{_FULL_YEAR}[-.](?<m>)(?<d>\d{{3}})",  # 2026.015, the fifteenth day of the year
+    r"j(?<y>)(?<m>)(?<d>\d{7})",  # J2461056, a Julian day
 )
 _WEEKDAY = r"(?:(?:sun|mon|tues?|wed(?:s|nes)?|thu(?:rs?)?|fri|sat(?:ur)?)(?:day)? +)?"
-_REST = r"(?:(?:t| +)(?<rest>\d[^|]*))?"
-
-_CLOCK = r"(?<h>\d\d?)(?<colon>:?)(?<min>\d\d)(?:\k<colon>(?<s>\d\d(?:\.\d+)?))?"
-_HALF_DAY = r"(?: *(?<half>[ap])m)?"
-_ZONE = r"(?: *(?:[+-]\d\d?(?::?\d\d){0,2}|z|zulu|utc?|[a-z]{2,4}t|[a-z_]+(?:/[a-z_-]+){1,2}))?"
+_REST = r"(?:(?:t(?=\d)| +)(?<rest>[^|]*))?"
+
+# Spellings that are first brought into the order of date, time and zone.
+_REWRITES = {
+    r"\Aepoch\z": "1970-01-01",
+    r" +ad\b": "",
+    r" allballs\b": " 00:00",
+    r"\A([a-z ]+\d\d?|[a-z ]*\d\d? +[a-z]+)( +\d\d?:[\d:.]+)( +\d{4})\b": "$1$3$2",
+}
+
+_SECONDS = r"(?<s>\d\d?(?:\.\d*)?)"
+_CLOCKS = (
+    rf"(?<h>\d\d?):(?<min>\d\d?)(?::{_SECONDS})?",  # 08:05:03, 8:5
+    rf"(?<h>\d\d)(?<min>\d\d)(?:(?=\d\d){_SECONDS})?",  # 080503, 0805
+    "(?<h>)(?<min>)(?<s>)(?![ap]m\\b)",  # no time at all
+)
+_HALF_DAY = r"(?: *(?<half>[ap])m\b)?"
+_ZONE = r" *(?<zone>[a-z+-][^|]*)?"
 
 
 def free_form_date(text: Column) -> Column:
@@ -56,20 +75,26 @@ def free_form_wall_clock(text: Column) -> Column:
     spelled = bind(
         _date_parts(text), lambda parts: _date(parts).cast("timestamp_ntz") + _time_of_day(parts)
     )
-    return F.coalesce(iso_wall_clock(text), spelled)
+    # The strict reader is quicker, but takes any four digits for an offset.
+    has_offset = text.rlike(r"[+-]\d\d:\d\d\z")
+    return F.coalesce(F.when(~has_offset, iso_wall_clock(text)), spelled)
 
 
-def _groups(text: Column, pattern: str, *names: str) -> Column:
-    """The named groups of ``pattern`` as an array, or null unless it matches all of ``text``."""
-    whole = rf"\A{pattern}\z"
-    joined = F.regexp_replace(text, whole, "|".join(f"${{{name}}}" for name in names))
-    return F.when(text.rlike(whole), F.split(joined, r"\|"))
+def _first_match(text: Column, patterns: list[str], *names: str) -> Column:
+    """As an array, the named groups of the first pattern that matches all of ``text``, or null."""
+    groups = "|".join(f"${{{name}}}" for name in names)
+    wholes = [rf"\A{pattern}\z" for pattern in patterns]
+    matches = (F.when(text.rlike(whole), F.regexp_replace(text, whole, groups)) for whole in wholes)
+    return F.split(F.coalesce(*matches), r"\|")
 
 
 def _date_parts(text: Column) -> Column:
     """Year, month, day and whatever follows the date, each as text."""
-    patterns = (f"{_WEEKDAY}{spelling}{_REST}" for spelling in _DATE_SPELLINGS)
-    return F.coalesce(*(_groups(F.lower(text), p, "y", "m", "d", "rest") for p in patterns))
+    text = F.lower(text)
+    for pattern, replacement in _REWRITES.items():
+        text = F.regexp_replace(text, pattern, replacement)
+    patterns = [f"{_WEEKDAY}{spelling}{_REST}" for spelling in _DATE_SPELLINGS]
+    return bind(text, lambda plain: _first_match(plain, patterns, "y", "m", "d", "rest"))
 
 
 def _date(parts: Column) -> Column:
@@ -81,24 +106,29 @@ def _date(parts: Column) -> Column:
     named_month = F.array_position(F.lit(_MONTHS), F.substring(month_text, 1, 3)).cast("int")
     day_of_year = F.date_add(F.make_date(year, F.lit(1), F.lit(1)), day - 1)
     month = F.when(named_month > 0, named_month).otherwise(month_text.try_cast("int"))
-    return F.when(month_text == "", F.when(F.year(day_of_year) == year, day_of_year)).otherwise(
-        F.format_string("%04d-%d-%d", year, month, day).try_cast("date")
+    is_in_calendar = day.between(_FIRST_JULIAN_DAY, _LAST_JULIAN_DAY)
+    julian_day = F.when(is_in_calendar, F.date_from_unix_date(day - _EPOCH_JULIAN_DAY))
+    return (
+        F.when(year_text == "", julian_day)
+        .when(month_text == "", F.when(F.year(day_of_year) == year, day_of_year))
+        .otherwise(F.format_string("%04d-%d-%d", year, month, day).try_cast("date"))
     )
 
 
 def _time_of_day(date_parts: Column) -> Column:
     """The time after a date as an interval since midnight."""
-    text = F.when(date_parts[3] == "", "00:00").otherwise(date_parts[3])
-    clock = _groups(text, _CLOCK + _HALF_DAY + _ZONE, "h", "min", "s", "half")
+    patterns = [clock + _HALF_DAY + _ZONE for clock in _CLOCKS]
+    clock = _first_match(date_parts[3], patterns, "h", "min", "s", "half", "zone")
     return bind(clock, _since_midnight)
 
 
 def _since_midnight(clock: Column) -> Column:
-    hour, minute, half = clock[0].cast("int"), clock[1].cast("int"), clock[3]
+    hour, minute = (F.concat(F.lit("0"), clock[place]).cast("int") for place in (0, 1))
+    half, zone = clock[3], clock[4]
     second = F.concat(F.lit("0"), clock[2]).cast("decimal(18,6)")
     hour_of_day = F.when(half == "", hour).when(
         hour <= 12, hour % 12 + F.when(half == "p", 12).otherwise(0)
     )
     elapsed = F.make_dt_interval(hours=hour_of_day, mins=minute, secs=second)
     is_valid = (minute < 60) & (second <= 60) & (elapsed <= F.make_dt_interval(days=F.lit(1)))
-    return F.when(is_valid, elapsed)
+    return F.when(is_valid & ((zone == "") | is_zone(zone)), elapsed)

@@ -137,6 +137,25 @@ def test_free_form_times(spark):
     assert applied(spark, free_form_wall_clock, expected) == expected
 
 
+def test_free_form_database_spellings_and_zones(spark):
+    at_eight = ["Thu Jan 15 08:00:00 2026 PST", "Thu 15 Jan 08:00:00 2026", "J2461056 8:0"]
+    zones = ["MSK", "GMT+2", "EST5EDT", "+15:59", "America/Argentina/Ushuaia", "AD"]
+    at_midnight = ["2026-01-15 UTC", "2026-01-15 AD", "J2461056", "2026-01-15 allballs"]
+    junk = ["lost", "about", "n/a", "+99:99", "+16", "Europe/Nowhere", "BC"]
+    expected = {
+        **dict.fromkeys(at_eight, "2026-01-15 08:00:00"),
+        **{f"2026-01-15 08:00:00 {zone}": "2026-01-15 08:00:00" for zone in zones},
+        **dict.fromkeys([*at_midnight, "2026-01-15 America/Lima"], "2026-01-15 00:00:00"),
+        "2026-01-15 8:5:3": "2026-01-15 08:05:03",
+        "epoch": "1970-01-01 00:00:00",
+        **{f"2026-01-15 08:00:00 {text}": None for text in junk},
+        **dict.fromkeys(["2026-01-15 08:00:00+99:99", "2026-01-15 pm", "J9999999", "2026-01-15 8"]),
+    }
+    assert applied(spark, free_form_wall_clock, expected) == expected
+    days = {text: time and time[:10] for text, time in expected.items()}
+    assert applied(spark, free_form_date, days) == days
+
+
 def test_lines_lose_only_ascii_blanks_at_their_ends(spark):
     expected = {"\x00\t a \tb\r\x1f": "a \tb", "\u00a0a\u2003": "\u00a0a\u2003", " \r": ""}
     assert applied(spark, strip_line, expected) == expected
