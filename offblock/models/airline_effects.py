@@ -2,82 +2,110 @@
 
 A leg scores 100 if it is on time and 0 if not. Ridge regression explains its distance from the mean
 score as the sum of three effects: those of its airline, its origin and its service date.
+
+The normal equations are solved by preconditioned conjugate gradients. Their matrix and every
+vector are tables with rows per *level*, that is per airline, origin or date, so there may be any
+number of levels. A pass is one join and one aggregate, and returns only a few sums.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
+from itertools import permutations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.delays import is_on_time
-from offblock.scratch import materialize_measuring
+from offblock.scratch import broadcast_if_small, materialize, materialize_measuring
 
 FACTORS = ("airline", "origin", "flight_date")
 
-# Spark solves the normal equations directly for up to this many effects, and iterates beyond.
-MAX_DIRECT_EFFECTS = 4096
-
 
-def adjusted_on_time(facts: DataFrame, penalty: float = 10.0) -> DataFrame:
+def adjusted_on_time(facts: DataFrame, penalty: float = 10.0, tolerance: float = 1e-7) -> DataFrame:
     """Each airline's raw on-time percentage, and what it would be on everyone's airports and days.
 
-    The regression runs on one weighted row per airline, origin and date, which has the same
-    solution as on the legs. ``penalty`` multiplies the sum of the squared effects.
+    ``penalty`` multiplies the sum of the squared effects. The solver stops when no effect would
+    move by more than ``tolerance`` percentage points if it were fitted again by itself.
     """
+    if penalty <= 0 or tolerance <= 0:
+        raise ValueError("penalty and tolerance must be positive.")
     cells, mean = materialize_measuring(
         facts.groupBy(*FACTORS).agg(
-            F.count("*").alias("legs"), F.avg(is_on_time().cast("int") * 100).alias("score")
+            F.count("*").alias("legs"), (100 * F.count_if(is_on_time())).alias("points")
         ),
         "cells",
-        _mean_over_legs(F.col("score")),
+        F.sum("points") / F.sum("legs"),
     )
-    airlines = cells.groupBy("airline").agg(
-        F.sum("legs").alias("flights"), _mean_over_legs(F.col("score")).alias("raw_pct")
+    levels = (
+        cells.select(F.explode(F.array(*map(_level, FACTORS))).alias("level"), "legs", "points")
+        .groupBy("level")
+        .agg(F.sum("legs").alias("legs"), F.sum("points").alias("points"))
+        .withColumn("residual", F.col("points") - F.col("legs") * (mean or 0.0))
     )
-    examples = cells.withColumns({"levels": _levels(*FACTORS), "label": F.col("score") - mean})
-    model = _fit_effects(examples, penalty)
-    if model is None:
-        return airlines.withColumn("adjusted_pct", F.col("raw_pct"))
-
-    # At the optimum each factor's effects sum to the total residual divided by the penalty. That
-    # gives the mean of all three effects over the legs without predicting every cell.
-    effects = model.transform(airlines.withColumn("levels", _levels("airline")))
-    effect, flights = F.col("prediction"), F.col("flights")
-    others = effects.agg(-F.sum(effect * (flights + penalty)) / F.sum(flights)).first()[0]
-    return effects.select(*airlines.columns, (mean + effect + others).alias("adjusted_pct"))
-
-
-def _mean_over_legs(value: Column) -> Column:
-    return F.sum(value * F.col("legs")) / F.sum("legs")
-
-
-def _levels(*factors: str) -> Column:
-    return F.array(*(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in factors))
-
-
-def _fit_effects(examples: DataFrame, penalty: float) -> PipelineModel | None:
-    """A model that adds up the effects of some ``levels``; none if there is nothing to explain."""
-    legs, squared_legs, variance = examples.agg(
-        F.sum("legs"), F.sum(F.col("legs") ** 2), _mean_over_legs(F.col("label") ** 2)
-    ).first()
-    if not legs or variance < 1e-20:
-        return None
-
-    encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=2**31 - 1)
-    encoding = encoder.fit(examples)
-    is_direct = len(encoding.vocabulary) <= MAX_DIRECT_EFFECTS
-    # Spark penalises the mean loss and divides the penalty by the deviation of the labels, which
-    # its iterative solver corrects for sample size.
-    if not is_direct:
-        variance /= 1 - squared_legs / legs**2
-    regression = LinearRegression(
-        weightCol="legs",
-        regParam=penalty * variance**0.5 / legs,
-        fitIntercept=False,
-        standardization=False,
-        solver="normal" if is_direct else "l-bfgs",
-        maxIter=10_000,
-        tol=1e-14,
+    effects = _solve(levels, materialize(_shared_legs(cells), "shared-legs"), penalty, tolerance)
+
+    is_airline, legs = F.col("level.factor") == "airline", F.col("legs")
+    other_effects = F.sum(F.when(~is_airline, legs * F.col("effect")))
+    baseline = effects.agg(other_effects / F.sum(F.when(is_airline, legs)) + mean).first()[0]
+    return effects.where(is_airline).select(
+        F.col("level.name").alias("airline"),
+        legs.alias("flights"),
+        (F.col("points") / legs).alias("raw_pct"),
+        (F.col("effect") + baseline).alias("adjusted_pct"),
     )
-    return PipelineModel([encoding, regression.fit(encoding.transform(examples))])
+
+
+def _level(factor: str) -> Column:
+    return F.struct(F.lit(factor).alias("factor"), F.col(factor).cast("string").alias("name"))
+
+
+def _shared_legs(cells: DataFrame) -> DataFrame:
+    """The matrix off its diagonal: how many legs each ``level`` has in common with an ``other``."""
+    pairs = [
+        F.struct(_level(first).alias("level"), _level(second).alias("other"))
+        for first, second in permutations(FACTORS, 2)
+    ]
+    listed = cells.select(F.inline(F.array(pairs)), "legs")
+    return listed.groupBy("level", "other").agg(F.sum("legs").alias("shared"))
+
+
+def _solve(levels: DataFrame, shared: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    """Add each level's ``effect``, by the recurrence of Chronopoulos and Gear (1989).
+
+    That form of conjugate gradients takes all its inner products in one pass. ``move`` is the
+    preconditioned residual, and a name that ends in ``image`` is a product with the matrix.
+    """
+    residual, move_image = F.col("residual"), F.col("move_image")
+    move = residual / (F.col("legs") + penalty)
+    sums = F.struct(F.max(F.abs(move)), F.sum(move * residual), F.sum(move * move_image))
+    zeros = dict.fromkeys(("effect", "direction", "direction_image"), F.lit(0.0))
+    state, count = materialize_measuring(levels.withColumns(zeros), "levels", F.count("*"))
+    carried = [F.max(name).alias(name) for name in state.columns if name != "level"]
+
+    last_norm, step = float("inf"), 1.0
+    while True:
+        moves = state.select(F.col("level").alias("other"), move.alias("move"))
+        pulls = shared.join(broadcast_if_small(moves, count), "other").select(
+            "level", (F.col("shared") * F.col("move")).alias("move_image")
+        )
+        state, (largest_move, norm, curvature) = materialize_measuring(
+            state.withColumn("move_image", residual)
+            .unionByName(pulls, allowMissingColumns=True)
+            .groupBy("level")
+            .agg(*carried, F.sum(move_image).alias("move_image")),
+            "levels",
+            sums,
+        )
+        if not count or largest_move <= tolerance:
+            return state
+
+        momentum = norm / last_norm
+        last_norm, step = norm, norm / (curvature - momentum * norm / step)
+        direction = move + momentum * F.col("direction")
+        direction_image = move_image + momentum * F.col("direction_image")
+        state = state.withColumns(
+            {
+                "direction": direction,
+                "direction_image": direction_image,
+                "effect": F.col("effect") + step * direction,
+                "residual": residual - step * direction_image,
+            }
+        )

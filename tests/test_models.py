@@ -134,11 +134,7 @@ def test_equal_profiles_share_a_cluster(spark, warehouse):
 
 
 @pytest.mark.parametrize("dataset", ["awkward_dataset", "medium_dataset"])
-@pytest.mark.parametrize("most_direct", [airline_effects.MAX_DIRECT_EFFECTS, 0])
-def test_adjusted_percentages_solve_the_ridge_problem(
-    spark, request, monkeypatch, dataset, most_direct
-):
-    monkeypatch.setattr(airline_effects, "MAX_DIRECT_EFFECTS", most_direct)
+def test_adjusted_percentages_solve_the_ridge_problem(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
     legs = run_sql(f"SELECT * FROM {LEGS}", data_dir).to_pandas()
     airlines, *others = (pd.get_dummies(legs[name]) * 1.0 for name in airline_effects.FACTORS)
