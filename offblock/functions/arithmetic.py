@@ -21,14 +21,15 @@ def rounded_quotient(dividend: Column, divisor: Column | int) -> Column:
 
 
 def from_hundredths(hundredths: Column) -> Column:
-    """A whole number of hundredths as decimal(18,2)."""
-    return (hundredths.cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast("decimal(18,2)")
+    """A whole number of hundredths as decimal(18,2); null if it does not fit."""
+    return (hundredths.try_cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast("decimal(18,2)")
 
 
 def ratio(total: Column, count: Column) -> Column:
-    """``total / count`` as decimal(18,2); null where ``count`` is 0."""
+    """``total / count`` as decimal(18,2); null where ``count`` is 0 or the result does not fit."""
     hundredths = quotient(total, count) * 100 + rounded_quotient(total % count * 100, count)
-    return F.when(count != 0, from_hundredths(hundredths))
+    fits_bigint = F.abs(total.cast("double")) < F.abs(count) * 9e16
+    return F.when(fits_bigint, from_hundredths(hundredths))
 
 
 def percentage(part: Column, whole: Column) -> Column:

@@ -13,11 +13,14 @@ def parse_log(lines: DataFrame, members: str) -> DataFrame:
 
     A line is readable if it is exactly one complete JSON object; otherwise its members are null.
     ``from_json`` overlooks text after a value, so the line is parsed as the first element of an
-    array, and counts only if the parser then reaches the null that was put second.
+    array. It counts only if the parser then reaches a second element with the line's own hash,
+    which no line can hold itself.
     """
-    wrapped = F.concat(F.lit("["), "line_text", F.lit(",null]"))
-    values = F.from_json(wrapped, f"array<struct<{members}>>", _STRICT_JSON)
-    event = F.when((F.size("values") == 2) & F.get("values", 1).isNull(), F.get("values", 0))
+    seal = F.xxhash64("line_text")
+    wrapped = F.concat(F.lit("["), "line_text", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    values = F.from_json(wrapped, f"array<struct<{members}, _seal string>>", _STRICT_JSON)
+    is_sealed = F.get("values", 1)["_seal"] == seal.cast("string")
+    event = F.when(is_sealed, F.get("values", 0).dropFields("_seal"))
     return (
         lines.withColumn("values", values)
         .select("line_text", computed_once(event=event))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offblock.monitoring.requests import daily_latency, traces
 from offblock.monitoring.transform_runs import STEP_METRICS, run_outcomes, store_step_metrics
+from offblock.monitoring.upload_fates import upload_fates
 from offblock.schemas import REQUEST_LOGS, TRANSFORM_LOGS
 from offblock.sources.datasets import read_table
 from offblock.sources.warehouse import Warehouse
@@ -29,3 +30,9 @@ def request_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests made under each correlation id, and how many failed or never finished."""
     return traces(read_table(spark, data_dir, REQUEST_LOGS))
+
+
+def overwritten_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which accepted uploads a transform published, and which the next upload replaced first."""
+    request_lines = read_table(spark, data_dir, REQUEST_LOGS)
+    return upload_fates(request_lines, read_table(spark, data_dir, TRANSFORM_LOGS))

@@ -1,5 +1,7 @@
 """What the logs of the upload and lookup services say about their traffic."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +11,17 @@ from offblock.monitoring.log_lines import distinct_lines, parse_log
 from offblock.operators.distribution import distribution
 
 LOG_MEMBERS = (
-    "`@timestamp` string, message string, correlationId string, requestId string, path string"
+    "`@timestamp` string, message string, correlationId string, requestId string, path string, "
+    "httpMethod string"
 )
 
-# The message that closes a request. A duration of over 16 digits is noise, not a measurement.
-_END_MESSAGE = r"\Arequest_end status=(\d+) durationMs=0*(\d{1,16})\z"
+# The message that closes a request.
+_END_MESSAGE = r"\Arequest_end status=(\d+) durationMs=(\d+)\z"
 _STATUS, _DURATION = 1, 2
 
+# Sums of durations are exact up to this many digits, five more than a 64-bit clock can give.
+_EXACT_DIGITS = 24
+
 
 def request_events(lines: DataFrame) -> DataFrame:
     """The readable lines of a batch or stream, with their time in UTC as ``logged_at``."""
@@ -25,26 +31,32 @@ def request_events(lines: DataFrame) -> DataFrame:
 
 
 def daily_latency(lines: DataFrame) -> DataFrame:
-    """Finished requests, their errors and their mean and p90 latency, per UTC day and path."""
+    """Finished requests, their errors and their mean and p90 latency, per UTC day and path.
+
+    Every closing line counts, however long its numbers. A mean or p90 that does not fit its column
+    is null, and so is the mean of a duration too long to add up exactly.
+    """
     ends = request_events(lines).where(F.isnotnull("path") & F.col("message").rlike(_END_MESSAGE))
     requests = distinct_lines(
         ends,
         F.col("logged_at").cast("date").alias("log_date"),
         F.col("path").alias("endpoint"),
-        _closing_number(_STATUS).alias("status"),
-        _closing_number(_DURATION).alias("duration_ms"),
+        _closing_number(_STATUS, "double").alias("status"),
+        _closing_number(_DURATION, f"decimal({_EXACT_DIGITS},0)").alias("duration_ms"),
     )
     errors = {
         "client_errors": F.col("status").between(400, 499),
         "server_errors": F.col("status").between(500, 599),
     }
-    stats = distribution(requests, ["log_date", "endpoint"], F.col("duration_ms"), tallies=errors)
+    duration = F.coalesce("duration_ms", F.lit(Decimal(10**_EXACT_DIGITS)))
+    tallies = {**errors, "inexact": F.isnull("duration_ms")}
+    stats = distribution(requests, ["log_date", "endpoint"], duration, tallies=tallies)
     return stats.select(
         "log_date",
         "endpoint",
         F.col("count").alias("requests"),
         *errors,
-        F.col("mean").alias("avg_ms"),
+        F.when(F.col("inexact") == 0, F.col("mean")).alias("avg_ms"),
         F.col("p90").alias("p90_ms"),
     )
 
@@ -56,7 +68,7 @@ def traces(lines: DataFrame) -> DataFrame:
         .where(F.isnotnull("correlationId") & F.isnotnull("requestId"))
         .groupBy(F.col("correlationId").alias("correlation_id"), "requestId")
         .agg(
-            F.max(_closing_number(_STATUS)).alias("status"),
+            F.max(_closing_number(_STATUS, "double")).alias("status"),
             F.min("logged_at").alias("first_at"),
             F.max("logged_at").alias("last_at"),
         )
@@ -70,6 +82,6 @@ def traces(lines: DataFrame) -> DataFrame:
     )
 
 
-def _closing_number(group: int) -> Column:
-    """A number from the message that closes a request; null for other messages."""
-    return F.nullif(F.regexp_extract("message", _END_MESSAGE, group), F.lit("")).try_cast("bigint")
+def _closing_number(group: int, kind: str) -> Column:
+    """A number from the message that closes a request, else null. Any digits make a double."""
+    return F.regexp_extract("message", _END_MESSAGE, group).try_cast(kind)

@@ -16,6 +16,7 @@ _RUN_EVENTS = f"""(
 REQUEST_EVENTS = f"""(
     SELECT event->>'requestId' AS request_key, event->>'path' AS endpoint,
            event->>'correlationId' AS correlation_id, event->>'message' AS message,
+           event->>'httpMethod' AS method,
            event->>'@timestamp' AS logged, {utc("logged")} AS logged_at
     FROM {log_objects("request_logs")} WHERE logged_at IS NOT NULL)"""
 
@@ -52,10 +53,37 @@ FROM ends WHERE endpoint IS NOT NULL GROUP BY log_date, endpoint"""
 REQUEST_TRACES = rf"""
 WITH events AS (
     SELECT *, try_cast(regexp_extract(message, '^request_end status=(\d+) durationMs=\d+$', 1)
-                       AS BIGINT) AS status
+                       AS DOUBLE) AS status
     FROM {REQUEST_EVENTS} WHERE correlation_id IS NOT NULL AND request_key IS NOT NULL)
 SELECT correlation_id, count(DISTINCT request_key) AS requests,
        count(DISTINCT request_key) FILTER (status >= 400) AS failed_requests,
        requests - count(DISTINCT request_key) FILTER (status IS NOT NULL) AS unfinished_requests,
        min(logged_at) AS first_at, max(logged_at) AS last_at
 FROM events GROUP BY correlation_id"""
+
+OVERWRITTEN_UPLOADS = f"""
+WITH uploads AS (
+    SELECT request_key, min(logged_at) AS loaded_at FROM {REQUEST_EVENTS}
+    WHERE request_key IS NOT NULL AND endpoint = '/ingest/flights' AND method = 'POST'
+        AND starts_with(message, 'request_end status=200 ')
+    GROUP BY request_key),
+events AS (SELECT job_run_id, message, {utc("logged")} AS logged_at FROM {_RUN_EVENTS}),
+successes AS (
+    SELECT job_run_id, min(logged_at) AS published_at FROM events
+    WHERE message = 'transform_success' GROUP BY job_run_id),
+runs AS (
+    SELECT job_run_id, published_at, max(logged_at) AS read_at
+    FROM events JOIN successes USING (job_run_id)
+    WHERE message = 'transform_start' AND logged_at <= published_at GROUP BY ALL),
+taken AS (
+    SELECT request_key, published_at, job_run_id FROM runs JOIN uploads ON loaded_at <= read_at
+    QUALIFY row_number()
+        OVER (PARTITION BY job_run_id ORDER BY loaded_at DESC, request_key DESC) = 1)
+SELECT request_key, loaded_at,
+       CASE WHEN job_run_id IS NOT NULL THEN 'published'
+            WHEN rank() OVER (ORDER BY loaded_at DESC, request_key DESC) = 1 THEN 'waiting'
+            ELSE 'overwritten'
+       END AS fate,
+       published_at, job_run_id
+FROM uploads LEFT JOIN taken USING (request_key)
+QUALIFY row_number() OVER (PARTITION BY request_key ORDER BY published_at, job_run_id) = 1"""

@@ -57,7 +57,8 @@ def awkward_tables(seed: int) -> dict[Table, list[dict]]:
             for n, line in reversed(list(enumerate(lines)))
         ],
         schemas.KPI_REQUESTS: _requests(),
-        schemas.REQUEST_LOGS: _log(random, [_request_event(random) for _ in range(150)]),
+        schemas.REQUEST_LOGS: _log(random, [_request_event(random) for _ in range(150)])
+        + _accepted_uploads(),
         schemas.TRANSFORM_LOGS: _log(random, [_transform_event(random) for _ in range(150)]),
     }
 
@@ -175,6 +176,17 @@ def _request_event(random: Random) -> dict:
     }
 
 
+def _accepted_uploads() -> list[dict]:
+    upload = {"path": "/ingest/flights", "httpMethod": "POST"}
+    upload["message"] = "request_end status=200 durationMs=1"
+    times = ["00:00:00", "00:09:18", "00:09:18", "02:09:18.001", "05:00:00", "23:00:00", "23:30:00"]
+    events = (
+        {**upload, "@timestamp": f"2026-03-08T{time}Z", "requestId": f"upload-{number % 6}"}
+        for number, time in enumerate(times)
+    )
+    return [{"container": "a", "line_text": json.dumps(event)} for event in events]
+
+
 def _transform_event(random: Random) -> dict:
     steps = ["refresh_fact", "kpi_delay_by_route_day", "kpi_on_time_by_airport_day", "vacuum"]
     endings = ["start", "success", "failed", "end", "end"]
@@ -197,6 +209,7 @@ def _log(random: Random, events: list[dict]) -> list[dict]:
         for line in lines[:10]
         for damage in (line[:-1], f"{line} and more", f"[{line}]", f"{line},{line}", f"{line}]")
     ]
+    damaged += [f"{line},null] and more" for line in lines[:10]]
     return [
         {"container": random.choice("ab"), "line_text": line}
         for line in [*lines[10:], *lines[10:40], *damaged, *NOT_OBJECTS]
