@@ -1,11 +1,13 @@
 """The command line. Results go to standard output as JSON Lines, and logs to standard error.
 
-The exit code is 0 on success, 1 if data was rejected or a run was refused, and 2 for bad arguments.
+The exit code is 0 on success, 1 if data was rejected or a run was refused, and 2 for bad arguments
+such as a location without the tables that the command needs.
 """
 
 import argparse
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -17,27 +19,30 @@ from offblock.operators.csv_lines import FREE_FORM, STRICT
 from offblock.plans.backfill import load_backlog
 from offblock.plans.ingest import stage_uploads, stage_uploads_in_turn, stage_usable_lines
 from offblock.plans.lookups import LOOKUPS, copy_kpis, export_kpis, look_up, service_date
-from offblock.plans.run_log import read_run_log
+from offblock.plans.repair import repair_codes
+from offblock.plans.run_log import Run, read_run_log
 from offblock.plans.transform import create_tables, transform
-from offblock.schemas import CORE_TABLES
+from offblock.schemas import CORE_TABLES, FACTS, STAGING
 from offblock.session import start_session
 from offblock.sources.jdbc import Database
 from offblock.sources.json_lines import as_json, write_json_lines
 from offblock.sources.uploads import read_uploads
-from offblock.sources.warehouse import Warehouse
-from offblock.streaming.facts import update_airport_kpi, update_route_kpi
-from offblock.streaming.feeds import watch_uploads
-from offblock.streaming.intake import upload_job
+from offblock.sources.warehouse import MissingTable, Warehouse
+from offblock.streaming.service import UploadService
 
 Command = Callable[[SparkSession, argparse.Namespace], int]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("offblock").setLevel(logging.INFO)
-    return args.command(start_session(), args)
+    try:
+        return args.command(start_session(), args)
+    except MissingTable as error:
+        parser.error(str(error))
 
 
 def _init(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -63,20 +68,40 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _transform(spark: SparkSession, args: argparse.Namespace) -> int:
     """Upsert staging into the facts and rebuild both KPI tables, all or nothing."""
-    return transform(Warehouse(spark, args.warehouse), args.run_id, args.incremental).exit_code
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.current().require(STAGING)
+    return transform(warehouse, _run(args), args.incremental).exit_code
+
+
+def _repair_codes(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Give every airline and airport in the facts one spelling, and rebuild the KPI tables."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.current().require(FACTS)
+    repair = repair_codes(warehouse, _run(args))
+    counts = {"respelled": repair.respelled, "merged": repair.merged}
+    print(json.dumps({**counts, "refusal": repair.outcome.cause}))
+    return repair.outcome.exit_code
+
+
+def _run(args: argparse.Namespace) -> Run:
+    return Run(args.run_id, args.service, args.env)
 
 
 def _backlog(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load many CSV files, of which newer ones correct older ones, and publish their KPIs."""
-    return load_backlog(Warehouse(spark, args.warehouse), args.paths).exit_code
+    outcome = load_backlog(Warehouse(spark, args.warehouse), args.paths)
+    if outcome.exit_code:
+        print(json.dumps({"refusal": outcome.cause}))
+    return outcome.exit_code
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Validate CSV files as they land in a folder, and keep facts and live KPIs current."""
-    trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
-    stream, warehouse = watch_uploads(spark, args.inbox), Warehouse(spark, args.warehouse)
-    job = upload_job(update_route_kpi, update_airport_kpi)
-    job.start(stream, warehouse, **trigger).awaitTermination()
+    """Validate CSV files as they land in a folder, and keep facts and both KPI tables current."""
+    service = UploadService(Warehouse(spark, args.warehouse))
+    service.catch_up(args.inbox)
+    while not args.once:
+        time.sleep(args.every)
+        service.catch_up(args.inbox)
     return 0
 
 
@@ -149,19 +174,22 @@ def _parser() -> argparse.ArgumentParser:
     policy.add_argument("--in-turn", action="store_true", help="keep only the newest good file")
 
     run = add("transform", _transform)
-    run.add_argument("--run-id", help="the id in the run log; a fresh one by default")
     run.add_argument("--incremental", action="store_true", help="redo only the changed dates")
+    for logged in (run, add("repair-codes", _repair_codes)):
+        logged.add_argument("--run-id", default=Run().run_id, help="for the log; fresh by default")
+        logged.add_argument("--service", default=Run.service, help="for the log: %(default)s")
+        logged.add_argument("--env", default=Run.env, help="for the log: %(default)s")
 
     add("backlog", _backlog).add_argument("paths", **paths)
 
     watch = add("watch", _watch)
     watch.add_argument("inbox", help="the folder that files are moved into")
     pace = watch.add_mutually_exclusive_group()
-    pace.add_argument("--every", default="1 minute", help="how often to look for files")
+    pace.add_argument("--every", type=float, default=60, help="seconds between looks for files")
     pace.add_argument("--once", action="store_true", help="load what has arrived and stop")
 
     for lookup in LOOKUPS:
-        answer = add(lookup.endpoint.rpartition("/")[2], _look_up)
+        answer = add(lookup.name, _look_up)
         answer.set_defaults(lookup=lookup)
         answer.add_argument("--date", type=service_date, required=True, help="as yyyy-MM-dd")
         answer.add_argument("--output", **output)

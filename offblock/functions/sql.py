@@ -66,12 +66,12 @@ def latest(records: str, order: str = "id DESC") -> str:
         QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY {order}) = 1)"""
 
 
-def upserted(batch: str) -> str:
+def upserted(batch: str, history: str = "flight_legs") -> str:
     """The history with a batch upserted into it, with delays."""
     return with_delays(f"""(
         SELECT {KEY}, {TIMES} FROM {batch}
         UNION ALL
-        SELECT {KEY}, {TIMES} FROM flight_legs ANTI JOIN {batch} USING ({KEY}))""")
+        SELECT {KEY}, {TIMES} FROM {history} ANTI JOIN {batch} USING ({KEY}))""")
 
 
 def route_stats(facts: str) -> str:

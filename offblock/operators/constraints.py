@@ -7,8 +7,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offblock.functions.delays import counted_delay
+from offblock.functions.text import ROUTE_SEPARATOR, route_label
 from offblock.operators.facts import with_delays
-from offblock.schemas import FACTS, LEG_KEY, TEXT_LIMITS, Table
+from offblock.schemas import FACTS, LEG_KEY, ROUTE, ROUTE_KPI, TEXT_LIMITS, Table
+from offblock.scratch import broadcast_if_small, materialize_measuring
 
 
 class Refused(Exception):
@@ -46,6 +49,10 @@ ROW_CHECKS = {
 }
 
 
+def _row_problem(table: Table) -> Column:
+    return F.coalesce(*(F.when(check(table), name) for name, check in ROW_CHECKS.items()))
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their number of ``copies``."""
     return rows.groupBy(*key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
@@ -57,8 +64,7 @@ def violations(table: Table, rows: DataFrame, may_repeat: Column | bool = True)
     Finding repeated keys takes a shuffle. A caller that knows which rows alone can share a key
     says so in ``may_repeat``, and only those are shuffled.
     """
-    problem = F.coalesce(*(F.when(check(table), name) for name, check in ROW_CHECKS.items()))
-    unfit = rows.select(*table.key, problem.alias("problem")).where(F.col("problem").isNotNull())
+    unfit = rows.select(*table.key, _row_problem(table).alias("problem")).dropna(subset="problem")
     repeated = repeated_keys(rows.where(F.lit(may_repeat)), table.key)
     return unfit.union(repeated.select(*table.key, F.lit("repeated_key")))
 
@@ -88,6 +94,44 @@ def enforce(table: Table, rows: DataFrame, may_repeat: Column | bool = True) ->
         raise Refused(f"{table.name}: {'; '.join(details)}")
 
 
+def enforce_by_date(table: Table, rows: DataFrame) -> dict[str, int]:
+    """Do as ``enforce`` does, and count the rows per ISO date. Sound rows are read only once."""
+    keys = rows.groupBy(*table.key).agg(
+        F.count("*").alias("copies"), F.count(_row_problem(table)).alias("unfit")
+    )
+    dates = (
+        keys.groupBy(F.col(table.partition_by).cast("string"))
+        .agg(F.sum("copies"), F.bool_or((F.col("copies") > 1) | (F.col("unfit") > 0)))
+        .collect()
+    )
+    if any(is_faulty for _, _, is_faulty in dates):
+        enforce(table, rows)
+    return {date: count for date, count, _ in dates}
+
+
+def routes_at_risk(facts: DataFrame) -> DataFrame | None:
+    """The few keys at which the route KPI table could refuse any choice of ``facts``, if any.
+
+    They have a label that two airport pairs share, or a delay too large for a KPI.
+    """
+    is_huge = counted_delay().try_cast(ROUTE_KPI.columns["avg_dep_delay_min"]).isNull()
+    is_risky = (F.min("origin") != F.max("origin")) | F.bool_or(is_huge)
+    risky = (
+        facts.where(is_huge | F.concat(*ROUTE).contains(ROUTE_SEPARATOR))
+        .groupBy("flight_date", route_label().alias("route"))
+        .agg(is_risky.alias("is_risky"))
+        .where("is_risky")
+    )
+    risky, count = materialize_measuring(risky, "risky-routes", F.count("*"))
+    return broadcast_if_small(risky, count) if count else None
+
+
+def on_routes(facts: DataFrame, routes: DataFrame) -> DataFrame:
+    """The ``facts`` whose ``flight_date`` and ``route`` are among ``routes``."""
+    labelled = facts.withColumn("route", route_label())
+    return labelled.join(routes, list(ROUTE_KPI.key), "left_semi").select(*facts.columns)
+
+
 def refused_batches(records: DataFrame, batch: str) -> DataFrame:
     """Check many batches at once: those that the fact table would refuse, and the ``reason``."""
     legs = (

@@ -6,7 +6,7 @@ wide types, so that a value too large for a stored table can be reported instead
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.delays import counted_delay, on_time_pct
@@ -15,9 +15,11 @@ from offblock.operators.distribution import distribution
 from offblock.schemas import ROUTE, ROUTE_KPI
 
 
-def departure_delay_stats(facts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Flights, mean and 90th percentile of departure delay per group."""
-    return distribution(facts, group, counted_delay()).withColumnsRenamed(
+def departure_delay_stats(
+    facts: DataFrame, group: Sequence[str], legs: Column | None = None
+) -> DataFrame:
+    """Flights, mean and p90 of departure delay per group. A row may stand for many ``legs``."""
+    return distribution(facts, group, counted_delay(), legs).withColumnsRenamed(
         {"count": "flights", "mean": "avg_dep_delay_min", "p90": "p90_dep_delay_min"}
     )
 

@@ -1,8 +1,9 @@
 """Accepting or rejecting whole uploads."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.operators.facts import latest
@@ -23,27 +24,26 @@ class Uploads:
 
     Attributes:
         register: ``upload_id``, ``file_name`` and ``received_at`` of each upload to be judged.
-        headers: an ``upload_id`` for each header, which tells header-only files from empty ones.
+        tallies: ``upload_id``, ``data_lines`` and ``bad_lines``, in rows that add up per upload.
+            An upload without so much as a header has none.
         lines: the data lines, with ``upload_id`` and the columns that ``parse_lines`` adds.
+        skips_hidden: whether a name that starts with ``_`` or ``.`` kept its file from being read.
     """
 
     register: DataFrame
-    headers: DataFrame
+    tallies: DataFrame
     lines: DataFrame
+    skips_hidden: bool = False
 
     def registered_as(self, register: DataFrame | None) -> "Uploads":
         """Take the list of uploads, their names and receipt times from ``register``, if given."""
-        return self if register is None else replace(self, register=register)
+        return self if register is None else Uploads(register, self.tallies, self.lines)
 
 
 def count_lines(uploads: Uploads) -> DataFrame:
     """The register with each upload's ``data_lines`` and ``bad_lines``; null for an empty file."""
-    lines = uploads.lines.select("upload_id", "field_count", "error")
-    counts = (
-        lines.unionByName(uploads.headers.select("upload_id"), allowMissingColumns=True)
-        .groupBy("upload_id")
-        .agg(F.count("field_count").alias("data_lines"), F.count("error").alias("bad_lines"))
-    )
+    totals = (F.sum(name).alias(name) for name in ("data_lines", "bad_lines"))
+    counts = uploads.tallies.groupBy("upload_id").agg(*totals)
     return uploads.register.join(counts, "upload_id", "left")
 
 
@@ -53,18 +53,30 @@ def issue_receipts(uploads: Uploads, objections: DataFrame | None = None) -> Dat
     ``objections`` can reject further uploads, with one row of ``upload_id`` and ``reason`` each.
     """
     judged = count_lines(uploads)
+    is_hidden = F.col("file_name").rlike("^[_.]") & F.lit(uploads.skips_hidden)
     reason = (
-        F.when(F.col("data_lines").isNull(), "empty_file")
+        F.when(F.col("data_lines").isNull() & is_hidden, "hidden_name")
+        .when(F.col("data_lines").isNull(), "empty_file")
         .when(F.col("data_lines") == 0, "no_data_rows")
         .when(F.col("bad_lines") > 0, "bad_line")
     )
     if objections is not None:
         judged = judged.join(objections, "upload_id", "left")
         reason = reason.otherwise(F.col("reason"))
-    return judged.select(
+    return _with_verdict(judged, reason, F.col("data_lines"))
+
+
+def overrule(receipts: DataFrame, reasons: Mapping[int, str]) -> DataFrame:
+    """Reject some more uploads, for the ``reasons`` given by ``upload_id``."""
+    overruled = (F.when(F.col("upload_id") == upload, why) for upload, why in reasons.items())
+    return _with_verdict(receipts, F.coalesce("reason", *overruled), F.col("rows_loaded"))
+
+
+def _with_verdict(uploads: DataFrame, reason: Column, rows: Column) -> DataFrame:
+    return uploads.select(
         *FLIGHT_UPLOADS.columns,
         F.when(reason.isNull(), ACCEPTED).otherwise(REJECTED).alias("status"),
-        F.when(reason.isNull(), F.col("data_lines")).otherwise(0).alias("rows_loaded"),
+        F.when(reason.isNull(), rows).otherwise(0).alias("rows_loaded"),
         reason.alias("reason"),
     )
 
@@ -80,6 +92,11 @@ def accepted_rows(uploads: Uploads, receipts: DataFrame) -> DataFrame:
     return uploads.lines.join(sources, "upload_id").select(*sources.columns, *FLIGHT_COLUMNS)
 
 
+def order_of_receipt() -> Column:
+    """Orders uploads by when they were received, and by id among ties."""
+    return F.struct("received_at", "upload_id")
+
+
 def last_received(rows: DataFrame) -> DataFrame:
-    """Keep each leg's row from the upload received last, the greater id among ties."""
-    return latest(rows, F.struct("received_at", "upload_id"))
+    """Keep each leg's row from the upload received last."""
+    return latest(rows, order_of_receipt())

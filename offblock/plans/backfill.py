@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from offblock.operators.constraints import refused_batches
 from offblock.operators.facts import latest, with_delays
-from offblock.operators.receipts import RECEIPTS, accepted_rows, issue_receipts, last_received
-from offblock.plans.ingest import as_staged
+from offblock.operators.receipts import accepted_rows, issue_receipts, last_received
+from offblock.plans.ingest import as_staged, record_receipts
 from offblock.plans.transform import Outcome, transform
 from offblock.schemas import FACTS, LEG_COLUMNS, LEG_KEY, ROUTE, STAGING, Table
-from offblock.scratch import broadcast_if_small, lookup_side
+from offblock.scratch import broadcast_if_small
 from offblock.sources.uploads import read_uploads
 from offblock.sources.warehouse import Warehouse
 
@@ -40,17 +40,18 @@ def load_backlog(
 
     A file with a bad line or a repeated leg is skipped, and ``load_receipts`` says why. Where
     files share a leg, the one received last wins. Receipt times come from ``register`` if it is
-    given, and otherwise from the files' modification times.
+    given, and otherwise from the files' modification times. If no file is accepted, staging stays
+    as it is, no run starts, and the outcome is a failure.
     """
     uploads = read_uploads(warehouse.spark, paths).registered_as(register)
     repeating = refused_batches(uploads.lines, "upload_id").where(F.col("reason") == "repeated_key")
-    receipts = lookup_side(issue_receipts(uploads, repeating), "receipts")
-    batch = last_received(accepted_rows(uploads, receipts))
-
     draft = warehouse.draft()
-    draft.append(RECEIPTS, receipts)
-    draft.replace(STAGING, as_staged(batch))
+    receipts, any_accepted = record_receipts(draft, issue_receipts(uploads, repeating))
+    if any_accepted:
+        draft.replace(STAGING, as_staged(last_received(accepted_rows(uploads, receipts))))
     draft.publish()
+    if not any_accepted:
+        return Outcome(None, cause="No upload was accepted; load_receipts says why.")
     return transform(warehouse, incremental=True)
 
 

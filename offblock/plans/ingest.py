@@ -6,7 +6,7 @@ holds part of a file. Staging keeps one load only; the transform moves it into t
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from offblock.operators.csv_lines import STRICT, LineFormat
@@ -19,9 +19,9 @@ from offblock.operators.receipts import (
     issue_receipts,
 )
 from offblock.schemas import FLIGHT_COLUMNS, STAGING, Table
-from offblock.scratch import lookup_side
+from offblock.scratch import broadcast_if_small
 from offblock.sources.uploads import read_uploads
-from offblock.sources.warehouse import Warehouse
+from offblock.sources.warehouse import Draft, Warehouse
 
 USABLE_LINES = Table("stg_usable_lines", {"upload_id": "bigint", **FLIGHT_COLUMNS})
 QUARANTINE = Table(
@@ -40,6 +40,15 @@ def as_staged(flights: DataFrame) -> DataFrame:
     return flights.withColumns(stamps).select(*STAGING.columns)
 
 
+def record_receipts(draft: Draft, receipts: DataFrame) -> tuple[DataFrame, int]:
+    """Add receipts to their table. Returns them as stored, and how many of them accept."""
+    tally = Observation()
+    tallied = receipts.observe(tally, F.count_if(F.isnull("reason")).alias("accepted"))
+    count = draft.append(RECEIPTS, tallied)
+    stored = draft.warehouse.spark.read.schema(RECEIPTS.ddl).parquet(draft.folders(RECEIPTS)[-1])
+    return broadcast_if_small(stored, count), tally.get["accepted"]
+
+
 def ingest_files(
     warehouse: Warehouse, paths: str | Sequence[str], line_format: LineFormat = STRICT
 ) -> DataFrame:
@@ -52,10 +61,9 @@ def stage_uploads(warehouse: Warehouse, uploads: Uploads) -> DataFrame:
 
     Staging stays as it is if no upload is accepted. The receipts are also added to their table.
     """
-    receipts = lookup_side(issue_receipts(uploads), "receipts")
     draft = warehouse.draft()
-    draft.append(RECEIPTS, receipts)
-    if not accepted(receipts).isEmpty():
+    receipts, any_accepted = record_receipts(draft, issue_receipts(uploads))
+    if any_accepted:
         draft.replace(STAGING, as_staged(accepted_rows(uploads, receipts)))
     draft.publish()
     return receipts
@@ -66,9 +74,8 @@ def stage_uploads_in_turn(warehouse: Warehouse, uploads: Uploads) -> DataFrame:
 
     Each accepted upload would replace the one before it, so only the last is written.
     """
-    receipts = lookup_side(issue_receipts(uploads), "receipts")
     draft = warehouse.draft()
-    draft.append(RECEIPTS, receipts)
+    receipts, _ = record_receipts(draft, issue_receipts(uploads))
     last = accepted(receipts).orderBy(F.desc("received_at"), F.desc("upload_id")).first()
     if last is not None:
         draft.replace(STAGING, as_staged(uploads.lines.where(F.col("upload_id") == last.upload_id)))

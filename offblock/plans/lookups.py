@@ -5,17 +5,21 @@ import re
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.temporal import ISO_DATE, iso_date
 from offblock.operators.ranking import with_place
 from offblock.schemas import AIRPORT_KPI, ROUTE_KPI, Table
 from offblock.scratch import broadcast_if_small
+from offblock.sources.filesystem import Folder
 from offblock.sources.jdbc import Database
 from offblock.sources.json_lines import write_json_lines
 from offblock.sources.warehouse import Release, Warehouse
 
+# A date with at most so many bytes of KPI rows is ranked by one task, without any shuffle.
+MAX_SINGLE_TASK_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -26,6 +30,11 @@ class Lookup:
     item: str
     score: str
 
+    @property
+    def name(self) -> str:
+        """The last part of the endpoint."""
+        return self.endpoint.rpartition("/")[2]
+
 
 DELAY_BY_ROUTE = Lookup("/kpis/delay-by-route", ROUTE_KPI, "route", "avg_dep_delay_min")
 ON_TIME_BY_AIRPORT = Lookup("/kpis/on-time-by-airport", AIRPORT_KPI, "airport", "on_time_pct")
@@ -40,21 +49,42 @@ def service_date(date: datetime.date | str | None) -> datetime.date:
 
 
 def look_up(warehouse: Warehouse, lookup: Lookup, date: datetime.date | str) -> DataFrame:
-    """One date's KPI rows with their ``place``, in order. Reads only that date's files."""
-    day = warehouse.read(lookup.table, [service_date(date).isoformat()])
-    return with_place(day, ["flight_date"], lookup.score).orderBy("place", lookup.item)
+    """One date's KPI rows with their ``place``, in order. Reads only that date's files.
+
+    A date without flights has no rows, but a warehouse without the table raises ``MissingTable``.
+    """
+    dates = [service_date(date).isoformat()]
+    release = warehouse.current().require(lookup.table)
+    day, folders = release.read(lookup.table, dates), release.folders(lookup.table, dates)
+    if sum(Folder(warehouse.spark, folder).size() for folder in folders) > MAX_SINGLE_TASK_BYTES:
+        return with_place(day, ["flight_date"], lookup.score).orderBy("place", lookup.item)
+    place = F.rank().over(Window.partitionBy("flight_date").orderBy(F.desc(lookup.score)))
+    return day.coalesce(1).withColumn("place", place).orderBy("place", lookup.item)
+
+
+def all_answers(warehouse: Warehouse) -> DataFrame:
+    """What each ``lookup`` answers for every stored date, with its route or airport as ``item``."""
+    release = _serving_release(warehouse)
+    routes, airports = (
+        with_place(release.read(lookup.table), ["flight_date"], lookup.score)
+        .withColumnRenamed(lookup.item, "item")
+        .withColumn("lookup", F.lit(lookup.name.replace("-", "_")))
+        for lookup in LOOKUPS
+    )
+    both = routes.unionByName(airports, allowMissingColumns=True)
+    return both.select("lookup", *both.drop("lookup", "place").columns, "place")
 
 
 def export_kpis(warehouse: Warehouse, folder: str) -> None:
     """Write both KPI tables, as of one release, as JSON Lines into ``<folder>/<table name>``."""
-    release = warehouse.current()
+    release = _serving_release(warehouse)
     for lookup in LOOKUPS:
         write_json_lines(release.read(lookup.table), f"{folder}/{lookup.table.name}")
 
 
 def copy_kpis(warehouse: Warehouse, database: Database) -> None:
     """Replace the rows of both KPI tables in a database, for services that answer from there."""
-    release = warehouse.current()
+    release = _serving_release(warehouse)
     for lookup in LOOKUPS:
         database.replace_rows(lookup.table, release.read(lookup.table))
 
@@ -65,7 +95,7 @@ def answer_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     Each answer is worked out once, however often it is asked for. There is one per stored date
     and endpoint, so the answers go to the requests and a popular date causes no skew.
     """
-    release = warehouse.current()
+    release = _serving_release(warehouse)
     answers = reduce(DataFrame.union, (_answers(release, lookup) for lookup in LOOKUPS))
     answer_count = sum(len(release.last_changed(lookup.table)) for lookup in LOOKUPS)
 
@@ -87,6 +117,10 @@ def answer_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     )
 
 
+def _serving_release(warehouse: Warehouse) -> Release:
+    return warehouse.current().require(*(lookup.table for lookup in LOOKUPS))
+
+
 def _answers(release: Release, lookup: Lookup) -> DataFrame:
     return (
         release.read(lookup.table)

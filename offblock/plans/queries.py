@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.functions.delays import counted_delay
-from offblock.operators.constraints import Refused
 from offblock.operators.csv_lines import EMPTY_TIMES_ALLOWED, FREE_FORM
 from offblock.operators.facts import latest
 from offblock.operators.receipts import RECEIPTS, issue_receipts
@@ -32,8 +31,11 @@ from offblock.plans.lookups import (
     look_up,
     service_date,
 )
+from offblock.plans.repair import repair_codes
+from offblock.plans.run_log import Run, Stopped, run_log_events
 from offblock.plans.transform import (
     AIRPORTS,
+    FACT_STEP,
     KPIS,
     ROUTES,
     STEPS,
@@ -43,7 +45,6 @@ from offblock.plans.transform import (
     rebuild_kpi,
     refresh_facts,
     transform,
-    upsert_staged,
 )
 from offblock.schemas import (
     AIRPORT_KPI,
@@ -113,7 +114,8 @@ def init_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.store(STAGING, read_table(spark, data_dir, STAGING))
     create_tables(warehouse)
     create_tables(warehouse)
-    tables = {table.name: warehouse.read(table) for table in CORE_TABLES}
+    release = warehouse.current().require(*CORE_TABLES)
+    tables = {table.name: release.read(table) for table in CORE_TABLES}
     return _union(
         rows.agg(
             F.lit(name).alias("table_name"),
@@ -175,16 +177,16 @@ def incremental_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: the final airport KPIs beside the flights that readers saw during the stop.
 
-    One transform is abandoned after its fact step has written. The next knows only the location.
+    One transform is stopped after its fact step has written. The next knows only the location.
     """
     warehouse = _with_history(spark, data_dir, read_table(spark, data_dir, STAGING))
-    with suppress(Refused):
-        upsert_staged(warehouse.draft())
+    with suppress(Stopped):
+        transform(warehouse, stop_after=FACT_STEP)
     at_stop = warehouse.read(AIRPORT_KPI).select(
         *AIRPORT_KPI.key, F.col("flights").alias("flights_at_stop")
     )
     restarted = Warehouse(spark, warehouse.location)
-    transform(restarted, incremental=True)
+    transform(restarted)
     return restarted.read(AIRPORT_KPI).join(at_stop, list(AIRPORT_KPI.key), "left")
 
 
@@ -195,7 +197,7 @@ def transform_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     batch = latest(read_table(spark, data_dir, STAGED_BATCHES), "id")
     warehouse = _with_history(spark, data_dir, batch)
-    outcome = transform(warehouse, incremental=True)
+    outcome = transform(warehouse)
     release = warehouse.current()
     sizes = release.read(FACTS).groupBy("flight_date").agg(
         F.count("*").alias("fact_rows"), F.sum(counted_delay()).alias("dep_delay_total")
@@ -213,6 +215,26 @@ def transform_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def transform_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log of three transforms: of staging, the whole archive and its latest records."""
+    archive = read_table(spark, data_dir, STAGED_BATCHES)
+    batches = (read_table(spark, data_dir, STAGING), archive, latest(archive, "id"))
+    warehouse = Warehouse.scratch(spark)
+    load_history(warehouse, read_table(spark, data_dir, FLIGHT_LEGS), kpis=())
+    for number, batch in enumerate(batches, start=1):
+        warehouse.store(STAGING, batch)
+        transform(warehouse, Run(f"run-{number}"))
+    return run_log_events(warehouse)
+
+
+def repair_fact_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after every airline and airport has been given one spelling."""
+    warehouse = Warehouse.scratch(spark)
+    load_history(warehouse, read_table(spark, data_dir, FLIGHT_LEGS), kpis=())
+    repair_codes(warehouse)
+    return warehouse.read(FACTS)
+
+
 def uploads_to_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route KPI table after the whole backlog of uploads is loaded into an empty warehouse."""
     warehouse = Warehouse.scratch(spark)
@@ -290,6 +312,7 @@ def _with_history(
 def _with_kpis(spark: SparkSession, data_dir: str, *kpis: Kpi) -> Warehouse:
     """A warehouse that holds just the given KPI tables of the dataset's history."""
     warehouse = Warehouse.scratch(spark)
+    create_tables(warehouse, [kpi.table for kpi in kpis])
     for kpi in kpis:
         rebuild_kpi(warehouse, kpi, read_legs(spark, data_dir))
     return warehouse

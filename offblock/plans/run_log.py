@@ -7,17 +7,36 @@ a file of its own, so a killed run leaves a record of how far it got.
 import json
 import logging
 import time
+import traceback
 from collections.abc import Callable
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from itertools import count
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from offblock.sources.filesystem import Folder
 from offblock.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+LOGGER_NAME = "transform-service"
+
+
+@dataclass(frozen=True)
+class Run:
+    """What every log line of a run says about it."""
+
+    run_id: str = field(default_factory=lambda: str(uuid4()))
+    service: str = LOGGER_NAME
+    env: str = "local"
+
+
+class Stopped(BaseException):
+    """Ends a run as a kill would: nothing is published, and nothing more is logged."""
+
 
 def _log_folder(warehouse: Warehouse) -> Folder:
     return Folder(warehouse.spark, f"{warehouse.location}/run_log")
@@ -26,22 +45,28 @@ def _log_folder(warehouse: Warehouse) -> Folder:
 class RunLog:
     """Records one run. As a context manager it notes the start, the outcome and the end."""
 
-    def __init__(self, warehouse: Warehouse, run_id: str | None = None):
-        self.run_id = run_id or str(uuid4())
+    def __init__(self, warehouse: Warehouse, run: Run):
         self.rows_written: dict[str, int] = {}
         self.open_step: str | None = None
+        self._run = run
         self._folder = _log_folder(warehouse)
         self._started = time.monotonic()
+        attempt = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
+        self._file_names = (f"{attempt}-{number:04d}.json" for number in count(1))
 
     def __enter__(self) -> "RunLog":
         self._record("transform_start")
         return self
 
     def __exit__(self, _kind, error, _traceback) -> None:
+        if isinstance(error, Stopped):
+            return
         if error is None:
             self._record("transform_success")
         else:
-            self._record("transform_failed", logging.ERROR, step=self.open_step, error=str(error))
+            trace = "".join(traceback.format_exception(error))
+            cause = f"{self.open_step or 'publishing'} failed: {error}\n{trace}"
+            self._record("transform_failed", logging.ERROR, error=cause)
         self._record("transform_end", durationMs=_milliseconds_since(self._started))
 
     def step(self, name: str, work: Callable[[], int]) -> None:
@@ -53,11 +78,18 @@ class RunLog:
         self.open_step = None
 
     def _record(self, message: str, level: int = logging.INFO, **details) -> None:
-        now = datetime.now(UTC)
-        event = {"timestamp": now.isoformat(), "level": logging.getLevelName(level)}
-        line = json.dumps({**event, "message": message, "jobRunId": self.run_id, **details})
+        event = {
+            "timestamp": f"{datetime.now().astimezone():%Y-%m-%dT%H:%M:%S%z}",
+            "level": logging.getLevelName(level),
+            "logger": LOGGER_NAME,
+            "message": message,
+            "service": self._run.service,
+            "env": self._run.env,
+            "jobRunId": self._run.run_id,
+        }
+        line = json.dumps(event | details)
         logger.log(level, line)
-        self._folder.write_text(f"{now:%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}.json", line + "\n")
+        self._folder.write_text(next(self._file_names), line + "\n")
 
 
 def _milliseconds_since(start: float) -> int:
@@ -65,7 +97,22 @@ def _milliseconds_since(start: float) -> int:
 
 
 def read_run_log(warehouse: Warehouse) -> DataFrame:
-    """The events of all runs on a warehouse, as ``line_text``."""
+    """The events of all runs on a warehouse, as ``line_text``; ``file_name`` puts them in order."""
     folder = _log_folder(warehouse)
-    paths = [folder.location] if folder.names() else []
-    return warehouse.spark.read.text(paths).toDF("line_text")
+    lines = warehouse.spark.read.text([folder.location] if folder.names() else [])
+    return lines.select(F.col("value").alias("line_text"), "_metadata.file_name")
+
+
+def run_log_events(warehouse: Warehouse) -> DataFrame:
+    """The stored log as a table: each run's lines in order, and which ``members`` each has."""
+    texts = ("level", "logger", "message", "service", "env", "step")
+    members = ", ".join([*(f"{name} string" for name in ("jobRunId", *texts)), "rows bigint"])
+    events = read_run_log(warehouse).withColumn("event", F.from_json("line_text", members))
+    in_order = Window.partitionBy("event.jobRunId").orderBy("file_name")
+    return events.select(
+        F.col("event.jobRunId").alias("job_run_id"),
+        F.row_number().over(in_order).alias("line_no"),
+        *(f"event.{name}" for name in texts),
+        F.col("event.rows").alias("rows_written"),
+        F.array_join(F.json_object_keys("line_text"), ",").alias("members"),
+    )

@@ -17,6 +17,7 @@ from offblock.functions.sql import (
     with_delays,
     without_refused,
 )
+from offblock.quality.sql import CODE_SPELLING_VARIANTS
 
 
 def _routes_fit(facts: str) -> str:
@@ -129,6 +130,67 @@ SELECT flight_date, count(*) AS fact_rows,
        if(ok, 0, 1) AS exit_code
 FROM facts, run GROUP BY flight_date, ok"""
 
+
+def _logged_run(number: int, batch: str) -> str:
+    """Defines ``run<number>`` with the steps that a batch passes, and the facts after it."""
+    before, merged = f"facts{number - 1}", f"merged{number}"
+    return f"""
+    {merged} AS MATERIALIZED {upserted(batch, before)},
+    run{number} AS MATERIALIZED (
+        SELECT 'run-{number}' AS job_run_id,
+               if({_facts_fit(merged)}, if({_routes_fit(merged)}, 3, 1), 0) AS passed,
+               [(SELECT count(*) FROM {batch}), (SELECT count(*) FROM {route_stats(merged)}),
+                (SELECT count(*) FROM {airport_kpi(merged)})] AS written),
+    facts{number} AS MATERIALIZED (
+        SELECT {KEY}, {TIMES} FROM {merged}, run{number} WHERE passed = 3
+        UNION ALL
+        SELECT {KEY}, {TIMES} FROM {before}, run{number} WHERE passed < 3)"""
+
+
+TRANSFORM_RUN_LOG = f"""
+WITH facts0 AS (FROM flight_legs), {_logged_run(1, "stg_flights")},
+{_logged_run(2, "staged_batches")}, {_logged_run(3, latest("staged_batches"))},
+runs AS (FROM run1 UNION ALL FROM run2 UNION ALL FROM run3),
+steps(n, step) AS (
+    VALUES (1, 'refresh_fact'), (2, 'kpi_delay_by_route_day'), (3, 'kpi_on_time_by_airport_day')),
+lines(job_run_id, place, message, step, rows_written, extra) AS (
+    SELECT job_run_id, 0, 'transform_start', NULL, NULL, '' FROM runs
+    UNION ALL
+    SELECT job_run_id, 2 * n, 'step_start', step, NULL, ',step'
+    FROM runs, steps WHERE n <= passed + 1
+    UNION ALL
+    SELECT job_run_id, 2 * n + 1, 'step_end', step, written[n], ',step,rows,durationMs'
+    FROM runs, steps WHERE n <= passed
+    UNION ALL
+    SELECT job_run_id, 8, if(passed = 3, 'transform_success', 'transform_failed'), NULL, NULL,
+           if(passed = 3, '', ',error')
+    FROM runs
+    UNION ALL
+    SELECT job_run_id, 9, 'transform_end', NULL, NULL, ',durationMs' FROM runs)
+SELECT job_run_id, (row_number() OVER (PARTITION BY job_run_id ORDER BY place))::INT AS line_no,
+       if(message = 'transform_failed', 'ERROR', 'INFO') AS level, 'transform-service' AS logger,
+       message, 'transform-service' AS service, 'local' AS env, step, rows_written,
+       'timestamp,level,logger,message,service,env,jobRunId' || extra AS members
+FROM lines"""
+
+
+def _usual(code: str, kind: str) -> str:
+    return f"""coalesce((SELECT usual_spelling FROM variants
+        WHERE kind = '{kind}' AND spelling = leg.{code}), leg.{code}) AS {code}"""
+
+
+REPAIR_FACT_CODES = f"""
+WITH variants AS MATERIALIZED ({CODE_SPELLING_VARIANTS}),
+respelled AS (
+    SELECT [airline, origin, destination] AS original,
+           * REPLACE ({_usual("airline", "airline")}, {_usual("origin", "airport")},
+                      {_usual("destination", "airport")})
+    FROM {LEGS} AS leg),
+repaired AS MATERIALIZED {latest("respelled", f"list_count([{TIMES}]) DESC, original")}
+SELECT {KEY}, {TIMES}, {INT_DELAYS} FROM repaired WHERE {_routes_fit("repaired")}
+UNION ALL
+SELECT {KEY}, {TIMES}, {INT_DELAYS} FROM {LEGS} WHERE NOT ({_routes_fit("repaired")})"""
+
 UPLOADS_TO_KPIS = f"""
 WITH {CSV_TABLES},
 listed AS (SELECT * FROM lines_of_good_files JOIN flight_uploads USING (upload_id)),

@@ -9,10 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.text import ROUTE_SEPARATOR
-from offblock.operators.constraints import Refused, enforce
-from offblock.operators.facts import rows_per_date, upsert, with_delays
+from offblock.operators.constraints import (
+    Refused,
+    enforce,
+    enforce_by_date,
+    on_routes,
+    routes_at_risk,
+)
+from offblock.operators.facts import upsert, with_delays
 from offblock.operators.kpis import delay_by_route_day, on_time_by_airport_day
-from offblock.plans.run_log import RunLog
+from offblock.plans.run_log import Run, RunLog, Stopped
 from offblock.schemas import AIRPORT_KPI, CORE_TABLES, FACTS, ROUTE_KPI, STAGING, Table
 from offblock.scratch import cached
 from offblock.sources.warehouse import Draft, Release, Warehouse
@@ -41,12 +47,17 @@ KPIS = (ROUTES, AIRPORTS)
 FACT_STEP = "refresh_fact"
 STEPS = (FACT_STEP, *(kpi.table.name for kpi in KPIS))
 
+# The stream that keeps the KPI tables of a warehouse from facts of its own.
+KPI_STREAM = "upload_service"
+
+Steps = dict[str, Callable[[Draft], int]]
+
 
 @dataclass(frozen=True)
 class Outcome:
     """How a transform ended: the rows each step published, or the step that was refused."""
 
-    run_id: str
+    run_id: str | None
     rows_written: dict[str, int] = field(default_factory=dict)
     failed_step: str | None = None
     cause: str | None = None
@@ -57,10 +68,10 @@ class Outcome:
         return 0 if self.cause is None else 1
 
 
-def create_tables(warehouse: Warehouse) -> None:
-    """Create the staging, fact and KPI tables where they are absent."""
+def create_tables(warehouse: Warehouse, tables: Sequence[Table] = CORE_TABLES) -> None:
+    """Create the staging, fact and KPI tables, or the given ones, where they are absent."""
     draft = warehouse.draft()
-    missing = [table for table in CORE_TABLES if not draft.has(table)]
+    missing = [table for table in tables if not draft.has(table)]
     for table in missing:
         draft.create(table)
     if missing:
@@ -84,15 +95,20 @@ def load_history(warehouse: Warehouse, legs: DataFrame, kpis: Sequence[Kpi] = KP
     draft.publish()
 
 
-def upsert_staged(draft: Draft) -> int:
+def upsert_staged(draft: Draft, check_routes: bool = False) -> int:
     """Upsert staging into the facts, rewriting only its dates. Returns inserted plus updated rows.
 
     Raises ``Refused``, before writing, if a key is null or staged twice or a delay exceeds int.
+    With ``check_routes``, it also does if the route KPIs would refuse a date that is due for them.
     """
     batch = with_delays(draft.read(STAGING))
-    enforce(FACTS, batch)
-    staged = rows_per_date(batch)
-    draft.replace(FACTS, upsert(draft.read(FACTS, staged), FACTS.conform(batch)), staged)
+    staged = enforce_by_date(FACTS, batch)
+    batch = FACTS.conform(batch)
+    if check_routes:
+        due = upsert(draft.read(FACTS, {*staged, *stale_dates(draft, ROUTE_KPI)}), batch)
+        if (risky := routes_at_risk(due)) is not None:
+            enforce(ROUTE_KPI, delay_by_route_day(on_routes(due, risky)))
+    draft.replace(FACTS, upsert(draft.read(FACTS, staged), batch), staged)
     return sum(staged.values())
 
 
@@ -124,41 +140,54 @@ def refresh_kpi(draft: Draft, kpi: Kpi, incremental: bool = False) -> int:
     return write_kpi(draft, kpi, draft.read(FACTS, dates), dates)
 
 
+def kpi_steps(incremental: bool = False) -> Steps:
+    """The steps that bring both KPI tables up to date with the facts."""
+    return {kpi.table.name: partial(refresh_kpi, kpi=kpi, incremental=incremental) for kpi in KPIS}
+
+
 def run_steps(
-    draft: Draft, steps: dict[str, Callable[[Draft], int]], run_id: str | None = None
+    draft: Draft, steps: Steps, run: Run | None = None, stop_after: str | None = None
 ) -> Outcome:
     """Apply named steps to a draft, record them in the run log, and publish if all succeed.
 
-    A refusal of the data is returned as an outcome. Any other failure is recorded and raised.
+    A refusal of the data is returned as an outcome. Any other failure is recorded and raised. For
+    restart drills, ``Stopped`` is raised once the step ``stop_after`` has written.
     """
-    log = RunLog(draft.warehouse, run_id)
+    if KPI_STREAM in draft.stream_batches:
+        raise ValueError(f"The KPIs at {draft.warehouse.location} belong to a stream of uploads.")
+    run = run or Run()
+    log = RunLog(draft.warehouse, run)
     try:
         with log:
             for name, step in steps.items():
                 log.step(name, partial(step, draft))
+                if name == stop_after:
+                    raise Stopped(run.run_id)
             draft.publish()
     except Refused as refusal:
-        return Outcome(log.run_id, failed_step=log.open_step, cause=str(refusal))
-    return Outcome(log.run_id, log.rows_written)
+        return Outcome(run.run_id, failed_step=log.open_step, cause=str(refusal))
+    return Outcome(run.run_id, log.rows_written)
 
 
 def transform(
-    warehouse: Warehouse, run_id: str | None = None, incremental: bool = False
+    warehouse: Warehouse,
+    run: Run | None = None,
+    incremental: bool = False,
+    stop_after: str | None = None,
 ) -> Outcome:
     """Upsert staging into the facts, rebuild both KPI tables, and publish the three together.
 
     A run that fails or is killed publishes nothing and is restarted by running it again. With
-    ``incremental``, the cost follows the dates in the batch instead of the length of the history.
+    ``incremental``, the cost follows the dates in the batch instead of the length of the history,
+    and every constraint is checked before anything is written.
     """
-    steps = {FACT_STEP: upsert_staged}
-    for kpi in KPIS:
-        steps[kpi.table.name] = partial(refresh_kpi, kpi=kpi, incremental=incremental)
-    return run_steps(warehouse.draft(), steps, run_id)
+    steps = {FACT_STEP: partial(upsert_staged, check_routes=incremental), **kpi_steps(incremental)}
+    return run_steps(warehouse.draft(), steps, run, stop_after)
 
 
-def refresh_facts(warehouse: Warehouse, run_id: str | None = None) -> Outcome:
+def refresh_facts(warehouse: Warehouse, run: Run | None = None) -> Outcome:
     """Upsert staging into the facts and leave the KPI tables to a later transform."""
-    return run_steps(warehouse.draft(), {FACT_STEP: upsert_staged}, run_id)
+    return run_steps(warehouse.draft(), {FACT_STEP: upsert_staged}, run)
 
 
 def rebuild_kpi(warehouse: Warehouse, kpi: Kpi, facts: DataFrame) -> Outcome:

@@ -1,15 +1,20 @@
 """Small files and folder listings on any file system that Spark can reach (local, HDFS, S3)."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_HIDDEN_NAME = re.compile(r"/(?!_SUCCESS\Z)(?:_[^/=]*|\.[^/]*)\Z")
+_NEXT_PATH = re.compile(r",(?=[\w+.-]+:/)")
+
 
 class Folder:
     """A folder, which need not exist yet, accessed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self.location = str(location).rstrip("/")
         self._fs = self._path(".").getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,7 +29,32 @@ class Folder:
         """The sorted entries of this folder or of one in it; none if it is missing."""
         if not self._fs.exists(self._path(name)):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(name)))
+        paths = self._paths_of(self._fs.listStatus(self._path(name)))
+        return sorted(path.rpartition("/")[2] for path in paths)
+
+    def hidden_paths(self) -> list[str]:
+        """What Spark's readers pass over at or below this location, which may be a glob.
+
+        These are the files and folders whose names start with ``_`` or ``.``, but for the marker
+        that Spark's own writers leave.
+        """
+        pattern, hidden = self.location, set()
+        while paths := self._paths_of(self._fs.globStatus(self._hadoop_path(pattern))):
+            hidden.update(filter(_HIDDEN_NAME.search, paths))
+            pattern += "/*"
+        return sorted(hidden)
+
+    def size(self) -> int:
+        """The bytes in all files in or below this folder."""
+        return self._fs.getContentSummary(self._path(".")).getLength()
+
+    def _paths_of(self, entries) -> list[str]:
+        """The paths in a listing, fetched from the JVM in one call however many there are."""
+        if not entries:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return _NEXT_PATH.split(listed[1:-1])
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

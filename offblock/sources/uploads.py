@@ -5,6 +5,8 @@ On a file system each file is one upload. A very large upload may instead be a f
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -15,8 +17,9 @@ from offblock.functions.temporal import utc_wall_clock
 from offblock.functions.text import strip_line
 from offblock.operators.csv_lines import STRICT, LineFormat, data_lines, find_headers, parse_lines
 from offblock.operators.receipts import Uploads
-from offblock.scratch import lookup_side, materialize
+from offblock.scratch import lookup_side, materialize, materialize_measuring
 from offblock.session import listing_in_one_wave, shuffle_partitions
+from offblock.sources.filesystem import Folder
 
 # An exported upload gets one file per this many lines, up to one file per shuffle partition.
 LINES_PER_PART = 20_000
@@ -27,16 +30,47 @@ _UPLOAD_FOLDER = "/upload_id="
 def archived_uploads(register: DataFrame, upload_lines: DataFrame) -> Uploads:
     """The uploads kept in the tables ``flight_uploads`` and ``upload_lines``."""
     headers = find_headers(upload_lines)
-    return Uploads(register, headers, parse_lines(data_lines(upload_lines, headers)))
+    lines = parse_lines(data_lines(upload_lines, headers))
+    is_bad = F.isnotnull("error").cast("int").alias("bad_lines")
+    tallies = lines.select("upload_id", F.lit(1).alias("data_lines"), is_bad)
+    return Uploads(register, tallies.union(headers.select("upload_id", F.lit(0), F.lit(0))), lines)
 
 
 def read_uploads(
     spark: SparkSession, paths: str | Sequence[str], line_format: LineFormat = STRICT
 ) -> Uploads:
-    """The uploads in the given files, folders or globs, files of zero bytes included."""
+    """The uploads in the given files, folders or globs, empty and hidden files included."""
+    raw_lines, listed_paths = _scan_and_list(spark, [paths] if isinstance(paths, str) else paths)
+    return parse_files(raw_lines, line_format, listed_paths)
+
+
+def unanswered_uploads(spark: SparkSession, inbox: str, receipts: DataFrame) -> Uploads | None:
+    """The uploads in a folder that have no receipt, if any. No other file is opened.
+
+    A file that has been modified since its receipt is a new upload.
+    """
+    raw_lines, listed_paths = _scan_and_list(spark, [inbox])
     with listing_in_one_wave(spark):
-        raw_lines = scan_lines(spark.read, paths if isinstance(paths, str) else list(paths))
-    return parse_files(raw_lines, line_format, raw_lines.inputFiles())
+        files = spark.read.format("binaryFile").load(inbox, recursiveFileLookup="true")
+    present = _register(files.select(*_file_columns()), listed_paths)
+    register, upload_ids = materialize_measuring(
+        present.join(receipts, "upload_id", "left_anti"), "unanswered", F.collect_list("upload_id")
+    )
+    if not upload_ids:
+        return None
+    return replace(parse_files(raw_lines.where(_upload_id().isin(upload_ids))), register=register)
+
+
+def _scan_and_list(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    with listing_in_one_wave(spark):
+        raw_lines = scan_lines(spark.read, list(paths))
+    hidden = [entry for path in paths for entry in Folder(spark, path).hidden_paths()]
+    return raw_lines, raw_lines.inputFiles() + [quote(entry, safe=":/=") for entry in hidden]
+
+
+def _file_columns() -> tuple[Column, Column]:
+    modified_at = F.col("_metadata.file_modification_time").alias("modified_at")
+    return F.col("_metadata.file_path").alias("path"), modified_at
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
@@ -44,8 +78,7 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str
     lines = reader.format("text").options(lineSep="\n", recursiveFileLookup="true").load(paths)
     return lines.select(
         F.col("value").alias("line_text"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
+        *_file_columns(),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
     )
 
@@ -61,7 +94,7 @@ def parse_files(
     numbered = raw_lines.withColumns(
         {
             "line_id": F.monotonically_increasing_id(),
-            "upload_id": _upload_id(F.col("path")),
+            "upload_id": _upload_id(),
             "line_text": strip_line(F.make_valid_utf8("line_text")),
         }
     )
@@ -70,40 +103,60 @@ def parse_files(
         parsed.withColumn("line_text", F.when(F.col("error").isNotNull(), F.col("line_text"))),
         "parsed-lines",
     )
+    has_text = ~F.col("line_text").eqNullSafe("")
+    header_order = F.when(F.col("in_first_block"), F.col("line_id"))
+
+    def count_below_header(condition: Column) -> Column:
+        return F.count_if(condition) - F.min_by(condition, header_order).cast("int")
+
     files = lookup_side(
-        landed.where("in_first_block")
-        .groupBy("upload_id", "path")
-        .agg(F.min("line_id").alias("line_id"), F.max("modified_at").alias("modified_at")),
+        landed.groupBy("upload_id", "path", "modified_at").agg(
+            F.min(header_order).alias("line_id"),
+            count_below_header(has_text).alias("data_lines"),
+            count_below_header(has_text & F.isnotnull("error")).alias("bad_lines"),
+        ),
         "files",
     )
     lines = (
         landed.join(files.select("line_id"), "line_id", "left_anti")
-        .where(~F.col("line_text").eqNullSafe(""))
+        .where(has_text)
         .drop("line_id", "path", "modified_at", "in_first_block")
     )
-    return Uploads(_register(files, listed_paths), files, lines)
+    return Uploads(_register(files, listed_paths), files, lines, skips_hidden=True)
 
 
 def _register(files: DataFrame, listed_paths: Sequence[str]) -> DataFrame:
+    """One entry per upload, from the ``path`` and ``modified_at`` of files and from a listing."""
     listing = pa.table({"path": pa.array(listed_paths, pa.string())})
     paths = files.unionByName(files.sparkSession.createDataFrame(listing), allowMissingColumns=True)
     upload_path = F.regexp_replace("path", rf"\A(.*{_UPLOAD_FOLDER}-?\d+)/.*", "$1")
     encoded_name = F.substring_index(upload_path, "/", -1)
     # Paths are URIs, in which a plus sign stands for itself.
     name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
-    return paths.groupBy(_upload_id(F.col("path")).alias("upload_id")).agg(
-        F.min(name).alias("file_name"), utc_wall_clock(F.max("modified_at")).alias("received_at")
+    return (
+        paths.groupBy(F.coalesce(_folder_number().cast("string"), _canonical_path()))
+        .agg(F.min("path").alias("path"), F.max("modified_at").alias("modified_at"))
+        .select(
+            _upload_id().alias("upload_id"),
+            name.alias("file_name"),
+            utc_wall_clock(F.col("modified_at")).alias("received_at"),
+        )
     )
 
 
-def _upload_id(path: Column) -> Column:
-    """The number of the upload folder that a file lies in, or else a hash of its path."""
-    number = F.substring_index(F.substring_index(path, _UPLOAD_FOLDER, -1), "/", 1)
+def _upload_id() -> Column:
+    """The number of the upload folder that a file lies in, or else a hash of its path and time."""
+    return F.coalesce(_folder_number(), F.xxhash64(_canonical_path(), "modified_at"))
+
+
+def _folder_number() -> Column:
+    number = F.substring_index(F.substring_index("path", _UPLOAD_FOLDER, -1), "/", 1)
+    return F.when(F.col("path").contains(_UPLOAD_FOLDER), number.try_cast("bigint"))
+
+
+def _canonical_path() -> Column:
     # Spark spells a path without a host as file:///a in listings and as file:/a in rows.
-    canonical = F.replace(path, F.lit(":///"), F.lit(":/"))
-    return F.coalesce(
-        F.when(path.contains(_UPLOAD_FOLDER), number.try_cast("bigint")), F.xxhash64(canonical)
-    )
+    return F.replace("path", F.lit(":///"), F.lit(":/"))
 
 
 def write_upload_files(

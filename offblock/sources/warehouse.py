@@ -11,7 +11,7 @@ overwritten or deleted. One job at a time may write; a second one fails when it
 """
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,18 +19,22 @@ from pyspark.sql import functions as F
 
 from offblock.schemas import Table
 from offblock.scratch import new_folder
-from offblock.session import listing_in_one_wave, preferred_settings
+from offblock.session import listing_in_one_wave, preferred_settings, shuffle_partitions
 from offblock.sources.filesystem import Folder
 
-# Reduces a table's rows to one per key.
-Combine = Callable[[DataFrame], DataFrame]
-
 # Stands in for the date in tables that are not partitioned.
 _WHOLE_TABLE = ""
 
 # Each date costs a file however few rows it has, so small dates should not queue up in one task.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# A sorted table's dates are each split into one bucket per this many shuffle partitions.
+_PARTITIONS_PER_BUCKET = 32
+
+
+class MissingTable(LookupError):
+    """A table that must exist does not, so the location is probably wrong."""
+
 
 class Release:
     """All tables as they stood at one moment. Later changes do not affect what it reads."""
@@ -46,6 +50,12 @@ class Release:
         """Whether the table has been created."""
         return table.name in self._tables
 
+    def require(self, *tables: Table) -> "Release":
+        """This release, if it has all ``tables``. Raises ``MissingTable`` otherwise."""
+        if missing := [table.name for table in tables if not self.has(table)]:
+            raise MissingTable(f"{self.warehouse.location} has no table {' or '.join(missing)}")
+        return self
+
     def read(self, table: Table, dates: Collection[str] | None = None) -> DataFrame:
         """Scan a table, or only the folders of some ISO ``dates``. A missing table has no rows."""
         spark, base = self.warehouse.spark, f"{self.warehouse.location}/{table.name}"
@@ -70,6 +80,10 @@ class Release:
         """For each date of a table, the number of the release that last wrote it."""
         return {date: _release_of(versions[-1]) for date, versions in self._versions(table).items()}
 
+    def scattered_dates(self, table: Table, max_folders: int) -> list[str]:
+        """The dates that appends have spread over more than ``max_folders`` folders."""
+        return [date for date, held in self._versions(table).items() if len(held) > max_folders]
+
     def _versions(self, table: Table) -> dict[str, list[str]]:
         stored = self._tables.get(table.name)
         if stored and stored["schema"] != table.ddl:
@@ -88,41 +102,27 @@ class Draft(Release):
         """Create a table without rows, unless it exists."""
         self._tables.setdefault(table.name, {"schema": table.ddl, "versions": {}})
 
-    def replace(
-        self,
-        table: Table,
-        rows: DataFrame,
-        dates: Collection[str] | None = None,
-        combine: Combine | None = None,
-    ) -> int:
-        """Put ``rows`` in place of the whole table, or of its ``dates``. Returns the rows written.
-
-        ``combine`` runs after the rows are laid out. In a sorted table, each key then lies in one
-        task, so it needs no shuffle of its own.
-        """
+    def replace(self, table: Table, rows: DataFrame, dates: Collection[str] | None = None) -> int:
+        """Put ``rows`` in place of the whole table, or of its ``dates``. Returns their number."""
         versions = self._versions(table)
         for date in list(versions if dates is None else dates):
             versions.pop(date, None)
-        laid_out = _lay_out(table, rows)
-        return self._add_version(table, table.conform(combine(laid_out)) if combine else laid_out)
+        return self.append(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add ``rows`` to a table. Returns their number."""
-        return self._add_version(table, _lay_out(table, rows))
-
-    def publish(self) -> None:
-        """Show all changes at once. Raises ``FileExistsError`` if another job published first."""
-        content = {"tables": self._tables, "stream_batches": self.stream_batches}
-        self.warehouse.releases.write_text(_file_name(self.number), json.dumps(content))
-
-    def _add_version(self, table: Table, laid_out: DataFrame) -> int:
         version = f"{self.number}-{uuid4().hex[:8]}"
-        count = _write(table, laid_out, self.warehouse.folder(table, version))
+        count = _write(table, _lay_out(table, rows), self.warehouse.folder(table, version))
         self.create(table)
         for date in self.warehouse.dates_written(table, version):
             self._versions(table).setdefault(date, []).append(version)
         return count
 
+    def publish(self) -> None:
+        """Show all changes at once. Raises ``FileExistsError`` if another job published first."""
+        content = {"tables": self._tables, "stream_batches": self.stream_batches}
+        self.warehouse.releases.write_text(_file_name(self.number), json.dumps(content))
+
 
 class Warehouse:
     """The tables at one location."""
@@ -158,8 +158,7 @@ class Warehouse:
     def compact(self, table: Table) -> None:
         """Rewrite the dates that appends have spread over several folders."""
         draft = self.draft()
-        dates = [day for day in draft.last_changed(table) if len(draft.folders(table, [day])) > 1]
-        if dates:
+        if dates := draft.scattered_dates(table, 1):
             draft.replace(table, draft.read(table, dates), dates)
             draft.publish()
 
@@ -219,16 +218,16 @@ def _values_of(column: str, folder: Folder) -> list[str]:
 def _lay_out(table: Table, rows: DataFrame) -> DataFrame:
     """Gather a small date into one task, and split a large date or route over many.
 
-    Ranges give tasks of equal size and files with few routes each, for the price of a sampling
-    pass. Dated tables without an order hold aggregates, and are simply split by size.
+    The rows of a route go to one bucket of their date, so that few files hold it. Adaptive
+    execution then joins small buckets and splits large ones by size, with no sampling pass.
     """
     rows = table.conform(rows)
     if table.partition_by is None:
         return rows
-    if table.sort_by:
-        order = (table.partition_by, *table.sort_by, *(table.key or table.columns))
-        return rows.repartitionByRange(*dict.fromkeys(order))
-    return rows.hint("rebalance", table.partition_by)
+    buckets = shuffle_partitions(rows.sparkSession) // _PARTITIONS_PER_BUCKET + 1
+    bucket = F.pmod(F.xxhash64(table.partition_by, *table.sort_by), F.lit(buckets))
+    bucketed = rows.withColumn("_bucket", bucket)
+    return bucketed.hint("rebalance", table.partition_by, "_bucket").drop("_bucket")
 
 
 def _write(table: Table, rows: DataFrame, location: str) -> int:

@@ -1,121 +1,155 @@
 """Facts, and KPIs derived from them, kept current from a stream of leg records.
 
 A leg's record with the greatest ``id`` counts, however late it arrives. A correction therefore
-replaces what was counted before, which a watermarked aggregation could not do.
+takes back what was counted before, which a watermarked aggregation could not do. The derived
+tables are sums, so they follow from the old and new rows of the changed legs alone.
 """
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.delays import is_late
-from offblock.operators.facts import latest, with_delays
-from offblock.operators.kpis import departure_delay_stats, on_time_by_airport_day
+from offblock.functions.arithmetic import ratio
+from offblock.functions.delays import counted_delay, is_late, is_on_time
+from offblock.operators.facts import with_delays
+from offblock.operators.kpis import departure_delay_stats
 from offblock.schemas import AIRPORT_KPI, FACTS, LEG_COLUMNS, ROUTE, Table
-from offblock.scratch import cached
-from offblock.sources.warehouse import Draft
+from offblock.sources.warehouse import Draft, Warehouse
 from offblock.streaming.jobs import StreamJob
-from offblock.streaming.tables import Follower, Merge, merge_into
+from offblock.streaming.tables import Change, ChangeLog, Follower
+
+_ROUTE_DAY = {"flight_date": "date", "origin": "string", "destination": "string"}
 
 # A stream refuses nothing, so its tables have wider numbers and no route label that could collide.
-LIVE_FACTS = replace(
-    FACTS,
-    name="live_flight_leg",
-    columns={
-        **LEG_COLUMNS,
-        "dep_delay_min": "bigint",
-        "arr_delay_min": "bigint",
-        "source_id": "bigint",
-    },
+LIVE_FACTS = ChangeLog(
+    replace(
+        FACTS,
+        name="live_flight_leg",
+        columns={
+            **LEG_COLUMNS,
+            "dep_delay_min": "bigint",
+            "arr_delay_min": "bigint",
+            "source_id": "bigint",
+        },
+    )
+)
+ROUTE_DELAYS = ChangeLog(
+    Table(
+        "live_route_delays",
+        {**_ROUTE_DAY, "dep_delay_min": "bigint", "legs": "bigint"},
+        key=(*_ROUTE_DAY, "dep_delay_min"),
+        partition_by="flight_date",
+        sort_by=ROUTE,
+    ),
+    counter="legs",
 )
-LIVE_ROUTE_KPI = Table(
-    "live_delay_by_route_day",
-    {
-        "flight_date": "date",
-        "origin": "string",
-        "destination": "string",
-        "flights": "int",
-        "avg_dep_delay_min": "decimal(18,2)",
-        "p90_dep_delay_min": "decimal(18,2)",
-    },
-    key=("flight_date", *ROUTE),
-    partition_by="flight_date",
+LIVE_ROUTE_KPI = ChangeLog(
+    Table(
+        "live_delay_by_route_day",
+        {
+            **_ROUTE_DAY,
+            "flights": "int",
+            "avg_dep_delay_min": "decimal(18,2)",
+            "p90_dep_delay_min": "decimal(18,2)",
+        },
+        key=tuple(_ROUTE_DAY),
+        partition_by="flight_date",
+    )
+)
+LIVE_AIRPORT_KPI = ChangeLog(
+    replace(
+        AIRPORT_KPI,
+        name="live_on_time_by_airport_day",
+        columns={**AIRPORT_KPI.columns, "on_time": "int"},
+        sort_by=("airport",),
+    )
 )
-LIVE_AIRPORT_KPI = replace(AIRPORT_KPI, name="live_on_time_by_airport_day")
-DEPARTURE_BOARD = Table(
-    "departure_board",
-    {
-        "window_date": "date",
-        "airport": "string",
-        "window_start": "timestamp_ntz",
-        "departures": "bigint",
-        "late_departures": "bigint",
-    },
-    key=("window_date", "airport", "window_start"),
-    partition_by="window_date",
-    sort_by=("airport", "window_start"),
+DEPARTURE_BOARD = ChangeLog(
+    Table(
+        "departure_board",
+        {
+            "window_date": "date",
+            "airport": "string",
+            "window_start": "timestamp_ntz",
+            "departures": "bigint",
+            "late_departures": "bigint",
+        },
+        key=("window_date", "airport", "window_start"),
+        partition_by="window_date",
+        sort_by=("airport", "window_start"),
+    ),
+    counter="departures",
 )
 BOARD_WINDOW, BOARD_SLIDE = "60 minutes", "30 minutes"
 
-_BEFORE_ALL_IDS = -(2**63)
 
-
-def as_live_facts(facts: DataFrame) -> DataFrame:
-    """Existing facts as the starting content of the live table. Any record replaces them."""
-    return LIVE_FACTS.conform(facts.withColumn("source_id", F.lit(None)))
+def load_live_history(warehouse: Warehouse, facts: DataFrame) -> None:
+    """Publish existing facts as the first content of the live table. Any record replaces them."""
+    draft = warehouse.draft()
+    LIVE_FACTS.record(draft, facts.withColumn("source_id", F.lit(None)))
+    draft.publish()
 
 
 def live_facts_job(*followers: Follower) -> StreamJob:
     """Upsert records into the live facts. ``followers`` update their tables in the same release."""
 
+    def of_newest(column: str) -> Column:
+        return F.max_by(column, F.struct("source_id"))
+
     def apply(draft: Draft, records: DataFrame) -> None:
         facts = with_delays(records).withColumnRenamed("id", "source_id")
-        merge = merge_into(draft, LIVE_FACTS, facts, _newest)
+        change = LIVE_FACTS.merge(draft, facts, of_newest)
         for follow in followers:
-            follow(merge)
-
-    return StreamJob(LIVE_FACTS.name, apply)
+            follow(change)
 
+    return StreamJob(LIVE_FACTS.table.name, apply)
 
-def update_route_kpi(merge: Merge) -> None:
-    """Recompute the route KPIs of the touched dates."""
-    kpis = departure_delay_stats(merge.after, LIVE_ROUTE_KPI.key)
-    merge.draft.replace(LIVE_ROUTE_KPI, kpis, merge.dates)
 
+def changed_route_kpis(change: Change) -> DataFrame:
+    """Move the changed legs within their routes' delay histograms, and read new KPIs off those."""
+    moves = change.signed.withColumns({"dep_delay_min": counted_delay(), "legs": F.col("sign")})
+    moved = ROUTE_DELAYS.merge(change.draft, moves, F.sum)
+    histograms = ROUTE_DELAYS.matching(change.draft, moved.batch, list(_ROUTE_DAY))
+    return departure_delay_stats(histograms, list(_ROUTE_DAY), F.col("legs"))
 
-def update_airport_kpi(merge: Merge) -> None:
-    """Recompute the airport KPIs of the touched dates."""
-    merge.draft.replace(LIVE_AIRPORT_KPI, on_time_by_airport_day(merge.after), merge.dates)
 
+def update_route_kpi(change: Change) -> None:
+    """Record the KPIs of the routes and days whose delays have changed."""
+    LIVE_ROUTE_KPI.record(change.draft, changed_route_kpis(change))
 
-def update_departure_board(merge: Merge) -> None:
-    """Take the touched dates' old departures off the board and put their new ones on.
 
-    A leg may depart on another day than its service date, so the board cannot be recomputed from
-    these facts alone. It takes the differences instead, on whichever days they fall.
-    """
-    moves = _board_entries(merge.after, 1).union(_board_entries(merge.before, -1))
-    with cached(_add_up_board(moves)) as differences:
-        merge_into(merge.draft, DEPARTURE_BOARD, differences, _add_up_board)
+def update_airport_kpi(change: Change) -> Change:
+    """Add the changed legs' differences to their airports' counts."""
 
+    def added_up(column: str) -> Column:
+        if column != "on_time_pct":
+            return F.sum(column)
+        # Differences alone may make no percentage. Added to the stored counts, they always do.
+        return ratio(100 * F.sum("on_time"), F.sum("flights")).try_cast("decimal(5,2)")
 
-def _newest(facts: DataFrame) -> DataFrame:
-    return latest(facts, F.coalesce("source_id", F.lit(_BEFORE_ALL_IDS)))
+    differences = change.signed.select(
+        "flight_date",
+        F.col("origin").alias("airport"),
+        F.col("sign").alias("flights"),
+        F.lit(None).alias("on_time_pct"),
+        _signed(is_on_time()).alias("on_time"),
+    )
+    return LIVE_AIRPORT_KPI.merge(change.draft, differences, added_up)
 
 
-def _board_entries(facts: DataFrame, sign: int) -> DataFrame:
-    windowed = facts.withColumn("window", F.window("actual_dep_ts", BOARD_WINDOW, BOARD_SLIDE))
-    return windowed.select(
+def update_departure_board(change: Change) -> None:
+    """Take the changed legs' old departures off the board, on any day, and put the new ones on."""
+    windows = F.window("actual_dep_ts", BOARD_WINDOW, BOARD_SLIDE)
+    moves = change.signed.withColumn("window", windows).select(
         F.col("window.start").cast("date").alias("window_date"),
         F.col("origin").alias("airport"),
         F.col("window.start").alias("window_start"),
-        F.lit(sign).alias("departures"),
-        F.when(is_late(), sign).otherwise(0).alias("late_departures"),
+        F.col("sign").alias("departures"),
+        _signed(is_late()).alias("late_departures"),
     )
+    DEPARTURE_BOARD.merge(change.draft, moves, F.sum)
 
 
-def _add_up_board(entries: DataFrame) -> DataFrame:
-    totals = (F.sum(name).alias(name) for name in ("departures", "late_departures"))
-    summed = entries.groupBy(*DEPARTURE_BOARD.key).agg(*totals)
-    return summed.where("departures != 0 OR late_departures != 0")
+def _signed(condition: Column) -> Column:
+    return F.when(condition, F.col("sign")).otherwise(0)

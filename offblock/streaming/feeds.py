@@ -1,6 +1,7 @@
 """Reading a folder as a stream, and playing an archive through a streaming job."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,25 +44,31 @@ def replay_records(
     feed = Folder(warehouse.spark, new_folder(warehouse.spark, "feed"))
     dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*table.columns), F.lit(deliveries)))
     dealt.write.partitionBy("delivery").parquet(f"{feed.location}/outbox")
-    for inbox in _deliver(feed, deliveries):
+    for inbox in _deliver(feed, [name for name in feed.names("outbox") if "=" in name], deliveries):
         job.catch_up(watch_records(warehouse.spark, inbox, table), warehouse)
 
 
-def replay_uploads(
-    job: StreamJob, warehouse: Warehouse, upload_lines: DataFrame, deliveries: int = DELIVERIES
-) -> None:
-    """Feed all archived uploads, as files, to a job that has not run on the warehouse yet."""
-    feed = Folder(warehouse.spark, new_folder(warehouse.spark, "feed"))
+def deliver_uploads(
+    register: DataFrame, upload_lines: DataFrame, deliveries: int = DELIVERIES
+) -> Iterator[str]:
+    """Land the archived uploads in a new folder, and yield that folder after each delivery.
+
+    They come in the order of ``register``, and one without lines comes as a file of zero bytes.
+    """
+    feed = Folder(register.sparkSession, new_folder(register.sparkSession, "feed"))
     write_upload_files(upload_lines, f"{feed.location}/outbox")
-    for inbox in _deliver(feed, deliveries):
-        job.catch_up(watch_uploads(warehouse.spark, inbox), warehouse)
+    parcels = [f"upload_id={row.upload_id}" for row in register.select("upload_id").collect()]
+    for parcel in set(parcels).difference(feed.names("outbox")):
+        feed.create(f"outbox/{parcel}")
+        feed.write_text(f"outbox/{parcel}/empty.csv", "")
+    return _deliver(feed, parcels, deliveries)
 
 
-def _deliver(feed: Folder, deliveries: int) -> Iterator[str]:
-    """Move the folders in the feed's outbox to its inbox in turns, yielding it after each."""
-    parcels = [name for name in feed.names("outbox") if "=" in name]
+def _deliver(feed: Folder, parcels: Sequence[str], deliveries: int) -> Iterator[str]:
+    """Move folders from the feed's outbox to its inbox in turns, yielding it after each."""
     feed.create("inbox")
+    size = ceil(len(parcels) / deliveries)
     for turn in range(deliveries):
-        for parcel in parcels[turn::deliveries]:
+        for parcel in parcels[turn * size :][:size]:
             feed.move(f"outbox/{parcel}", f"inbox/{parcel}")
         yield f"{feed.location}/inbox"

@@ -1,61 +1,95 @@
 """Streams at the entrance: loading CSV files as they land, and dropping resent records."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from offblock.operators.constraints import refused_batches
-from offblock.operators.facts import rows_per_date, with_delays
-from offblock.operators.receipts import RECEIPTS, accepted_rows, issue_receipts, last_received
+from offblock.operators.facts import with_delays
+from offblock.operators.receipts import (
+    RECEIPTS,
+    Uploads,
+    accepted_rows,
+    issue_receipts,
+    order_of_receipt,
+)
+from offblock.plans.ingest import record_receipts
 from offblock.schemas import FACTS, FLIGHT_COLUMNS, ROUTE, Table
-from offblock.scratch import lookup_side
-from offblock.sources.uploads import parse_files
-from offblock.sources.warehouse import Draft
+from offblock.scratch import temporary_scratch
+from offblock.sources.uploads import parse_files, unanswered_uploads
+from offblock.sources.warehouse import Draft, Warehouse
+from offblock.streaming.feeds import watch_uploads
 from offblock.streaming.jobs import StreamJob
-from offblock.streaming.tables import Follower, merge_into
+from offblock.streaming.tables import Batch, Change, ChangeLog
 
-UPLOADED_FACTS = replace(
-    FACTS,
-    name="uploaded_flight_leg",
-    columns={**FACTS.columns, "upload_id": "bigint", "received_at": "timestamp_ntz"},
+UPLOADED_FACTS = ChangeLog(
+    replace(
+        FACTS,
+        name="uploaded_flight_leg",
+        columns={**FACTS.columns, "upload_id": "bigint", "received_at": "timestamp_ntz"},
+    )
 )
 DISTINCT_RECORDS = Table(
     "distinct_leg_records", FLIGHT_COLUMNS, partition_by="flight_date", sort_by=ROUTE
 )
 
 
-def upload_job(*followers: Follower, register: DataFrame | None = None) -> StreamJob:
-    """Validate the files in a ``scan_lines`` stream and upsert the accepted ones into facts.
+@dataclass(frozen=True)
+class UploadIntake:
+    """Validates the files that land in a folder, and upserts the accepted ones into facts.
 
-    A file with a bad line, a repeated leg or a delay beyond int is rejected, and its receipt says
-    so. Each fact remembers when its file was received, by ``register`` or else by the file's
+    Every file gets a receipt. One with a bad line, a repeated leg or a delay beyond int is
+    rejected. Each fact remembers when its file was received, by ``register`` or else by the file's
     modification time, so a file that is noticed late cannot undo a newer one. Files, and folders
-    of parts, must be moved into the watched folder complete. ``followers`` update their tables in
-    the same release.
+    of parts, must be moved into the folder complete.
     """
 
-    def apply(draft: Draft, raw_lines: DataFrame) -> None:
-        uploads = parse_files(raw_lines)
-        if register is not None:
-            delivered = register.join(uploads.headers, "upload_id", "left_semi")
-            uploads = uploads.registered_as(delivered)
-        unfit = refused_batches(uploads.lines, "upload_id")
-        receipts = lookup_side(issue_receipts(uploads, unfit), "receipts")
-        draft.append(RECEIPTS, receipts)
-        facts = with_delays(accepted_rows(uploads, receipts))
-        merge = merge_into(draft, UPLOADED_FACTS, facts, last_received)
-        for follow in followers:
-            follow(merge)
+    warehouse: Warehouse
+    register: DataFrame | None = None
+
+    name: ClassVar[str] = UPLOADED_FACTS.table.name
+
+    def catch_up(self, inbox: str) -> None:
+        """Answer every file that has landed in or below ``inbox`` since the last call."""
+        spark = self.warehouse.spark
+        job = StreamJob(self.name, lambda draft, lines: self._load(draft, parse_files(lines)))
+        job.catch_up(watch_uploads(spark, inbox), self.warehouse)
+
+        # Spark's file stream passes over empty files, hidden ones, and names that it has seen.
+        with temporary_scratch(spark):
+            draft = self.warehouse.draft()
+            if passed_over := unanswered_uploads(spark, inbox, draft.read(RECEIPTS)):
+                self._load(draft, passed_over)
+                draft.publish()
+
+    def judge(self, draft: Draft, uploads: Uploads) -> DataFrame:
+        """The receipts of new uploads."""
+        return issue_receipts(uploads, refused_batches(uploads.lines, "upload_id"))
+
+    def follow(self, change: Change) -> None:
+        """Update, in the same release, whatever derives from the facts."""
+
+    def _load(self, draft: Draft, uploads: Uploads) -> None:
+        new = uploads.register.join(draft.read(RECEIPTS), "upload_id", "left_anti")
+        uploads = replace(uploads, register=new)
+        if self.register is not None:
+            uploads = uploads.registered_as(self.register.join(new, "upload_id", "left_semi"))
+        receipts, accepted = record_receipts(draft, self.judge(draft, uploads))
+        if accepted:
+            facts = with_delays(accepted_rows(uploads, receipts))
+            self.follow(UPLOADED_FACTS.merge(draft, facts, _of_last_received))
+
 
-    return StreamJob(UPLOADED_FACTS.name, apply)
+def _of_last_received(column: str) -> Column:
+    return F.max_by(column, order_of_receipt())
 
 
 def _append_unseen(draft: Draft, records: DataFrame) -> None:
-    """Copies share their service date, so only the batch's dates are searched for them."""
-    flights = records.select(*FLIGHT_COLUMNS).distinct()
-    seen = draft.read(DISTINCT_RECORDS, rows_per_date(records))
-    is_copy = [flights[name].eqNullSafe(seen[name]) for name in FLIGHT_COLUMNS]
-    draft.append(DISTINCT_RECORDS, flights.join(seen, is_copy, "left_anti"))
+    batch = Batch.of(DISTINCT_RECORDS, records.select(*FLIGHT_COLUMNS).distinct())
+    seen = batch.matches(draft, DISTINCT_RECORDS, list(FLIGHT_COLUMNS))
+    draft.append(DISTINCT_RECORDS, batch.rows.subtract(seen))
 
 
 DROP_RESENDS = StreamJob(DISTINCT_RECORDS.name, _append_unseen)

@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from offblock.session import changed_settings, preferred_settings, shuffle_partitions
+from offblock.scratch import temporary_scratch
+from offblock.session import preferred_settings
 from offblock.sources.warehouse import Draft, Warehouse
 
 # No record is too late to count, so state is never dropped and must not live on the heap.
@@ -27,13 +28,11 @@ class StreamJob:
         name: identifies the job's checkpoint and progress within a warehouse.
         apply: makes the changes for one micro-batch in a draft.
         prepare: an optional streaming transformation, possibly stateful, that comes first.
-        state_partitions: the number of state stores, if the state stays small whatever the input.
     """
 
     name: str
     apply: Callable[[Draft, DataFrame], object]
     prepare: Callable[[DataFrame], DataFrame] | None = None
-    state_partitions: int | None = None
 
     def start(self, stream: DataFrame, warehouse: Warehouse, **trigger) -> StreamingQuery:
         """Start the job, or resume it where it stopped. ``trigger`` is passed on to Spark."""
@@ -43,12 +42,7 @@ class StreamJob:
             .option("checkpointLocation", f"{warehouse.location}/_streams/{self.name}")
             .foreachBatch(partial(self.apply_once, warehouse.location))
         )
-        spark = stream.sparkSession
-        partitions = self.state_partitions or shuffle_partitions(spark)
-        with (
-            preferred_settings(spark, _STATE_SETTINGS),
-            changed_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}),
-        ):
+        with preferred_settings(stream.sparkSession, _STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame, warehouse: Warehouse) -> None:
@@ -59,7 +53,7 @@ class StreamJob:
         """Apply and publish a micro-batch, unless that has been done.
 
         Spark repeats a batch after a crash. Its id is published in the same release as its
-        changes, so the two cannot disagree.
+        changes, so the two cannot disagree. The batch's scratch tables go when it is done.
         """
         draft = Warehouse(batch.sparkSession, location).draft()
         if batch_id == draft.stream_batches.get(self.name):
@@ -68,6 +62,7 @@ class StreamJob:
             return
         if batch_id < draft.stream_batches.get(self.name, 0):
             raise RuntimeError(f"The checkpoint of {self.name} is behind its tables at {location}")
-        self.apply(draft, batch)
+        with temporary_scratch(batch.sparkSession):
+            self.apply(draft, batch)
         draft.stream_batches[self.name] = batch_id
         draft.publish()

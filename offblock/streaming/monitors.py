@@ -1,6 +1,6 @@
 """Streams that watch the operation: late legs, the volume of the feed, and unfinished requests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.delays import is_late
@@ -10,21 +10,25 @@ from offblock.operators.facts import with_delays
 from offblock.schemas import KEY_COLUMNS, LEG_KEY, ROUTE, Table
 from offblock.sources.warehouse import Draft
 from offblock.streaming.jobs import StreamJob
-from offblock.streaming.tables import ChangeLog, merge_into
+from offblock.streaming.tables import ChangeLog
 
 LOAD_WINDOW = "6 hours"
 # A record loaded this many days after its service date, or more, counts as late.
 LATE_RECORD_DAYS = 2
 
 _ALERT_COLUMNS = {**KEY_COLUMNS, "first_late_id": "bigint", "worst_delay_min": "bigint"}
-LEG_LATENESS = Table(
-    "leg_lateness",
-    {**_ALERT_COLUMNS, "last_late_id": "bigint", "last_id": "bigint"},
-    key=LEG_KEY,
-    partition_by="flight_date",
-    sort_by=ROUTE,
+LEG_LATENESS = ChangeLog(
+    Table(
+        "leg_lateness",
+        {**_ALERT_COLUMNS, "last_late_id": "bigint", "last_id": "bigint"},
+        key=LEG_KEY,
+        partition_by="flight_date",
+        sort_by=ROUTE,
+    )
+)
+LATE_ALERTS = ChangeLog(
+    Table("late_alerts", {**_ALERT_COLUMNS, "withdrawn": "boolean"}, LEG_KEY, "flight_date")
 )
-LATE_ALERTS = ChangeLog(Table("late_alerts", {**_ALERT_COLUMNS, "withdrawn": "boolean"}, LEG_KEY))
 LOAD_VOLUME = ChangeLog(
     Table(
         "load_volume",
@@ -62,23 +66,15 @@ def _raise_alerts(draft: Draft, records: DataFrame) -> None:
         late_id.alias("last_late_id"),
         F.col("id").alias("last_id"),
     )
-    merge = merge_into(draft, LEG_LATENESS, reports, _combine_lateness)
-    changed = _alerts(merge.after).join(
-        _alerts(merge.before), list(LATE_ALERTS.table.columns), "left_anti"
-    )
-    LATE_ALERTS.record(draft, changed)
-
-
-def _combine_lateness(reports: DataFrame) -> DataFrame:
-    return reports.groupBy(*LEG_KEY).agg(
-        F.min("first_late_id").alias("first_late_id"),
-        *(F.max(name).alias(name) for name in ("worst_delay_min", "last_late_id", "last_id")),
-    )
+    versions = LEG_LATENESS.merge(draft, reports, _first_or_greatest).signed
+    withdrawn = (F.col("last_id") > F.col("last_late_id")).alias("withdrawn")
+    # An alert that is the same before and after cancels out.
+    alerts = versions.where(F.isnotnull("first_late_id")).groupBy(*_ALERT_COLUMNS, withdrawn)
+    LATE_ALERTS.record(draft, alerts.agg(F.sum("sign").alias("balance")).where("balance > 0"))
 
 
-def _alerts(lateness: DataFrame) -> DataFrame:
-    withdrawn = (F.col("last_id") > F.col("last_late_id")).alias("withdrawn")
-    return lateness.where(F.isnotnull("first_late_id")).select(*_ALERT_COLUMNS, withdrawn)
+def _first_or_greatest(column: str) -> Column:
+    return F.min(column) if column == "first_late_id" else F.max(column)
 
 
 def count_load_volume(records: DataFrame) -> DataFrame:
@@ -121,7 +117,5 @@ def pair_requests(log_lines: DataFrame) -> DataFrame:
 
 
 WATCH_LATE_LEGS = StreamJob(LATE_ALERTS.table.name, _raise_alerts)
-WATCH_LOAD_VOLUME = StreamJob(
-    LOAD_VOLUME.table.name, LOAD_VOLUME.record, count_load_volume, state_partitions=8
-)
+WATCH_LOAD_VOLUME = StreamJob(LOAD_VOLUME.table.name, LOAD_VOLUME.record, count_load_volume)
 WATCH_REQUESTS = StreamJob(REQUEST_PAIRS.table.name, REQUEST_PAIRS.record, pair_requests)

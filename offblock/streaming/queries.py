@@ -6,47 +6,62 @@ its checkpoint for the next. What is returned is the job's stored table at the e
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offblock.operators.receipts import order_of_receipt
+from offblock.plans.lookups import all_answers
 from offblock.schemas import FLIGHT_UPLOADS, REQUEST_LOGS, STAGED_BATCHES, UPLOAD_LINES, Table
 from offblock.sources.datasets import read_legs, read_table
 from offblock.sources.warehouse import Warehouse
 from offblock.streaming import facts, intake, monitors
-from offblock.streaming.feeds import replay_records, replay_uploads
+from offblock.streaming.feeds import deliver_uploads, replay_records
 from offblock.streaming.jobs import StreamJob
+from offblock.streaming.service import UploadService
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after every upload has landed in a watched folder, each with its upload."""
     warehouse = Warehouse.scratch(spark)
-    job = intake.upload_job(register=read_table(spark, data_dir, FLIGHT_UPLOADS))
-    replay_uploads(job, warehouse, read_table(spark, data_dir, UPLOAD_LINES))
-    return warehouse.read(intake.UPLOADED_FACTS).drop("received_at")
+    register = read_table(spark, data_dir, FLIGHT_UPLOADS)
+    lines = read_table(spark, data_dir, UPLOAD_LINES)
+    for inbox in deliver_uploads(register.orderBy("upload_id"), lines):
+        intake.UploadIntake(warehouse, register).catch_up(inbox)
+    return intake.UPLOADED_FACTS.current(warehouse).drop("received_at")
+
+
+def stream_uploads_to_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers of both lookups for every date, after the service has taken all uploads."""
+    warehouse = Warehouse.scratch(spark)
+    register = read_table(spark, data_dir, FLIGHT_UPLOADS)
+    lines = read_table(spark, data_dir, UPLOAD_LINES)
+    for inbox in deliver_uploads(register.orderBy(order_of_receipt()), lines):
+        UploadService(warehouse, register).catch_up(inbox)
+    return all_answers(warehouse)
 
 
 def stream_upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after the stream of records is upserted into it, each fact with its record."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.store(facts.LIVE_FACTS, facts.as_live_facts(read_legs(spark, data_dir)))
+    facts.load_live_history(warehouse, read_legs(spark, data_dir))
     records = read_table(spark, data_dir, STAGED_BATCHES)
     replay_records(facts.live_facts_job(), warehouse, STAGED_BATCHES, records)
-    return warehouse.read(facts.LIVE_FACTS)
+    return facts.LIVE_FACTS.current(warehouse)
 
 
 def stream_route_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily route KPIs over the latest record of each leg."""
     job = facts.live_facts_job(facts.update_route_kpi)
-    return _replayed(spark, data_dir, job).read(facts.LIVE_ROUTE_KPI)
+    return facts.LIVE_ROUTE_KPI.current(_replayed(spark, data_dir, job))
 
 
 def stream_airport_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily airport KPIs over the latest record of each leg."""
     job = facts.live_facts_job(facts.update_airport_kpi)
-    return _replayed(spark, data_dir, job).read(facts.LIVE_AIRPORT_KPI)
+    return facts.LIVE_AIRPORT_KPI.current(_replayed(spark, data_dir, job)).drop("on_time")
 
 
 def stream_departure_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's departures and late departures in one-hour windows every half hour."""
     job = facts.live_facts_job(facts.update_departure_board)
-    return _replayed(spark, data_dir, job).read(facts.DEPARTURE_BOARD).drop("window_date")
+    return facts.DEPARTURE_BOARD.current(_replayed(spark, data_dir, job)).drop("window_date")
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:

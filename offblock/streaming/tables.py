@@ -1,71 +1,138 @@
-"""Two ways to keep a stored table current from micro-batches."""
+"""Keeping a stored table current at a cost that follows each micro-batch, not the history.
 
-from collections.abc import Callable, Collection
+A batch looks up only its own keys and appends only the rows that change. The table itself is the
+stream's state, so corrections of any age count without a state store that holds all history.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.operators.facts import latest, rows_per_date
+from offblock.operators.facts import latest
 from offblock.schemas import Table
-from offblock.sources.warehouse import Combine, Draft, Warehouse
+from offblock.scratch import broadcast_if_small, materialize_measuring
+from offblock.sources.warehouse import Draft, Release, Warehouse
+
+# A date is compacted once appends have spread it over more folders than this.
+MAX_FOLDERS = 100
+
+# Gives, for the name of a column, the aggregate that reduces the rows of one key to one value.
+Combine = Callable[[str], Column]
 
 
 @dataclass(frozen=True)
-class Merge:
-    """The ``dates`` of a table that a micro-batch touched, and their rows before and after."""
+class Batch:
+    """Some ``rows`` for a dated and sorted table, and which of its files they can concern."""
+
+    rows: DataFrame
+    count: int
+    dates: Sequence[str]
+    lowest: Any
+    highest: Any
+
+    @classmethod
+    def of(cls, table: Table, rows: DataFrame) -> "Batch":
+        """Store ``rows`` for repeated use, and measure them on the way."""
+        dates, leading = F.collect_set(F.col(table.partition_by).cast("string")), table.sort_by[0]
+        extent = F.struct(F.count("*"), dates, F.min(leading), F.max(leading))
+        stored, measured = materialize_measuring(rows, "batch", extent)
+        return cls(stored, *measured)
+
+    def matches(self, release: Release, table: Table, columns: Sequence[str]) -> DataFrame:
+        """The table's rows that equal one of these in ``columns``, null being equal to null."""
+        in_reach = F.col(table.sort_by[0]).between(F.lit(self.lowest), F.lit(self.highest))
+        wanted = broadcast_if_small(self.rows.select(F.struct(*columns).alias("like")), self.count)
+        stored = release.read(table, self.dates).where(in_reach)
+        return stored.join(wanted, F.struct(*columns) == F.col("like"), "left_semi")
+
+
+@dataclass(frozen=True)
+class Change:
+    """The rows that a merge changed. In ``batch``, each has its ``old`` values, if it had any."""
 
     draft: Draft
     table: Table
-    dates: Collection[str]
-    before: DataFrame
+    batch: Batch
 
-    @cached_property
+    @property
     def after(self) -> DataFrame:
-        """The rows of the touched dates as merged."""
-        return self.draft.read(self.table, self.dates)
+        """The changed rows as they are now."""
+        return self.batch.rows.select(*self.table.columns)
 
+    @property
+    def signed(self) -> DataFrame:
+        """The new rows with ``sign`` 1, and the rows that they replace with ``sign`` -1."""
+        before = self.batch.rows.where("old IS NOT NULL").select(*self.table.key, "old.*")
+        return self.after.withColumn("sign", F.lit(1)).unionByName(
+            before.withColumn("sign", F.lit(-1))
+        )
 
-# Brings a derived table up to date with a merge.
-Follower = Callable[[Merge], None]
 
-
-def merge_into(draft: Draft, table: Table, rows: DataFrame, combine: Combine) -> Merge:
-    """Merge ``rows`` into the dates they touch; ``combine`` leaves one row per key of old and new.
-
-    The table itself is the stream's state. Dates that get no records cost nothing, so corrections
-    can be accepted for ever without a state store that holds all history.
-    """
-    dates = rows_per_date(rows, table.partition_by)
-    before = draft.read(table, dates)
-    # The batch is combined first, so that a key it repeats many times cannot crowd one task.
-    draft.replace(table, before.unionByName(combine(table.conform(rows))), dates, combine)
-    return Merge(draft, table, dates, before)
+# Brings a derived table up to date with a change.
+Follower = Callable[[Change], object]
 
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """A table to which each micro-batch only adds its updated rows, under its release number."""
+    """A table to which each micro-batch only adds its updated rows, under its release number.
+
+    If a ``counter`` column is named, a row is gone once that has fallen to 0.
+    """
 
     table: Table
+    counter: str | None = None
 
     @cached_property
     def entries(self) -> Table:
-        """The stored table, which has every version of every row."""
+        """The stored table, which has every version of every row since its last compaction."""
         return replace(self.table, columns={**self.table.columns, "release": "bigint"})
 
     def record(self, draft: Draft, rows: DataFrame) -> None:
-        """Add new versions of some rows."""
+        """Add new versions of some rows. A draft takes one version of each."""
         draft.append(self.entries, rows.withColumn("release", F.lit(draft.number)))
+        self._compact(draft, MAX_FOLDERS)
+
+    def merge(self, draft: Draft, rows: DataFrame, combine: Combine) -> Change:
+        """Combine ``rows`` with the stored rows of their keys, and record those that change."""
+        table, key = self.table, self.table.key
+        values = [name for name in table.columns if name not in key]
+        combined = [combine(name).cast(table.columns[name]).alias(name) for name in values]
+        # The batch is combined first, so that a key it repeats many times cannot crowd one task.
+        batch = Batch.of(table, table.conform(rows).groupBy(*key).agg(*combined))
+        stored = latest(batch.matches(draft, self.entries, key), "release", key)
+        merged = (
+            stored.withColumn("old", F.struct(*values))
+            .unionByName(batch.rows, allowMissingColumns=True)
+            .groupBy(*key)
+            .agg(*combined, F.any_value("old", True).alias("old"))
+        )
+        changed = Batch.of(table, merged.where(~F.struct(*values).eqNullSafe(F.col("old"))))
+        change = Change(draft, table, changed)
+        self.record(draft, change.after)
+        return change
+
+    def matching(self, draft: Draft, batch: Batch, columns: Sequence[str]) -> DataFrame:
+        """The current rows that equal one of ``batch`` in some ``columns`` of the key."""
+        return self._live(batch.matches(draft, self.entries, columns)).select(*self.table.columns)
 
     def current(self, warehouse: Warehouse) -> DataFrame:
         """The last version of each row."""
-        entries = warehouse.read(self.entries)
-        return latest(entries, "release", self.table.key).select(*self.table.columns)
+        return self._live(warehouse.read(self.entries)).select(*self.table.columns)
 
     def compact(self, warehouse: Warehouse) -> None:
         """Keep only the last version of each row, so that reading gets cheap again."""
         draft = warehouse.draft()
-        draft.replace(self.entries, latest(draft.read(self.entries), "release", self.table.key))
+        self._compact(draft, 1)
         draft.publish()
+
+    def _compact(self, draft: Draft, max_folders: int) -> None:
+        if dates := draft.scattered_dates(self.entries, max_folders):
+            draft.replace(self.entries, self._live(draft.read(self.entries, dates)), dates)
+
+    def _live(self, entries: DataFrame) -> DataFrame:
+        rows = latest(entries, "release", self.table.key)
+        return rows.where(F.col(self.counter) != 0) if self.counter else rows

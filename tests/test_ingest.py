@@ -26,6 +26,8 @@ GOOD = csv_line(leg())
 def test_each_file_is_judged_alone(spark, warehouse, tmp_path):
     files = {
         "zero bytes.csv": ("", "empty_file", 0),
+        "_under score.csv": (f"{HEADER}\n{GOOD}", "hidden_name", 0),
+        ".dot 100%.csv": (f"{HEADER}\n{GOOD}", "hidden_name", 0),
         "header.csv": (f"{HEADER}\n", "no_data_rows", 0),
         "blank.csv": (f"{HEADER}\n  \n\n", "no_data_rows", 0),
         "crlf.csv": (f"{HEADER}\r\n{GOOD}\r\n\r\n{GOOD}", None, 2),
@@ -38,6 +40,7 @@ def test_each_file_is_judged_alone(spark, warehouse, tmp_path):
     }
     inbox = tmp_path / "inbox"
     inbox.mkdir()
+    (inbox / "_SUCCESS").touch()
     for name, (content, _, _) in files.items():
         (inbox / name).write_bytes(content.encode())
 

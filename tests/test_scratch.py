@@ -2,10 +2,11 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
-from offblock.scratch import materialize, shared_folder
+from offblock.scratch import materialize, materialize_steps, shared_folder
 
 
 def session(master: str, settings: dict[str, str]) -> SimpleNamespace:
@@ -27,3 +28,15 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files
     assert all(shared_folder(spark).removeprefix("file:") in path for path in files)
+
+
+def test_steps_leave_only_their_result(spark):
+    earlier, files = materialize(spark.range(3), "earlier"), []
+
+    def steps():
+        between = materialize(earlier.groupBy("id").count(), "between")
+        files.extend(between.inputFiles())
+        return between
+
+    assert materialize_steps(spark, "result", steps).count() == earlier.count() == 3
+    assert files and not any(Path(urlsplit(path).path).exists() for path in files)

@@ -6,12 +6,12 @@ from datetime import date, datetime
 import pytest
 
 from offblock.cli import main
+from offblock.plans import lookups
 from offblock.plans.lookups import DELAY_BY_ROUTE, ON_TIME_BY_AIRPORT, look_up
 from offblock.plans.transform import load_history
 from offblock.schemas import FLIGHT_LEGS, ROUTE_KPI, STAGING
 from offblock.sources.jdbc import URL_SETTING, session_database
 from offblock.sources.warehouse import Warehouse
-from offblock.streaming.facts import LIVE_AIRPORT_KPI
 from tests.support import assert_same_rows, frame, leg, write_csv
 
 
@@ -24,7 +24,9 @@ def served(spark) -> Warehouse:
     return warehouse
 
 
-def test_routes_come_worst_first_from_one_dates_files(served):
+@pytest.mark.parametrize("most_bytes", [lookups.MAX_SINGLE_TASK_BYTES, 0])
+def test_routes_come_worst_first_from_one_dates_files(served, monkeypatch, most_bytes):
+    monkeypatch.setattr(lookups, "MAX_SINGLE_TASK_BYTES", most_bytes)
     answer = look_up(served, DELAY_BY_ROUTE, "2026-02-01")
     ranking = [(row.place, row.route) for row in answer.collect()]
     assert ranking == [(1, "ZRH-BCN"), (2, "DUB-BCN"), (2, "OSL-BCN"), (4, "AMS-BCN")]
@@ -112,10 +114,27 @@ def test_rejections_and_refusals_exit_with_1(run, tmp_path):
         run("delay-by-route", tables, "--date", "yesterday")
 
 
-def test_watching_a_folder_keeps_live_kpis(run, warehouse, tmp_path):
+def test_lookups_answer_after_watching_a_folder(run, warehouse, tmp_path):
     write_csv(tmp_path / "inbox" / "legs.csv", leg(1, 20), leg(2, 5))
     assert run("watch", warehouse.location, tmp_path / "inbox", "--once") == (0, [])
-    assert warehouse.read(LIVE_AIRPORT_KPI).first().on_time_pct == 50
+    _, (airport,) = run("on-time-by-airport", warehouse.location, "--date", "2026-02-01")
+    _, (route,) = run("delay-by-route", warehouse.location, "--date", "2026-02-01")
+    assert (airport["on_time_pct"], route["p90_dep_delay_min"]) == (50, 18.5)
+
+
+@pytest.mark.parametrize(
+    "command", ["transform", "repair-codes", "delay-by-route --date 2026-02-01"]
+)
+def test_an_unknown_location_is_an_error(run, tmp_path, command):
+    with pytest.raises(SystemExit, match="2"):
+        run(*command.split(), tmp_path / "mistyped")
+    assert not (tmp_path / "mistyped").exists()
+
+
+def test_a_wholly_rejected_backlog_keeps_staging_and_exits_with_1(spark, run, warehouse, tmp_path):
+    warehouse.store(STAGING, frame(spark, STAGING, [leg()]))
+    assert run("backlog", warehouse.location, write_csv(tmp_path / "a.csv", leg(1, None)))[0] == 1
+    assert warehouse.read(STAGING).count() == 1
 
 
 def test_the_command_line_runs_a_query_by_name(run, awkward_dataset):

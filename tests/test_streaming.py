@@ -9,12 +9,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from offblock import scratch
+from offblock.operators.facts import with_delays
 from offblock.operators.receipts import RECEIPTS
-from offblock.schemas import REQUEST_LOGS, STAGED_BATCHES
+from offblock.plans import sql
+from offblock.plans.transform import transform
+from offblock.schemas import AIRPORT_KPI, REQUEST_LOGS, ROUTE_KPI, STAGED_BATCHES
 from offblock.sources.warehouse import Draft
-from offblock.streaming import facts, intake, monitors
-from offblock.streaming.feeds import watch_records, watch_uploads
-from tests.support import arrow_table, frame, leg, values, write_csv
+from offblock.streaming import facts, intake, monitors, queries, tables
+from offblock.streaming.feeds import watch_records
+from offblock.streaming.service import UploadService
+from tests.support import arrow_table, assert_same_rows, frame, leg, run_sql, values, write_csv
 
 
 @pytest.fixture
@@ -38,10 +43,10 @@ def test_a_correction_moves_the_leg_in_every_live_table(warehouse, deliver):
 
     def state():
         return (
-            values(warehouse.read(facts.LIVE_FACTS), "source_id"),
-            values(warehouse.read(facts.LIVE_ROUTE_KPI), "flights", "avg_dep_delay_min"),
-            values(warehouse.read(facts.LIVE_AIRPORT_KPI), "on_time_pct"),
-            values(warehouse.read(facts.DEPARTURE_BOARD), "window_start", "late_departures"),
+            values(facts.LIVE_FACTS.current(warehouse), "source_id"),
+            values(facts.LIVE_ROUTE_KPI.current(warehouse), "flights", "avg_dep_delay_min"),
+            values(facts.LIVE_AIRPORT_KPI.current(warehouse), "on_time_pct"),
+            values(facts.DEPARTURE_BOARD.current(warehouse), "window_start", "late_departures"),
         )
 
     deliver(job, leg(delay=24 * 60, id=5))
@@ -56,13 +61,31 @@ def test_a_correction_moves_the_leg_in_every_live_table(warehouse, deliver):
     assert state() == corrected
 
 
-@pytest.mark.parametrize("stored_legs", [3, 30])
-def test_small_and_large_batches_merge_alike(warehouse, deliver, stored_legs):
-    deliver(facts.live_facts_job(), *(leg(n, id=100 + n) for n in range(stored_legs)))
-    deliver(facts.live_facts_job(), leg(0, id=1), leg(1, id=200), leg("new", id=2))
-    sources = warehouse.read(facts.LIVE_FACTS).select("flight_num", "source_id").collect()
-    expected = {str(n): 100 + n for n in range(stored_legs)} | {"1": 200, "new": 2}
-    assert sorted(sources) == sorted(expected.items())
+@pytest.mark.parametrize("broadcast_limit", [500_000, 0])
+def test_a_correction_writes_only_what_it_changes(
+    spark, warehouse, deliver, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", broadcast_limit)
+    history = frame(spark, STAGED_BATCHES, [leg(number) for number in range(10_000)])
+    facts.load_live_history(warehouse, with_delays(history))
+    shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
+    scratch_tables = set(shared.glob("*/*"))
+
+    deliver(facts.live_facts_job(), leg(7, 30, id=2), leg(7, 99, id=1))
+    deliver(facts.live_facts_job(), leg(7, 99, id=1))
+
+    written = warehouse.read(facts.LIVE_FACTS.entries).where("release > 1")
+    assert values(written, "flight_num", "dep_delay_min") == [("7", "30")]
+    totals = facts.LIVE_FACTS.current(warehouse).selectExpr("count(*)", "sum(dep_delay_min)")
+    assert totals.first() == (10_000, 30)
+    assert set(shared.glob("*/*")) == scratch_tables
+
+
+def test_a_date_with_many_appends_is_compacted(warehouse, deliver, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 1)
+    deliver(facts.live_facts_job(), leg(1, id=1), leg(2, id=2))
+    deliver(facts.live_facts_job(), leg(1, id=3))
+    assert values(warehouse.read(facts.LIVE_FACTS.entries), "source_id") == [("2",), ("3",)]
 
 
 @pytest.mark.parametrize("has_published", [False, True])
@@ -119,17 +142,69 @@ def test_an_unmatched_log_line_waits_across_a_restart(warehouse, deliver):
         assert values(monitors.REQUEST_PAIRS.current(warehouse), "pairing") == [(pairing,)]
 
 
-def test_files_load_once_and_an_old_one_cannot_undo_a_newer_one(spark, warehouse, tmp_path):
-    def land(name: str, age_days: int, *flights: dict) -> None:
-        received = datetime(2026, 3, 1).timestamp() - age_days * 86_400
-        os.utime(write_csv(Path(tmp_path, "uploads", name), *flights), (received, received))
-        intake.upload_job().catch_up(watch_uploads(spark, f"{tmp_path}/uploads"), warehouse)
-
-    land("new.csv", 0, leg(1, 5))
-    land("old.csv", 30, leg(1, 50), leg(2, 50))
-    land("twice.csv", -1, leg(1, 7), leg(1, 7))
-
-    delays = values(warehouse.read(intake.UPLOADED_FACTS), "flight_num", "dep_delay_min")
-    assert delays == [("1", "5"), ("2", "50")]
-    verdicts = values(warehouse.read(RECEIPTS), "file_name", "reason")
-    assert verdicts == [("new.csv", None), ("old.csv", None), ("twice.csv", "repeated_key")]
+@pytest.fixture
+def land(tmp_path):
+    """Puts a file into an inbox as received on a day of March, and returns the inbox."""
+
+    def write(name: str, day: int, *flights: dict) -> str:
+        received = datetime(2026, 3, day).timestamp()
+        os.utime(write_csv(tmp_path / "uploads" / name, *flights), (received, received))
+        return str(tmp_path / "uploads")
+
+    return write
+
+
+def test_every_file_is_answered_once_and_an_old_one_cannot_undo_a_newer_one(warehouse, land):
+    job = intake.UploadIntake(warehouse)
+    land("sent again.csv", 20, leg(3, 5))
+    job.catch_up(land("new.csv", 20, leg(1, 5)))
+    land("old.csv", 1, leg(1, 50), leg(2, 50))
+    land("twice.csv", 21, leg(1, 7), leg(1, 7))
+    land("_hidden.csv", 21, leg(1, 8))
+    inbox = land("sent again.csv", 22, leg(3, 50))
+    Path(inbox, "zero.csv").touch()
+    for _ in range(2):
+        job.catch_up(inbox)
+
+    delays = values(intake.UPLOADED_FACTS.current(warehouse), "flight_num", "dep_delay_min")
+    assert delays == [("1", "5"), ("2", "50"), ("3", "50")]
+    assert values(warehouse.read(RECEIPTS), "file_name", "reason") == [
+        ("_hidden.csv", "hidden_name"),
+        ("new.csv", None),
+        ("old.csv", None),
+        ("sent again.csv", None),
+        ("sent again.csv", None),
+        ("twice.csv", "repeated_key"),
+        ("zero.csv", "empty_file"),
+    ]
+
+
+def test_the_service_refuses_files_as_transforms_in_turn_would(warehouse, land):
+    one, other = {"origin": "A-B", "destination": "C"}, {"origin": "A", "destination": "B-C"}
+    land("1.csv", 1, leg(1, 10**8), leg(9, **other))
+    land("2.csv", 2, leg(2, 0), leg(9, **one))
+    UploadService(warehouse).catch_up(land("3.csv", 3, leg(1, 10**8)))
+    land("4.csv", 4, leg(3), leg(9, **other))
+    land("5.csv", 5, leg(2, 10**8))
+    UploadService(warehouse).catch_up(land("6.csv", 6, leg(9, 20, **one)))
+
+    reasons = [reason for _, reason in values(warehouse.read(RECEIPTS), "file_name", "reason")]
+    overflow, collision = "route_out_of_range", "route_repeated_key"
+    assert reasons == [overflow, None, None, collision, overflow, None]
+    routes = values(warehouse.read(ROUTE_KPI), "route", "avg_dep_delay_min")
+    assert routes == [("A-B-C", "20.00"), ("AMS-BCN", "50000000.00")]
+    airports = values(warehouse.read(AIRPORT_KPI), "airport", "on_time_pct")
+    assert airports == [("A-B", "0.00"), ("AMS", "50.00")]
+    with pytest.raises(ValueError, match="belong to a stream"):
+        transform(warehouse)
+
+
+def test_the_service_ends_with_the_kpis_of_the_whole_backlog(spark, small_dataset):
+    answers = queries.stream_uploads_to_lookups(spark, small_dataset)
+    routes = answers.where("lookup = 'delay_by_route'").withColumnRenamed("item", "route")
+    ranked = f"""
+        SELECT *, (rank() OVER (PARTITION BY flight_date ORDER BY avg_dep_delay_min DESC))::INT
+            AS place
+        FROM ({sql.UPLOADS_TO_KPIS})"""
+    assert_same_rows(routes.drop("lookup", "on_time_pct"), run_sql(ranked, small_dataset))
+    assert answers.groupBy("lookup").sum("flights").drop("lookup").distinct().count() == 1
