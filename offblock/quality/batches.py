@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from offblock.functions.arithmetic import percentage
 from offblock.functions.delays import is_on_time
 from offblock.functions.text import ROUTE_SEPARATOR, route_label
-from offblock.operators.constraints import count_violations, is_out_of_range, repeated_keys
+from offblock.operators.constraints import count_violations, is_out_of_range
 from offblock.operators.facts import latest, on_dates_of, upsert, with_delays
 from offblock.plans.transform import KPIS
 from offblock.schemas import FACTS, LEG_KEY, ROUTE, ROUTE_KPI, TIMES
-from offblock.scratch import lookup_side
 
 
 def repeated_legs(staged_batches: DataFrame) -> DataFrame:
     """The leg keys that a batch holds more than once, and in how many ``variants`` of the times."""
     key = ["batch_id", *LEG_KEY]
-    repeated = lookup_side(repeated_keys(staged_batches, key), "repeated-legs")
     return (
-        staged_batches.join(repeated, key)
-        .groupBy(*key, "copies")
-        .agg(F.count_distinct(F.struct(*TIMES)).alias("variants"))
+        staged_batches.groupBy(*key, *TIMES)
+        .count()
+        .groupBy(*key)
+        .agg(F.sum("count").alias("copies"), F.count("*").alias("variants"))
+        .where(F.col("copies") > 1)
     )
 
 
@@ -52,12 +52,13 @@ def oversized_delays(staged_batches: DataFrame) -> DataFrame:
 
 
 def dry_run(facts: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per table, the rows that a batch would produce on its dates and the violations among them.
+    """Per table, the rows that a full transform of a batch would check, and their violations.
 
-    A transform stops at its first refusal. This shows all that stands in its way at once.
+    A transform stops at its first refusal. This shows all that stands in its way at once, on the
+    dates of the batch and on all others.
     """
     staged = with_delays(batch)
-    merged = upsert(on_dates_of(facts, batch).select(*FACTS.columns), staged)
+    merged = upsert(facts.select(*FACTS.columns), staged)
     checked = {FACTS: staged, **{kpi.table: kpi.compute(merged) for kpi in KPIS}}
     return reduce(DataFrame.union, (count_violations(*pair) for pair in checked.items()))
 

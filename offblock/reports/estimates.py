@@ -7,7 +7,6 @@ from offblock.functions.arithmetic import stable_draw
 from offblock.functions.delays import counted_delay, is_late, is_on_time
 from offblock.functions.temporal import month_start
 from offblock.schemas import FACTS, LEG_KEY, ROUTE, Table
-from offblock.scratch import lookup_side
 
 QUANTILES = {"p50_min": 0.5, "p90_min": 0.9, "p99_min": 0.99}
 
@@ -67,20 +66,14 @@ def frequent_late_routes(facts: DataFrame, min_share: float = 0.001) -> DataFram
 def draw_audit_sample(facts: DataFrame, size: int = 400, seed: int = 0) -> DataFrame:
     """Draw ``size`` legs per origin uniformly, or all of fewer. A seed always draws the same legs.
 
-    The legs with the lowest random numbers are drawn. As in Meng, "Scalable Simple Random Sampling
-    and Stratified Sampling" (2013), numbers too high to be among them are dropped before the
-    shuffle. The margin makes the chance of dropping too many smaller than 1e-40.
+    The legs with the lowest random numbers are drawn. For a ``size`` of up to 1,000, Spark has each
+    task keep only its own lowest before the shuffle, so a hub's legs never gather in one task.
     """
     airports = facts.groupBy("origin").agg(F.count("*").alias("airport_flights"))
     draw = stable_draw(F.lit(seed), *LEG_KEY)
     position = F.row_number().over(Window.partitionBy("origin").orderBy(draw, *LEG_KEY))
-    return (
-        facts.join(lookup_side(airports, "airport-sizes"), "origin")
-        .where(draw * F.col("airport_flights") <= 2 * size + 200)
-        .withColumn("position", position)
-        .where(F.col("position") <= size)
-        .select(*AUDIT_SAMPLE.columns)
-    )
+    drawn = facts.withColumn("position", position).where(F.col("position") <= size)
+    return drawn.join(airports, "origin").select(*AUDIT_SAMPLE.columns)
 
 
 def on_time_from_sample(sample: DataFrame) -> DataFrame:

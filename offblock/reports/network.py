@@ -9,9 +9,17 @@ from offblock.functions.delays import is_late
 from offblock.functions.temporal import minutes
 from offblock.operators.graphs import connected_components, page_rank
 from offblock.reports.connections import MIN_CONNECTION_MIN
-from offblock.scratch import broadcast_if_small, materialize_measuring
+from offblock.schemas import LEG_COLUMNS, ROUTE, Table
+from offblock.scratch import broadcast_if_small, lookup_side, materialize, materialize_measuring
+from offblock.sources.warehouse import stored_copy
 
 _AS_LINK = {"origin": "source", "destination": "target"}
+_FLOWN_LEGS = Table(
+    "flown_legs",
+    {name: LEG_COLUMNS[name] for name in ("flight_date", *ROUTE, "actual_dep_ts", "actual_arr_ts")},
+    partition_by="flight_date",
+    sort_by=("origin",),
+)
 
 
 def delay_centrality(facts: DataFrame) -> DataFrame:
@@ -24,8 +32,9 @@ def delay_centrality(facts: DataFrame) -> DataFrame:
 def airline_components(legs: DataFrame) -> DataFrame:
     """Each airline's airports with their piece of its network, named by the lowest code in it."""
     members = connected_components(legs.withColumnsRenamed(_AS_LINK), ["airline"])
+    members = materialize(members, "members")
     sizes = members.groupBy("airline", "component").agg(F.count("*").alias("component_airports"))
-    return members.join(sizes, ["airline", "component"]).select(
+    return members.join(lookup_side(sizes, "sizes"), ["airline", "component"]).select(
         "airline", F.col("node").alias("airport"), "component", "component_airports"
     )
 
@@ -41,10 +50,10 @@ def earliest_arrivals(legs: DataFrame, hub: str | None) -> DataFrame:
 
     Each pass extends journeys by one leg, from the airports that the pass before reached earlier
     than ever. Arriving earlier never loses a connection, so one time per airport is all the state.
+    The legs are stored by date once, and a pass reads only the dates that can still improve.
     """
-    flown = legs.where(
-        (F.col("actual_arr_ts") > F.col("actual_dep_ts")) & (F.col("destination") != F.lit(hub))
-    )
+    is_flown = F.col("actual_arr_ts") > F.col("actual_dep_ts")
+    flown = stored_copy(_FLOWN_LEGS, legs.where(is_flown & (F.col("destination") != F.lit(hub))))
     leaves_hub = F.col("origin") == F.lit(hub)
     reached = (
         flown.where(leaves_hub)
@@ -52,13 +61,15 @@ def earliest_arrivals(legs: DataFrame, hub: str | None) -> DataFrame:
         .agg(F.min("actual_arr_ts").alias("earliest_arr_ts"))
         .withColumns({"fewest_legs": F.lit(1), "improved": F.lit(True)})
     )
+    live_date = F.when(F.col("improved"), F.col("flight_date").cast("string"))
+    frontier = F.struct(F.count_if("improved"), F.collect_set(live_date))
     for journey_legs in count(2):
-        reached, improvements = materialize_measuring(reached, "reached", F.count_if("improved"))
+        reached, (improvements, dates) = materialize_measuring(reached, "reached", frontier)
         if not improvements:
             break
         stops = reached.where("improved").withColumnRenamed("airport", "origin")
         boarded = (
-            flown.where(~leaves_hub)
+            flown.where(~leaves_hub & F.col("flight_date").isin(dates))
             .join(broadcast_if_small(stops, improvements), ["flight_date", "origin"])
             .where(F.col("actual_dep_ts") >= F.col("earliest_arr_ts") + minutes(MIN_CONNECTION_MIN))
         )

@@ -81,6 +81,11 @@ def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotations.turnarounds(read_legs(spark, data_dir))
 
 
+def aircraft_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For how many minutes of each calendar day each aircraft was under way."""
+    return rotations.daily_utilization(read_legs(spark, data_dir))
+
+
 def delay_propagation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late departures that an aircraft passed on, with the knock-on delay they caused."""
     return rotations.delay_chains(read_legs(spark, data_dir))

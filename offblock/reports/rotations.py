@@ -1,11 +1,16 @@
 """Following each aircraft from leg to leg. These reports need legs with delays and ``tail_num``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offblock.functions.arithmetic import ratio
 from offblock.functions.delays import is_late, minutes_between
 from offblock.operators.sequences import Sequences
 from offblock.schemas import LEG_KEY
+from offblock.scratch import materialize
+
+_MINUTE_MICROS = 60_000_000
+_DAY_MICROS = 1440 * _MINUTE_MICROS
 
 
 def _rotations(legs: DataFrame) -> Sequences:
@@ -57,3 +62,38 @@ def delay_chains(legs: DataFrame) -> DataFrame:
         .where(F.col("chain_legs") > 1)
         .select("root.*", "tail_num", "chain_legs", "root_delay_min", "knock_on_min")
     )
+
+
+def daily_utilization(legs: DataFrame) -> DataFrame:
+    """Per aircraft and calendar day, its legs under way and the minutes with at least one of them.
+
+    Each leg is cut at midnight, and becomes a step up and a step down in the number of legs under
+    way. Busy time is the sum of the instants where that number drops to 0, less those where it
+    leaves 0; so time that legs share counts once.
+    """
+    departure, arrival, day = F.col("actual_dep_ts"), F.col("actual_arr_ts"), F.col("busy_date")
+    last_day = (arrival - F.expr("INTERVAL 1 MICROSECOND")).cast("date")
+    later_days = F.explode(F.sequence(F.lit(0), F.datediff(last_day, departure.cast("date"))))
+
+    def step(time: Column, change: int) -> Column:
+        since_midnight = (time - day.cast("timestamp_ntz")).cast("decimal(20,6)") * 10**6
+        micros = F.least(F.greatest(since_midnight.cast("long"), F.lit(0)), F.lit(_DAY_MICROS))
+        return F.struct(micros.alias("micros"), F.lit(change).alias("change"))
+
+    steps = (
+        legs.where((F.col("tail_num") != "") & (arrival > departure))
+        .withColumn("days_later", later_days)
+        .withColumn("busy_date", F.date_add(departure.cast("date"), "days_later"))
+        .select("tail_num", day, F.inline(F.array(step(departure, 1), step(arrival, -1))))
+        .groupBy("tail_num", day, "micros")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("begun"))
+    )
+    days = Sequences.of(materialize(steps, "steps"), ["tail_num", "busy_date"], ["micros"])
+    after, before = F.col("under_way"), F.col("under_way") - F.col("change")
+    edge = F.col("micros") * ((before > 0).cast("int") - (after > 0).cast("int"))
+    busy_min = ratio(F.sum(edge), F.lit(_MINUTE_MICROS)).cast("decimal(6,2)")
+    return (
+        days.with_running_sum("under_way", F.col("change"))
+        .rows.groupBy("tail_num", day)
+        .agg(F.sum("begun").alias("flights"), busy_min.alias("busy_min"))
+    )

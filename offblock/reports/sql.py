@@ -10,6 +10,7 @@ from offblock.functions.sql import (
     minutes,
     p90,
     percentage,
+    ratio,
 )
 
 _MONTH_START = "date_trunc('month', flight_date)::DATE AS month_start"
@@ -131,6 +132,24 @@ SELECT {KEY}, tail_num, {minutes("inbound.sched_arr_ts", "sched_dep_ts")} AS sch
        inbound.arr_delay_min AS inbound_delay_min, inbound.destination = origin AS same_airport
 FROM {_LEGS_WITH_INBOUND} WHERE inbound IS NOT NULL"""
 
+AIRCRAFT_DAILY_UTILIZATION = f"""
+WITH days AS (
+    SELECT *, unnest(range(date_trunc('day', actual_dep_ts)::TIMESTAMP, actual_arr_ts,
+                           INTERVAL 1 DAY)) AS midnight
+    FROM flight_legs WHERE tail_num <> '' AND actual_arr_ts > actual_dep_ts),
+parts AS (
+    SELECT tail_num, midnight::DATE AS busy_date,
+           epoch_us(greatest(actual_dep_ts, midnight)) AS since,
+           epoch_us(least(actual_arr_ts, midnight + INTERVAL 1 DAY)) AS till
+    FROM days),
+added AS (
+    SELECT *, greatest(till - greatest(since, max(till) OVER (
+        PARTITION BY tail_num, busy_date ORDER BY since
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)), 0) AS micros
+    FROM parts)
+SELECT tail_num, busy_date, count(*) AS flights, {ratio("sum(micros)", "60000000", 6)} AS busy_min
+FROM added GROUP BY tail_num, busy_date"""
+
 DELAY_PROPAGATION_CHAINS = f"""
 WITH late AS (
     SELECT *, (inbound.delay > 15 AND inbound.arr_delay_min > 15 AND inbound.destination = origin

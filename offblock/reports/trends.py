@@ -16,6 +16,7 @@ from offblock.operators.distribution import distribution
 from offblock.operators.kpis import departure_delay_stats, on_time_by_airport_day
 from offblock.operators.ranking import with_place
 from offblock.schemas import ROUTE
+from offblock.scratch import materialize
 
 RECURRING_FLIGHT = ("airline", "flight_num", *ROUTE)
 
@@ -44,13 +45,14 @@ def rolling_airport_kpis(facts: DataFrame, days: int = 7) -> DataFrame:
     histograms = facts.groupBy(
         F.col("flight_date").alias("day"), F.col("origin").alias("airport"), "dep_delay_min"
     ).count()
+    histograms = materialize(histograms, "histograms")
     in_windows = histograms.withColumn("age", F.explode(F.lit(list(range(days))))).withColumn(
         "flight_date", F.date_add("day", "age")
     )
     stats = distribution(in_windows, group, counted_delay(), F.col("count"), {"met": is_on_time()})
 
     recent = Window.partitionBy("airport").orderBy(F.unix_date("flight_date"))
-    active = facts.select("flight_date", F.col("origin").alias("airport")).distinct()
+    active = histograms.select(F.col("day").alias("flight_date"), "airport").distinct()
     active = active.withColumn("active_days", F.count("*").over(recent.rangeBetween(1 - days, 0)))
     return stats.join(active, group).select(
         *group,

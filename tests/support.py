@@ -113,3 +113,17 @@ def _counted(table: pa.Table) -> Counter:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a query, and return the most rows that any of its shuffles carried."""
+    rows.collect()
+    pending, counts = [rows._jdf.queryExecution().executedPlan().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending.extend(node.children().apply(child) for child in range(node.children().size()))
+    return max(counts)

@@ -4,6 +4,7 @@ import json
 import os
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +13,8 @@ from offblock.operators.facts import with_delays
 from offblock.operators.receipts import RECEIPTS
 from offblock.plans import queries, sql
 from offblock.plans.backfill import REFUSED_BATCHES, REPLAYED_FACTS, load_backlog, replay_archive
-from offblock.plans.run_log import read_run_log
+from offblock.plans.repair import repair_codes
+from offblock.plans.run_log import Run, Stopped, read_run_log
 from offblock.plans.transform import (
     AIRPORTS,
     FACT_STEP,
@@ -22,7 +24,6 @@ from offblock.plans.transform import (
     rebuild_kpi,
     refresh_facts,
     transform,
-    upsert_staged,
 )
 from offblock.quality.batches import dry_run
 from offblock.schemas import AIRPORT_KPI, FACTS, FLIGHT_LEGS, ROUTE_KPI, STAGED_BATCHES, STAGING
@@ -104,22 +105,59 @@ def test_a_refused_run_publishes_nothing_and_records_why(loaded, case):
     before = contents(loaded)
     stage(loaded, leg("fine", day="2026-02-03"), *flights)
 
-    outcome = transform(loaded, run_id="night-run")
+    run = Run("night-run", "nightly", "test")
+    outcome = transform(loaded, run)
 
     assert (outcome.exit_code, outcome.failed_step, outcome.rows_written) == (1, step, {})
     assert contents(loaded) == before
     events = [json.loads(row.line_text) for row in read_run_log(loaded).collect()]
     (failure,) = [event for event in events if event["message"] == "transform_failed"]
-    assert (failure["jobRunId"], failure["step"]) == ("night-run", step)
-    assert problem in failure["error"]
+    assert Run(failure["jobRunId"], failure["service"], failure["env"]) == run
+    assert failure["error"].startswith(step)
+    assert problem in failure["error"] and "Traceback" in failure["error"]
+
+
+@pytest.mark.parametrize("case", ["colliding labels", "mean beyond decimal"])
+def test_an_incremental_run_is_refused_before_it_writes(loaded, case):
+    stage(loaded, *REFUSED_BATCH_CASES[case][0])
+    written = set(Path(loaded.location).glob("*/version=*"))
+    assert ROUTE_KPI.name in transform(loaded, incremental=True).cause
+    assert set(Path(loaded.location).glob("*/version=*")) == written
+
+
+def test_a_dry_run_sees_what_refuses_a_transform_on_other_dates(spark, warehouse):
+    load_history(warehouse, frame(spark, FLIGHT_LEGS, COLLIDING), kpis=())
+    stage(warehouse, leg(day="2026-02-09"))
+    findings = dry_run(warehouse.read(FACTS), warehouse.read(STAGING)).where("repeated_key > 0")
+    assert values(findings, "table_name") == [(transform(warehouse).failed_step,)]
+
+
+def test_a_repair_merges_legs_and_leaves_no_old_spelling(spark, warehouse):
+    history = [leg(1, None), leg(2, 2), leg(3), leg(1, 9, origin="ams"), leg(2, 8, airline="zz")]
+    load_history(warehouse, frame(spark, FLIGHT_LEGS, [*history, leg(4, destination=' "BCN"')]))
+    for expected in [(3, 2), (0, 0)]:
+        repair = repair_codes(warehouse)
+        assert (repair.respelled, repair.merged) == expected
+        delays = values(warehouse.read(FACTS), "flight_num", "dep_delay_min")
+        assert delays == [("1", "9"), ("2", "2"), ("3", "0"), ("4", "0")]
+        assert values(warehouse.read(ROUTE_KPI), "route", "flights") == [("AMS-BCN", "4")]
+
+
+def test_a_repair_that_makes_labels_collide_changes_nothing(spark, warehouse):
+    usual = [leg(n, day="2026-02-02", origin="A-B") for n in range(2)]
+    history = [*usual, leg(origin="a-b", destination="C"), COLLIDING[1]]
+    load_history(warehouse, frame(spark, FLIGHT_LEGS, history))
+    before = contents(warehouse)
+    assert "A-B-C" in repair_codes(warehouse).outcome.cause
+    assert contents(warehouse) == before
 
 
 def test_a_dry_run_counts_all_violations_at_once(spark, loaded):
     flights = [leg(9), leg(9), leg(airline=None), leg(origin="TOOLONG"), leg(8, 2**31), *COLLIDING]
     assert values(dry_run(loaded.read(FACTS), frame(spark, STAGING, flights))) == [
         (FACTS.name, "7", "1", "1", "1", "1"),
-        (ROUTE_KPI.name, "5", "0", "0", "1", "1"),
-        (AIRPORT_KPI.name, "5", "0", "0", "0", "0"),
+        (ROUTE_KPI.name, "6", "0", "0", "1", "1"),
+        (AIRPORT_KPI.name, "6", "0", "0", "0", "0"),
     ]
 
 
@@ -140,7 +178,8 @@ def test_a_crash_in_the_last_step_is_raised_and_undoes_the_others(loaded, monkey
 def test_leftovers_of_a_stopped_run_never_show(spark, loaded, tmp_path):
     before = contents(loaded)
     stage(loaded, leg("stopped"))
-    upsert_staged(loaded.draft())
+    with pytest.raises(Stopped):
+        transform(loaded, stop_after=FACT_STEP)
     assert contents(loaded) == before
 
     stage(loaded, leg("later"))
@@ -148,6 +187,8 @@ def test_leftovers_of_a_stopped_run_never_show(spark, loaded, tmp_path):
     clean = Warehouse(spark, str(tmp_path / "clean"))
     load_history(clean, frame(spark, FLIGHT_LEGS, [*HISTORY, leg("later")]))
     assert contents(loaded) == contents(clean)
+    runs = values(run_outcomes(read_run_log(loaded)), "outcome", "furthest_step")
+    assert runs == [("succeeded", AIRPORT_KPI.name), ("unfinished", FACT_STEP)]
 
 
 def test_an_incremental_run_leaves_other_dates_alone_and_equals_a_full_one(loaded):
@@ -189,7 +230,7 @@ def test_a_refused_rebuild_keeps_the_old_kpi_table(spark, loaded):
 def test_the_run_log_feeds_the_step_metrics(loaded):
     assert read_run_log(loaded).isEmpty()
     stage(loaded, leg(4))
-    transform(loaded, run_id="night-run")
+    transform(loaded, Run("night-run"))
     assert store_step_metrics(loaded, read_run_log(loaded)) == 0
     metrics = loaded.read(STEP_METRICS).where("duration_ms > 0 AND ended_at IS NOT NULL")
     assert values(metrics, "job_run_id", "step", "rows_written") == [
