@@ -33,7 +33,8 @@ def prose(words: int, seed: object) -> str:
     """Text of invented words, in which no long passage repeats."""
     chance = random.Random(str(seed))
     syllables = "ba ce di fo gu ha je ki lo mu na pé qi ro ßu ta".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def words_of(text: str | None) -> list[str]:

@@ -40,8 +40,7 @@ def test_any_text_is_encoded_like_tiktoken(tokenizer, expected_ids, text):
 
 def test_every_assigned_character_is_classed_like_tiktoken(tokenizer, expected_ids):
     # The contraction splits off after a letter or number, but not after another sign.
-    characters = map(chr, range(0x34000))
-    texts = (f"{character}'s" for character in characters if category(character) not in ("Cn", "Cs"))
+    texts = (f"{sign}'s" for sign in map(chr, range(0x34000)) if category(sign) not in ("Cn", "Cs"))
     assert [text for text in texts if tokenizer.encode(text) != expected_ids(text)] == []
 
 

@@ -81,7 +81,8 @@ def test_only_what_recurs_on_most_pages_of_a_host_is_removed(spark, monkeypatch,
 def test_nulls_repeated_rows_and_clashing_columns(spark):
     pages = [(None, None, None), (1, "http://a.test", ""), (1, "http://a.test", "")]
     pages += [(2, url, f"<p>Kept</p><p>{url}") for url in (None, "", "no host", "://")]
-    rows = extract_text(support.with_clashing_columns(spark.createDataFrame(pages, PAGES))).collect()
+    table = support.with_clashing_columns(spark.createDataFrame(pages, PAGES))
+    rows = extract_text(table).collect()
     expected = ["", "", "", "Kept", "Kept\n://", "Kept\nNone", "Kept\nno host"]
     assert sorted(row.text for row in rows) == expected
     support.assert_clashing_columns_untouched(rows)

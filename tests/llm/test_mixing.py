@@ -19,7 +19,7 @@ def reshared_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
     while True:
         rest = sum(sizes.values()) - sum(full.values())
         shares = {s: rest * weight / sum(weights.values()) for s, weight in weights.items()}
-        over = {source: 3 * sizes[source] for source in shares if shares[source] > 3 * sizes[source]}
+        over = {name: 3 * sizes[name] for name, share in shares.items() if share > 3 * sizes[name]}
         if not over:
             return full | shares
         full |= over

@@ -46,7 +46,8 @@ def test_clustered_vectors_with_a_crowded_cell(spark, monkeypatch):
     index, asked = build_index(table, max_sample=1000), table.where("vec_id % 50 = 0")
     expected = brute_force(vectors, range(0, 3000, 50), 10)
 
-    assert index.size == 3000 and np.diff(index.layout.bounds).max() > 2 * index.layout.shard_entries
+    assert index.size == 3000
+    assert np.diff(index.layout.bounds).max() > 2 * index.layout.shard_entries
     assert sorted(search(index, asked, 10, index.size).collect()) == expected
     depth = depth_for_recall(index, 10)
     assert depth < 300 and recall(search(index, asked, 10, depth).collect(), expected) >= 0.9

@@ -64,7 +64,7 @@ def test_each_stratum_gets_its_own_cutoff(spark, monkeypatch, broadcast_limit):
     odd_labels = [(0, 0), (1, 1), (2, None), (3, 7), (None, 1)]
 
     def corpus(seed: int):
-        rows = [(n, with_symbols(seed + n, every), lang) for n, (lang, every, _) in enumerate(cases)]
+        rows = [(n, with_symbols(seed + n, gap), lang) for n, (lang, gap, _) in enumerate(cases)]
         return support.with_clashing_columns(documents(spark, rows + rows[:5]))
 
     cutoffs = calibrate(corpus(0), spark.createDataFrame(labels + odd_labels, LABELS), risk=0.1)
@@ -86,7 +86,7 @@ def test_without_labels_only_the_base_rules_apply(spark):
     rows = apply_rules(table, calibrate(table, spark.createDataFrame([], LABELS))).collect()
     assert len(rows) == len(texts)
     for row in rows:
-        assert tuple(row[name] for name in (*REPORTED_COUNTS, "base_failed")) == base_counts(row.text)
+        assert (*(row[name] for name in REPORTED_COUNTS), row.base_failed) == base_counts(row.text)
         assert row.kept == (not row.base_failed)
 
 

@@ -15,7 +15,8 @@ from tests.llm.support import documents, prose
 
 
 def fingerprint_of(text: str | None) -> int:
-    words = support.words_of((text or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
+    lowered = (text or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase))
+    words = support.words_of(lowered)
     starts = range(max(len(words) - 3, 1) if words else 0)
     hashes = [xxh64_intdigest(" ".join(words[at : at + 4]).encode(), 42) for at in starts]
     votes = (sum(value >> bit & 1 for value in hashes) for bit in range(64))

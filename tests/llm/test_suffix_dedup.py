@@ -1,6 +1,7 @@
 """Suffix sorting and the removal of repeats, against brute force."""
 
 import random
+from collections import Counter
 from hashlib import sha256
 from itertools import groupby
 from os.path import commonprefix
@@ -29,14 +30,15 @@ def brute_force(texts: list[str | None], length: int) -> list[tuple[list[tuple[i
             if (window := data[start : start + length]) in seen:
                 is_removed[start : start + length] = b"\1" * length
             seen.add(window)
-        runs = [list(run) for flag, run in groupby(range(len(data)), is_removed.__getitem__) if flag]
+        stretches = groupby(range(len(data)), is_removed.__getitem__)
+        runs = [list(run) for flag, run in stretches if flag]
         kept = bytes(byte for byte, flag in zip(data, is_removed) if not flag)
         results.append(([(run[0], run[-1] + 1) for run in runs], kept))
     return results
 
 
 def assert_matches_brute_force(spark, texts: list[str | None], length: int) -> None:
-    rows = remove_repeats(documents(spark, texts).repartition(5), length).orderBy("doc_id").collect()
+    rows = sorted(remove_repeats(documents(spark, texts).repartition(5), length).collect())
     found = [(list(map(tuple, row.removed_spans)), bytes(row.kept_bytes)) for row in rows]
     assert found == brute_force(texts, length)
 
@@ -124,7 +126,7 @@ def test_null_and_reused_ids_and_clashing_columns(spark):
     rows = [(None, text), (5, text), (5, text), (5, other), (-1, None), (9, other), (None, None)]
     found = remove_repeats(support.with_clashing_columns(documents(spark, rows))).collect()
     kept = [(None, ""), (5, text), (5, text), (5, other), (-1, None), (9, ""), (None, None)]
-    assert sorted(((row.doc_id, row.kept_text) for row in found), key=repr) == sorted(kept, key=repr)
+    assert Counter((row.doc_id, row.kept_text) for row in found) == Counter(kept)
     support.assert_clashing_columns_untouched(found)
 
 
