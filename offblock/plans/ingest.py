@@ -42,6 +42,7 @@ def as_staged(flights: DataFrame) -> DataFrame:
 
 def record_receipts(draft: Draft, receipts: DataFrame) -> tuple[DataFrame, int]:
     """Add receipts to their table. Returns them as stored, and how many of them accept."""
+    draft.compact(RECEIPTS)
     tally = Observation()
     tallied = receipts.observe(tally, F.count_if(F.isnull("reason")).alias("accepted"))
     count = draft.append(RECEIPTS, tallied)

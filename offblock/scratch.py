@@ -38,10 +38,14 @@ def shared_folder(spark: SparkSession) -> str:
     return _single_machine_folder().name
 
 
+def application_folder(spark: SparkSession) -> str:
+    """The part of the shared folder that belongs to this application."""
+    return f"{shared_folder(spark)}/offblock-{spark.sparkContext.applicationId}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, grouped with the others of this application."""
-    application = spark.sparkContext.applicationId
-    folder = f"{shared_folder(spark)}/offblock-{application}/{label}-{uuid4().hex[:12]}"
+    """An unused path in the application's folder."""
+    folder = f"{application_folder(spark)}/{label}-{uuid4().hex[:12]}"
     _temporary_folders.get([]).append(folder)
     return folder
 

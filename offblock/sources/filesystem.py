@@ -40,7 +40,10 @@ class Folder:
         """
         pattern, hidden = self.location, set()
         while paths := self._paths_of(self._fs.globStatus(self._hadoop_path(pattern))):
-            hidden.update(filter(_HIDDEN_NAME.search, paths))
+            for path in filter(_HIDDEN_NAME.search, paths):
+                # Spark does read a folder that it is given by name.
+                if pattern != self.location or self._fs.isFile(self._hadoop_path(path)):
+                    hidden.add(path)
             pattern += "/*"
         return sorted(hidden)
 

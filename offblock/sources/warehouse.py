@@ -11,7 +11,7 @@ overwritten or deleted. One job at a time may write; a second one fails when it
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,6 +28,9 @@ _WHOLE_TABLE = ""
 # Each date costs a file however few rows it has, so small dates should not queue up in one task.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# Appends may spread a date over this many folders before it is worth compacting.
+MAX_FOLDERS = 100
+
 # A sorted table's dates are each split into one bucket per this many shuffle partitions.
 _PARTITIONS_PER_BUCKET = 32
 
@@ -80,10 +83,6 @@ class Release:
         """For each date of a table, the number of the release that last wrote it."""
         return {date: _release_of(versions[-1]) for date, versions in self._versions(table).items()}
 
-    def scattered_dates(self, table: Table, max_folders: int) -> list[str]:
-        """The dates that appends have spread over more than ``max_folders`` folders."""
-        return [date for date, held in self._versions(table).items() if len(held) > max_folders]
-
     def _versions(self, table: Table) -> dict[str, list[str]]:
         stored = self._tables.get(table.name)
         if stored and stored["schema"] != table.ddl:
@@ -118,6 +117,18 @@ class Draft(Release):
             self._versions(table).setdefault(date, []).append(version)
         return count
 
+    def compact(
+        self,
+        table: Table,
+        max_folders: int | None = None,
+        keep: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Rewrite the dates that appends have spread too far: all rows, or those to ``keep``."""
+        limit = max_folders or MAX_FOLDERS
+        if dates := [date for date, held in self._versions(table).items() if len(held) > limit]:
+            rows = self.read(table, dates)
+            self.replace(table, keep(rows) if keep else rows, dates)
+
     def publish(self) -> None:
         """Show all changes at once. Raises ``FileExistsError`` if another job published first."""
         content = {"tables": self._tables, "stream_batches": self.stream_batches}
@@ -158,9 +169,8 @@ class Warehouse:
     def compact(self, table: Table) -> None:
         """Rewrite the dates that appends have spread over several folders."""
         draft = self.draft()
-        if dates := draft.scattered_dates(table, 1):
-            draft.replace(table, draft.read(table, dates), dates)
-            draft.publish()
+        draft.compact(table, max_folders=1)
+        draft.publish()
 
     def unused_folders(self, table: Table, keep_releases: int = 10) -> list[str]:
         """The table's folders that the last releases do not read, for a retention job to remove.

@@ -90,6 +90,7 @@ def _append_unseen(draft: Draft, records: DataFrame) -> None:
     batch = Batch.of(DISTINCT_RECORDS, records.select(*FLIGHT_COLUMNS).distinct())
     seen = batch.matches(draft, DISTINCT_RECORDS, list(FLIGHT_COLUMNS))
     draft.append(DISTINCT_RECORDS, batch.rows.subtract(seen))
+    draft.compact(DISTINCT_RECORDS)
 
 
 DROP_RESENDS = StreamJob(DISTINCT_RECORDS.name, _append_unseen)

@@ -17,9 +17,6 @@ from offblock.schemas import Table
 from offblock.scratch import broadcast_if_small, materialize_measuring
 from offblock.sources.warehouse import Draft, Release, Warehouse
 
-# A date is compacted once appends have spread it over more folders than this.
-MAX_FOLDERS = 100
-
 # Gives, for the name of a column, the aggregate that reduces the rows of one key to one value.
 Combine = Callable[[str], Column]
 
@@ -94,7 +91,7 @@ class ChangeLog:
     def record(self, draft: Draft, rows: DataFrame) -> None:
         """Add new versions of some rows. A draft takes one version of each."""
         draft.append(self.entries, rows.withColumn("release", F.lit(draft.number)))
-        self._compact(draft, MAX_FOLDERS)
+        draft.compact(self.entries, keep=self._live)
 
     def merge(self, draft: Draft, rows: DataFrame, combine: Combine) -> Change:
         """Combine ``rows`` with the stored rows of their keys, and record those that change."""
@@ -126,13 +123,9 @@ class ChangeLog:
     def compact(self, warehouse: Warehouse) -> None:
         """Keep only the last version of each row, so that reading gets cheap again."""
         draft = warehouse.draft()
-        self._compact(draft, 1)
+        draft.compact(self.entries, max_folders=1, keep=self._live)
         draft.publish()
 
-    def _compact(self, draft: Draft, max_folders: int) -> None:
-        if dates := draft.scattered_dates(self.entries, max_folders):
-            draft.replace(self.entries, self._live(draft.read(self.entries, dates)), dates)
-
     def _live(self, entries: DataFrame) -> DataFrame:
         rows = latest(entries, "release", self.table.key)
         return rows.where(F.col(self.counter) != 0) if self.counter else rows

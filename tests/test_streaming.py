@@ -16,7 +16,7 @@ from offblock.plans import sql
 from offblock.plans.transform import transform
 from offblock.schemas import AIRPORT_KPI, REQUEST_LOGS, ROUTE_KPI, STAGED_BATCHES
 from offblock.sources.warehouse import Draft
-from offblock.streaming import facts, intake, monitors, queries, tables
+from offblock.streaming import facts, intake, monitors, queries
 from offblock.streaming.feeds import watch_records
 from offblock.streaming.service import UploadService
 from tests.support import arrow_table, assert_same_rows, frame, leg, run_sql, values, write_csv
@@ -82,7 +82,7 @@ def test_a_correction_writes_only_what_it_changes(
 
 
 def test_a_date_with_many_appends_is_compacted(warehouse, deliver, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 1)
+    monkeypatch.setattr("offblock.sources.warehouse.MAX_FOLDERS", 1)
     deliver(facts.live_facts_job(), leg(1, id=1), leg(2, id=2))
     deliver(facts.live_facts_job(), leg(1, id=3))
     assert values(warehouse.read(facts.LIVE_FACTS.entries), "source_id") == [("2",), ("3",)]
