@@ -12,10 +12,10 @@ from offblock.sources.warehouse import Warehouse
 # The share of legs assumed to be on time before any leg has been seen.
 STARTING_SHARE = 0.8
 # An airport's own record and the network's weigh the same once it has this many legs.
-NETWORK_WEIGHT_LEGS = 50
+NETWORK_WEIGHT_LEGS = 10
 # The part of a day's surprise that lasts into the next day, and the legs at which half is believed.
 CARRY_OVER = 0.3
-SURPRISE_WEIGHT_LEGS = 20
+SURPRISE_WEIGHT_LEGS = 5
 
 
 def day_ahead_forecasts(facts: DataFrame) -> DataFrame:

@@ -34,8 +34,8 @@ def _en_route_factors() -> dict[str, Column]:
     }
 
 
-LATENESS = EffectsModel("late_departure", _schedule_factors, shrinkage=30, default=0.2)
-MINUTES_LOST = EffectsModel("minutes_lost", _en_route_factors, shrinkage=5)
+LATENESS = EffectsModel("late_departure", _schedule_factors, shrinkage=10, default=0.2)
+MINUTES_LOST = EffectsModel("minutes_lost", _en_route_factors, shrinkage=10)
 
 
 def train_lateness(warehouse: Warehouse, facts: DataFrame) -> None:
