@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from offblock.llm.workers import joined_ranges, places_in_runs
+from offblock.llm.workers import joined_ranges, places_in_runs, run_numbers
 
 FAN_OUT = 4
 
@@ -20,10 +20,11 @@ SEARCH_PAIRS = 1 << 20
 
 
 class _Level(NamedTuple):
-    """Parallel arrays over the nodes of one level. ``last`` is the last fingerprint below each."""
+    """Parallel arrays over the nodes of one level, which span positions ``first`` to ``last``."""
 
     mask: np.ndarray
     pattern: np.ndarray
+    first: np.ndarray
     last: np.ndarray
     first_child: np.ndarray
     children: np.ndarray
@@ -48,28 +49,37 @@ class GrayIndex:
 
         positions = np.arange(len(order))
         set_in_all = set_in_any = self.fingerprints
-        every_bit = ~np.zeros_like(set_in_all)
-        self._levels = [_Level(every_bit, set_in_all, positions, positions, np.ones_like(order))]
+        every_bit, ones = ~np.zeros_like(set_in_all), np.ones_like(order)
+        self._levels = [_Level(every_bit, set_in_all, positions, positions, positions, ones)]
         groups = self._groups
         while len(groups) > groups[-1] + 1:
             below = self._levels[0]
-            first = np.flatnonzero(places_in_runs(groups) % FAN_OUT == 0)
-            children = np.diff(first, append=len(groups))
-            set_in_all = np.bitwise_and.reduceat(set_in_all, first)
-            set_in_any = np.bitwise_or.reduceat(set_in_any, first)
+            eldest = np.flatnonzero(places_in_runs(groups) % FAN_OUT == 0)
+            children = np.diff(eldest, append=len(groups))
+            set_in_all = np.bitwise_and.reduceat(set_in_all, eldest)
+            set_in_any = np.bitwise_or.reduceat(set_in_any, eldest)
             shared = set_in_all | ~set_in_any
             below.mask[:] &= ~np.repeat(shared, children)
-            last = below.last[first + children - 1]
-            self._levels.insert(0, _Level(shared, set_in_all, last, first, children))
-            groups = groups[first]
-
-    def links(self, positions: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of one of ``positions`` and a later one of its group within the distance."""
+            first, last = below.first[eldest], below.last[eldest + children - 1]
+            self._levels.insert(0, _Level(shared, set_in_all, first, last, eldest, children))
+            groups = groups[eldest]
+
+    def links(
+        self, positions: np.ndarray, max_distance: int, roots: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of one of ``positions`` and a later one of its group within the distance.
+
+        Positions with equal ``roots`` are connected already. A subtree that holds only such is not
+        searched, which keeps a dense group of near copies from costing all its pairs.
+        """
         nodes, distance = self._groups[positions], np.zeros(len(positions), np.uint8)
+        stretches = run_numbers(roots)
         for level in self._levels:
             differing = (self.fingerprints[positions] ^ level.pattern[nodes]) & level.mask[nodes]
             distance = distance + np.bitwise_count(differing)
-            alive = (distance <= max_distance) & (level.last[nodes] > positions)
+            first, last = level.first[nodes], level.last[nodes]
+            has_strangers = (roots[last] != roots[positions]) | (stretches[first] < stretches[last])
+            alive = (distance <= max_distance) & (last > positions) & has_strangers
             fan = level.children[nodes[alive]]
             positions, distance = positions[alive].repeat(fan), distance[alive].repeat(fan)
             nodes = joined_ranges(level.first_child[nodes[alive]], fan)
@@ -81,7 +91,7 @@ class GrayIndex:
         pairs = np.cumsum(np.bincount(self._groups)[self._groups])
         searches = np.split(roots.copy(), np.flatnonzero(np.diff(pairs // SEARCH_PAIRS)) + 1)
         for positions in searches:
-            roots = _unite(roots, *self.links(positions, max_distance))
+            roots = _unite(roots, *self.links(positions, max_distance, roots))
         return roots
 
 

@@ -62,7 +62,8 @@ def test_the_index_finds_exactly_the_close_pairs_of_each_group(distance, monkeyp
     index = GrayIndex(codes, (codes % 2).astype(np.int64))
     placed = dict(enumerate(index.fingerprints.tolist()))
     expected = [(a, b) for a, b in close_pairs(placed, distance) if placed[a] % 2 == placed[b] % 2]
-    assert sorted(zip(*index.links(np.arange(len(codes)), distance))) == expected
+    everyone = np.arange(len(codes))
+    assert sorted(zip(*index.links(everyone, distance, roots=everyone))) == expected
     assert dict(enumerate(index.components(distance))) == least_reachable(placed, expected)
 
 
