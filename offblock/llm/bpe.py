@@ -31,6 +31,9 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 # Ids are packed the way training jobs map them into memory.
 ID_TYPE = np.dtype("<u4")
 
+# Listing a text's pre-tokens is quicker than taking them one by one, but needs 30 times its size.
+MAX_LISTED_CHARS = 500_000
+
 MEMO_ENTRIES = 600_000
 MEMO_KEY_CHARS = 40
 
@@ -68,7 +71,13 @@ class Tokenizer:
 
     def encode(self, text: str) -> bytes:
         """The packed ids of ``text``. No string is special."""
-        return b"".join(map(self._memo.__getitem__, self._pattern.findall(text, concurrent=False)))
+        if len(text) <= MAX_LISTED_CHARS:
+            pre_tokens = self._pattern.findall(text, concurrent=False)
+            return b"".join(map(self._memo.__getitem__, pre_tokens))
+        packed = bytearray()
+        for pre_token in self._pattern.finditer(text, concurrent=False):
+            packed += self._memo[pre_token[0]]
+        return bytes(packed)
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of the tokens ``ids``, end to end, and the offsets that bound each token."""
