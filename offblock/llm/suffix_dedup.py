@@ -53,7 +53,6 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100) -> DataFrame:
     one id are ordered by their hashes. A text may be of any length, and the table may be empty.
     """
     spark, scheme = documents.sparkSession, AnchorScheme(min_bytes)
-    workers.prepare_workers(spark)
     texts = documents.select(
         F.col("doc_id").cast("long"), document_key().alias("doc_key"), utf8("text").alias("bytes")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from offblock.scratch import new_folder
+from offblock.scratch import application_folder
 from offblock.sources.filesystem import Folder
 
 Batches = Iterable[pa.RecordBatch]
@@ -46,7 +46,7 @@ def _ship_library(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         add(resources.files(_PACKAGE), _PACKAGE)
     spark = SparkSession.active()
-    folder, name = Folder(spark, new_folder(spark, "code")), f"{_PACKAGE}-tasks.zip"
+    folder, name = Folder(spark, application_folder(spark)), f"{_PACKAGE}-tasks.zip"
     folder.write_bytes(name, content.getvalue())
     context.addPyFile(f"{folder.location}/{name}")
 
