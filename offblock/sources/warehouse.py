@@ -61,8 +61,11 @@ class Release:
 
     def read(self, table: Table, dates: Collection[str] | None = None) -> DataFrame:
         """Scan a table, or only the folders of some ISO ``dates``. A missing table has no rows."""
+        return self.scan(table, self.folders(table, dates))
+
+    def scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """Scan some of a table's ``folders``."""
         spark, base = self.warehouse.spark, f"{self.warehouse.location}/{table.name}"
-        folders = self.folders(table, dates)
         if not folders:
             return table.empty(spark)
         reader = spark.read.schema(f"{table.ddl}, version string").option("basePath", base)

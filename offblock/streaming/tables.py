@@ -117,8 +117,13 @@ class ChangeLog:
         return self._live(batch.matches(draft, self.entries, columns)).select(*self.table.columns)
 
     def current(self, warehouse: Warehouse) -> DataFrame:
-        """The last version of each row."""
-        return self._live(warehouse.read(self.entries)).select(*self.table.columns)
+        """The last version of each row. Only rows added since a date's first write are shuffled."""
+        release, key = warehouse.current(), list(self.table.key)
+        dates = [release.folders(self.entries, [day]) for day in release.last_changed(self.entries)]
+        first = release.scan(self.entries, [folders[0] for folders in dates])
+        added = release.scan(self.entries, [folder for folders in dates for folder in folders[1:]])
+        kept = first.join(broadcast_if_small(added.select(key), added.count()), key, "left_anti")
+        return self._counted(kept).unionByName(self._live(added)).select(*self.table.columns)
 
     def compact(self, warehouse: Warehouse) -> None:
         """Keep only the last version of each row, so that reading gets cheap again."""
@@ -127,5 +132,7 @@ class ChangeLog:
         draft.publish()
 
     def _live(self, entries: DataFrame) -> DataFrame:
-        rows = latest(entries, "release", self.table.key)
+        return self._counted(latest(entries, "release", self.table.key))
+
+    def _counted(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col(self.counter) != 0) if self.counter else rows

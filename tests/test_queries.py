@@ -24,13 +24,23 @@ def statement_of(query: Query) -> str | None:
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
 ORDERED_WITHIN_GROUPS = [
+    "aircraft_daily_utilization",
     "aircraft_double_bookings",
     "aircraft_turnarounds",
     "airport_departure_backlog",
     "delay_propagation_chains",
     "leg_version_history",
+    "overwritten_uploads",
     "wait_after_cancellation",
 ]
+JOINED_WITH_COUNTED_SIDES = [
+    "earliest_arrival_from_hub",
+    "ingest_flights",
+    "repair_fact_codes",
+    "rerouted_legs",
+    "route_network_components",
+    "stream_drop_resends",
+]
 
 
 def compare_with_sql(spark: SparkSession, name: str, data_dir: str) -> int:
@@ -78,3 +88,12 @@ def test_query_without_sql_takes_empty_input(spark, empty_dataset, name):
 @pytest.mark.usefixtures("cut_small_groups")
 def test_cutting_large_groups_changes_no_result(spark, awkward_dataset, name):
     assert compare_with_sql(spark, name, awkward_dataset)
+
+
+@pytest.mark.parametrize("name", JOINED_WITH_COUNTED_SIDES)
+def test_sides_too_large_to_broadcast_change_no_result(
+    spark, awkward_dataset, monkeypatch, configure, name
+):
+    monkeypatch.setattr("offblock.scratch.MAX_BROADCAST_ROWS", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert compare_with_sql(spark, name, awkward_dataset)
