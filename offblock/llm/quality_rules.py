@@ -22,6 +22,8 @@ MAX_REPEAT_PERCENT = 20
 
 # Cutoffs are multiples of 1 / STEPS.
 STEPS = 200
+# Cutoffs count as equally good if they forgo no more than this share of the greatest gain.
+COST_TOLERANCE = 0.01
 
 REPORTED_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -150,8 +152,8 @@ def allowed_rejections(trials: int, risk: float, level: float) -> int:
 def _best_cutoff(good: np.ndarray, bad: np.ndarray, allowed: int, rejection_cost: float) -> dict:
     good_rejected, bad_rejected = good.sum() - np.cumsum(good), bad.sum() - np.cumsum(bad)
     cost = np.where(good_rejected <= allowed, rejection_cost * good_rejected - bad_rejected, np.inf)
-    best = np.flatnonzero(cost == cost.min())
-    # Equally good cutoffs span a gap between good and bad texts, whose middle is the safest.
+    # Nearly equal costs span a gap between good and bad texts, whose middle is the safest.
+    best = np.flatnonzero(cost <= cost.min() * (1 - COST_TOLERANCE))
     step = best[len(best) // 2] if cost.min() < 0 else STEPS
     return {
         "cutoff": step / STEPS,
