@@ -56,6 +56,10 @@ _CONTENT_WORDS = _names("article content entry main post story")
 # A name with one of these before its last word describes its element, as in "has-sidebar".
 _QUALIFIERS = _names("category has no tag with without")
 
+# Where main text is looked for, in turn, and the share of the page's text that must lie there. An
+# article without the title may be a mere teaser beside main text that is not marked.
+_SCOPES = {"titled": 0.0, "article": 0.2, "main": 0.0}
+
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))"
     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^=>]++|=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"
@@ -124,8 +128,8 @@ class Page:
         self._read(html)
 
         self._is_shown = [not depth for depth in self._covered(self._ranges["furniture"])]
-        self._scope = next(filter(self._confine_to, ("titled", "article", "main")), None)
-        before = list(accumulate(self._with_text(self._is_shown), initial=0))
+        self._scope = next(filter(self._confine_to, _SCOPES), None)
+        before = list(accumulate(self._sizes(self._is_shown), initial=0))
         self.subtrees = [tree for tree in self.subtrees if before[tree.end] > before[tree.start]]
 
     def text(self, template: Container[int] = ()) -> str:
@@ -156,17 +160,18 @@ class Page:
             changes[end] -= 1
         return list(accumulate(changes))
 
-    def _with_text(self, chosen: list[bool]) -> Iterable[bool]:
+    def _sizes(self, chosen: list[bool]) -> list[int]:
         pairs = zip(self._pieces, chosen)
-        return (bool(is_chosen and text and not text.isspace()) for text, is_chosen in pairs)
+        return [len(text.strip()) if is_chosen and text else 0 for text, is_chosen in pairs]
 
     def _confine_to(self, scope: str) -> bool:
-        """Show only what lies in ``scope``, unless that has no text."""
+        """Show only what lies in ``scope``, if that is enough of the text."""
         inside = self._covered(self._ranges[scope])
         confined = [shown and depth > 0 for shown, depth in zip(self._is_shown, inside)]
-        if has_text := any(self._with_text(confined)):
+        is_enough = sum(self._sizes(confined)) > _SCOPES[scope] * sum(self._sizes(self._is_shown))
+        if is_enough:
             self._is_shown = confined
-        return has_text
+        return is_enough
 
     def _read(self, html: str) -> None:
         position = 0

@@ -28,6 +28,7 @@ SINGLE_PAGES = {
     '<div class="has-sidebar"><p>yes <span class=ad><span>no</span> no</span>too</div>': "yes too",
     "<p>no<article><header><h1>T</h1></header>yes<article>no</article></article>": "T\nyes",
     "<article><h2>no</h2></article><article><h1>T</h1><a href=/>yes</a></article>": "T\nyes",
+    "<p>a long story that is not marked<article><a>no</a>": "a long story that is not marked",
     "<form><div class=sidebar-layout><p>no</p><main>yes</main></div></form>": "yes",
     "<p>yes</p><section id=comments><article>no</article></section>": "yes",
     "<div><a href=/a>Home</a> | <a href=/b>News</a></div><p>see <a>this</a> too": "see this too",
