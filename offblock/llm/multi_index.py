@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from offblock.llm import workers
 from offblock.llm.codebooks import Codebooks
+from offblock.llm.sampling import hash_sample
 from offblock.llm.workers import Batches
 from offblock.scratch import materialize
 from offblock.session import shuffle_partitions
@@ -99,9 +100,7 @@ def build_index(vectors: DataFrame, max_sample: int = 30_000, seed: int = 0) ->
     dimension, count = commonest
     usable = usable.where(F.size("embedding") == dimension)
 
-    # The filter spares the tasks from sending a whole sample each.
-    luck = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(count))
-    drawn = usable.where(luck < 2 * max_sample + 100).orderBy(luck, "vec_id").limit(max_sample)
+    drawn = hash_sample(usable, count, max_sample, "vec_id", seed=seed)
     sample = _matrix(drawn.toArrow()["embedding"].combine_chunks())
     centroids = min(isqrt(count // ENTRIES_PER_CELL) + 1, MAX_CENTROIDS)
     codebooks = Codebooks(sample, centroids, seed)
@@ -124,7 +123,8 @@ def depth_for_recall(index: MultiIndex, k: int, recall: float = 0.98, trials: in
     """The least depth at which ``trials`` indexed vectors find ``recall`` of their neighbours."""
     if index.size <= k + 1:
         return k + 1
-    queries = materialize(index.entries.orderBy(F.hash("vec_id"), "vec_id").limit(trials), "trials")
+    drawn = hash_sample(index.entries, index.size, trials, "vec_id", seed=-1)
+    queries = materialize(drawn, "trials")
     truth = (
         _search(index, queries, k, index.size)
         .groupBy(F.col("query_id").alias("vec_id"))
@@ -156,9 +156,10 @@ def _search(index: MultiIndex, queries: DataFrame, k: int, depth: int) -> DataFr
     if index.layout is None:
         hits = spark.createDataFrame([], _HITS)
     else:
-        by_shard = _route(index, queries, max(depth, k + 1)).repartition(
-            min(ceil(index.size / MIN_SHARD_ENTRIES), shuffle_partitions(spark)), "shard"
-        )
+        # Little data can be much work here, so the number of tasks is not left to its size.
+        tasks = min(ceil(index.size / MIN_SHARD_ENTRIES), shuffle_partitions(spark))
+        routed = _route(index, queries.repartition(tasks, "vec_id"), max(depth, k + 1))
+        by_shard = routed.repartition(tasks, "shard")
         entries_first = by_shard.sortWithinPartitions("shard", "is_query", "cell")
         hits = workers.map_batches(entries_first, lambda batches: _rerank(batches, k), _HITS)
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")

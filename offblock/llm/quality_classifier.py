@@ -41,11 +41,11 @@ def train_quality_model(
     labels of both kinds every text gets the same score, which is 0.5 if there are none at all.
     """
     sample = (
-        labelled_counts(documents, labels)
-        .orderBy(F.xxhash64("doc_id"), "counts")
-        .limit(max_examples)
-        .select(_features(F.col("counts")).alias("features"), "is_good")
+        labelled_counts(documents, labels, max_labels=max_examples)
+        .groupBy("doc_id", "is_good")
+        .agg(F.min(_features(F.col("counts"))).alias("features"))
         .toArrow()
+        .sort_by("doc_id")
     )
     rows = _matrix(sample["features"].combine_chunks())
     return fit_additive_model(rows, sample["is_good"].to_numpy())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from offblock import scratch
 from offblock.llm.columns import utf8
+from offblock.llm.sampling import hash_sample
 from offblock.llm.workers import batch_column
 
 REPEAT_WINDOW_WORDS = 5
@@ -60,11 +61,15 @@ def ratio(counts: Column, part: str, whole: str) -> Column:
     return counts[part] / F.greatest(counts[whole], F.lit(1))
 
 
-def labelled_counts(documents: DataFrame, labels: DataFrame, *extra: Column) -> DataFrame:
+def labelled_counts(
+    documents: DataFrame, labels: DataFrame, *extra: Column, max_labels: int | None = None
+) -> DataFrame:
     """``doc_id``, ``is_good``, the ``counts`` and the ``extra`` columns of labelled documents.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. A document whose labels are
     null, other than these or at odds with each other is unlabelled, and repeated rows count once.
+    All labels are used, unless ``max_labels`` bounds a sample of them.
+
     Texts are never shuffled: few labels are sent to them, and many meet only their counts.
     """
     verdicts = (
@@ -75,6 +80,8 @@ def labelled_counts(documents: DataFrame, labels: DataFrame, *extra: Column) ->
         .select("doc_id", (F.col("most") == 1).alias("is_good"))
     )
     verdicts, size = scratch.materialize_measuring(verdicts, "labels", F.count("*"))
+    if max_labels is not None and size > max_labels:
+        verdicts, size = hash_sample(verdicts, size, max_labels, "doc_id"), max_labels
 
     def counted(rows: DataFrame) -> DataFrame:
         return rows.withColumn("counts", text_counts("text")).drop("text")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.llm.columns import unused_name, url_host, url_path
+from offblock.llm.sampling import hash_sample
 from offblock.llm.workers import batch_column
 from offblock.scratch import materialize_measuring
 
@@ -71,13 +72,9 @@ def train_url_model(
     ignored. Without examples of both kinds, every URL gets the score of the kind there is, or 0.
     """
     label = F.col("blocked").cast("double").alias("label")
-    sample = (
-        examples.select(url_host("url").alias("host"), url_path("url").alias("path"), label)
-        .where("label IS NOT NULL")
-        .distinct()
-        .orderBy(F.xxhash64("host", "path", "label"))
-        .limit(max_examples)
-    )
+    parsed = examples.select(url_host("url").alias("host"), url_path("url").alias("path"), label)
+    distinct = parsed.dropna().distinct()
+    sample = hash_sample(distinct, distinct.count(), max_examples, *distinct.columns)
     sample, share = materialize_measuring(sample, "url-examples", F.avg("label"))
     if share in (None, 0, 1):
         return UrlModel(np.zeros(FEATURES), np.inf if share else -np.inf)

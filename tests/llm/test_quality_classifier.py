@@ -10,6 +10,7 @@ import pytest
 from offblock.llm import queries
 from offblock.llm.additive_model import fit_additive_model
 from offblock.llm.quality_classifier import score_quality, train_quality_model
+from offblock.llm.sampling import hash_sample
 from tests.llm import support
 from tests.llm.support import documents, prose
 
@@ -46,7 +47,7 @@ def test_odd_long_and_repeated_rows_are_scored_by_their_text_alone(spark):
     rows = [*texts, *support.ODD_TEXTS, prose(100_000, 0), (None, texts[0], None, None)]
     table = support.with_clashing_columns(documents(spark, rows))
     labels = spark.createDataFrame([(n, 1 - n % 2) for n in range(30)] + [(None, None)], LABELS)
-    found = score_quality(table, train_quality_model(table, labels)).collect()
+    found = score_quality(table, train_quality_model(table, labels, max_examples=25)).collect()
     scores = {(row.text or "", row.score) for row in found}
     assert len(found) == len(rows) and len(scores) == len(dict(scores))
     assert all(0 <= score <= 1 for _, score in scores)
@@ -76,3 +77,8 @@ def test_the_query_is_accurate_on_labels_that_it_never_sees(spark, medium_datase
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{medium_dataset}/documents.parquet")
     assert sorted(queries.quality_scores(spark, str(tmp_path)).collect()) == found
+
+
+def test_a_sample_has_its_size_under_any_partitioning(spark):
+    samples = [hash_sample(spark.range(0, 5000, 1, n), 5000, 40, "id").collect() for n in (1, 7)]
+    assert len(samples[0]) == 40 and samples[0] == samples[1]
