@@ -97,7 +97,7 @@ def pack_conversations(turns: DataFrame, chat: ChatFormat, max_tokens: int = 16_
     all stay, in order of role and text. Rows with a null ``conv_id`` are one conversation. Other
     columns are ignored, and an empty table gives no packs.
     """
-    shared = turns.sparkSession.sparkContext.broadcast(chat)
+    shared = workers.broadcast_once(turns.sparkSession.sparkContext, chat)
 
     def fill_packs(batches: Batches) -> Batches:
         conversations = (
@@ -127,7 +127,7 @@ def unpack_conversations(packs: DataFrame, chat: ChatFormat) -> DataFrame:
     Returns ``conv_id``, the ``formatted`` text, its ``turns`` of ``role`` and ``text``, and
     ``loss_text``: all text under the loss mask, unescaped.
     """
-    shared = packs.sparkSession.sparkContext.broadcast(chat)
+    shared = workers.broadcast_once(packs.sparkSession.sparkContext, chat)
 
     def read_packs(batches: Batches) -> Batches:
         for batch in batches:

@@ -2,14 +2,14 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from functools import cache, lru_cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -51,6 +51,16 @@ def _ship_library(context: SparkContext) -> None:
     context.addPyFile(f"{folder.location}/{name}")
 
 
+@lru_cache(maxsize=4)
+def broadcast_once(context: SparkContext, value: Hashable) -> Broadcast:
+    """One broadcast of ``value`` for all the steps that use it.
+
+    A worker takes turns at the steps of a stage, and would load a value anew at every turn if each
+    step had its own broadcast.
+    """
+    return context.broadcast(value)
+
+
 def batch_column(function: Callable[..., pa.Array], result_type: str, *inputs: Column) -> Column:
     """The column that ``function`` computes from Arrow arrays of ``inputs``.
 
