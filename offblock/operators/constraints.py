@@ -64,9 +64,12 @@ def violations(table: Table, rows: DataFrame, may_repeat: Column | bool = True)
     Finding repeated keys takes a shuffle. A caller that knows which rows alone can share a key
     says so in ``may_repeat``, and only those are shuffled.
     """
-    unfit = rows.select(*table.key, _row_problem(table).alias("problem")).dropna(subset="problem")
-    repeated = repeated_keys(rows.where(F.lit(may_repeat)), table.key)
-    return unfit.union(repeated.select(*table.key, F.lit("repeated_key")))
+    problem = _row_problem(table)
+    repeated = F.when(F.count("*") > 1, "repeated_key")
+    problems = F.array_compact(F.array_append(F.collect_set(problem), repeated))
+    suspects = rows.where(F.lit(may_repeat) | problem.isNotNull())
+    keys = suspects.groupBy(*table.key).agg(problems.alias("problems"))
+    return keys.select(*table.key, F.explode("problems").alias("problem"))
 
 
 def count_violations(table: Table, rows: DataFrame) -> DataFrame:

@@ -28,11 +28,14 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Kpi:
-    """A KPI table, how it derives from the facts, and which of its rows could share a key."""
+    """A KPI table, how it derives from the facts, and which of its rows could share a key.
+
+    One without ``may_repeat`` holds counts and percentages by its own key, and needs no check.
+    """
 
     table: Table
     compute: Callable[[DataFrame], DataFrame]
-    may_repeat: Callable[[], Column]
+    may_repeat: Callable[[], Column] | None = None
 
 
 # Two airport pairs can only share a label if one of their codes contains the separator.
@@ -41,7 +44,7 @@ ROUTES = Kpi(
     delay_by_route_day,
     may_repeat=lambda: F.col("route").like(f"%{ROUTE_SEPARATOR}%{ROUTE_SEPARATOR}%"),
 )
-AIRPORTS = Kpi(AIRPORT_KPI, on_time_by_airport_day, may_repeat=lambda: F.lit(False))
+AIRPORTS = Kpi(AIRPORT_KPI, on_time_by_airport_day)
 KPIS = (ROUTES, AIRPORTS)
 
 FACT_STEP = "refresh_fact"
@@ -119,6 +122,8 @@ def write_kpi(
 
     Raises ``Refused``, before writing, if two rows share a key or a value overflows its column.
     """
+    if kpi.may_repeat is None:
+        return draft.replace(kpi.table, kpi.compute(facts), dates)
     with cached(kpi.compute(facts)) as rows:
         enforce(kpi.table, rows, kpi.may_repeat())
         return draft.replace(kpi.table, rows, dates)

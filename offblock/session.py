@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Without the UI, nobody reads the long description that is made of every adaptive plan.
+    "spark.sql.ui.explainMode": "simple",
     # Noting the Python call site of every column takes longer than building the plans themselves.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and iterations repeat more plan fragments than the default cache of 100 holds.
@@ -54,7 +56,7 @@ def preferred_settings(
 
 
 def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, list folders with one task per core rather than one task per folder."""
+    """Within the block, list a few months of folders directly, and more with one task per core."""
     cores = str(spark.sparkContext.defaultParallelism)
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return preferred_settings(spark, {setting: cores})
+    prefix = "spark.sql.sources.parallelPartitionDiscovery"
+    return preferred_settings(spark, {f"{prefix}.threshold": "128", f"{prefix}.parallelism": cores})
