@@ -10,8 +10,9 @@ Letters and numbers are those of the Unicode version of the installed ``regex``
 import base64
 import os
 import struct
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from offblock.llm.columns import utf8
 from offblock.llm.perfect_hash import PerfectHashTable
-from offblock.llm.workers import batch_column, pack_binary, unpack_binary
+from offblock.llm.workers import batch_column, broadcast_once, pack_binary, unpack_binary
 
 # The pre-tokens of the GPT-2 family: contractions, letters, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,45 +39,85 @@ MEMO_ENTRIES = 600_000
 MEMO_KEY_CHARS = 40
 
 
-class _Memo(dict):
-    """The results of ``compute`` for recent short keys. It starts afresh when it is full."""
+class _PreTokenIds(dict):
+    """The packed ids of any pre-token, worked out when it is first asked for.
 
-    def __init__(self, compute: Callable[[str], bytes]):
-        self._compute = compute
+    Short pre-tokens are remembered. When there are too many, the newer half is forgotten, since
+    frequent ones tend to turn up early.
+    """
 
-    def __missing__(self, key: str) -> bytes:
-        result = self._compute(key)
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._byte_ids = [ranks.get(bytes([byte])) for byte in range(256)]
+        if None in self._byte_ids:
+            raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
+        self._whole_tokens = PerfectHashTable(ranks)
+        # For each id, the ids that it can be merged with and the rank of the result.
+        self._merges: list[dict[int, int]] = [{} for _ in range(max(ranks.values()) + 1)]
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                if token[:cut] in ranks and token[cut:] in ranks:
+                    self._merges[ranks[token[:cut]]][ranks[token[cut:]]] = rank
+
+    def __missing__(self, pre_token: str) -> bytes:
+        piece = pre_token.encode(errors="surrogateescape")
+        whole = self._whole_tokens.get(piece)
+        ids = self._merge(piece) if whole is None else [whole]
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) >= MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= MEMO_KEY_CHARS:
-            self[key] = result
-        return result
+            for _ in range(MEMO_ENTRIES // 2):
+                self.popitem()
+        if len(pre_token) <= MEMO_KEY_CHARS:
+            self[pre_token] = packed
+        return packed
+
+    def _merge(self, piece: bytes) -> list[int]:
+        """Merge the leftmost pair of lowest rank until none is a token, in O(n log n) steps."""
+        size, merges = len(piece), self._merges
+        # A part is known by its first byte. Its id becomes None when it joins the part before it,
+        # and its offer is the rank of merging it with the part after it.
+        ids = [*map(self._byte_ids.__getitem__, piece), None]
+        offers = [merges[left].get(right) for left, right in pairwise(ids)]
+        following, preceding = list(range(1, size + 1)), list(range(-1, size))
+        heap = [rank * size + start for start, rank in enumerate(offers) if rank is not None]
+        heapify(heap)
+        while heap:
+            rank, start = divmod(heappop(heap), size)
+            if offers[start] != rank:
+                continue
+            before, middle = preceding[start], following[start]
+            after = following[start] = following[middle]
+            preceding[after], ids[start] = start, rank
+            ids[middle] = offers[middle] = None
+            offers[start] = offer = merges[rank].get(ids[after])
+            if offer is not None:
+                heappush(heap, offer * size + start)
+            if before >= 0:
+                offers[before] = offer = merges[ids[before]].get(rank)
+                if offer is not None:
+                    heappush(heap, offer * size + before)
+        return [token for token in ids if token is not None]
 
 
 class Tokenizer:
     """A vocabulary whose ``ranks`` are both the ids and the order of merges."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._byte_ids = [ranks.get(bytes([byte])) for byte in range(256)]
-        if None in self._byte_ids:
-            raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
+        self._ids = _PreTokenIds(ranks)
         self.size = max(ranks.values()) + 1
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(tokens.get, range(self.size)), pa.large_binary())
-        self._ranks = PerfectHashTable(ranks)
         self._pattern = regex.compile(pattern)
         if self._pattern.groups:
             raise ValueError("The split pattern must not have capturing groups.")
-        self._memo = _Memo(self._encode_pre_token)
 
     def encode(self, text: str) -> bytes:
         """The packed ids of ``text``. No string is special."""
         if len(text) <= MAX_LISTED_CHARS:
             pre_tokens = self._pattern.findall(text, concurrent=False)
-            return b"".join(map(self._memo.__getitem__, pre_tokens))
+            return b"".join(map(self._ids.__getitem__, pre_tokens))
         packed = bytearray()
         for pre_token in self._pattern.finditer(text, concurrent=False):
-            packed += self._memo[pre_token[0]]
+            packed += self._ids[pre_token[0]]
         return bytes(packed)
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,37 +126,6 @@ class Tokenizer:
             raise ValueError("An id is not in the vocabulary.")
         return unpack_binary(tokens)
 
-    def _encode_pre_token(self, pre_token: str) -> bytes:
-        piece = pre_token.encode(errors="surrogateescape")
-        whole = self._ranks.get(piece)
-        ids = self._merge(piece) if whole is None else [whole]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _merge(self, piece: bytes) -> list[int]:
-        """Merge the leftmost pair of lowest rank until none is a token, in O(n log n) steps."""
-        size, rank_of = len(piece), self._ranks.get
-        # A part is known by its first byte, and its id becomes None when it joins the one before.
-        ids = [self._byte_ids[byte] for byte in piece]
-        following, preceding = list(range(1, size + 1)), list(range(-1, size))
-        heap = [
-            (rank, start, start + 2)
-            for start in range(size - 1)
-            if (rank := rank_of(piece[start : start + 2])) is not None
-        ]
-        heapify(heap)
-        while heap:
-            rank, start, end = heappop(heap)
-            middle = following[start]
-            if ids[start] is None or middle >= end or following[middle] != end:
-                continue
-            ids[start], ids[middle] = rank, None
-            following[start], preceding[end] = end, start
-            if start > 0 and (rank := rank_of(piece[preceding[start] : end])) is not None:
-                heappush(heap, (rank, preceding[start], end))
-            if end < size and (rank := rank_of(piece[start : following[end]])) is not None:
-                heappush(heap, (rank, start, following[end]))
-        return [token for token in ids if token is not None]
-
 
 def read_ranks(name: str = MULTILINGUAL_RANKS, folder: str | None = None) -> dict[bytes, int]:
     """Read lines of a base64 token and its rank. ``folder`` defaults to ``$TOKENIZER_DIR``."""
@@ -133,7 +143,7 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     Null and empty texts have no ids. Every row is encoded by itself, whatever its length and
     however often it is repeated, and an empty table stays empty.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = broadcast_once(documents.sparkSession.sparkContext, tokenizer)
 
     def encode(texts: pa.Array) -> pa.Array:
         strings = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
@@ -148,7 +158,7 @@ def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     An id outside the vocabulary fails the job, since it means that the vocabulary is the wrong one.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = broadcast_once(encoded.sparkSession.sparkContext, tokenizer)
 
     def decode(packed: pa.Array) -> pa.Array:
         ids, row_offsets = unpack_binary(packed)
