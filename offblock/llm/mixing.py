@@ -17,12 +17,13 @@ from offblock.scratch import materialize
 # Weights by source name, or a cycle dealt to the sources in code point order, null last.
 Weights = Mapping[str | None, float] | Sequence[float]
 
-# Documents of one source and size are numbered in so many independent cells.
-SALTS = 4096
+# Documents of one source and size are spread over cells by a salt with these digits.
+_SALT_DIGITS = ("salt_high", "salt_middle", "salt_low")
+_SALT_BASE = 64
 
 # Exact sums keep a document from getting a copy too many, however long the line.
 _RATE_TYPE = "decimal(17,12)"
-_CELL = ("source", "size", "salt")
+_CELL = ("source", "size", *_SALT_DIGITS)
 
 
 def mix(
@@ -62,16 +63,20 @@ def _draw(
     if total < 0 or not 0 <= max_epochs < 100_000:
         raise ValueError("total must not be negative, and max_epochs must be from 0 to 99,999.")
     luck = F.xxhash64(document_key(), F.lit(seed))
-    cell_of_document = F.struct(
-        "source", word_count("text").alias("size"), F.pmod(luck, F.lit(SALTS)).alias("salt")
+    salt = (F.pmod(F.hash(luck, F.lit(digit)), _SALT_BASE).alias(digit) for digit in _SALT_DIGITS)
+    # Unlike the source itself, a struct around it also joins where it is null.
+    source = F.struct("source").alias("source")
+    own, turn = unused_name(documents, "cell"), unused_name(documents, "turn")
+    placed = documents.withColumns(
+        {own: F.struct(source, word_count("text").alias("size"), *salt), turn: luck}
     )
-    counted = documents.select(cell_of_document.alias("cell")).groupBy("cell").count()
-    cells = materialize(counted.select("cell.*", "count"), "cells")
-    cells = _line_up(cells, weights, total, max_epochs)
+    cells = materialize(placed.groupBy(own).count().select(f"{own}.*", "count"), "cells")
+    words = F.sum(F.col("size") * F.col("count")).alias("source_size")
+    targets = _targets(cells.groupBy("source.source").agg(words), weights, total, max_epochs)
+    cells = _line_up(cells, _CELL, targets.withColumns({"source": source, "before": F.lit(0)}))
 
-    own, cell = unused_name(documents, "cell"), F.col(name)
-    keyed_cells = cells.select(F.struct(*_CELL).alias(own), F.struct("*").alias(name))
-    number = cell.before + F.row_number().over(Window.partitionBy(own).orderBy(luck))
+    cell = F.col(name)
+    number = cell.before + F.row_number().over(Window.partitionBy(own).orderBy(turn))
     offset = F.pmod(F.xxhash64(cell.source, F.lit(seed)), F.lit(10**9)) / 10**9
 
     def integers_reached(documents_laid: Column) -> Column:
@@ -79,39 +84,23 @@ def _draw(
 
     copies = (integers_reached(number) - integers_reached(number - 1)).cast("int")
     return (
-        documents.withColumn(own, cell_of_document)
-        .join(keyed_cells, own)
+        placed.join(cells.select(F.struct(*_CELL).alias(own), F.struct("*").alias(name)), own)
         .withColumn(name, cell.withField("copies", copies))
-        .drop(own)
+        .drop(own, turn)
     )
 
 
-def _line_up(cells: DataFrame, weights: Weights, total: float, max_epochs: float) -> DataFrame:
-    """Give each cell its source's target, and the number of documents ``before`` it on the line.
+def _line_up(counts: DataFrame, key: Sequence[str], sources: DataFrame) -> DataFrame:
+    """Give each ``key`` its source's row, with the number of documents ``before`` it on the line.
 
-    The prefix sum has two levels, so a window holds the distinct sizes of one source or the salts
-    of one size, and never the documents of a source.
+    The prefix sum has one level per column of the key. So a window holds the distinct sizes of one
+    source or the values of one digit, and never the documents of a source.
     """
-
-    def count_before(within: Sequence[str], order: str) -> Column:
-        return F.sum("count").over(Window.partitionBy(*within).orderBy(order)) - F.col("count")
-
-    # Unlike the source itself, a struct around it also joins where it is null.
-    cells = cells.withColumn("source", F.struct("source"))
-    sizes = cells.groupBy("source", "size").agg(F.sum("count").alias("count"))
-    words = F.sum(F.col("size") * F.col("count")).alias("source_size")
-    targets = _targets(sizes.groupBy("source.source").agg(words), weights, total, max_epochs)
-    smaller = sizes.select("source", "size", count_before(["source"], "size").alias("smaller"))
-    smaller = smaller.join(targets.withColumn("source", F.struct("source")), "source")
-    return cells.join(smaller, ["source", "size"]).select(
-        "source.source",
-        "size",
-        "salt",
-        "source_size",
-        "target",
-        "rate",
-        (F.col("smaller") + count_before(["source", "size"], "salt")).alias("before"),
-    )
+    *outer, inner = key
+    totals = counts.groupBy(*outer).agg(F.sum("count").alias("count"))
+    groups = sources if len(outer) == 1 else _line_up(totals, outer, sources)
+    within = F.sum("count").over(Window.partitionBy(*outer).orderBy(inner)) - F.col("count")
+    return counts.join(groups, outer).withColumn("before", F.col("before") + within).drop("count")
 
 
 def _targets(sources: DataFrame, weights: Weights, total: float, max_epochs: float) -> DataFrame:
