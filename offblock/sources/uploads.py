@@ -40,8 +40,10 @@ def read_uploads(
     spark: SparkSession, paths: str | Sequence[str], line_format: LineFormat = STRICT
 ) -> Uploads:
     """The uploads in the given files, folders or globs, empty and hidden files included."""
-    raw_lines, listed_paths = _scan_and_list(spark, [paths] if isinstance(paths, str) else paths)
-    return parse_files(raw_lines, line_format, listed_paths)
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    with listing_in_one_wave(spark):
+        raw_lines = scan_lines(spark.read, paths)
+    return parse_files(raw_lines, line_format, _listed_paths(raw_lines, paths))
 
 
 def unanswered_uploads(spark: SparkSession, inbox: str, receipts: DataFrame) -> Uploads | None:
@@ -49,23 +51,24 @@ def unanswered_uploads(spark: SparkSession, inbox: str, receipts: DataFrame) ->
 
     A file that has been modified since its receipt is a new upload.
     """
-    raw_lines, listed_paths = _scan_and_list(spark, [inbox])
     with listing_in_one_wave(spark):
         files = spark.read.format("binaryFile").load(inbox, recursiveFileLookup="true")
-    present = _register(files.select(*_file_columns()), listed_paths)
+    present = _register(files.select(*_file_columns()), _listed_paths(files, [inbox]))
     register, upload_ids = materialize_measuring(
         present.join(receipts, "upload_id", "left_anti"), "unanswered", F.collect_list("upload_id")
     )
     if not upload_ids:
         return None
-    return replace(parse_files(raw_lines.where(_upload_id().isin(upload_ids))), register=register)
+    # This listing comes second, so that it has every registered file even while more are landing.
+    with listing_in_one_wave(spark):
+        raw_lines = scan_lines(spark.read, inbox).where(_upload_id().isin(upload_ids))
+    return replace(parse_files(raw_lines), register=register)
 
 
-def _scan_and_list(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    with listing_in_one_wave(spark):
-        raw_lines = scan_lines(spark.read, list(paths))
-    hidden = [entry for path in paths for entry in Folder(spark, path).hidden_paths()]
-    return raw_lines, raw_lines.inputFiles() + [quote(entry, safe=":/=") for entry in hidden]
+def _listed_paths(scan: DataFrame, paths: Sequence[str]) -> list[str]:
+    """The URIs of the files that a scan of ``paths`` has found, and of those hidden from it."""
+    hidden = (entry for path in paths for entry in Folder(scan.sparkSession, path).hidden_paths())
+    return scan.inputFiles() + [quote(entry, safe=":/=") for entry in hidden]
 
 
 def _file_columns() -> tuple[Column, Column]:

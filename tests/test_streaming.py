@@ -15,6 +15,7 @@ from offblock.operators.receipts import RECEIPTS
 from offblock.plans import sql
 from offblock.plans.transform import transform
 from offblock.schemas import AIRPORT_KPI, REQUEST_LOGS, ROUTE_KPI, STAGED_BATCHES
+from offblock.sources.filesystem import Folder
 from offblock.sources.warehouse import Draft
 from offblock.streaming import facts, intake, monitors, queries
 from offblock.streaming.feeds import watch_records
@@ -179,6 +180,21 @@ def test_every_file_is_answered_once_and_an_old_one_cannot_undo_a_newer_one(ware
     ]
 
 
+def test_a_file_that_lands_during_a_look_loads_at_the_next(warehouse, land, monkeypatch):
+    job, inbox = intake.UploadIntake(warehouse), land("first.csv", 1, leg(1))
+
+    def land_meanwhile(_folder):
+        land("second.csv", 2, leg(2))
+        return []
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "hidden_paths", land_meanwhile)
+        job.catch_up(inbox)
+    job.catch_up(inbox)
+    verdicts = values(warehouse.read(RECEIPTS), "file_name", "reason")
+    assert verdicts == [("first.csv", None), ("second.csv", None)]
+
+
 def test_the_service_refuses_files_as_transforms_in_turn_would(warehouse, land):
     one, other = {"origin": "A-B", "destination": "C"}, {"origin": "A", "destination": "B-C"}
     land("1.csv", 1, leg(1, 10**8), leg(9, **other))
