@@ -11,7 +11,7 @@ from offblock.catalog import all_queries
 from offblock.operators.facts import with_delays
 from offblock.quality.batches import repeated_legs
 from offblock.reports.estimates import draw_audit_sample
-from offblock.schemas import FLIGHT_LEGS, REQUEST_LOGS, STAGED_BATCHES, TRANSFORM_LOGS
+from offblock.schemas import FLIGHT_LEGS, REQUEST_LOGS, STAGED_BATCHES, STAGING, TRANSFORM_LOGS
 from tests.support import leg, shuffled_rows, values, write_dataset
 
 
@@ -138,6 +138,101 @@ def test_the_wait_after_a_cancellation_has_no_limit(run):
     assert found == [("1", "2880"), ("4", None)]
 
 
+def test_arrival_kpis_go_to_the_destination(run):
+    legs = [leg(1, 10), leg(2, 21, origin="DUB"), leg(3, None)]
+    found = values(run("arrival_kpi_by_airport_day", legs))
+    assert found == [("2026-02-01", "BCN", "3", "10.33", "18.80", "66.67")]
+
+
+def test_the_hour_of_the_week_is_that_of_the_schedule(run):
+    legs = [leg(1, 20), leg(2, None, sched_dep_ts=at("00:59", day=2)), leg(3, sched_dep_ts=None)]
+    found = values(run("delay_by_hour_of_week", legs), "day_of_week", "hour_of_day", "on_time_pct")
+    assert found == [("1", "0", "100.00"), ("7", "8", "0.00")]
+
+
+def test_a_late_departure_recovers_by_arriving_within_fifteen_minutes(run):
+    legs = [leg(1, 16, actual_arr_ts=at("10:15")), leg(2, 16), leg(3, 15), leg(4, None)]
+    found = values(run("route_time_recovery", legs))
+    assert found == [("ZZ", "AMS", "BCN", "3", "0.33", "2", "1")]
+
+
+def test_a_rolling_window_holds_seven_calendar_days(run):
+    legs = [leg(delay=delay, day=f"2026-02-0{day}") for day, delay in {1: 100, 7: 0, 8: 10}.items()]
+    assert values(run("airport_rolling_kpis", legs)) == [
+        ("2026-02-01", "AMS", "1", "1", "0.00", "100.00"),
+        ("2026-02-07", "AMS", "2", "2", "50.00", "90.00"),
+        ("2026-02-08", "AMS", "2", "2", "100.00", "9.00"),
+    ]
+
+
+def test_an_aircraft_passes_delay_on_only_where_it_landed(run):
+    legs = [
+        leg(1, 40),
+        leg(2, 30, origin="BCN", sched_dep_ts=at("10:30"), actual_dep_ts=at("11:00")),
+        leg(3, 20, origin="OSL", sched_dep_ts=at("12:00"), actual_dep_ts=at("12:20")),
+    ]
+    chains = run("delay_propagation_chains", legs)
+    assert values(chains, "flight_num", "chain_legs", "knock_on_min") == [("1", "2", "30")]
+    turns = run("aircraft_turnarounds", legs)
+    found = values(turns, "flight_num", "sched_ground_min", "actual_ground_min", "same_airport")
+    assert found == [("2", "30", "20", "True"), ("3", "120", "110", "False")]
+
+
+def test_anomalies_begin_at_equal_times_a_whole_day_and_two_dates(run):
+    legs = [
+        leg(1, sched_arr_ts=at("08:00"), actual_dep_ts=None),
+        leg(2, -1440),
+        leg(3, 1439.99),
+        leg(4, None, sched_dep_ts=at("23:59", day=2), sched_arr_ts=None),
+        leg(5, None, sched_dep_ts=at("00:00", day=3), sched_arr_ts=None),
+    ]
+    assert values(run("leg_time_anomalies", legs), "flight_num", "problem") == [
+        ("1", "arrival_without_departure"),
+        ("1", "scheduled_order"),
+        ("2", "departure_day_off"),
+        ("5", "off_service_date"),
+    ]
+
+
+def test_unknown_delays_are_counted_three_ways(run):
+    legs = [leg(1, None), leg(2, 15), leg(3, 16), leg(4, None, origin="DUB"), leg(5, origin="OSL")]
+    assert values(run("unknown_delay_bias", legs).drop("flight_date")) == [
+        ("AMS", "3", "1", "66.67", "50.00", "33.33"),
+        ("DUB", "1", "1", "100.00", None, "0.00"),
+    ]
+
+
+def test_a_leg_is_superseded_by_one_that_arrived_elsewhere(run):
+    legs = [leg(1, None), leg(1, destination="OSL"), leg("01", None)]
+    found = values(run("rerouted_legs", legs), "destination", "destinations", "superseded")
+    assert found == [("BCN", "2", "True"), ("OSL", "2", "False")]
+
+
+def test_the_previews_of_a_batch(run):
+    history = [leg(1, 20), leg(2, None), leg(3, origin="DUB")]
+    batch = [leg(1, None, id=1), leg(2, None, id=2, tail_num="T2"), leg(4, origin="OSL", id=3)]
+    tables = {FLIGHT_LEGS: history, STAGING: batch, STAGED_BATCHES: batch}
+    assert values(run("upsert_change_report", tables)) == [
+        ("1", "update", "20", None, "2"),
+        ("2", "unchanged", None, None, "0"),
+        ("3", "insert", None, "0", "0"),
+    ]
+    restated = values(run("kpi_restatements", tables))
+    assert restated == [("2026-02-01", "AMS", "2", "2", "50.00", "100.00")]
+    assert values(run("reconcile_archive_with_facts", tables)) == [("2026-02-01", *"1111")]
+
+
+def test_a_record_loaded_at_midnight_is_a_day_late(run):
+    loads = [(0, None), (0, at("23:59:59")), (30, at("00:00", day=2))]
+    records = [leg(1, delay, id=n, batch_id=1, created_at=t) for n, (delay, t) in enumerate(loads)]
+    tables = {STAGED_BATCHES: records}
+    known = values(run("kpi_as_of_day_end", tables))
+    assert known == [("2026-02-01", "AMS", "1", "100.00", "1", "0.00")]
+    lags = values(run("late_data_profile", tables))
+    assert lags == [("ZZ", "0", "1", "1", "50.00"), ("ZZ", "1", "1", "1", "100.00")]
+    assert values(run("check_unique_legs", tables), "copies", "variants") == [("3", "2")]
+
+
 def test_busy_time_counts_overlaps_once_and_is_cut_at_midnight(run):
     flown = [
         (at("08:00"), at("10:00")),

@@ -99,6 +99,7 @@ def test_the_command_line_takes_a_file_to_its_kpis(run, tmp_path):
     assert answer == (0, [{**airport, "place": 1}])
     assert run("delay-by-route", tables, "--date", "2026-02-01")[1][0]["p90_dep_delay_min"] == 18.5
     assert run("runs", tables)[1][0]["outcome"] == "succeeded"
+    assert run("repair-codes", tables) == (0, [{"respelled": 0, "merged": 0, "refusal": None}])
 
     assert run("export", tables, tmp_path / "json") == (0, [])
     (exported,) = tmp_path.glob("json/kpi_on_time_by_airport_day/*.json")
