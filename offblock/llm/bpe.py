@@ -4,13 +4,15 @@ A text is split into pre-tokens, each of which is looked up in two tiers. A mini
 resolves those that are whole tokens. The others are merged from their bytes, which form a linked
 list while a heap offers the pair of lowest rank. Neither direction needs a shuffle.
 
-Letters and numbers are those of the Unicode version of the installed ``regex`` package.
+Letters and numbers are those of Unicode 16, as in tiktoken, although ``regex`` knows later ones.
 """
 
 import base64
 import os
+import re
 import struct
 from collections.abc import Mapping
+from functools import cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -29,6 +31,16 @@ from offblock.llm.workers import batch_column, broadcast_once, pack_binary, unpa
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+# The code points of the letters and numbers added after Unicode 16, which split like other signs.
+LATER_ALPHANUMERICS = (
+    "0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D "
+    "107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F "
+    "12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA "
+    "18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 "
+    "1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED "
+    "1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"
+)
+
 # Ids are packed the way training jobs map them into memory.
 ID_TYPE = np.dtype("<u4")
 
@@ -39,6 +51,13 @@ MEMO_ENTRIES = 600_000
 MEMO_KEY_CHARS = 40
 
 
+@cache
+def _later_alphanumeric() -> re.Pattern:
+    ranges = re.sub(r"(\w+) ?", lambda code: chr(int(code[1], 16)), LATER_ALPHANUMERICS)
+    # One wide range rules out most characters far sooner than the many narrow ones would.
+    return re.compile(f"[{ranges[0]}-{ranges[-1]}](?<=[{ranges}])")
+
+
 class _PreTokenIds(dict):
     """The packed ids of any pre-token, worked out when it is first asked for.
 
@@ -112,12 +131,13 @@ class Tokenizer:
 
     def encode(self, text: str) -> bytes:
         """The packed ids of ``text``. No string is special."""
-        if len(text) <= MAX_LISTED_CHARS:
+        masked, replaced = _later_alphanumeric().subn("\N{REPLACEMENT CHARACTER}", text)
+        if not replaced and len(text) <= MAX_LISTED_CHARS:
             pre_tokens = self._pattern.findall(text, concurrent=False)
             return b"".join(map(self._ids.__getitem__, pre_tokens))
         packed = bytearray()
-        for pre_token in self._pattern.finditer(text, concurrent=False):
-            packed += self._ids[pre_token[0]]
+        for pre_token in self._pattern.finditer(masked, concurrent=False):
+            packed += self._ids[text[pre_token.start() : pre_token.end()]]
         return bytes(packed)
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

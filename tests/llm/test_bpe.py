@@ -1,5 +1,6 @@
 """Byte-level BPE against the tiktoken library, and its exact round trip."""
 
+import sys
 from hashlib import sha256
 from unicodedata import category
 
@@ -38,9 +39,10 @@ def test_any_text_is_encoded_like_tiktoken(tokenizer, expected_ids, text):
     assert tokenizer.encode(text) == expected_ids(text)
 
 
-def test_every_assigned_character_is_classed_like_tiktoken(tokenizer, expected_ids):
+def test_every_code_point_is_classed_like_tiktoken(tokenizer, expected_ids):
     # The contraction splits off after a letter or number, but not after another sign.
-    texts = (f"{sign}'s" for sign in map(chr, range(0x34000)) if category(sign) not in ("Cn", "Cs"))
+    words = [f"{sign}'s" for sign in map(chr, range(sys.maxunicode + 1)) if category(sign) != "Cs"]
+    texts = (" ".join(words[start : start + 16]) for start in range(0, len(words), 16))
     assert [text for text in texts if tokenizer.encode(text) != expected_ids(text)] == []
 
 
