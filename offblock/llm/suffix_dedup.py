@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -174,7 +175,7 @@ def _cut_excerpts(batches: Batches, scheme: AnchorScheme) -> Iterator[pa.RecordB
 
 def _judge(block: pa.RecordBatch, scheme: AnchorScheme, is_grouped: bool) -> Batches:
     """The ranges of a block that repeat within it, and the excerpts that must meet others yet."""
-    block = block.sort_by([(name, "ascending") for name in ("doc_id", "doc_key")])
+    block = _distinct_in_order(block)
     document = workers.run_numbers(
         block["doc_id"].fill_null(0).to_numpy(), block["doc_key"].to_numpy()
     )
@@ -198,6 +199,14 @@ def _judge(block: pa.RecordBatch, scheme: AnchorScheme, is_grouped: bool) -> Bat
     yield pa.record_batch(undecided.columns, names=block.schema.names)
 
 
+def _distinct_in_order(block: pa.RecordBatch) -> pa.RecordBatch:
+    """Each excerpt once. Those of a repeated row tie for earliest, so no sort would thin them."""
+    place = ("doc_id", "doc_key", "start", "end")
+    order = pc.sort_indices(block, [(name, "ascending") for name in place]).to_numpy()
+    firsts = workers.run_starts(*(block[name].fill_null(0).to_numpy()[order] for name in place))
+    return block.take(order[firsts])
+
+
 def _repeated_windows(
     block: pa.RecordBatch, position: np.ndarray, scheme: AnchorScheme
 ) -> np.ndarray:

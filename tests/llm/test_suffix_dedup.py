@@ -108,6 +108,22 @@ def test_frequent_anchors_are_dealt_out_without_losing_repeats(spark, monkeypatc
     assert_matches_brute_force(spark, texts + [prose(50, "copy")] * 45, 100)
 
 
+def test_a_much_repeated_row_is_thinned_out_before_its_excerpts_are_shuffled(spark, monkeypatch):
+    undecided, store = [], suffix_dedup.materialize_measuring
+
+    def counting_store(*arguments):
+        ranges, excerpts = store(*arguments)
+        undecided.append(excerpts)
+        return ranges, excerpts
+
+    monkeypatch.setattr(suffix_dedup, "materialize_measuring", counting_store)
+    text = prose(60, 1)
+    cleaned = remove_repeats(documents(spark, [*[(7, text)] * 5000, (8, text)]))
+    found = Counter((row.doc_id, row.kept_text) for row in cleaned.collect())
+    assert found == {(7, text): 5000, (8, ""): 1}
+    assert max(undecided) < 500
+
+
 def test_very_long_texts(spark):
     long = prose(60_000, "long")
     assert_matches_brute_force(spark, [long[150_000:], long + long[:5000], "a" * 100_000], 100)
