@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.llm.columns import document_key, unused_name, word_count
-from offblock.scratch import materialize
+from offblock.scratch import lookup_side, materialize, materialize_measuring
 
 # Weights by source name, or a cycle dealt to the sources in code point order, null last.
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -20,6 +20,8 @@ Weights = Mapping[str | None, float] | Sequence[float]
 # Documents of one source and size are spread over cells by a salt with these digits.
 _SALT_DIGITS = ("salt_high", "salt_middle", "salt_low")
 _SALT_BASE = 64
+# No salt parts the copies of a repeated row. A cell with more rows than this is divided again.
+MAX_CELL_ROWS = 100_000
 
 # Exact sums keep a document from getting a copy too many, however long the line.
 _RATE_TYPE = "decimal(17,12)"
@@ -70,10 +72,14 @@ def _draw(
     placed = documents.withColumns(
         {own: F.struct(source, word_count("text").alias("size"), *salt), turn: luck}
     )
-    cells = materialize(placed.groupBy(own).count().select(f"{own}.*", "count"), "cells")
+    cells, fullest = _count_cells(placed, own)
+    if fullest > MAX_CELL_ROWS:
+        placed = _divide_crowded(placed, cells, own, turn)
+        cells, _ = _count_cells(placed, own)
+    key = placed.schema[own].dataType.names
     words = F.sum(F.col("size") * F.col("count")).alias("source_size")
     targets = _targets(cells.groupBy("source.source").agg(words), weights, total, max_epochs)
-    cells = _line_up(cells, _CELL, targets.withColumns({"source": source, "before": F.lit(0)}))
+    cells = _line_up(cells, key, targets.withColumns({"source": source, "before": F.lit(0)}))
 
     cell = F.col(name)
     number = cell.before + F.row_number().over(Window.partitionBy(own).orderBy(turn))
@@ -84,12 +90,35 @@ def _draw(
 
     copies = (integers_reached(number) - integers_reached(number - 1)).cast("int")
     return (
-        placed.join(cells.select(F.struct(*_CELL).alias(own), F.struct("*").alias(name)), own)
+        placed.join(cells.select(F.struct(*key).alias(own), F.struct("*").alias(name)), own)
         .withColumn(name, cell.withField("copies", copies))
         .drop(own, turn)
     )
 
 
+def _count_cells(placed: DataFrame, own: str) -> tuple[DataFrame, int]:
+    """The fields of each cell in the column ``own`` with its ``count``, and the greatest count."""
+    cells = placed.groupBy(own).count().select(f"{own}.*", "count")
+    return materialize_measuring(cells, "cells", F.coalesce(F.max("count"), F.lit(0)))
+
+
+def _divide_crowded(placed: DataFrame, cells: DataFrame, own: str, turn: str) -> DataFrame:
+    """Divide the crowded cells by each row's ``turn`` and by the partition that it is read in.
+
+    The line keeps its order, as only equal rows change places. They are stored with their
+    partition, so a task that runs again finds them in the cells in which they were counted.
+    """
+
+    def divided(rows: DataFrame, luck: Column, partition: Column) -> DataFrame:
+        return rows.withColumn(own, F.col(own).withField("luck", luck).withField("part", partition))
+
+    crowded = cells.where(F.col("count") > MAX_CELL_ROWS).select(F.struct(*_CELL).alias(own))
+    crowded = lookup_side(crowded, "crowded")
+    repeated = divided(placed.join(crowded, own, "left_semi"), F.col(turn), F.spark_partition_id())
+    others = divided(placed.join(crowded, own, "left_anti"), F.lit(0).cast("long"), F.lit(0))
+    return others.union(materialize(repeated, "repeated"))
+
+
 def _line_up(counts: DataFrame, key: Sequence[str], sources: DataFrame) -> DataFrame:
     """Give each ``key`` its source's row, with the number of documents ``before`` it on the line.
 

@@ -5,8 +5,9 @@ from itertools import cycle
 from math import ceil, floor
 
 import pytest
+from pyspark.sql import functions as F
 
-from offblock.llm import queries
+from offblock.llm import mixing, queries
 from offblock.llm.mixing import mix, plan_mix
 from tests.llm import support
 from tests.llm.support import documents
@@ -71,6 +72,22 @@ def test_the_mix_follows_its_plan_under_any_partitioning_and_changes_with_the_se
     assert Counter(map(tuple, mix(uneven, (5, 2, 1), seed=1).collect())) != planned
 
 
+def test_a_much_repeated_row_is_spread_over_tasks_and_drawn_alike(uneven, monkeypatch, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    repeated = documents(uneven.sparkSession, [(None, "page not found", "en", "big")] * 2000)
+    table = support.with_clashing_columns(uneven.union(repeated)).repartition(16)
+
+    def plan_and_fullest_task() -> tuple[Counter, int]:
+        rows = plan_mix(table, (5, 2, 1)).withColumn("task", F.spark_partition_id()).collect()
+        return Counter(row[:-1] for row in rows), max(Counter(row.task for row in rows).values())
+
+    expected, undivided = plan_and_fullest_task()
+    monkeypatch.setattr(mixing, "MAX_CELL_ROWS", 100)
+    plan, divided = plan_and_fullest_task()
+    assert plan == expected and divided < 1000 < undivided
+
+
 def test_weights_by_name_and_a_smaller_total(spark):
     rows = [(n, "a b c d", "en", source) for source in ("x", "y", None) for n in range(50)]
     plan = plan_mix(documents(spark, rows), {"x": 1, None: 2}, total=0.5)
