@@ -22,7 +22,7 @@ from offblock.llm import workers
 from offblock.llm.codebooks import Codebooks
 from offblock.llm.sampling import hash_sample
 from offblock.llm.workers import Batches
-from offblock.scratch import materialize
+from offblock.scratch import materialize, materialize_steps
 from offblock.session import shuffle_partitions
 
 ENTRIES_PER_CELL = 8
@@ -92,7 +92,7 @@ def build_index(vectors: DataFrame, max_sample: int = 30_000, seed: int = 0) ->
     non-finite component, or is not of the most common length. Rows with one id count as one, which
     has the least of their vectors. An empty table gives an empty index.
     """
-    usable = materialize(_usable(vectors), "vectors")
+    usable = materialize_steps(vectors.sparkSession, "vectors", lambda: _usable(vectors))
     lengths = usable.groupBy(F.size("embedding").alias("dimension")).count()
     commonest = lengths.orderBy(F.desc("count"), "dimension").first()
     if commonest is None:
@@ -124,9 +124,9 @@ def depth_for_recall(index: MultiIndex, k: int, recall: float = 0.98, trials: in
     if index.size <= k + 1:
         return k + 1
     drawn = hash_sample(index.entries, index.size, trials, "vec_id", seed=-1)
-    queries = materialize(drawn, "trials")
+    spark, queries = drawn.sparkSession, materialize(drawn, "trials")
     truth = (
-        _search(index, queries, k, index.size)
+        materialize_steps(spark, "hits", lambda: _search(index, queries, k, index.size))
         .groupBy(F.col("query_id").alias("vec_id"))
         .agg(F.collect_list("cell").alias("cells"))
     )
@@ -208,12 +208,15 @@ def _rerank(batches: Batches, k: int) -> Batches:
 def _nearest_in_shard(entries: pa.RecordBatch, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
     ids, cells = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
     vectors, query_ids = _matrix(entries["embedding"]), queries["vec_id"].to_numpy()
+    # Allocating this anew for every query would take longer than the arithmetic.
+    workspace = np.empty_like(vectors)
     found, scores = [], []
     for query_id, query, wanted in zip(query_ids, _matrix(queries["embedding"]), queries["cells"]):
         first, end = (cells.searchsorted(wanted.values, side) for side in ("left", "right"))
         rows = workers.joined_ranges(first, end - first)
         rows = rows[ids[rows] != query_id]
-        gaps = vectors[rows] - query
+        gaps = vectors.take(rows, axis=0, out=workspace[: len(rows)], mode="clip")
+        gaps -= query
         distances = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
         limit = np.partition(distances, k - 1)[k - 1] if len(rows) > k else np.inf
         close = np.flatnonzero(distances <= limit)
