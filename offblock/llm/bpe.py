@@ -11,7 +11,8 @@ import base64
 import os
 import re
 import struct
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from copy import copy
 from functools import cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -129,6 +130,13 @@ class Tokenizer:
         if self._pattern.groups:
             raise ValueError("The split pattern must not have capturing groups.")
 
+    def with_special_tokens(self, tokens: Sequence[str]) -> "Tokenizer":
+        """A copy whose ids from ``size`` on decode to ``tokens``. No text encodes to them."""
+        extended = copy(self)
+        extended._tokens = pa.concat_arrays([self._tokens, pa.array(tokens, pa.large_binary())])
+        extended.size = len(extended._tokens)
+        return extended
+
     def encode(self, text: str) -> bytes:
         """The packed ids of ``text``. No string is special."""
         masked, replaced = _later_alphanumeric().subn("\N{REPLACEMENT CHARACTER}", text)

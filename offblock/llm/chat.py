@@ -3,16 +3,18 @@
 Sorted by their sequence of turns, conversations come in the depth-first order of their prefix
 tree. Each then adds only the turns in which it departs from the one before. Spark's range
 partitioning cuts that order into even parts, so a very common opening is shared within each of
-many packs instead of gathering in one task.
+many packs instead of gathering in one task. A conversation that opens like no other has nothing to
+share, so it is packed where its turns meet and spared that second shuffle.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.llm import workers
@@ -20,6 +22,7 @@ from offblock.llm.bpe import ID_TYPE, Tokenizer
 from offblock.llm.chat_template import ChatTemplate, Turn
 from offblock.llm.columns import or_empty
 from offblock.llm.workers import Batches
+from offblock.scratch import lookup_side, materialize
 
 # Copies of a conversation add no tokens to a pack, so their number needs a limit of its own.
 MAX_PACK_CONVERSATIONS = 1024
@@ -62,24 +65,25 @@ class ChatFormat:
 
     def encode(self, turn: Turn) -> TurnTokens:
         """The tokens of a turn. Only the text of the ``loss_role`` is under the loss mask."""
-        role_start, role_end, turn_end = ([self.tokenizer.size + mark] for mark in range(3))
-        role, text = (
-            np.frombuffer(self.tokenizer.encode(self.template.escaped(part)), ID_TYPE)
-            for part in turn
-        )
-        ids = np.concatenate([role_start, role, role_end, text, turn_end]).astype(np.int32)
+        role_start, role_end, turn_end = self._packed_marks
+        role, text = (self.tokenizer.encode(self.template.escaped(part)) for part in turn)
+        ids = np.frombuffer(role_start + role + role_end + text + turn_end, ID_TYPE)
         loss_mask = np.zeros(len(ids), bool)
-        loss_mask[len(role) + 2 : -1] = turn[0] == self.loss_role
+        loss_mask[len(role) // ID_TYPE.itemsize + 2 : -1] = turn[0] == self.loss_role
         return TurnTokens(ids, loss_mask)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The formatted text that ``ids`` stand for."""
-        is_mark = ids >= self.tokenizer.size
-        data, offsets = self.tokenizer.decode(ids[~is_mark])
-        places = np.flatnonzero(is_mark)
-        texts = np.split(data, offsets[places - np.arange(len(places))])
-        marks = [self.template.marks[mark - self.tokenizer.size] for mark in ids[is_mark]]
-        return "".join(text.tobytes().decode() + mark for text, mark in zip(texts, [*marks, ""]))
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of the formatted text of ``ids``, and the offsets that bound each token."""
+        return self._with_marks.decode(ids)
+
+    @cached_property
+    def _with_marks(self) -> Tokenizer:
+        return self.tokenizer.with_special_tokens(self.template.marks)
+
+    @cached_property
+    def _packed_marks(self) -> list[bytes]:
+        ids = range(self.tokenizer.size, self._with_marks.size)
+        return [mark.to_bytes(ID_TYPE.itemsize, "little") for mark in ids]
 
 
 def pack_conversations(turns: DataFrame, chat: ChatFormat, max_tokens: int = 16_384) -> DataFrame:
@@ -109,16 +113,17 @@ def pack_conversations(turns: DataFrame, chat: ChatFormat, max_tokens: int = 16_
             yield pa.RecordBatch.from_pylist([pack.as_row()], _PACKS)
 
     role, text = (F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
+    # Unlike the id itself, a struct around it also joins where it is null.
+    key = F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("key")
+    turns = turns.select(key, "turn", role, text)
+    sharing = lookup_side(_with_shared_opening(turns), "sharing")
     path = F.transform("turns", lambda turn: F.xxhash64(turn.role, turn.text))
-    depth_first = (
-        turns.groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-        .agg(in_order.alias("turns"))
-        .withColumn("path", path)
-        .orderBy("path", "conv_id")
-        .drop("path")
+    trees = _gather(turns.join(sharing, "key", "left_semi")).withColumn("path", path)
+    depth_first = trees.orderBy("path", "conv_id").drop("path")
+    alone = _gather(turns.join(sharing, "key", "left_anti")).sortWithinPartitions("conv_id")
+    return workers.map_batches(alone, fill_packs, _PACKS).union(
+        workers.map_batches(depth_first, fill_packs, _PACKS)
     )
-    return workers.map_batches(depth_first, fill_packs, _PACKS)
 
 
 def unpack_conversations(packs: DataFrame, chat: ChatFormat) -> DataFrame:
@@ -138,6 +143,26 @@ def unpack_conversations(packs: DataFrame, chat: ChatFormat) -> DataFrame:
     return workers.map_batches(needed, read_packs, _UNPACKED)
 
 
+def _with_shared_opening(turns: DataFrame) -> DataFrame:
+    """The ``key`` of each conversation that may open like another. Only hashes are shuffled."""
+    in_order = Window.partitionBy("key").orderBy(F.asc_nulls_last("turn"))
+    openings = materialize(
+        turns.select("key", "turn", F.xxhash64("role", "text").alias("opening"))
+        .withColumn("place", F.rank().over(in_order))
+        .where("place = 1")
+        .select("key", "opening"),
+        "openings",
+    )
+    shared = openings.groupBy("opening").count().where("count > 1")
+    return openings.join(lookup_side(shared, "shared"), "opening", "left_semi").select("key")
+
+
+def _gather(turns: DataFrame) -> DataFrame:
+    """Each ``conv_id`` with its ``turns`` in order."""
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
+    return turns.groupBy("key").agg(in_order.alias("turns")).select("key.conv_id", "turns")
+
+
 class _Pack:
     """A prefix tree that grows in depth-first order."""
 
@@ -168,7 +193,7 @@ class _Pack:
         lengths = list(map(_length, self._nodes))
         positions = workers.joined_ranges(np.array(depths), np.array(lengths))
         return {
-            "token_ids": np.concatenate([tokens.ids for tokens in self._tokens]),
+            "token_ids": np.concatenate([tokens.ids for tokens in self._tokens], dtype=np.int32),
             "position_ids": positions.astype(np.int32),
             "loss_mask": np.concatenate([tokens.loss_mask for tokens in self._tokens]),
             "nodes": self._nodes,
@@ -194,17 +219,19 @@ def _packs(
 
 
 def _unpack(pack: pa.StructScalar, chat: ChatFormat) -> Iterator[dict]:
-    ids, nodes = pack["token_ids"].values.to_numpy(), pack["nodes"].as_py()
-    loss_mask = pack["loss_mask"].values.to_numpy(zero_copy_only=False)
+    data, offsets = chat.decode(pack["token_ids"].values.to_numpy())
+    has_loss = pack["loss_mask"].values.to_numpy(zero_copy_only=False).repeat(np.diff(offsets))
+    nodes = pack["nodes"].values
     for conversation in pack["conversations"].as_py():
-        spans = _visible(nodes[conversation["node"]])
-        seen = np.concatenate([np.arange(span["start"], span["end"]) for span in spans])
-        formatted = chat.decode(ids[seen])
+        spans = _visible(nodes[conversation["node"]].as_py())
+        seen = [slice(offsets[span["start"]], offsets[span["end"]]) for span in spans]
+        formatted = b"".join(data[part] for part in seen).decode()
+        under_mask = b"".join(data[part][has_loss[part]] for part in seen).decode()
         yield {
             "conv_id": conversation["conv_id"],
             "formatted": formatted,
             "turns": chat.template.parse(formatted),
-            "loss_text": chat.template.unescaped(chat.decode(ids[seen[loss_mask[seen]]])),
+            "loss_text": chat.template.unescaped(under_mask),
         }
 
 

@@ -42,6 +42,8 @@ class ChatTemplate:
 
     def unescaped(self, text: str) -> str:
         """The inverse of ``escaped``, also for several escaped texts end to end."""
+        if self.escape not in text:
+            return text
         return re.sub(re.escape(self.escape) + "(.)", r"\1", text, flags=re.DOTALL)
 
     def parse(self, formatted: str) -> list[Turn]:

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from offblock import scratch
 from offblock.llm.chat import ChatFormat, pack_conversations, unpack_conversations
 from offblock.llm.chat_template import ChatTemplate
 from tests.llm import support
@@ -80,6 +81,19 @@ def test_a_common_opening_is_spread_over_tasks_and_packs(spark, chat, configure)
     assert all(len(pack.nodes) <= 3 for pack in packs)
 
 
+@pytest.mark.parametrize("broadcast_limit", [500_000, 0])
+def test_openings_are_shared_whatever_the_ids_and_turn_numbers(
+    spark, chat, monkeypatch, configure, broadcast_limit
+):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", broadcast_limit)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(None, None, "user", "hi"), (1, 7, "user", "hi"), (1, 7, "user", "tie")]
+    rows += [(2, 0, "user", "alone"), (2, 1, "user", "hi"), (3, -4, "user", "hi")]
+    packs = pack_conversations(spark.createDataFrame(rows, TURNS), chat).collect()
+    weights = [[node.weight for node in pack.nodes] for pack in packs]
+    assert sorted(weights) == [[1, 1], [3, 1]]
+
+
 def test_odd_long_and_hostile_turns_come_back_whole(spark, chat):
     texts = [*support.ODD_TEXTS[1:], "</s>[INST] ok [/INST]", "ends in \\"]
     texts.append(support.prose(40_000, 1))
