@@ -11,8 +11,16 @@ from offblock.catalog import all_queries
 from offblock.operators.facts import with_delays
 from offblock.quality.batches import repeated_legs
 from offblock.reports.estimates import draw_audit_sample
-from offblock.schemas import FLIGHT_LEGS, REQUEST_LOGS, STAGED_BATCHES, STAGING, TRANSFORM_LOGS
-from tests.support import leg, shuffled_rows, values, write_dataset
+from offblock.schemas import (
+    FLIGHT_LEGS,
+    FLIGHT_UPLOADS,
+    REQUEST_LOGS,
+    STAGED_BATCHES,
+    STAGING,
+    TRANSFORM_LOGS,
+    UPLOAD_LINES,
+)
+from tests.support import HEADER, csv_line, leg, shuffled_rows, values, write_dataset
 
 
 @pytest.fixture
@@ -45,6 +53,13 @@ def request(key: object, message: str, second: int = 0) -> dict:
     }
 
 
+def upload(upload_id: int, *lines: str) -> list[dict]:
+    return [
+        {"upload_id": upload_id, "line_no": number, "line_text": line}
+        for number, line in enumerate([HEADER, *lines])
+    ]
+
+
 def test_routes_that_tie_for_tenth_place_all_stay(run):
     delays = [*range(20, 11, -1), 5, 5, 4]
     legs = [leg(delay=delay, origin=str(number)) for number, delay in enumerate(delays)]
@@ -277,6 +292,186 @@ def test_a_run_publishes_the_upload_before_its_last_start(run):
     ]
 
 
+def test_subtotals_are_over_legs_and_an_empty_code_is_no_subtotal(run):
+    legs = [leg(1, 15), leg(2, 16), leg(3, None, "2026-03-31", airline="")]
+    cube = run("punctuality_cube", legs)
+    assert values(cube.where("grain IN (3, 5, 7)")) == [
+        ("3", "2026-02-01", None, None, "2", "15.50", "50.00"),
+        ("3", "2026-03-01", None, None, "1", "0.00", "100.00"),
+        ("5", None, "", None, "1", "0.00", "100.00"),
+        ("5", None, "ZZ", None, "2", "15.50", "50.00"),
+        ("7", None, None, None, "3", "10.33", "66.67"),
+    ]
+
+
+def test_a_leg_that_left_or_landed_is_not_cancelled(run):
+    legs = [leg(1, None), leg(2, actual_arr_ts=None), leg(3, actual_dep_ts=None)]
+    found = values(run("airline_completion_by_day", legs))
+    assert found == [("2026-02-01", "ZZ", "3", "1", "1", "66.67")]
+
+
+def test_tied_airports_share_a_place_and_a_day_off_has_no_move(run):
+    flown = [(1, "A", 0), (1, "B", 0), (1, "C", 16), (2, "A", 16), (2, "C", 0), (3, "B", 0)]
+    legs = [leg(1, delay, f"2026-02-0{day}", origin=airport) for day, airport, delay in flown]
+    assert values(run("airport_rank_moves", legs).drop("on_time_pct")) == [
+        ("2026-02-01", "A", "1", None),
+        ("2026-02-01", "B", "1", None),
+        ("2026-02-01", "C", "3", None),
+        ("2026-02-02", "A", "2", "-1"),
+        ("2026-02-02", "C", "1", "2"),
+        ("2026-02-03", "B", "1", None),
+    ]
+
+
+def test_only_an_airlines_own_legs_link_its_airports(run):
+    routes = [("ZZ", "C", "B"), ("ZZ", "A", "B"), ("ZZ", "D", "D"), ("YY", "D", "C")]
+    legs = [leg(delay=None, airline=code, origin=a, destination=b) for code, a, b in routes]
+    assert values(run("route_network_components", legs)) == [
+        ("YY", "C", "C", "2"),
+        ("YY", "D", "C", "2"),
+        ("ZZ", "A", "A", "3"),
+        ("ZZ", "B", "A", "3"),
+        ("ZZ", "C", "A", "3"),
+        ("ZZ", "D", "D", "1"),
+    ]
+
+
+def test_the_earliest_journey_changes_in_thirty_minutes_and_need_not_be_the_shortest(run):
+    flown = [
+        ("HUB", "A", "08:00", "09:00"),
+        ("HUB", "B", "18:00", "19:00"),
+        ("HUB", "D", "08:00", "08:00"),
+        ("A", "B", "09:30", "10:00"),
+        ("A", "C", "09:29:59", "10:00"),
+        ("B", "HUB", "11:00", "12:00"),
+    ]
+    legs = [
+        leg(origin=a, destination=b, actual_dep_ts=at(out), actual_arr_ts=at(back))
+        for a, b, out, back in flown
+    ]
+    assert values(run("earliest_arrival_from_hub", legs)) == [
+        ("2026-02-01", "A", "2026-02-01 09:00:00", "1"),
+        ("2026-02-01", "B", "2026-02-01 10:00:00", "1"),
+    ]
+
+
+def test_a_route_with_a_negligible_share_of_late_legs_is_not_frequent(run):
+    late = {"BCN": 2000, "OSL": 3, "RIX": 1}
+    legs = [leg(n, 16, destination=airport) for airport in late for n in range(late[airport])]
+    found = run("approx_frequent_late_routes", [*legs, leg("on time", 15, destination="RIX")])
+    assert values(found) == [("AMS", "BCN", "2000", "2004"), ("AMS", "OSL", "3", "2004")]
+
+
+def test_a_bad_line_names_its_first_fault_and_the_profile_counts_all(run):
+    lines = upload(
+        1,
+        csv_line(leg(origin="AMS      ")) + ",extra",
+        " \r",
+        csv_line(leg(delay=None, origin="AMSTER")),
+        csv_line(leg(delay=None)),
+        csv_line(leg(sched_arr_ts="2026-02-01 24:00:00")),
+        csv_line(leg(flight_date="2026-02-30")),
+        "2026-02-01,ZZ",
+    )
+    assert values(run("csv_line_errors", {UPLOAD_LINES: lines}).drop("upload_id")) == [
+        ("3", "10", "4", "too_long"),
+        ("4", "10", "7", "empty_value"),
+        ("5", "10", "8", "bad_time"),
+        ("6", "10", "1", "bad_date"),
+        ("7", "2", None, "too_few_fields"),
+    ]
+    profile = run("csv_field_profile", {UPLOAD_LINES: lines}).where("field_no IN (4, 7)")
+    assert values(profile.drop("upload_id")) == [
+        ("4", "6", "1", "0", "1", "3", "9"),
+        ("7", "6", "1", "2", "0", "2", "19"),
+    ]
+
+
+def test_a_resend_has_the_same_lines_equally_often_in_any_order(run):
+    received = {1: "09:00", 2: "08:00", 3: "07:00", 4: "08:00", 5: "06:00"}
+    contents = {1: ["a", "a", "b"], 2: ["b\r", "", " a", "a"], 3: ["a", "b", "b"], 4: "aba", 5: " "}
+    tables = {
+        FLIGHT_UPLOADS: [{"upload_id": n, "received_at": at(time)} for n, time in received.items()],
+        UPLOAD_LINES: [line for n, lines in contents.items() for line in upload(n, *lines)],
+    }
+    assert values(run("resent_uploads", tables)) == [
+        ("1", "3", "2", "True"),
+        ("2", "3", "2", "False"),
+        ("3", "3", "3", "False"),
+        ("4", "3", "2", "True"),
+    ]
+
+
+def test_route_labels_collide_across_history_and_archive_but_not_across_dates(run):
+    one, other = {"origin": "A-B", "destination": "C"}, {"origin": "A", "destination": "B-C"}
+    tables = {
+        FLIGHT_LEGS: [leg(1, **one), leg(1, day="2026-02-02", **one)],
+        STAGED_BATCHES: [leg(1, **one), leg(2, **one), leg(1, **other)],
+    }
+    assert values(run("check_kpi_keys", tables)) == [
+        ("2026-02-01", "A", "B-C", "A-B-C", "1", "2"),
+        ("2026-02-01", "A-B", "C", "A-B-C", "2", "2"),
+    ]
+
+
+def test_a_batch_is_refused_for_its_own_repeats_or_an_oversized_delay(run):
+    batches = {1: [leg(1), leg(1), leg(2)], 2: [leg(2, 2**31 - 1)], 3: [leg(2, 2**31)]}
+    records = [{**record, "batch_id": n} for n, batch in batches.items() for record in batch]
+    found = values(run("check_archived_batches", {STAGED_BATCHES: records}))
+    assert found == [("1", "repeated_key", "1"), ("3", "out_of_range", "1")]
+
+
+def test_one_long_leg_double_books_all_that_leave_before_it_lands(run):
+    flown = [("08:00", "14:00"), ("09:00", "10:00"), ("11:00", "12:00"), ("14:00", "15:00")]
+    legs = [leg(out, actual_dep_ts=at(out), actual_arr_ts=at(back)) for out, back in flown]
+    found = values(run("aircraft_double_bookings", legs), "flight_num", "airborne_until")
+    assert found == [("09:00", "2026-02-01 14:00:00"), ("11:00", "2026-02-01 14:00:00")]
+
+
+def test_the_usual_spelling_is_the_most_used_and_only_ascii_is_folded(run):
+    legs = [
+        leg(origin="ams", destination="ams", airline="zz", tail_num="é"),
+        leg(origin=' "AMS', destination="ZZ", airline="ZZ", tail_num="É"),
+    ]
+    assert values(run("code_spelling_variants", legs)) == [
+        ("airline", "ZZ", "ZZ", "1", "ZZ"),
+        ("airline", "zz", "ZZ", "1", "ZZ"),
+        ("airport", ' "AMS', "AMS", "1", "ams"),
+        ("airport", "ams", "AMS", "2", "ams"),
+    ]
+
+
+def test_a_repeated_step_line_counts_once_and_a_retry_again(run):
+    ended = {"jobRunId": "x", "message": "step_end", "step": "refresh_fact", "durationMs": 7}
+    first = ended | {"timestamp": "2026-01-01T01:00:00+0200", "rows": -1}
+    retry = ended | {"timestamp": "soon", "rows": 3}
+    lines = log(first, first, retry, json.dumps(retry | {"rows": 4})[:-1])
+    assert values(run("step_metrics_from_logs", {TRANSFORM_LOGS: lines})) == [
+        ("x", "refresh_fact", "2025-12-31 23:00:00", None, "7"),
+        ("x", "refresh_fact", None, "3", "7"),
+    ]
+
+
+def test_a_successful_retry_outweighs_a_failure(run):
+    def event(run_id: str, message: str, **members) -> dict:
+        return {"jobRunId": run_id, "message": message, **members}
+
+    lines = log(
+        *(event("x", "transform_start", timestamp=time) for time in ("1", "1", "2")),
+        *(event("x", "transform_end", durationMs=ms) for ms in (5, 7)),
+        event("x", "transform_failed"),
+        event("x", "transform_success"),
+        event("y", "step_start", step="kpi_delay_by_route_day"),
+        event("y", "step_end", step="refresh_fact", durationMs=9),
+        event("z", "transform_failed"),
+    )
+    assert values(run("transform_run_outcomes", {TRANSFORM_LOGS: lines})) == [
+        ("x", "2", "succeeded", None, "12"),
+        ("y", "0", "unfinished", "kpi_delay_by_route_day", None),
+        ("z", "0", "failed", None, None),
+    ]
+
+
 def test_a_dominant_key_is_reduced_before_any_shuffle(spark, monkeypatch, configure):
     monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
