@@ -267,7 +267,8 @@ def _merge_ranges(ranges: DataFrame) -> DataFrame:
 
     return (
         ranges.groupBy("doc_id", "doc_key")
-        .agg(*(F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")))
+        .agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+        .withColumns({edge: F.sort_array(f"ranges.{edge}") for edge in ("start", "end")})
         .select(
             "doc_id",
             "doc_key",
