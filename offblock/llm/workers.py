@@ -47,7 +47,9 @@ def _ship_library(context: SparkContext) -> None:
         add(resources.files(_PACKAGE), _PACKAGE)
     spark = SparkSession.active()
     folder, name = Folder(spark, application_folder(spark)), f"{_PACKAGE}-tasks.zip"
-    folder.write_bytes(name, content.getvalue())
+    # The archive is there already if this module has been reloaded, as notebooks do.
+    if name not in folder.names():
+        folder.write_bytes(name, content.getvalue())
     context.addPyFile(f"{folder.location}/{name}")
 
 
