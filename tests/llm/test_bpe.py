@@ -53,6 +53,12 @@ def test_a_whole_token_wins_even_if_no_merges_lead_to_it():
     assert ids == [257, *b".xyz", 256, *b"a"]
 
 
+def test_special_tokens_decode_but_no_text_encodes_to_them(tokenizer):
+    extended = tokenizer.with_special_tokens(["<end>"])
+    data, _ = extended.decode(np.array([tokenizer.size]))
+    assert data.tobytes() == b"<end>" and extended.encode("<end>") == tokenizer.encode("<end>")
+
+
 def test_incomplete_vocabularies_and_unknown_ids_are_refused(tokenizer):
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.Tokenizer({b"a": 0})
