@@ -4,33 +4,41 @@ Where an airline has few legs at an airport on a day, each arrival has a bounded
 and a range join is cheapest. At a crowded station connections grow with the square of the legs, so
 there they are counted, just as exactly, in two sweeps that never form a pair.
 
-The first sweep follows the schedule. An arrival connects to the departures before its window
-closes, less those before it opens, so it becomes two *probes*, weighted +1 and -1, that each count
-the departures before them. Departures back to where the arrival came from are taken out again by
-the same sweep over just those legs, with the weights reversed.
-
-Whether a connection held depends on a second order, that of the actual times. The schedule is
-therefore halved again and again: each departure before a probe lies, in exactly one *block*, in
-the first half with the probe in the second. The second sweep follows the actual times within these
-blocks. For n legs the work is of the order of n log n.
+The first sweep follows the schedule, in whose order the departures within an arrival's window are
+one range. The second counts those in each range that actually left too early. Departures back to
+where the arrival came from are taken out again by the same sweeps over each far end's legs. For n
+legs the work is of the order of n log n, and the memory of the order of n.
+
+A station that is too large for a task is cut into *tiles*, each with one part of its arrivals and
+one part of its departures. Every pair lies in exactly one tile, so the tiles' counts add up.
 """
 
+import sys
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.temporal import minutes
-from offblock.operators.sequences import Sequences
-from offblock.scratch import broadcast_if_small, materialize, materialize_measuring
+from offblock.scratch import broadcast_if_small, materialize_measuring
+from offblock.session import shuffle_partitions
 
 MIN_CONNECTION_MIN = 30
 MAX_CONNECTION_MIN = 120
 
+# A task gets about this many arrivals and departures, however many there are in all.
+MOVEMENTS_PER_TASK = 500_000
+
+_WINDOW_MICROS = (MAX_CONNECTION_MIN - MIN_CONNECTION_MIN) * 60_000_000
 _STATION_DAY = ["flight_date", "airport", "airline"]
-_SWEEP = [*_STATION_DAY, "is_return", "far_end"]
-_BLOCK = [*_SWEEP, "level", "block"]
+_TILE = [*_STATION_DAY, "arrival_part", "departure_part"]
+_COUNTS = ["connections", "unknown_connections", "missed"]
 
-# The kinds of event, in the order they take at equal times. A probe's kind is also its weight.
-_WINDOW_OPENS, _DEPARTURE, _WINDOW_CLOSES = -1, 0, 1
+# The sweeps travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def connection_counts(legs: DataFrame, crowded_above: int = 500) -> DataFrame:
@@ -42,16 +50,21 @@ def connection_counts(legs: DataFrame, crowded_above: int = 500) -> DataFrame:
     """
     departures, arrivals = _departures(legs), _arrivals(legs)
     movements = departures.select(_STATION_DAY).union(arrivals.select(_STATION_DAY))
-    sizes = movements.groupBy(_STATION_DAY).count().where(F.col("count") > crowded_above)
-    crowded, count = materialize_measuring(sizes, "crowded-stations", F.count("*"))
+    size = F.col("count")
+    is_crowded = size > crowded_above
+    totals = F.struct(F.count_if(is_crowded), F.sum(F.when(is_crowded, size)), F.sum(size))
+    sizes, (count, swept, total) = materialize_measuring(
+        movements.groupBy(_STATION_DAY).count(), "station-sizes", totals
+    )
     if not count:
-        return _count_by_join(arrivals, departures)
+        return _count_by_join(arrivals, departures, total or 0)
 
     def stations(how: str) -> list[DataFrame]:
-        side = broadcast_if_small(crowded, count)
+        side = broadcast_if_small(sizes.where(is_crowded), count)
         return [events.join(side, _STATION_DAY, how) for events in (arrivals, departures)]
 
-    return _count_by_join(*stations("left_anti")).union(_count_by_sweep(*stations("left_semi")))
+    joined = _count_by_join(*stations("left_anti"), total - swept)
+    return joined.union(_count_by_sweep(*stations("inner"), swept))
 
 
 def _departures(legs: DataFrame) -> DataFrame:
@@ -81,10 +94,19 @@ def _arrivals(legs: DataFrame) -> DataFrame:
     )
 
 
-def _count_by_join(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
+def _spread(rows: DataFrame, key: Sequence[str], movements: int) -> DataFrame:
+    """Deal ``rows`` out by ``key`` to as many tasks as that number of ``movements`` needs."""
+    if movements <= MOVEMENTS_PER_TASK:
+        return rows
+    tasks = max(movements // MOVEMENTS_PER_TASK + 1, shuffle_partitions(rows.sparkSession))
+    return rows.repartition(tasks, *key)
+
+
+def _count_by_join(arrivals: DataFrame, departures: DataFrame, movements: int) -> DataFrame:
     is_missed = F.col("actual_dep_ts") < F.col("ready")
     return (
-        arrivals.join(departures, _STATION_DAY)
+        _spread(arrivals, _STATION_DAY, movements)
+        .join(_spread(departures, _STATION_DAY, movements), _STATION_DAY)
         .where("sched_dep_ts BETWEEN opens AND closes AND destination != origin")
         .groupBy(_STATION_DAY)
         .agg(
@@ -95,71 +117,81 @@ def _count_by_join(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
     )
 
 
-def _count_by_sweep(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
-    blocks = materialize(_into_blocks(_schedule_events(arrivals, departures)), "connection-blocks")
-    is_known = F.isnotnull("actual")
-    known_departures = F.when(is_known, F.col("departures")).otherwise(0)
-    known_probes = F.when(is_known, F.col("probes")).otherwise(0)
-    swept = Sequences.of(blocks, _BLOCK, ["actual"]).with_running_sum("gone", known_departures)
-    per_block = swept.rows.groupBy(_BLOCK).agg(
-        (F.sum("probes") * F.sum("departures")).alias("scheduled"),
-        (F.sum(known_probes) * F.sum(known_departures)).alias("known"),
-        F.sum(known_probes * (F.col("gone") - known_departures)).alias("missed"),
-    )
-    return (
-        per_block.groupBy(_STATION_DAY)
-        .agg(
-            F.sum("scheduled").alias("connections"),
-            F.sum(F.col("scheduled") - F.col("known")).alias("unknown_connections"),
-            F.sum("missed").alias("missed"),
-        )
-        .where(F.col("connections") > 0)
-    )
-
-
-def _schedule_events(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
-    """The departures and the arrivals' two probes, once for the full and the return sweep each."""
+def _count_by_sweep(arrivals: DataFrame, departures: DataFrame, movements: int) -> DataFrame:
+    """Sweep stations tile by tile. Each movement comes with its station's ``count`` of them."""
+    parts = F.ceil(F.col("count") / MOVEMENTS_PER_TASK)
 
-    def events(of: DataFrame, kind: int, far_end: str, scheduled: str, actual: str) -> DataFrame:
-        return of.select(
+    def tiled(of: DataFrame, arrives: bool, far_end: str, scheduled: str, actual: str) -> DataFrame:
+        own, other = F.pmod(F.xxhash64("flight_num", far_end, scheduled), parts), F.col("other")
+        return of.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1))).select(
             *_STATION_DAY,
-            F.lit(kind).alias("kind"),
+            (own if arrives else other).alias("arrival_part"),
+            (other if arrives else own).alias("departure_part"),
+            F.lit(arrives).alias("arrives"),
             F.col(far_end).alias("far_end"),
             F.col(scheduled).alias("scheduled"),
             F.col(actual).alias("actual"),
-            F.xxhash64("flight_num", far_end).alias("tie_break"),
         )
 
+    tiles = tiled(arrivals, True, "origin", "opens", "ready").union(
+        tiled(departures, False, "destination", "sched_dep_ts", "actual_dep_ts")
+    )
+    counts = tiles.select(*_STATION_DAY, *(F.lit(None).cast("long").alias(n) for n in _COUNTS))
     return (
-        events(departures, _DEPARTURE, "destination", "sched_dep_ts", "actual_dep_ts")
-        .union(events(arrivals, _WINDOW_OPENS, "origin", "opens", "ready"))
-        .union(events(arrivals, _WINDOW_CLOSES, "origin", "closes", "ready"))
-        .withColumn("is_return", F.explode(F.lit([False, True])))
-        .withColumn("far_end", F.when(F.col("is_return"), F.col("far_end")).otherwise(""))
+        _spread(tiles, _TILE, movements)
+        .groupBy(_TILE)
+        .applyInArrow(_count_tile, counts.schema)
+        .groupBy(_STATION_DAY)
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        .where(F.col("connections") > 0)
     )
 
 
-def _into_blocks(events: DataFrame) -> DataFrame:
-    """Count the ``departures`` and weigh the ``probes`` of each block, per actual time."""
-    is_departure = F.col("kind") == _DEPARTURE
-    # The rank rises only where a probe follows a departure. That is just enough for a departure to
-    # precede a probe exactly if its rank is lower, and it keeps the number of halvings small.
-    rises = (F.col("follows_departure").eqNullSafe(True) & ~is_departure).cast("int")
-    ranked = (
-        Sequences.of(events, _SWEEP, ["scheduled", "kind", "tie_break"])
-        .with_previous("follows_departure", is_departure)
-        .with_running_sum("rank", rises)
-        .with_total("top_rank", rises)
-        .rows.where(F.col("top_rank") > 0)
-    )
-    levels = F.sequence(F.lit(0), F.length(F.bin("top_rank")) - 1)
-    in_first_half = F.getbit("rank", "level") == 0
-    weight = F.when(F.col("is_return"), -F.col("kind")).otherwise(F.col("kind"))
-    return (
-        ranked.withColumn("level", F.explode(levels))
-        .where(in_first_half == is_departure)
-        .withColumn("block", F.expr("shiftright(rank, level + 1)"))
-        .groupBy(*_BLOCK, "actual")
-        .agg(F.count_if(is_departure).alias("departures"), F.sum(weight).alias("probes"))
-        .where("departures != 0 OR probes != 0")
-    )
+def _count_tile(tile: pa.Table) -> pa.Table:
+    """One row with the tile's station and its counts."""
+    arrives, is_known = tile["arrives"].to_numpy(), tile["actual"].is_valid().to_numpy()
+    scheduled = tile["scheduled"].cast(pa.int64()).to_numpy()
+    actual = tile["actual"].cast(pa.int64()).fill_null(0).to_numpy()
+    far_end = tile["far_end"].combine_chunks().dictionary_encode().indices.to_numpy()
+    times, place = np.unique(scheduled, return_inverse=True)
+    windows = np.stack([place, times.searchsorted(scheduled + _WINDOW_MICROS, "right")])
+    # With a stretch of places for each far end, a window holds only the departures that fly back.
+    apart = windows + far_end.astype(np.int64) * len(times)
+    counts = _sweep(windows, arrives, is_known, actual) - _sweep(apart, arrives, is_known, actual)
+    station = [tile[name].take([0]) for name in _STATION_DAY]
+    return pa.table([*station, *counts[:, None]], names=[*_STATION_DAY, *_COUNTS])
+
+
+def _sweep(
+    windows: np.ndarray, arrives: np.ndarray, is_known: np.ndarray, actual: np.ndarray
+) -> np.ndarray:
+    """The three counts, over the departures whose place lies in an arrival's window.
+
+    ``windows`` has a row of places in the schedule, and a row of the places before which they end.
+    """
+    place = windows[0]
+    start, end = np.sort(place[~arrives]).searchsorted(windows[:, arrives])
+    gone, landed = np.flatnonzero(is_known & ~arrives), is_known & arrives
+    gone = gone[place[gone].argsort()]
+    ranges = place[gone].searchsorted(windows[:, landed])
+    scheduled, known = (end - start).sum(), (ranges[1] - ranges[0]).sum()
+    missed = _count_below(actual[gone], ranges, actual[landed])
+    return np.array([scheduled, scheduled - known, missed], np.int64)
+
+
+def _count_below(values: np.ndarray, ranges: np.ndarray, limits: np.ndarray) -> int:
+    """How many ``values`` in each range of positions are below that range's limit, added up.
+
+    Ranks are compared bit by bit from the top. The values are regrouped by each bit, in a stable
+    order, so those that still agree with a limit remain one range.
+    """
+    distinct, ranks = np.unique(values, return_inverse=True)
+    limits, below = distinct.searchsorted(limits), 0
+    for bit in reversed(range(len(distinct).bit_length())):
+        is_low, is_high_limit = (ranks >> bit) & 1 == 0, (limits >> bit) & 1 == 1
+        lows_before = np.concatenate([[0], is_low.cumsum()])
+        among_low = lows_before[ranges]
+        below += int((among_low[1] - among_low[0])[is_high_limit].sum())
+        ranges = np.where(is_high_limit, lows_before[-1] + ranges - among_low, among_low)
+        ranks = np.concatenate([ranks[is_low], ranks[~is_low]])
+    return below

@@ -1,6 +1,7 @@
 """The skew-proof operators against their brute-force counterparts."""
 
 from collections import defaultdict
+from datetime import datetime, timedelta
 from itertools import pairwise
 from random import Random
 
@@ -17,8 +18,16 @@ from offblock.operators.kpis import delay_by_route_day, on_time_by_airport_day
 from offblock.operators.sequences import Sequences
 from offblock.reports import queries, sql
 from offblock.reports.connections import connection_counts
+from offblock.schemas import FLIGHT_LEGS, ROUTE, TIMES
 from offblock.sources.datasets import read_legs
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import (
+    assert_same_rows,
+    leg,
+    physical_plan,
+    run_sql,
+    shuffled_rows,
+    write_dataset,
+)
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +102,30 @@ def test_sweeping_counts_the_connections_that_pairing_does(spark, awkward_datase
     assert_same_rows(counts, run_sql(sql.MISSED_CONNECTIONS, awkward_dataset))
 
 
+@pytest.fixture(scope="module")
+def hub_dataset(tmp_path_factory) -> str:
+    """One hub's day of 2,000 legs, with tied, unknown and widely scattered times."""
+    draw, legs = Random(3), []
+    for number in range(2_000):
+        due = datetime(2026, 3, 8) + timedelta(minutes=draw.randrange(600))
+        actual = None if number % 7 == 0 else due + timedelta(minutes=draw.randrange(-20, 200))
+        ends = dict(zip(ROUTE, draw.sample(["HUB", f"P{draw.randrange(20)}"], 2)))
+        legs.append(leg(number, day="2026-03-08", **ends, **dict(zip(TIMES, [due, actual] * 2))))
+    return write_dataset(tmp_path_factory.mktemp("hub"), {FLIGHT_LEGS: legs})
+
+
+def test_a_crowded_station_is_swept_without_multiplying_its_legs(spark, hub_dataset):
+    counts = connection_counts(read_legs(spark, hub_dataset))
+    assert shuffled_rows(counts) <= 2_000
+    assert_same_rows(counts, run_sql(sql.MISSED_CONNECTIONS, hub_dataset))
+
+
+def test_a_station_too_large_for_a_task_loses_no_connection(spark, hub_dataset, monkeypatch):
+    monkeypatch.setattr("offblock.reports.connections.MOVEMENTS_PER_TASK", 300)
+    counts = connection_counts(read_legs(spark, hub_dataset))
+    assert_same_rows(counts, run_sql(sql.MISSED_CONNECTIONS, hub_dataset))
+
+
 def test_components_of_long_chains(spark):
     shuffled = Random(5).sample(range(100), 100)
     chains = {"sorted": [range(150)], "shuffled": [shuffled[:70], shuffled[70:], [200, 200]]}
