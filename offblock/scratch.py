@@ -88,9 +88,14 @@ def materialize_measuring(rows: DataFrame, label: str, measure: Column) -> tuple
     return stored, observation.get["measure"]
 
 
+def can_broadcast(count: int) -> bool:
+    """Whether a join side of ``count`` rows is small enough to send to every executor."""
+    return count <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     """Mark a join side of ``count`` rows for broadcast, or leave it to a shuffle if too large."""
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if can_broadcast(count) else rows
 
 
 def lookup_side(rows: DataFrame, label: str) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.operators.facts import latest
+from offblock.operators.key_filter import KeyFilter
 from offblock.schemas import Table
-from offblock.scratch import broadcast_if_small, materialize_measuring
+from offblock.scratch import broadcast_if_small, can_broadcast, materialize_measuring
 from offblock.sources.warehouse import Draft, Release, Warehouse
 
 # Gives, for the name of a column, the aggregate that reduces the rows of one key to one value.
@@ -41,9 +42,19 @@ class Batch:
 
     def matches(self, release: Release, table: Table, columns: Sequence[str]) -> DataFrame:
         """The table's rows that equal one of these in ``columns``, null being equal to null."""
+        found = self.candidates(release, table, columns)
+        return found if can_broadcast(self.count) else self._equal(found, columns)
+
+    def candidates(self, release: Release, table: Table, columns: Sequence[str]) -> DataFrame:
+        """The matches, and for a large batch a few other keys' rows. The table is not shuffled."""
         in_reach = F.col(table.sort_by[0]).between(F.lit(self.lowest), F.lit(self.highest))
-        wanted = broadcast_if_small(self.rows.select(F.struct(*columns).alias("like")), self.count)
         stored = release.read(table, self.dates).where(in_reach)
+        if can_broadcast(self.count):
+            return self._equal(stored, columns)
+        return KeyFilter(self.rows.select(*columns), self.count).candidates(stored)
+
+    def _equal(self, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+        wanted = broadcast_if_small(self.rows.select(F.struct(*columns).alias("like")), self.count)
         return stored.join(wanted, F.struct(*columns) == F.col("like"), "left_semi")
 
 
@@ -100,12 +111,14 @@ class ChangeLog:
         combined = [combine(name).cast(table.columns[name]).alias(name) for name in values]
         # The batch is combined first, so that a key it repeats many times cannot crowd one task.
         batch = Batch.of(table, table.conform(rows).groupBy(*key).agg(*combined))
-        stored = latest(batch.matches(draft, self.entries, key), "release", key)
+        stored = latest(batch.candidates(draft, self.entries, key), "release", key)
         merged = (
             stored.withColumn("old", F.struct(*values))
-            .unionByName(batch.rows, allowMissingColumns=True)
+            .unionByName(batch.rows.withColumn("in_batch", F.lit(True)), allowMissingColumns=True)
             .groupBy(*key)
-            .agg(*combined, F.any_value("old", True).alias("old"))
+            .agg(*combined, *(F.any_value(name, True).alias(name) for name in ("old", "in_batch")))
+            .where("in_batch")
+            .drop("in_batch")
         )
         changed = Batch.of(table, merged.where(~F.struct(*values).eqNullSafe(F.col("old"))))
         change = Change(draft, table, changed)
@@ -117,12 +130,12 @@ class ChangeLog:
         return self._live(batch.matches(draft, self.entries, columns)).select(*self.table.columns)
 
     def current(self, warehouse: Warehouse) -> DataFrame:
-        """The last version of each row. Only rows added since a date's first write are shuffled."""
+        """The last version of each row. Rows that were never updated are hardly ever shuffled."""
         release, key = warehouse.current(), list(self.table.key)
         dates = [release.folders(self.entries, [day]) for day in release.last_changed(self.entries)]
         first = release.scan(self.entries, [folders[0] for folders in dates])
         added = release.scan(self.entries, [folder for folders in dates for folder in folders[1:]])
-        kept = first.join(broadcast_if_small(added.select(key), added.count()), key, "left_anti")
+        kept = _without(first, added.select(key))
         return self._counted(kept).unionByName(self._live(added)).select(*self.table.columns)
 
     def compact(self, warehouse: Warehouse) -> None:
@@ -136,3 +149,13 @@ class ChangeLog:
 
     def _counted(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col(self.counter) != 0) if self.counter else rows
+
+
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An anti join that shuffles at most those ``rows`` that may have one of the ``keys``."""
+    count = keys.count()
+    if can_broadcast(count):
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti")
+    sieve = KeyFilter(keys, count)
+    cleared = sieve.candidates(rows).join(keys, keys.columns, "left_anti")
+    return cleared.unionByName(sieve.others(rows))

@@ -20,7 +20,16 @@ from offblock.sources.warehouse import Draft
 from offblock.streaming import facts, intake, monitors, queries
 from offblock.streaming.feeds import watch_records
 from offblock.streaming.service import UploadService
-from tests.support import arrow_table, assert_same_rows, frame, leg, run_sql, values, write_csv
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    frame,
+    leg,
+    run_sql,
+    shuffled_rows,
+    values,
+    write_csv,
+)
 
 
 @pytest.fixture
@@ -82,6 +91,48 @@ def test_a_correction_writes_only_what_it_changes(
     assert set(shared.glob("*/*")) == scratch_tables
 
 
+def test_a_delivery_too_large_to_broadcast_does_not_shuffle_the_history(
+    spark, warehouse, monkeypatch, configure
+):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    history = frame(spark, STAGED_BATCHES, [leg(number) for number in range(10_000)])
+    facts.load_live_history(warehouse, with_delays(history))
+    shuffles = []
+
+    def measuring(rows, label, measure):
+        shuffles.append(shuffled_rows(rows))
+        return scratch.materialize_measuring(rows, label, measure)
+
+    monkeypatch.setattr("offblock.streaming.tables.materialize_measuring", measuring)
+    records = frame(spark, STAGED_BATCHES, [leg(number, 1) for number in range(9_900, 10_100)])
+    facts.live_facts_job().apply_once(warehouse.location, records, 0)
+
+    current = facts.LIVE_FACTS.current(warehouse)
+    assert max(shuffles) < 500
+    assert shuffled_rows(current) < 500
+    assert current.selectExpr("count(*)", "sum(dep_delay_min)").first() == (10_100, 200)
+
+
+def test_rows_that_only_pass_the_key_filter_stay_as_they_are(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("offblock.operators.key_filter.MAX_BLOCKS", 1)
+    history = frame(spark, STAGED_BATCHES, [leg(number) for number in range(1_000)])
+    facts.load_live_history(warehouse, with_delays(history))
+    live, counts = facts.LIVE_FACTS, []
+
+    def follow(change):
+        matching = live.matching(change.draft, change.batch, live.table.key)
+        counts.extend([change.after.count(), matching.count()])
+
+    records = frame(spark, STAGED_BATCHES, [leg(number, 1) for number in range(120)])
+    facts.live_facts_job(follow).apply_once(warehouse.location, records, 0)
+
+    assert counts == [120, 120]
+    delays = live.current(warehouse).select("flight_num", "dep_delay_min").collect()
+    assert sorted(delays) == sorted((str(number), int(number < 120)) for number in range(1_000))
+
+
 def test_a_date_with_many_appends_is_compacted(warehouse, deliver, monkeypatch):
     monkeypatch.setattr("offblock.sources.warehouse.MAX_FOLDERS", 1)
     deliver(facts.live_facts_job(), leg(1, id=1), leg(2, id=2))
