stream_upsert_fact: skip the work that only followers need

Symptom: Every delivery read the whole stored history again, and wrote its changed rows to a scratch table only to read them back.
Evidence: On 2.8 million input rows the job read 15,326,924 rows in 21 scans and 35 stages; 5,893,833 of them were three passes over loaded facts that any record replaces.
Fix: When no derived table follows the upsert, the lookup asks only for facts that came from a record, so Parquet skips the history's files, and the changed rows go straight into the table.
Effect: at 1 GB of input CPU 975 -> 917 s, shuffle 4.07 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.19 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3762 -> 2807 s, shuffle 24.89 -> 20.76 GB, spill 0.00 -> 0.00 GB, read 20.09 -> 12.40 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 872 -> 839 MB; with hot keys, at 1 GB of input CPU 1037 -> 891 s, shuffle 4.08 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.24 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -99,7 +99,10 @@ def live_facts_job(*followers: Follower) -> StreamJob:
 
     def apply(draft: Draft, records: DataFrame) -> None:
         facts = with_delays(records).withColumnRenamed("id", "source_id")
-        change = LIVE_FACTS.merge(draft, facts, of_newest)
+        # The loaded history has no ids, so Parquet's statistics let a lookup skip its files.
+        change = LIVE_FACTS.merge(
+            draft, facts, of_newest, is_followed=bool(followers), prevails=F.isnotnull("source_id")
+        )
         for follow in followers:
             follow(change)
 

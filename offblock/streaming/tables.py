@@ -31,12 +31,14 @@ class Batch:
     dates: Sequence[str]
     lowest: Any
     highest: Any
+    all_met: bool
 
     @classmethod
-    def of(cls, table: Table, rows: DataFrame) -> "Batch":
-        """Store ``rows`` for repeated use, and measure them on the way."""
+    def of(cls, table: Table, rows: DataFrame, condition: Column | bool = True) -> "Batch":
+        """Store ``rows`` for repeated use. On the way, measure them and test a ``condition``."""
         dates, leading = F.collect_set(F.col(table.partition_by).cast("string")), table.sort_by[0]
-        extent = F.struct(F.count("*"), dates, F.min(leading), F.max(leading))
+        all_met = F.count_if(F.lit(condition)) == F.count("*")
+        extent = F.struct(F.count("*"), dates, F.min(leading), F.max(leading), all_met)
         stored, measured = materialize_measuring(rows, "batch", extent)
         return cls(stored, *measured)
 
@@ -104,14 +106,30 @@ class ChangeLog:
         draft.append(self.entries, rows.withColumn("release", F.lit(draft.number)))
         draft.compact(self.entries, keep=self._live)
 
-    def merge(self, draft: Draft, rows: DataFrame, combine: Combine) -> Change:
-        """Combine ``rows`` with the stored rows of their keys, and record those that change."""
+    def merge(
+        self,
+        draft: Draft,
+        rows: DataFrame,
+        combine: Combine,
+        *,
+        is_followed: bool = True,
+        prevails: Column | bool = True,
+    ) -> Change | None:
+        """Combine ``rows`` with the stored rows of their keys, and record those that change.
+
+        The change is kept and returned only if it ``is_followed``. Otherwise nobody needs the old
+        values, so stored rows that are sure to lose are replaced unread. A caller whose
+        ``combine`` always prefers some kind of row to all others describes it in ``prevails``.
+        """
         table, key = self.table, self.table.key
         values = [name for name in table.columns if name not in key]
         combined = [combine(name).cast(table.columns[name]).alias(name) for name in values]
         # The batch is combined first, so that a key it repeats many times cannot crowd one task.
-        batch = Batch.of(table, table.conform(rows).groupBy(*key).agg(*combined))
-        stored = latest(batch.candidates(draft, self.entries, key), "release", key)
+        batch = Batch.of(table, table.conform(rows).groupBy(*key).agg(*combined), prevails)
+        candidates = batch.candidates(draft, self.entries, key)
+        if batch.all_met and not is_followed:
+            candidates = candidates.where(F.lit(prevails))
+        stored = latest(candidates, "release", key)
         merged = (
             stored.withColumn("old", F.struct(*values))
             .unionByName(batch.rows.withColumn("in_batch", F.lit(True)), allowMissingColumns=True)
@@ -120,8 +138,11 @@ class ChangeLog:
             .where("in_batch")
             .drop("in_batch")
         )
-        changed = Batch.of(table, merged.where(~F.struct(*values).eqNullSafe(F.col("old"))))
-        change = Change(draft, table, changed)
+        changed = merged.where(~F.struct(*values).eqNullSafe(F.col("old")))
+        if not is_followed:
+            self.record(draft, changed)
+            return None
+        change = Change(draft, table, Batch.of(table, changed))
         self.record(draft, change.after)
         return change
 

@@ -117,13 +117,19 @@ def physical_plan(rows: DataFrame) -> str:
 
 def shuffled_rows(rows: DataFrame) -> int:
     """Run a query, and return the most rows that any of its shuffles carried."""
+    return max(plan_metrics(rows, "Exchange", "shuffleRecordsWritten"))
+
+
+def plan_metrics(rows: DataFrame, operator: str, metric: str) -> list[int]:
+    """Run a query, and return a ``metric`` of each ``operator`` of that name in its plan."""
     rows.collect()
-    pending, counts = [rows._jdf.queryExecution().executedPlan().executedPlan()], []
+    plan, counts = rows._jdf.queryExecution().executedPlan(), []
+    pending = [plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
     while pending:
         node = pending.pop()
-        if node.nodeName() == "Exchange":
-            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName().strip() == operator:
+            counts.append(node.metrics().apply(metric).value())
         if node.nodeName().endswith("QueryStage"):
             pending.append(node.plan())
         pending.extend(node.children().apply(child) for child in range(node.children().size()))
-    return max(counts)
+    return counts

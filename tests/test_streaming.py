@@ -25,6 +25,7 @@ from tests.support import (
     assert_same_rows,
     frame,
     leg,
+    plan_metrics,
     run_sql,
     shuffled_rows,
     values,
@@ -46,6 +47,20 @@ def deliver(spark, warehouse, tmp_path):
     return land
 
 
+@pytest.fixture
+def before_append(monkeypatch):
+    """Shows a function the rows of every append, while their scratch tables still exist."""
+
+    def watch(look, append=Draft.append):
+        def watched(draft, table, rows):
+            look(rows)
+            return append(draft, table, rows)
+
+        monkeypatch.setattr(Draft, "append", watched)
+
+    return watch
+
+
 def test_a_correction_moves_the_leg_in_every_live_table(warehouse, deliver):
     job = facts.live_facts_job(
         facts.update_route_kpi, facts.update_airport_kpi, facts.update_departure_board
@@ -92,7 +107,7 @@ def test_a_correction_writes_only_what_it_changes(
 
 
 def test_a_delivery_too_large_to_broadcast_does_not_shuffle_the_history(
-    spark, warehouse, monkeypatch, configure
+    spark, warehouse, monkeypatch, configure, before_append
 ):
     monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -105,6 +120,7 @@ def test_a_delivery_too_large_to_broadcast_does_not_shuffle_the_history(
         return scratch.materialize_measuring(rows, label, measure)
 
     monkeypatch.setattr("offblock.streaming.tables.materialize_measuring", measuring)
+    before_append(lambda rows: shuffles.append(shuffled_rows(rows)))
     records = frame(spark, STAGED_BATCHES, [leg(number, 1) for number in range(9_900, 10_100)])
     facts.live_facts_job().apply_once(warehouse.location, records, 0)
 
@@ -114,6 +130,69 @@ def test_a_delivery_too_large_to_broadcast_does_not_shuffle_the_history(
     assert current.selectExpr("count(*)", "sum(dep_delay_min)").first() == (10_100, 200)
 
 
+@pytest.mark.parametrize("broadcast_limit", [500_000, 0])
+def test_an_upsert_without_followers_reads_neither_the_history_nor_its_own_changes(
+    spark, warehouse, monkeypatch, before_append, broadcast_limit
+):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", broadcast_limit)
+    history = frame(spark, STAGED_BATCHES, [leg(number) for number in range(5_000)])
+    facts.load_live_history(warehouse, with_delays(history))
+    job, rows_read = facts.live_facts_job(), []
+    job.apply_once(warehouse.location, frame(spark, STAGED_BATCHES, [leg(7, 31, id=900)]), 0)
+    records = frame(spark, STAGED_BATCHES, [leg(number, 1, id=number) for number in range(100)])
+
+    def count_scans(rows):
+        rows_read.extend(plan_metrics(rows, "Scan parquet", "numOutputRows"))
+
+    def measuring(rows, label, measure):
+        count_scans(rows)
+        return scratch.materialize_measuring(rows, label, measure)
+
+    monkeypatch.setattr("offblock.streaming.tables.materialize_measuring", measuring)
+    before_append(count_scans)
+    job.apply_once(warehouse.location, records, 1)
+
+    # The one earlier record is read, and the batch once for its keys and once for its rows.
+    assert sorted(rows_read) == [1, 100, 100]
+    totals = facts.LIVE_FACTS.current(warehouse).selectExpr("count(*)", "sum(dep_delay_min)")
+    assert totals.first() == (5_000, 99 + 31)
+
+
+def test_a_follower_sees_the_history_that_a_record_replaces(spark, warehouse, deliver):
+    facts.load_live_history(warehouse, with_delays(frame(spark, STAGED_BATCHES, [leg(1, 40)])))
+    seen = []
+
+    def follow(change):
+        seen.extend(values(change.signed, "dep_delay_min", "sign"))
+
+    deliver(facts.live_facts_job(follow), leg(1, 5, id=1))
+    assert seen == [("40", "-1"), ("5", "1")]
+
+
+@pytest.mark.parametrize("followers", [[], [lambda change: None]])
+def test_odd_records_are_logged_alike_with_and_without_followers(
+    spark, warehouse, deliver, followers
+):
+    history = [leg(1, 40), leg(1, 40), leg(2), leg(2), leg(3), leg(4, airline=None)]
+    facts.load_live_history(warehouse, with_delays(frame(spark, STAGED_BATCHES, history)))
+    job = facts.live_facts_job(*followers)
+    records = [leg(1, None, id=7), leg(1, None, id=7), leg(5, 9, id=7, airline=None)]
+
+    deliver(job, *records)
+    deliver(job, *records, leg(1, 99, id=-1))
+    deliver(job, leg(1, 99, id=None), leg(3, id=None), leg(4, id=None, airline=None))
+    job.apply_once(warehouse.location, STAGED_BATCHES.empty(spark), 3)
+
+    columns = ("flight_num", "dep_delay_min", "source_id")
+    written = warehouse.read(facts.LIVE_FACTS.entries).where("release > 1")
+    assert values(written, *columns) == [("1", None, "7"), ("5", "9", "7")]
+    assert values(facts.LIVE_FACTS.current(warehouse), *columns) == [
+        ("1", None, "7"),
+        *((number, "0", None) for number in "2234"),
+        ("5", "9", "7"),
+    ]
+
+
 def test_rows_that_only_pass_the_key_filter_stay_as_they_are(spark, warehouse, monkeypatch):
     monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr("offblock.operators.key_filter.MAX_BLOCKS", 1)
