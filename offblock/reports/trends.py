airport_rolling_kpis: fill the windows after the shuffle

Symptom: The report shuffled 106 MB for 33 MB of legs.
Evidence: 643,229 daily histogram rows were first copied into seven windows each, and the copies then crossed two shuffles of 57 and 36 MB.
Fix: Shuffle the histograms once, by airport and two-week period, into as many tasks as their size calls for, and copy, group and sort them there; active days come from the same rows instead of a join.
Effect: at 1 GB of input CPU 235 -> 224 s, shuffle 0.60 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 274 -> 179 MB; at 6 GB of input CPU 588 -> 436 s, shuffle 2.54 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.74 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 705 -> 190 MB; with hot keys, at 1 GB of input CPU 232 -> 197 s, shuffle 0.60 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 274 -> 179 MB.

@@ -16,10 +16,16 @@ from offblock.operators.distribution import distribution
 from offblock.operators.kpis import departure_delay_stats, on_time_by_airport_day
 from offblock.operators.ranking import with_place
 from offblock.schemas import ROUTE
-from offblock.scratch import materialize
+from offblock.scratch import materialize_measuring
 
 RECURRING_FLIGHT = ("airline", "flight_num", *ROUTE)
 
+# A task groups and sorts about this many histogram rows, counted after they enter their windows.
+WINDOW_ROWS_PER_TASK = 200_000
+# An airport's calendar is cut into periods of this many window lengths, so a hub spans many tasks.
+# Shorter periods spread it better, but put more days into two periods, which are shuffled twice.
+WINDOWS_PER_PERIOD = 2
+
 
 def route_weeks(facts: DataFrame) -> DataFrame:
     """The route KPIs per week, with the change of the mean against the calendar week before."""
@@ -40,23 +46,20 @@ def rolling_airport_kpis(facts: DataFrame, days: int = 7) -> DataFrame:
     """On-time percentage and p90 delay over each airport's legs of the last ``days`` days.
 
     Daily histograms of delays, not the legs, are copied into the windows that they belong to.
+    Legs without a date or an origin are in no window.
     """
     group = ["flight_date", "airport"]
     histograms = facts.groupBy(
         F.col("flight_date").alias("day"), F.col("origin").alias("airport"), "dep_delay_min"
     ).count()
-    histograms = materialize(histograms, "histograms")
-    in_windows = histograms.withColumn("age", F.explode(F.lit(list(range(days))))).withColumn(
-        "flight_date", F.date_add("day", "age")
-    )
-    stats = distribution(in_windows, group, counted_delay(), F.col("count"), {"met": is_on_time()})
+    in_windows = _in_windows(histograms.dropna(subset=["day", "airport"]), days)
+    tallies = {"met": is_on_time(), "on_last_day": F.col("age") == 0}
+    stats = distribution(in_windows, [*group, "period"], counted_delay(), F.col("count"), tallies)
 
     recent = Window.partitionBy("airport").orderBy(F.unix_date("flight_date"))
-    active = histograms.select(F.col("day").alias("flight_date"), "airport").distinct()
-    active = active.withColumn("active_days", F.count("*").over(recent.rangeBetween(1 - days, 0)))
-    return stats.join(active, group).select(
+    return stats.where(F.col("on_last_day") > 0).select(
         *group,
-        F.col("active_days").cast("int"),
+        F.count("*").over(recent.rangeBetween(1 - days, 0)).cast("int").alias("active_days"),
         F.col("count").alias("flights"),
         percentage(F.col("met"), F.col("count")).alias("on_time_pct"),
         F.col("p90").alias("p90_dep_delay_min"),
@@ -110,6 +113,30 @@ def chronic_lateness(facts: DataFrame, min_flights: int = 10) -> DataFrame:
     )
 
 
+def _in_windows(histograms: DataFrame, days: int) -> DataFrame:
+    """Copy the rows of each ``day`` to every ``flight_date`` whose window holds that day.
+
+    Rows are shuffled before they are copied, once for each ``period`` in which such a window ends.
+    Grouping the copies by airport, period and anything else then takes no further shuffle.
+    """
+
+    def period_of(date: Column | str) -> Column:
+        return F.floor(F.unix_date(date) / (days * WINDOWS_PER_PERIOD))
+
+    histograms, count = materialize_measuring(histograms, "histograms", F.count("*"))
+    # Adaptive execution would size the tasks by the rows that they read, not by the copies.
+    cores = histograms.sparkSession.sparkContext.defaultParallelism
+    tasks = max(count * days // WINDOW_ROWS_PER_TASK + 1, cores)
+    periods = F.sequence(period_of("day"), period_of(F.date_add("day", days - 1)))
+    return (
+        histograms.withColumn("period", F.explode(periods))
+        .repartition(tasks, "airport", "period")
+        .withColumn("age", F.explode(F.lit(list(range(days)))))
+        .withColumn("flight_date", F.date_add("day", "age"))
+        .where(period_of("flight_date") == F.col("period"))
+    )
+
+
 def _days_earlier(column: str, days: int, group: Sequence[str], date: str) -> Column:
     """``column`` in the group's previous row, if that is dated exactly ``days`` earlier."""
     by_date = Window.partitionBy(*group).orderBy(date)

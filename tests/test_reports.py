@@ -1,7 +1,7 @@
 """Reports, audits and log analyses on cases worked out by hand. The log lines are made up."""
 
 import json
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from offblock.catalog import all_queries
 from offblock.operators.facts import with_delays
 from offblock.quality.batches import repeated_legs
 from offblock.reports.estimates import draw_audit_sample
+from offblock.reports.sql import AIRPORT_ROLLING_KPIS
 from offblock.schemas import (
     FLIGHT_LEGS,
     FLIGHT_UPLOADS,
@@ -20,7 +21,17 @@ from offblock.schemas import (
     TRANSFORM_LOGS,
     UPLOAD_LINES,
 )
-from tests.support import HEADER, csv_line, leg, shuffled_rows, values, write_dataset
+from tests.support import (
+    HEADER,
+    assert_same_rows,
+    csv_line,
+    leg,
+    plan_metrics,
+    run_sql,
+    shuffled_rows,
+    values,
+    write_dataset,
+)
 
 
 @pytest.fixture
@@ -180,6 +191,28 @@ def test_a_rolling_window_holds_seven_calendar_days(run):
     ]
 
 
+def test_rolling_windows_are_filled_after_the_shuffle(run, tmp_path, monkeypatch):
+    monkeypatch.setattr("offblock.reports.trends.WINDOW_ROWS_PER_TASK", 500)
+    # The days have gaps and span several periods, on both sides of day number 0.
+    days = [date(1969, 10, 1) + timedelta(days=number) for number in range(200) if number % 5]
+    legs = [leg(n, n * day.day, str(day)) for day in days for n in range(10)]
+    kpis = run("airport_rolling_kpis", legs)
+    # A day lies in seven windows, but in at most two periods.
+    assert shuffled_rows(kpis) < 2 * len(legs)
+    assert max(plan_metrics(kpis, "Exchange", "numPartitions")) >= 7 * len(legs) / 500
+    assert_same_rows(kpis, run_sql(AIRPORT_ROLLING_KPIS, str(tmp_path)))
+
+
+def test_rolling_windows_count_repeated_legs_and_skip_those_without_date_or_origin(run):
+    legs = [leg(1, 20), leg(1, 20), leg(2, None), leg(3, 0), leg(4, 30, origin="")]
+    legs += [leg(5, origin=None), leg(6, flight_date=None)]
+    assert values(run("airport_rolling_kpis", legs)) == [
+        ("2026-02-01", "", "1", "1", "0.00", "30.00"),
+        ("2026-02-01", "AMS", "1", "4", "50.00", "20.00"),
+    ]
+    assert values(run("airport_rolling_kpis", [])) == []
+
+
 def test_an_aircraft_passes_delay_on_only_where_it_landed(run):
     legs = [
         leg(1, 40),
