check_unique_legs: shuffle only a hash of the legs that come once

Symptom: The audit shuffled 55 MB for 19 MB of records.
Evidence: Nearly all 836,516 records crossed two shuffles, of 34 and 21 MB, to find 3,003 repeated keys.
Fix: Count hashes of the keys first, and compare keys and times only for the rows that pass a Bloom filter of the repeated hashes, whose size is bounded.
Effect: at 1 GB of input CPU 136 -> 113 s, shuffle 0.62 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.15 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 302 -> 68 MB; at 6 GB of input CPU 409 -> 254 s, shuffle 3.78 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.89 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 503 -> 336 MB; with hot keys, at 1 GB of input CPU 129 -> 129 s, shuffle 0.62 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.15 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 302 -> 69 MB.

@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from offblock.functions.arithmetic import percentage
 from offblock.functions.delays import is_on_time
 from offblock.functions.text import ROUTE_SEPARATOR, route_label
-from offblock.operators.constraints import count_violations, is_out_of_range
+from offblock.operators.constraints import count_violations, is_out_of_range, repeated_keys
 from offblock.operators.facts import latest, on_dates_of, upsert, with_delays
+from offblock.operators.key_filter import KeyFilter
 from offblock.plans.transform import KPIS
 from offblock.schemas import FACTS, LEG_KEY, ROUTE, ROUTE_KPI, TIMES
+from offblock.scratch import materialize_measuring
 
 
 def repeated_legs(staged_batches: DataFrame) -> DataFrame:
     """The leg keys that a batch holds more than once, and in how many ``variants`` of the times."""
     key = ["batch_id", *LEG_KEY]
     return (
-        staged_batches.groupBy(*key, *TIMES)
+        _possible_repeats(staged_batches, key)
+        .groupBy(*key, *TIMES)
         .count()
         .groupBy(*key)
         .agg(F.sum("count").alias("copies"), F.count("*").alias("variants"))
@@ -26,6 +29,14 @@ def repeated_legs(staged_batches: DataFrame) -> DataFrame:
     )
 
 
+def _possible_repeats(rows: DataFrame, key: list[str]) -> DataFrame:
+    """All ``rows`` that share their key and a few others, found by shuffling only its hash."""
+    hashed = rows.withColumn("key_hash", F.xxhash64(*key))
+    repeated = repeated_keys(hashed, ["key_hash"]).select("key_hash")
+    repeated, count = materialize_measuring(repeated, "repeated-hashes", F.count("*"))
+    return KeyFilter(repeated, count).candidates(hashed).drop("key_hash")
+
+
 def colliding_routes(legs: DataFrame) -> DataFrame:
     """The airport pairs that share a route label on one date, like (A-B, C) and (A, B-C)."""
     suspects = legs.where(F.concat(*ROUTE).contains(ROUTE_SEPARATOR)).select(*LEG_KEY).distinct()

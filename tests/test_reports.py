@@ -25,6 +25,7 @@ from tests.support import (
     HEADER,
     assert_same_rows,
     csv_line,
+    frame,
     leg,
     plan_metrics,
     run_sql,
@@ -281,6 +282,23 @@ def test_a_record_loaded_at_midnight_is_a_day_late(run):
     assert values(run("check_unique_legs", tables), "copies", "variants") == [("3", "2")]
 
 
+def test_legs_that_come_once_are_shuffled_only_as_hashes(run):
+    records = [leg(number, batch_id=1) for number in [*range(2_000), 7]]
+    repeated = run("check_unique_legs", {STAGED_BATCHES: records})
+    assert shuffled_rows(repeated) < 50
+    assert values(repeated, "flight_num", "copies", "variants") == [("7", "2", "1")]
+
+
+def test_repeated_legs_are_told_by_their_keys_and_not_by_their_hashes(spark):
+    # Spark's hashes skip nulls, so these two keys hash alike.
+    alike = [leg(1, origin=None, destination="AMS"), leg(1, origin="AMS", destination=None)]
+    repeats = [leg(2, delay, id=9, airline=None) for delay in (None, None, 5)] + [{}, {}]
+    found = repeated_legs(frame(spark, STAGED_BATCHES, alike + repeats))
+    assert values(found, "flight_num", "copies", "variants") == [("2", "3", "2"), (None, "2", "1")]
+    for sound in ([], [leg(batch_id=1), leg(batch_id=2)]):
+        assert values(repeated_legs(frame(spark, STAGED_BATCHES, sound))) == []
+
+
 def test_busy_time_counts_overlaps_once_and_is_cut_at_midnight(run):
     flown = [
         (at("08:00"), at("10:00")),
